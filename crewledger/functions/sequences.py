@@ -1,14 +1,34 @@
-"""Row numbers and running totals that never gather a table, or one hot key, in a single task."""
+"""Ids, row numbers and running totals, computed without gathering a table or a key in one task."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.sources.schemas import FOREIGN_KEYS
 from crewledger.sources.versions import ensure_checkpoint_dir
 
 
+def highest_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Find the highest id in use for each of the tables, in one pass over all of them.
+
+    An id also counts as used if only a reference to it is left, because a new row that took it
+    would inherit somebody else's crew or wages.
+    """
+    id_cells = [(name, "id", name) for name in tables] + FOREIGN_KEYS
+    maxima = [
+        tables[table].agg(F.lit(owner), F.max(column))
+        for table, column, owner in id_cells
+        if table in tables and owner in tables
+    ]
+    highest = dict.fromkeys(tables, 0)
+    for owner, last_id in reduce(DataFrame.union, maxima).collect():
+        highest[owner] = max(highest[owner], last_id or 0)
+    return highest
+
+
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Add the column ``name``, counting up from ``after + 1`` in the order that the rows are in.
 

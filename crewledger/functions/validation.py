@@ -18,6 +18,7 @@ OUT_OF_RANGE = "22003"
 AMBIGUOUS = "21000"
 CONSTRAINT_VIOLATED = "23000"
 NO_SUCH_ROW = "02000"
+NOT_SUPPORTED = "0A000"
 
 # Code and text of a row without a fault, as the call log shows them.
 NO_ERROR = "NO ERROR"
@@ -111,9 +112,14 @@ def material_faults() -> list[Fault]:
     ]
 
 
-def first_fault(faults: list[Fault]) -> dict[str, Column]:
-    """``error_code`` and ``error_text`` of the first fault that a row has. Null conditions pass."""
+def first_fault(faults: list[Fault], judged: bool = False) -> dict[str, Column]:
+    """``error_code`` and ``error_text`` of the first fault that a row has. Null conditions pass.
+
+    Rows that are ``judged`` already keep a fault found earlier.
+    """
     verdicts = [F.when(condition, F.lit([code, cause])) for condition, code, cause in faults]
+    if judged:
+        verdicts.insert(0, F.when(F.col("error_code") != NO_ERROR, F.array("error_code", "error_text")))
     verdict = F.coalesce(*verdicts, F.lit([NO_ERROR, NO_ERROR_TEXT]))
     return {"error_code": verdict[0], "error_text": verdict[1]}
 
@@ -139,14 +145,6 @@ def refuse_duplicates(
         claims = claims.join(stored.select(*key).distinct(), key, "left_anti")
     winners = claims.select("first.*", F.lit(True).alias("won"))
 
-    lost = competes & F.col("won").isNull()
-    return (
-        rows.join(winners, order, "left")
-        .withColumns(
-            {
-                "error_code": F.when(lost, CONSTRAINT_VIOLATED).otherwise(F.col("error_code")),
-                "error_text": F.when(lost, cause).otherwise(F.col("error_text")),
-            }
-        )
-        .drop("won")
-    )
+    lost = (competes & F.col("won").isNull(), CONSTRAINT_VIOLATED, cause)
+    judged = rows.join(winners, order, "left").withColumns(first_fault([lost], judged=True))
+    return judged.drop("won")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import validation
 from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price, total_length
-from crewledger.functions.sequences import number_rows
+from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, CONSTRAINT_VIOLATED, NO_ERROR
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY
@@ -217,7 +217,7 @@ def ingest_jobs(
 
     handled = logs.where(F.col("table_name") == JOB_LOG_LABEL)
     pending = requests.join(handled, "request_id", "left_anti")
-    last_ids = {name: table.agg(F.max("id")).first()[0] or 0 for name, table in stored.items()}
+    last_ids = highest_ids(stored)
     verdicts = judge_job_requests(pending, job_types, workers, stored["jobs"])
     verdicts = assign_job_ids(verdicts, last_ids["jobs"])
     is_accepted = F.col("error_code") == NO_ERROR

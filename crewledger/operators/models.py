@@ -8,7 +8,7 @@ publishes its model or plan together with a ``figures`` table that compares it w
 import math
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -146,20 +146,20 @@ def predict_unpaid_jobs(
             LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-4),
         ]
     )
-    model = pipeline.fit(training)
-    scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
-
-    tested = scored.where(F.col("split_name") == "test")
-    area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tested)
-    figures = tested.agg(
-        F.count("*").alias("test_rows"),
-        F.lit(area_under_roc).alias("area_under_roc"),
-        F.avg("risk").alias("mean_risk"),
-        F.avg("label").alias("unpaid_share"),
-    )
-
     with new_version(spark, output_dir) as version:
-        model.save(f"{version}/model")
+        pipeline.fit(training).save(f"{version}/model")
+        # Scoring with the saved copy keeps the training summary out of every task.
+        model = PipelineModel.load(f"{version}/model")
+        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
+
+        tested = scored.where(F.col("split_name") == "test")
+        area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tested)
+        figures = tested.agg(
+            F.count("*").alias("test_rows"),
+            F.lit(area_under_roc).alias("area_under_roc"),
+            F.avg("risk").alias("mean_risk"),
+            F.avg("label").alias("unpaid_share"),
+        )
         figures.write.parquet(f"{version}/figures.parquet")
     return scored.select(*shown, "risk")
 
@@ -346,8 +346,9 @@ def cluster_material_profiles(
     if cells.isEmpty():
         members = profiles.withColumn("kit", F.lit(0))
     else:
-        # K-means can settle on a poor split, so the best of a few starts is kept.
-        k_means = KMeans(k=kits, weightCol="count", predictionCol="kit", tol=0.002)
+        # K-means can settle on a poor split, so the best of a few starts is kept. The row solver is
+        # the one that copes with fewer distinct profiles than kits.
+        k_means = KMeans(k=kits, weightCol="count", predictionCol="kit", tol=0.002, solver="row")
         models = [k_means.setSeed(seed).fit(cells) for seed in range(3)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         members = best.transform(assembler.transform(profiles))

@@ -72,17 +72,10 @@ def refuse_unusable_entries(entries: DataFrame, monthly_wage: DataFrame) -> Data
     Adds ``is_stored``. Entries are judged one by one, so a refused one doesn't hold up the rest of
     its request. A name that matches nobody is no fault: it is stored without a worker.
     """
-    ambiguous = F.col("match_count") > 1
-    cause = "a name matches several workers"
-    entries = entries.withColumns(
-        {
-            "error_code": F.when(ambiguous, AMBIGUOUS).otherwise(F.col("error_code")),
-            "error_text": F.when(ambiguous, cause).otherwise(F.col("error_text")),
-            "month_key": F.lower("pay_month"),
-        }
-    )
+    ambiguous = (F.col("match_count") > 1, AMBIGUOUS, "a name matches several workers")
+    entries = entries.withColumns(validation.first_fault([ambiguous], judged=True))
     entries = validation.refuse_duplicates(
-        entries,
+        entries.withColumn("month_key", F.lower("pay_month")),
         stored=monthly_wage.withColumn("month_key", F.lower("pay_month")),
         key=["worker_id", "pay_year", "month_key"],
         order=["request_id", "pos"],

@@ -136,7 +136,8 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
                 F.when(F.col("first_seq") < F.col("seq"), F.col("first_seq")).alias("first_seq"),
             )
         )
-    return reduce(DataFrame.unionByName, clashes).distinct()
+    clashes = reduce(DataFrame.unionByName, clashes)
+    return clashes.dropna(how="all", subset=["stored_id", "first_seq"]).distinct()
 
 
 def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from crewledger.functions.rules import (
     month_number,
     total_length,
 )
-from crewledger.functions.sequences import number_rows
+from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import CONSTRAINT_VIOLATED, NO_ERROR, first_fault
 from crewledger.operators import corrections, costing, intake, payroll, reports
 from crewledger.sources import schemas
@@ -204,10 +204,7 @@ def requests_to_wage_statement(
     files = spark.read.format("binaryFile").load([f for rows in inputs for f in rows.inputFiles()])
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
-    last_ids = {
-        name: books[name].agg(F.max("id")).first()[0] or 0
-        for name in [*intake.JOB_TABLES, "monthly_wage"]
-    }
+    last_ids = highest_ids(books)
 
     if latest_version(spark, f"{stages}/intake") is None:
         handled = logs.where(F.col("table_name") == intake.JOB_LOG_LABEL)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from crewledger.functions.rules import DEFAULT_RUN_TIME, gross_pay
-from crewledger.functions.sequences import number_rows
+from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import CONSTRAINT_VIOLATED, NO_ERROR, NO_SUCH_ROW, first_fault
 from crewledger.operators import corrections, costing, intake, payroll
 from crewledger.sources import schemas
@@ -140,7 +140,7 @@ def stream_job_intake(
             books[name] = stored.unionByName(booked)
 
         pending = deliveries.join(logs, "request_id", "left_anti")
-        last_ids = {name: table.agg(F.max("id")).first()[0] or 0 for name, table in books.items()}
+        last_ids = highest_ids(books)
         verdicts = intake.judge_job_requests(pending, job_types, workers, books["jobs"])
         verdicts = intake.assign_job_ids(verdicts, last_ids["jobs"])
 
@@ -205,17 +205,15 @@ def stream_payroll(
         jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
 
         no_period = F.col("pay_year").isNull() | F.col("pay_month").isNull()
-        gaps = first_fault(
-            [
-                (F.col("pos").isNull(), NO_SUCH_ROW, "the request lists nobody"),
-                (no_period, CONSTRAINT_VIOLATED, "the year or the month is missing"),
-                (F.col("worker_id").isNull(), NO_SUCH_ROW, "the name matches nobody"),
-            ]
-        )
+        gaps = [
+            (F.col("pos").isNull(), NO_SUCH_ROW, "the request lists nobody"),
+            (no_period, CONSTRAINT_VIOLATED, "the year or the month is missing"),
+            (F.col("worker_id").isNull(), NO_SUCH_ROW, "the name matches nobody"),
+        ]
         passed = F.col("error_code") == NO_ERROR
         entries = (
             payroll.judge_payroll_requests(deliveries, workers, closed)
-            .withColumns({name: F.when(passed, gaps[name]).otherwise(F.col(name)) for name in gaps})
+            .withColumns(first_fault(gaps, judged=True))
             .withColumn("is_stored", passed)
         )
         entries = payroll.assign_payroll_ids(entries, closed.agg(F.max("id")).first()[0] or 0)

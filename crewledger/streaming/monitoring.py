@@ -241,9 +241,8 @@ def stream_resubmissions(
     # Requests within one slot as long as the gap always belong together. Summing up slots first
     # bounds the window by the clock, even if one job floods the feed.
     job_key = ["month", "job_date", "site", "type_name"]
-    minutes = F.timestamp_diff("MINUTE", F.lit("0001-01-01").cast("timestamp_ntz"), "received_at")
-    slot = F.floor(minutes / gap_minutes).alias("slot")
-    in_time = Window.partitionBy(*job_key).orderBy("slot")
+    slot = F.window("received_at", f"{gap_minutes} minutes")
+    in_time = Window.partitionBy(*job_key).orderBy("first_at")
     quiet_from = F.lag("last_at").over(in_time) + F.lit(timedelta(minutes=gap_minutes))
 
     def update(batch: DataFrame, batch_id: int) -> None:
