@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.rules import total_length
 from crewledger.sources.schemas import LENGTH_COLUMNS
+from crewledger.sources.versions import scratch_folder
 
 # Faults carry their standard SQLSTATE.
 BAD_JSON = "22032"
 BAD_DATE = "22007"
+BAD_LABEL = "22000"
 TOO_LONG = "22001"
 OUT_OF_RANGE = "22003"
 AMBIGUOUS = "21000"
@@ -31,6 +33,7 @@ MAX_CHARACTERS = {
     "first_name": 100,
     "surname": 100,
     "type_name": 15,
+    "type_comment": 255,
     "pay_month": 15,
 }
 
@@ -39,6 +42,9 @@ LENGTH_RANGE = (-32768, 32767)
 CAMERA_RANGE = (-128, 127)
 YEAR_RANGE = (0, 65535)
 
+# The names that a kind of work may have.
+TYPE_NAMES = ["mount", "demount", "camera", "registrator", "other_mount", "other_demount"]
+
 # (condition under which a row is refused, error code, cause)
 Fault = tuple[Column, str, str]
 
@@ -119,7 +125,8 @@ def first_fault(faults: list[Fault], judged: bool = False) -> dict[str, Column]:
     """
     verdicts = [F.when(condition, F.lit([code, cause])) for condition, code, cause in faults]
     if judged:
-        verdicts.insert(0, F.when(F.col("error_code") != NO_ERROR, F.array("error_code", "error_text")))
+        refused = F.col("error_code") != NO_ERROR
+        verdicts.insert(0, F.when(refused, F.array("error_code", "error_text")))
     verdict = F.coalesce(*verdicts, F.lit([NO_ERROR, NO_ERROR_TEXT]))
     return {"error_code": verdict[0], "error_text": verdict[1]}
 
@@ -134,15 +141,23 @@ def refuse_duplicates(
 
     Both sides are reduced to one row per key before they are shuffled, and the verdict returns to
     the rows through ``order``, which is unique. However often a key is sent, no task gets all of
-    its rows. ``rows`` is read twice, so checkpoint it first if it is costly.
+    its rows.
     """
+    spark = rows.sparkSession
+    scratch = scratch_folder(spark)
+    rows = rows.checkpoint()
     competes = F.col("error_code") == NO_ERROR
     for name in key:
         competes &= F.col(name).isNotNull()
 
     claims = rows.where(competes).groupBy(*key).agg(F.min(F.struct(*order)).alias("first"))
     if stored is not None:
-        claims = claims.join(stored.select(*key).distinct(), key, "left_anti")
+        # Read back from files, the claims have a known size. If they are few, Spark filters the
+        # stored table with them as it is read, so a small batch never shuffles the large table.
+        claims.write.parquet(scratch)
+        claims = spark.read.schema(claims.schema).parquet(scratch)
+        taken = stored.select(*key).distinct().join(claims, key, "left_semi")
+        claims = claims.join(taken, key, "left_anti")
     winners = claims.select("first.*", F.lit(True).alias("won"))
 
     lost = (competes & F.col("won").isNull(), CONSTRAINT_VIOLATED, cause)

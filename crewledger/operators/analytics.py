@@ -212,7 +212,7 @@ def callbacks_after_mount(spark: SparkSession, input_dir: str, within_days: int
         .groupBy(F.col("mount.mount_id").alias("job"))
         .agg(F.sum("repairs").alias("callbacks"))
     )
-    mounts = placed.where(is_mount).select(F.col("id").alias("job")).join(called_back, "job", "left")
+    mounts = placed.where(is_mount).withColumnRenamed("id", "job").join(called_back, "job", "left")
     # The hint gives the join a shuffle of its own, so adaptive execution can split a huge crew.
     return (
         executants.join(mounts.hint("rebalance"), "job")
@@ -281,10 +281,10 @@ def approx_sites_and_workers(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("month")
         .agg(F.hll_sketch_agg("worker", HLL_LOG_REGISTERS).alias("staff"))
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
         sites.unionByName(staff, allowMissingColumns=True)
-        .withColumn("period_label", F.explode(periods))
+        .withColumn("period_label", F.explode(F.array(*periods)))
         .groupBy("period_label")
         .agg(
             F.sum("jobs").alias("job_count"),

@@ -16,7 +16,7 @@ from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import CAMERA_RANGE, OUT_OF_RANGE
 from crewledger.sources import schemas
 from crewledger.sources.schemas import MONEY, MONEY_TOTAL
-from crewledger.sources.versions import new_version
+from crewledger.sources.versions import new_version, scratch_folder
 
 
 def price_materials(
@@ -43,20 +43,22 @@ def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
     """Give every crew member of the jobs in ``costs`` an equal share of the ``job_cost``.
 
     Each share is rounded to cents on its own, halves away from zero, and no remainder is passed on.
-    Returns ``assignment_id`` (the crew row), ``job_id``, ``worker_id``, ``crew_size`` and ``wage``.
+    Returns the columns of ``costs`` with ``worker_id``, ``crew_size`` and ``wage``; ``id`` is that
+    of the crew row.
     """
-    crews = executants.select(
-        F.col("id").alias("assignment_id"),
-        F.col("job").alias("job_id"),
-        F.col("worker").alias("worker_id"),
-    )
-    crew_sizes = crews.groupBy("job_id").agg(F.count("*").alias("crew_size"))
-    shares = costs.join(crew_sizes, "job_id").select(
-        "job_id", "crew_size", (F.col("job_cost") / F.col("crew_size")).cast(MONEY).alias("wage")
+    spark = costs.sparkSession
+    scratch = scratch_folder(spark)
+
+    crews = executants.select("id", "job", "worker").toDF("id", "job_id", "worker_id")
+    shares = (
+        costs.drop("id")
+        .join(crews.groupBy("job_id").agg(F.count("*").alias("crew_size")), "job_id")
+        .withColumn("wage", (F.col("job_cost") / F.col("crew_size")).cast(MONEY))
     )
-    # Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
-    # Without the hint the shares would stay in the partitions of the count above.
-    return crews.join(shares.hint("rebalance"), "job_id")
+    # Read back from files, the shares have a known size. If they are few, Spark sends them to the
+    # crews instead of shuffling those. If not, adaptive execution can split a huge crew.
+    shares.write.parquet(scratch)
+    return crews.join(spark.read.schema(shares.schema).parquet(scratch), "job_id")
 
 
 def price_jobs(
@@ -137,18 +139,17 @@ def derive_on_insert(
     last_cost_id = costs.agg(F.max("id")).first()[0] or 0
     new_costs = number_rows(priced, "id", after=last_cost_id)
 
-    shares = split_costs(new_costs, executants).select("job_id", "worker_id", "wage")
+    shares = split_costs(new_costs, executants).select("job_id", "worker_id", "job_cost", "wage")
     last_wage_id = wages.agg(F.max("id")).first()[0] or 0
-    new_wages = number_rows(shares, "id", after=last_wage_id).withColumns(
-        {"created_at": now, "updated_at": now}
-    )
+    shares = number_rows(shares, "id", after=last_wage_id)
+    new_wages = shares.drop("job_cost").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir) as version:
         costs.unionByName(new_costs).write.parquet(f"{version}/costs.parquet")
         wages.unionByName(new_wages).write.parquet(f"{version}/wages.parquet")
-    return new_costs.join(new_wages, "job_id", "left").select(
-        "job_id", "worker_id", "job_cost", "wage"
-    )
+
+    without_crew = new_costs.join(shares.select("job_id").distinct(), "job_id", "left_anti")
+    return shares.unionByName(without_crew, allowMissingColumns=True).drop("id")
 
 
 def price_on_job_insert(

@@ -71,7 +71,6 @@ def judge_job_requests(
     A job is identified by date, address and kind of work. That is checked last, so a refused
     request doesn't stand in the way of the mended one that follows it.
     """
-    ensure_checkpoint_dir(deliveries.sparkSession)
     types_by_name = job_types.groupBy(F.col("type_name").alias("known_name")).agg(
         F.min("id").alias("type_id"), F.min_by("tariff", "id").alias("tariff")
     )
@@ -81,7 +80,7 @@ def judge_job_requests(
         .drop("known_name")
     )
     names = validation.explode_names(deliveries.select("request_id", "crew").distinct(), "crew")
-    checked = check_job_requests(requests, resolve_names(names, workers)).checkpoint()
+    checked = check_job_requests(requests, resolve_names(names, workers))
 
     return validation.refuse_duplicates(
         checked.withColumn("site", F.lower("address")),
@@ -115,7 +114,7 @@ def new_job_rows(
         F.explode("worker_ids").alias("worker_id"),
         (F.col("job_cost") / F.size("worker_ids")).cast(MONEY).alias("wage"),
     )
-    members = number_rows(members, "member_no")
+    members = number_rows(members.orderBy("job_id", "worker_id"), "member_no")
     return {
         "jobs": accepted.select(
             F.col("job_id").alias("id"),
@@ -321,9 +320,10 @@ def suggest_worker_names(spark: SparkSession, input_dir: str) -> DataFrame:
     unmatched = (
         validation.explode_names(requests.select("request_id", "crew").distinct(), "crew")
         .where(F.col("full_name").isNotNull())
-        .join(staff.select("full_name").distinct().hint("rebalance"), "full_name", "left_anti")
-        .groupBy(F.col("full_name").alias("typed_name"))
+        .groupBy("full_name")
         .agg(F.count_distinct("request_id").alias("request_count"))
+        .join(staff.select("full_name").distinct(), "full_name", "left_anti")
+        .withColumnRenamed("full_name", "typed_name")
         .withColumn("typed", F.lower("typed_name"))
         .checkpoint()
     )
@@ -331,8 +331,8 @@ def suggest_worker_names(spark: SparkSession, input_dir: str) -> DataFrame:
     def shortened_forms(names: DataFrame, name: str) -> DataFrame:
         # Deleting the character after the last one leaves the name whole.
         positions = F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("position")
-        form = F.xxhash64(F.overlay(name, F.lit(""), F.col("position"), 1))
-        return names.select(name).distinct().select(name, positions).select(name, form.alias("form"))
+        form = F.xxhash64(F.overlay(name, F.lit(""), F.col("position"), 1)).alias("form")
+        return names.select(name).distinct().select(name, positions).select(name, form)
 
     suggestions = (
         shortened_forms(unmatched, "typed")

@@ -1,8 +1,11 @@
 """Bulk-load the inserts of the ``row_edits`` feed, with the checks that a database would make.
 
 Each job fills in defaults, judges every row, gives the accepted ones ids that rise with ``seq``,
-and publishes the extended table together with ``refused_edits``. A rerun starts from the same
-stored table, so it publishes the same rows and none of them twice.
+and publishes the extended table together with ``refused_edits``.
+
+Loading a feed again adds nothing, even into the extended table. Materials and crews are recognised
+by their keys. A job without a date or a worker without a phone is not, so those two loads also keep
+``loaded_edits`` and skip what it lists.
 """
 
 from datetime import datetime
@@ -26,7 +29,7 @@ from crewledger.functions.validation import (
 from crewledger.operators.costing import price_materials, split_costs
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS
-from crewledger.sources.versions import new_version
+from crewledger.sources.versions import new_version, rows_so_far
 
 
 def bulk_append_jobs(
@@ -42,6 +45,7 @@ def bulk_append_jobs(
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
+    loaded = rows_so_far(spark, f"{input_dir}/loaded_edits.parquet", schemas.LOADED_EDITS)
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     inserts = (
@@ -55,6 +59,7 @@ def bulk_append_jobs(
             given_value("is_paid", default=False),
         )
         .distinct()
+        .join(loaded, "seq", "left_anti")
     )
     known_types = job_types.select(F.col("id").alias("type_id"), F.lit(True).alias("type_found"))
     bad_date = F.col("typed_date").isNotNull() & F.col("job_date").isNull()
@@ -84,6 +89,8 @@ def bulk_append_jobs(
 
     with new_version(spark, output_dir) as version:
         jobs.unionByName(new_jobs.select(*jobs.columns)).write.parquet(f"{version}/jobs.parquet")
+        loaded = loaded.union(new_jobs.select("seq", F.lit("jobs"), "id"))
+        loaded.write.parquet(f"{version}/loaded_edits.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     shown = ["job_id", "job_date", "address", "type_id", "is_paid"]
@@ -105,12 +112,14 @@ def bulk_append_workers(
     """
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
     workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    loaded = rows_so_far(spark, f"{input_dir}/loaded_edits.parquet", schemas.LOADED_EDITS)
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     inserts = (
         row_edits.where((F.col("edited_table") == "workers") & (F.col("verb") == "insert"))
         .select("seq", given_value("first_name"), given_value("surname"), given_value("phone"))
         .distinct()
+        .join(loaded, "seq", "left_anti")
     )
     nameless = F.col("first_name").isNull() | F.col("surname").isNull()
     faults = [
@@ -134,6 +143,8 @@ def bulk_append_workers(
 
     with new_version(spark, output_dir) as version:
         all_workers.write.parquet(f"{version}/workers.parquet")
+        loaded = loaded.union(hired.select("seq", F.lit("workers"), "id"))
+        loaded.write.parquet(f"{version}/loaded_edits.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     full_name = F.concat_ws(" ", "first_name", "surname").alias("full_name")

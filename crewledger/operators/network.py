@@ -240,7 +240,8 @@ def worker_centrality(
     for round_no in count():
         offers = state.select("worker", (residual / strength).alias("offer"))
         over_edges = edges.join(offers, "worker").select(
-            F.col("partner").alias("worker"), (F.col("offer") * F.col("shared_jobs")).alias("inflow")
+            F.col("partner").alias("worker"),
+            (F.col("offer") * F.col("shared_jobs")).alias("inflow"),
         )
         member_offers = members.join(offers, "worker")
         crew_offers = member_offers.groupBy("job").agg(F.sum("offer").alias("crew_offer"))

@@ -89,8 +89,7 @@ def judge_payroll_requests(
     deliveries: DataFrame, workers: DataFrame, monthly_wage: DataFrame
 ) -> DataFrame:
     """Return the entries of each request once, with ``worker_id``, verdict and ``is_stored``."""
-    ensure_checkpoint_dir(deliveries.sparkSession)
-    entries = resolve_names(payroll_entries(deliveries.distinct()), workers).checkpoint()
+    entries = resolve_names(payroll_entries(deliveries.distinct()), workers)
     return refuse_unusable_entries(entries, monthly_wage)
 
 
@@ -202,6 +201,24 @@ def payroll_request_status(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def payroll_entry_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell the outcome for each name in each well-formed payroll request.
+
+    The call log has one line per request, which doesn't say whose month a failed request left open.
+    """
+    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
+        f"{input_dir}/payroll_requests.parquet"
+    )
+    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+
+    return (
+        judge_payroll_requests(requests, workers, closed)
+        .where(F.col("pos").isNotNull())
+        .select("request_id", "pos", "full_name", "worker_id", "error_code")
+    )
+
+
 def refresh_closed_months(
     spark: SparkSession,
     input_dir: str,

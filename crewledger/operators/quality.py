@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from crewledger.functions.rules import total_length
 from crewledger.functions.validation import (
     BAD_DATE,
+    BAD_LABEL,
     CAMERA_RANGE,
     CONSTRAINT_VIOLATED,
     LENGTH_RANGE,
     MAX_CHARACTERS,
     OUT_OF_RANGE,
     TOO_LONG,
+    TYPE_NAMES,
+    YEAR_RANGE,
     given_value,
     strict_date,
 )
@@ -175,6 +178,78 @@ def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def check_stored_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the breaches of each table's id and natural key in the stored books.
+
+    The jobs keep these keys unique, but Parquet does not stop another writer from breaking them. A
+    second cost for one job, say, would be counted twice in every report.
+    """
+    natural_keys = {
+        "job_types": ["type_name"],
+        "workers": ["phone"],
+        "jobs": ["job_date", "address", "type_id"],
+        "expendables": ["job_id"],
+        "executants": ["worker", "job"],
+        "costs": ["job_id"],
+        "wages": ["worker_id", "job_id"],
+        "monthly_wage": ["pay_year", "pay_month", "worker_id"],
+    }
+    caseless = ["type_name", "address", "pay_month"]
+
+    findings = []
+    for name, schema in schemas.LEDGER_TABLES.items():
+        rows = spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        for key in (["id"], natural_keys[name]):
+            findings.append(
+                rows.dropna(subset=key)
+                .groupBy(*[F.lower(part) if part in caseless else F.col(part) for part in key])
+                .count()
+                .agg(
+                    F.lit(name).alias("ledger_table"),
+                    F.lit(", ".join(key)).alias("unique_key"),
+                    F.zeroifnull(F.sum("count")).alias("keyed_rows"),
+                    F.count_if(F.col("count") > 1).alias("repeated_keys"),
+                    F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
+                )
+            )
+    return reduce(DataFrame.unionByName, findings)
+
+
+def check_stored_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the stored values that a load would have refused, in one scan of each table.
+
+    Returns one row per column and rule, with the lowest id that breaks it as a place to start.
+    """
+    other_rules = {
+        "job_types": [("type_name", BAD_LABEL, ~F.col("type_name").isin(TYPE_NAMES))],
+        "expendables": [("total_length", OUT_OF_RANGE, ~total_length().between(*LENGTH_RANGE))],
+        "monthly_wage": [("pay_year", OUT_OF_RANGE, ~F.col("pay_year").between(*YEAR_RANGE))],
+    }
+
+    findings = []
+    for name, schema in schemas.LEDGER_TABLES.items():
+        rows = spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        required = [field.name for field in schema if not field.nullable]
+        texts = [column for column in schema.names if column in MAX_CHARACTERS]
+        rules = [
+            *[(column, CONSTRAINT_VIOLATED, F.col(column).isNull()) for column in required],
+            *[(column, TOO_LONG, F.length(column) > MAX_CHARACTERS[column]) for column in texts],
+            *other_rules.get(name, []),
+        ]
+        counts = [
+            F.struct(
+                F.lit(name).alias("ledger_table"),
+                F.lit(column).alias("checked_column"),
+                F.lit(code).alias("error_code"),
+                F.count_if(is_bad).alias("bad_rows"),
+                F.min(F.when(is_bad, F.col("id"))).alias("first_bad_id"),
+            )
+            for column, code, is_bad in rules
+        ]
+        findings.append(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    return reduce(DataFrame.unionByName, findings)
+
+
 def wage_cost_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find jobs whose wages don't add up to their cost, beyond what rounding explains."""
     costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")

@@ -74,9 +74,8 @@ def create_and_load_ledger(
         priced.select(*schemas.COSTS.names).write.parquet(f"{version}/costs.parquet")
         books["costs"] = spark.read.schema(schemas.COSTS).parquet(f"{version}/costs.parquet")
 
-        wages = costing.split_costs(books["costs"], books["executants"]).withColumns(
-            {"id": F.col("assignment_id"), "created_at": now, "updated_at": now}
-        )
+        shares = costing.split_costs(books["costs"], books["executants"])
+        wages = shares.withColumns({"created_at": now, "updated_at": now})
         wages.select(*schemas.WAGES.names).write.parquet(f"{version}/wages.parquet")
         books["wages"] = spark.read.schema(schemas.WAGES).parquet(f"{version}/wages.parquet")
 
@@ -200,8 +199,7 @@ def requests_to_wage_statement(
 
     # Decisions are filed under a fingerprint of the input files, so that a later run over other
     # data never takes them for its own.
-    inputs = [job_requests, pay_corrections, payroll_requests, logs, *books.values()]
-    files = spark.read.format("binaryFile").load([f for rows in inputs for f in rows.inputFiles()])
+    files = spark.read.load(f"{input_dir}/*.parquet", format="binaryFile", recursiveFileLookup=True)
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
     last_ids = highest_ids(books)
@@ -218,7 +216,7 @@ def requests_to_wage_statement(
     books["expendables"] = books["expendables"].withColumn(
         "total_length", total_length().cast("int")
     )
-    new_rows = intake.new_job_rows(verdicts.orderBy("request_id"), last_ids, run_time)
+    new_rows = intake.new_job_rows(verdicts, last_ids, run_time)
     for name in intake.JOB_TABLES:
         books[name] = books[name].unionByName(new_rows[name])
 
@@ -254,7 +252,7 @@ def requests_to_wage_statement(
         logs.write.parquet(f"{version}/logs.parquet")
 
         is_refused = F.col("error_code") != NO_ERROR
-        refused = verdicts.where(is_refused).select(*job_requests.columns, "error_code", "error_text")
+        refused = verdicts.where(is_refused).drop("type_id", "tariff", "worker_ids", "job_id")
         refused.write.parquet(f"{version}/refused_job_requests.parquet")
         matched.where(is_refused).write.parquet(f"{version}/refused_corrections.parquet")
         refused = entries.where(is_refused).drop("id", "is_stored")

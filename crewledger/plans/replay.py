@@ -198,7 +198,8 @@ def look_up(questions: DataFrame, register: DataFrame, key: list[str]) -> DataFr
     up. Their running sum counts the holders. In the running XOR of the rows, one that came and went
     cancels itself out, so a sole holder is what remains.
     """
-    entries = register.join(questions.select(*key).distinct(), key, "left_semi")
+    asked = questions.select(*key).distinct().hint("rebalance")
+    entries = register.join(asked, key, "left_semi")
     timeline = questions.withColumn("is_entry", F.lit(False)).unionByName(
         entries.withColumn("is_entry", F.lit(True)), allowMissingColumns=True
     )
@@ -234,7 +235,7 @@ def id_register(stored_ids: DataFrame, id_changes: DataFrame) -> DataFrame:
 
 
 def fates(id_changes: DataFrame, table: str) -> DataFrame:
-    """For each row that was deleted or given a new id: ``until`` when it lasted, or ``final_id``."""
+    """The ``until`` of each row that was deleted, and the ``final_id`` of each that moved."""
     return (
         id_changes.where((F.col("edited_table") == table) & (F.col("error_code") == NO_ERROR))
         .groupBy(F.col("row").alias("id"))
@@ -418,7 +419,7 @@ def resolve_lists(history: DataFrame, books: dict[str, DataFrame]) -> tuple[Data
     payroll_calls = calls.where(F.col("feed") == "payroll_requests")
     entries = payroll.payroll_entries(payroll_calls.select("tick", *schemas.PAYROLL_REQUESTS.names))
     payees = look_up(entries, staff, ["full_name"]).withColumnRenamed("row", "worker_id")
-    return intake.check_job_requests(requests, crews).checkpoint(), payees.checkpoint()
+    return intake.check_job_requests(requests, crews).checkpoint(), payees
 
 
 def replay_jobs(
@@ -434,6 +435,7 @@ def replay_jobs(
     job_key = ["job_date", "site", "type_id"]
     stored_keys = stored_jobs.groupBy(*job_key).agg(F.max("until").alias("taken_until"))
 
+    typed_date = F.when(F.array_contains("given", "job_date"), F.col("typed_date"))
     bad_date = F.col("typed_date").isNotNull() & F.col("job_date").isNull()
     faults = [
         (bad_date, BAD_DATE, "job_date is not a date written as YYYY-MM-DD"),
@@ -442,7 +444,7 @@ def replay_jobs(
     columns = ["received_at", "job_date", "address", "job_comment", "is_paid", *VERDICT]
     inserts = (
         history.where((F.col("edited_table") == "jobs") & (F.col("verb") == "insert"))
-        .withColumn("typed_date", F.when(F.array_contains("given", "job_date"), F.col("typed_date")))
+        .withColumn("typed_date", typed_date)
         .withColumns({name: given_value(name) for name in ("address", "job_comment")})
         .withColumn("is_paid", given_value("is_paid", default=False))
         .withColumn("job_date", strict_date("typed_date"))
@@ -481,7 +483,6 @@ def replay_jobs(
             .select(*columns, F.col("row").alias("type_id"), F.lower("address").alias("site"))
             .join(stored_keys.hint("rebalance"), job_key, "left")
             .withColumns(first_fault(later_faults, judged=True))
-            .checkpoint()
         )
         new_jobs = refuse_duplicates(candidates, None, job_key, ["tick"], job_exists)
         new_jobs = new_jobs.withColumn("job_id", F.when(accepted, tick + last_ids["jobs"]))
@@ -630,10 +631,11 @@ def book_amounts(
         .union(type_changes.where(done).select("row", "tick", "new_id"))
         .select("type_id", "tick", F.struct("tick", "value").alias("id_then"))
     )
+    new_tariffs = updates.where(done & F.array_contains("given", "tariff"))
     tariff_history = (
         books["job_types"]
         .select(F.col("id").alias("type_id"), start, F.col("tariff").alias("value"))
-        .union(updates.where(done & F.array_contains("given", "tariff")).select("id", tick, "tariff"))
+        .union(new_tariffs.select("id", "tick", "tariff"))
         .select("type_id", "tick", F.struct("tick", "value").alias("tariff_then"))
     )
     timeline = (
@@ -661,7 +663,6 @@ def book_amounts(
     )
     shares = (
         costing.split_costs(new_costs, crews_then)
-        .join(new_costs.select("job_id", "since", "created_at"), "job_id")
         .join(books["wages"], ["job_id", "worker_id"], "left_anti")
         .withColumn("updated_at", F.col("created_at"))
     )
@@ -748,8 +749,9 @@ def replay_payroll(
         .groupBy(F.col("payroll_id").alias("id"))
         .agg(F.sum("wage_then").cast(MONEY_TOTAL).alias("wage_month"))
     )
+    received_at = F.col("received_at")
     new_months = new_months.join(pay, "id", "left").withColumns(
-        {"created_at": F.col("received_at"), "updated_at": F.col("received_at"), "since": F.col("tick")}
+        {"created_at": received_at, "updated_at": received_at, "since": F.col("tick")}
     )
 
     # 21000, 23000 and NO ERROR sort in their order of precedence.

@@ -127,6 +127,15 @@ LOGS = StructType(
     ]
 )
 
+# The edits that became a job or a worker. Such a row may lack the key that would expose a repeat.
+LOADED_EDITS = StructType(
+    [
+        StructField("seq", LongType(), nullable=False),
+        StructField("edited_table", StringType(), nullable=False),
+        StructField("row_id", LongType(), nullable=False),
+    ]
+)
+
 # Feeds are delivered at least once and unchecked, so their numbers are wider than the tables'.
 JOB_REQUESTS = StructType(
     [

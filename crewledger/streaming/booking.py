@@ -43,8 +43,10 @@ def stream_costs(
         # A cost takes the id of its materials row, which is the same however rows are batched.
         costs = costing.price_materials(materials, jobs, job_types).select(*schemas.COSTS.names)
         costs.write.mode("overwrite").parquet(f"{output_dir}/costs.parquet/batch_id={batch_id}")
-        refused = materials.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_anti")
-        refused.withColumn("error_code", F.lit(CONSTRAINT_VIOLATED)).write.mode("overwrite").parquet(
+
+        unknown = materials.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_anti")
+        refused = unknown.withColumn("error_code", F.lit(CONSTRAINT_VIOLATED))
+        refused.write.mode("overwrite").parquet(
             f"{output_dir}/refused_expendables.parquet/batch_id={batch_id}"
         )
 
@@ -83,7 +85,9 @@ def stream_wages(
         stored = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
         booked = rows_so_far(spark, wages_path, schemas.WAGES, before_batch=batch_id)
 
-        unsplit = costs.join(stored.select("job_id").distinct(), "job_id", "left_anti")
+        # Narrowing the large table to the batch first lets a small batch be broadcast to it.
+        split_already = stored.select("job_id").distinct().join(costs, "job_id", "left_semi")
+        unsplit = costs.join(split_already, "job_id", "left_anti")
         shares = costing.split_costs(unsplit, crews).select("worker_id", "job_id", "wage")
         last_wage_id = stored.unionByName(booked).agg(F.max("id")).first()[0] or 0
         wages = (
@@ -139,7 +143,9 @@ def stream_job_intake(
             booked = rows_so_far(spark, f"{output_dir}/{name}.parquet", stored.schema, batch_id)
             books[name] = stored.unionByName(booked)
 
-        pending = deliveries.join(logs, "request_id", "left_anti")
+        # Narrowing the long log to the batch first lets a small batch be broadcast to it.
+        handled = logs.join(deliveries.select("request_id").distinct(), "request_id", "left_semi")
+        pending = deliveries.join(handled, "request_id", "left_anti")
         last_ids = highest_ids(books)
         verdicts = intake.judge_job_requests(pending, job_types, workers, books["jobs"])
         verdicts = intake.assign_job_ids(verdicts, last_ids["jobs"])
@@ -286,7 +292,8 @@ def stream_corrections(
             if batch_id > 0:
                 aimed = arrived.where((F.col("kind") == kind) & F.col("job_id").isNotNull())
                 # The broadcast holds at most one row per bucket.
-                rows = rows.join(F.broadcast(aimed.select(bucket).distinct()), "bucket", "left_semi")
+                touched = F.broadcast(aimed.select(bucket).distinct())
+                rows = rows.join(touched, "bucket", "left_semi")
             if kind == "cost":
                 rows = corrections.apply_cost_corrections(rows, matched).drop("corrected")
             else:

@@ -3,9 +3,9 @@
 Each job reads one table of ``input_dir`` as a stream of files, works off what has arrived, and
 stops. Started again with the same ``output_dir``, it goes on from its checkpoint there.
 
-Rows count however late they come, so there are no watermarks. A job with a table of current
-figures records what each micro-batch brought in a ``batch_id=<n>`` folder, and then rebuilds only
-the months that the batch touched. Both steps can be repeated after a failure.
+Rows count however late they come. No watermark could ever clear a state store, so what has been
+seen is kept in a table, and a micro-batch rebuilds the current figures of just the months that it
+touches. Both steps can be repeated after a failure without counting anything twice.
 """
 
 from datetime import timedelta
@@ -20,76 +20,88 @@ from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import rows_so_far, scratch_folder
 
 
+def touched_months(arrived: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Add a batch's rows to those seen, and return all rows of each ``month`` that it touches.
+
+    The rows are stored in order of month, so that Parquet's statistics skip the other months.
+    """
+    spark = arrived.sparkSession
+    batch_path = f"{seen_path}/batch_id={batch_id}"
+    arrived.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_path)
+
+    seen = spark.read.schema(arrived.schema).parquet(seen_path)
+    # The calendar bounds this list, however many rows there are.
+    months = seen.where(F.col("batch_id") == batch_id).agg(F.collect_set("month")).first()[0]
+    return seen.where(F.col("month").isin(months)).drop("batch_id")
+
+
 def stream_open_month_pay(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Keep each worker's running net and gross pay for the months that aren't closed yet.
 
-    The sums live in Spark's state store, one per worker and month. Writes every changed sum to
-    ``pay_updates``, keeps ``open_month_pay`` current, and returns the latter.
+    Appends each batch's sums to ``seen_pay``, keeps ``open_month_pay`` current, and returns it.
     """
     output_dir = output_dir or scratch_folder(spark)
-    updates_path = f"{output_dir}/pay_updates.parquet"
     totals_path = f"{output_dir}/open_month_pay.parquet"
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
-    # The braces make the path a pattern, which lets the source be one file as well as a folder.
-    wages = (
-        spark.readStream.schema(schemas.WAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{wages.parquet}}")
-    )
-
-    job_months = jobs.where(F.col("job_date").isNotNull()).select(
-        F.col("id").alias("job_id"), F.trunc("job_date", "month").alias("month_start")
-    )
-    running_pay = (
-        wages.join(job_months, "job_id")
-        .groupBy("worker_id", "month_start")
-        .agg(F.count("*").alias("wage_rows"), F.sum("wage").cast(MONEY_TOTAL).alias("net_wage"))
-        .withColumn("gross_wage", gross_pay("net_wage"))
+    totals_schema = StructType.fromDDL(
+        "worker_id long, month_start date, wage_rows long, "
+        "net_wage decimal(18,2), gross_wage decimal(18,2)"
     )
 
     # Closed months are taken out after summing, when the busiest worker is down to a row a month.
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
     closings = closed.select(
-        F.col("worker_id").alias("closed_for"), "pay_year", month_number("pay_month").alias("month_no")
+        F.col("worker_id").alias("payee"), "pay_year", month_number("pay_month").alias("month_no")
     ).distinct()
     is_closed = (
-        (F.col("worker_id") == F.col("closed_for"))
+        (F.col("worker_id") == F.col("payee"))
         & (F.year("month_start") == F.col("pay_year"))
         & (F.month("month_start") == F.col("month_no"))
     )
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-
-        updates = spark.read.schema(running_pay.schema).parquet(updates_path)
-        touched = updates.where(F.col("batch_id") == batch_id).select("month_start").distinct()
-        figures = ["wage_rows", "net_wage", "gross_wage"]
-        (
-            # The broadcast holds at most one row per month of the calendar.
-            updates.join(F.broadcast(touched), "month_start", "left_semi")
-            .groupBy("worker_id", "month_start")
-            .agg(*[F.max_by(name, "batch_id").alias(name) for name in figures])
+    def update(wages: DataFrame, batch_id: int) -> None:
+        jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+        job_months = jobs.where(F.col("job_date").isNotNull()).select(
+            F.col("id").alias("job_id"), F.trunc("job_date", "month").alias("month")
+        )
+        arrived = (
+            wages.join(job_months, "job_id")
+            .groupBy("worker_id", "month")
+            .agg(F.count("*").alias("wage_rows"), F.sum("wage").cast(MONEY_TOTAL).alias("pay"))
+        )
+        totals = (
+            touched_months(arrived, f"{output_dir}/seen_pay.parquet", batch_id)
+            .groupBy("worker_id", F.col("month").alias("month_start"))
+            .agg(
+                F.sum("wage_rows").alias("wage_rows"),
+                F.sum("pay").cast(MONEY_TOTAL).alias("net_wage"),
+            )
             .join(closings, is_closed, "left_anti")
-            .hint("rebalance", "month_start")
+            .withColumn("gross_wage", gross_pay("net_wage"))
+        )
+        (
+            totals.hint("rebalance", "month_start")
             .write.partitionBy("month_start")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(totals_path)
         )
 
+    # The braces make the path a pattern, which lets the source be one file as well as a folder.
     (
-        running_pay.writeStream.outputMode("update")
-        .foreachBatch(update)
+        spark.readStream.schema(schemas.WAGES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{input_dir}/{{wages.parquet}}")
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
     # A month that was closed since its last wage is still in the table, but no longer open.
-    totals = rows_so_far(spark, totals_path, running_pay.schema)
-    return totals.join(closings, is_closed, "left_anti").select(*running_pay.columns)
+    totals = rows_so_far(spark, totals_path, totals_schema)
+    return totals.join(closings, is_closed, "left_anti").select(*totals_schema.names)
 
 
 def stream_late_wages(
@@ -117,9 +129,9 @@ def stream_late_wages(
     closings = closed.groupBy(
         "worker_id", "pay_year", month_number("pay_month").alias("month_no")
     ).agg(F.min("created_at").alias("closed_at"))
+    # The hint gives the join a shuffle of its own, so adaptive execution can split a hot worker.
     alerts = (
         wages.join(job_months, "job_id")
-        # The hint gives the join a shuffle of its own, so adaptive execution can split a hot worker.
         .join(closings.hint("rebalance"), ["worker_id", "pay_year", "month_no"])
         .where(F.col("created_at") > F.col("closed_at"))
         .withColumn("days_late", F.datediff("created_at", "closed_at"))
@@ -142,11 +154,10 @@ def stream_request_volume(
 ) -> DataFrame:
     """Count deliveries, distinct requests, and back-dated and undated jobs per hour of receipt.
 
-    Telling a copy from a new request takes every id ever seen, which is too much for a state store.
-    The ids are kept in ``seen_requests`` instead. Keeps ``hourly_volume`` current, and returns it.
+    Appends each batch's request ids to ``seen_requests``, which tells a late copy from a new
+    request. Keeps ``hourly_volume`` current, and returns it.
     """
     output_dir = output_dir or scratch_folder(spark)
-    seen_path = f"{output_dir}/seen_requests.parquet"
     volume_path = f"{output_dir}/hourly_volume.parquet"
     volume_schema = StructType.fromDDL(
         "hour_start timestamp_ntz, deliveries long, requests long, back_dated long, undated long"
@@ -169,13 +180,8 @@ def stream_request_volume(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
-        arrived.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-
-        seen = spark.read.schema(arrived.schema).parquet(seen_path)
-        touched = seen.where(F.col("batch_id") == batch_id).select("month").distinct()
-        (
-            # The broadcast holds at most one row per month of the calendar.
-            seen.join(F.broadcast(touched), "month", "left_semi")
+        volume = (
+            touched_months(arrived, f"{output_dir}/seen_requests.parquet", batch_id)
             .groupBy(*deliveries.columns)
             .agg(F.sum("deliveries").alias("deliveries"))
             .groupBy("month", "hour_start")
@@ -185,7 +191,9 @@ def stream_request_volume(
                 F.count_if(F.col("job_date") < F.col("month")).alias("back_dated"),
                 F.count_if(F.col("job_date").isNull()).alias("undated"),
             )
-            .hint("rebalance", "month")
+        )
+        (
+            volume.hint("rebalance", "month")
             .write.partitionBy("month")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -212,11 +220,10 @@ def stream_resubmissions(
     """Detect bursts in which the same job is submitted again and again.
 
     Requests for one date, address and kind of work form a burst until ``gap_minutes`` pass without
-    another. A late request can unite two bursts, so they are worked out from ``seen_requests``.
+    another. A late request can unite two bursts, so they are worked out from ``seen_submissions``.
     Keeps ``bursts`` current, partitioned by the month of the job, and returns it.
     """
     output_dir = output_dir or scratch_folder(spark)
-    seen_path = f"{output_dir}/seen_requests.parquet"
     bursts_path = f"{output_dir}/bursts.parquet"
     bursts_schema = StructType.fromDDL(
         "first_request_id long, job_date date, site string, type_name string, "
@@ -246,14 +253,8 @@ def stream_resubmissions(
     quiet_from = F.lag("last_at").over(in_time) + F.lit(timedelta(minutes=gap_minutes))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-
-        seen = spark.read.schema(submissions.schema).parquet(seen_path)
-        touched = seen.where(F.col("batch_id") == batch_id).select("month").distinct()
-        (
-            # The broadcast holds at most one row per month of the calendar.
-            seen.join(F.broadcast(touched), "month", "left_semi")
-            .drop("batch_id")
+        bursts = (
+            touched_months(batch, f"{output_dir}/seen_submissions.parquet", batch_id)
             .distinct()
             .groupBy(*job_key, slot)
             .agg(
@@ -273,7 +274,9 @@ def stream_resubmissions(
             )
             .where(F.col("requests") >= 2)
             .select(*bursts_schema.names, "month")
-            .hint("rebalance", "month")
+        )
+        (
+            bursts.hint("rebalance", "month")
             .write.partitionBy("month")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

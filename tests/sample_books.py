@@ -124,8 +124,8 @@ def messy_books(seed):
         lengths[rng.choice(LENGTH_COLUMNS)] = pick([0], None, 32767, 32768, -32769, 2**31 - 1)
         return {**lengths, "camera": pick([0, 1, 8, 9, 20], None, -128, 127, 128, -(2**31))}
 
-    def deliver(rows, id_column):
-        rows = [{**row, id_column: 3 * i - 5, "received_at": moment()} for i, row in enumerate(rows)]
+    def deliver(rows, key):
+        rows = [{**row, key: 3 * i - 5, "received_at": moment()} for i, row in enumerate(rows)]
         rows += rng.choices(rows, k=len(rows) // 8)
         return rng.sample(rows, len(rows))
 
@@ -213,7 +213,7 @@ def messy_books(seed):
             "job_date": day(),
             "address": pick([f"Проспект {rng.randrange(50)}"], address(), address(), "x" * 101),
             "job_comment": pick(["", None, "я" * 255], "", "я" * 256),
-            "type_name": pick(["mount", "MOUNT", "camera"], None, "other_mount", "x" * 16, "mount "),
+            "type_name": pick(["mount", "MOUNT", "camera", "other_mount"], None, "x" * 16, "cam"),
             "crew": name_list(),
             **sent_quantities(),
         }
@@ -253,11 +253,11 @@ def messy_books(seed):
             if job % 5 and rng.random() < 0.75
         ],
         "wages": [
-            {"id": i, "job_id": j, "worker_id": w, "wage": pick([amount(), amount(), None]), **audit()}
+            dict(id=i, job_id=j, worker_id=w, wage=pick([amount(), amount(), None]), **audit())
             for i, (j, w) in enumerate(paid, 1)
         ],
         "monthly_wage": [
-            {"id": i, "worker_id": pick(worker_ids, None), "wage_month": amount(), **period(), **audit()}
+            dict(id=i, worker_id=pick(worker_ids, None), wage_month=amount(), **period(), **audit())
             for i in range(1, 60)
         ],
         "job_requests": deliver(job_requests, "request_id"),

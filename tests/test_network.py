@@ -35,7 +35,7 @@ def folder(crews, tmp_path_factory):
     workers = {worker for _, worker in rows} - {1030} | {9999}
     return write_books(
         tmp_path_factory.mktemp("crews"),
-        executants=[{"id": i, "job": job, "worker": worker} for i, (job, worker) in enumerate(rows)],
+        executants=[{"id": i, "job": j, "worker": w} for i, (j, w) in enumerate(rows)],
         workers=[{"id": worker, "first_name": "A", "surname": "B"} for worker in workers],
     )
 

@@ -150,7 +150,8 @@ class SerialBooks:
             self.update(table, edit, given)
         else:
             refuse_if(table not in ID_COLUMNS, "0A000")
-            self.delete_or_rekey(table, verb, edit[ID_COLUMNS[table]], edit[f"new_{ID_COLUMNS[table]}"])
+            column = ID_COLUMNS[table]
+            self.delete_or_rekey(table, verb, edit[column], edit[f"new_{column}"])
 
     def insert(self, table, edit, given):
         if table == "jobs":
@@ -225,7 +226,8 @@ class SerialBooks:
         targets[0][column] = correction["amount"]
 
     def close_month(self, request):
-        names, year, month = parse_list(request["worker_names"]), request["pay_year"], request["pay_month"]
+        names = parse_list(request["worker_names"])
+        year, month = request["pay_year"], request["pay_month"]
         refuse_if(too_long(month, 15), "22001")
         refuse_if(not 0 <= (year or 0) <= 65535, "22003")
         faults = set()
@@ -245,7 +247,8 @@ class SerialBooks:
                     if same_text(f"{job['job_date']:%B}", month)
                 ]
                 pay = sum(earned) if earned else None
-                self.add("monthly_wage", worker_id=worker, pay_year=year, pay_month=month, wage_month=pay)
+                period = {"pay_year": year, "pay_month": month}
+                self.add("monthly_wage", worker_id=worker, **period, wage_month=pay)
         refuse_if(faults, min(faults, default=None))
 
 
@@ -288,7 +291,7 @@ def test_a_type_can_go_only_while_no_job_uses_it(spark, tmp_path):
         ("job_types", "delete", {"type_id": 6}, "02000"),
     ]
     edits = [
-        {"seq": -i, "received_at": RECEIVED + timedelta(i), "edited_table": table, "verb": verb, **ids}
+        dict(seq=-i, received_at=RECEIVED + timedelta(i), edited_table=table, verb=verb, **ids)
         for i, (table, verb, ids, _) in enumerate(steps)
     ]
     tables = {"job_types": JOB_TYPES, "jobs": [{"id": 1, "type_id": 5}], "row_edits": edits}

@@ -45,7 +45,9 @@ def test_prices_at_the_edges(spark, tmp_path):
     )
 
     usual = costing.price_jobs(spark, folder)
-    custom = costing.price_jobs(spark, folder, included_cameras=2, extra_camera_price=Decimal("10.5"))
+    custom = costing.price_jobs(
+        spark, folder, included_cameras=2, extra_camera_price=Decimal("10.50")
+    )
 
     assert dict(usual.collect()) == {i: case[2] for i, case in enumerate(cases)}
     assert dict(custom.collect()) == {i: case[3] for i, case in enumerate(cases)}
@@ -59,7 +61,7 @@ def test_each_share_is_rounded_alone_half_away_from_zero(spark, tmp_path_factory
     folder = write_books(
         tmp_path_factory.mktemp("shares"),
         costs=[{"id": job, "job_id": job, "job_cost": cost} for job, (cost, _) in enumerate(jobs)],
-        executants=[{"id": i, "job": job, "worker": worker} for i, (job, worker) in enumerate(crews)],
+        executants=[{"id": i, "job": j, "worker": w} for i, (j, w) in enumerate(crews)],
     )
 
     shares = costing.split_wages(spark, folder).collect()
@@ -74,9 +76,7 @@ def test_each_share_is_rounded_alone_half_away_from_zero(spark, tmp_path_factory
 @given(amounts=st.lists(AMOUNTS, min_size=60, max_size=60))
 def test_gross_pay_is_the_least_whole_amount_that_covers_the_tax(spark, tmp_path_factory, amounts):
     amounts = [*amounts, Decimal(94), Decimal("0.95"), Decimal("999999999.64")]
-    months = [
-        {"id": i, "worker_id": i, "pay_year": 2021, "wage_month": net} for i, net in enumerate(amounts)
-    ]
+    months = [dict(id=i, worker_id=i, pay_year=2021, wage_month=x) for i, x in enumerate(amounts)]
     folder = write_books(tmp_path_factory.mktemp("gross"), monthly_wage=months)
 
     summary = payroll.annual_tax_summary(spark, folder).select("worker_id", "gross_total")
@@ -89,11 +89,11 @@ def test_json_is_read_as_strictly_as_the_standard_says(spark, tmp_path):
     texts = [
         '["Ann One", "\\u0041nn One", "17", 17, null, ["x"], {"k": 1, "k": 2}, "", "=", "end"]',
         ' \t["a\\"b", "$1\\\\", "\\ud83d\\udd27"]\r\n',
-        '["null"]', '[" padded "]', '[""]', '[1, "second"]', "[]", "[ ]", '{"a": 1, "a": 2, "b": {}}',
-        "{}", '"text"', '""', "true", "null", "-0", "1" * 40, "1.0", "1e5", " false ",
+        '["null"]', '[" padded "]', '[""]', '[1, "second"]', '{"a": 1, "a": 2, "b": {}}',
+        "[]", "[ ]", "{}", '"text"', '""', "true", "null", "-0", "1" * 40, "1.0", "1e5", " false ",
         "", " ", "[", '["a"', '["a', '["a",]', "['a']", '["a"] x', '["a"]]', '["a"],["b"]', "1,2",
         '["a"],["end"]]', '1,"end"]', "[NaN]", "Infinity", "[01]", "[1.]", "[+1]", "[1 2]", "TRUE",
-        '["a\nb"]', '[["a\tb"]]', '["\\x"]', "[/* */]", "{a: 1}", "﻿[]", "Ann One",
+        '["a\nb"]', '[["a\tb"]]', '["\\x"]', "[/* */]", "{a: 1}", "\ufeff[]", "Ann One",
         json.dumps(["я" * 200_000, *map(str, range(2000))]),
     ]
     requests = [{"request_id": i, "crew": text} for i, text in enumerate(texts)]

@@ -86,6 +86,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, set_conf,
 
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_runs_on_empty_books(spark, tmp_path, name):
-    fixed_rows = {"create_and_load_ledger": 9, "worker_period_wage": 1}
+    fixed_rows = {
+        "create_and_load_ledger": 9,
+        "check_stored_keys": 16,
+        "check_stored_values": 28,
+        "worker_period_wage": 1,
+    }
 
     assert len(JOBS[name](spark, write_books(tmp_path)).collect()) == fixed_rows.get(name, 0)

@@ -102,7 +102,9 @@ def test_opening_the_books_derives_costs_and_wages(opened):
 def test_wages_of_a_period(spark, opened, worker, month, last_day, expected):
     period = date(2021, month, 1), date(2021, month, last_day)
 
-    assert reports.worker_period_wage(spark, opened, worker, *period).collect() == [(expected, worker)]
+    earned = reports.worker_period_wage(spark, opened, worker, *period)
+
+    assert earned.collect() == [(expected, worker)]
 
 
 def test_reports_on_the_opened_books(spark, opened):
@@ -151,7 +153,7 @@ def test_correcting_and_closing_the_rest_of_the_year(spark, january_closed, tmp_
         january_closed,
         tmp_path / "in",
         pay_corrections=[
-            {"seq": i, "kind": kind, "address": "Site 15", "worker_name": name, "amount": Decimal(x)}
+            dict(seq=i, kind=kind, address="Site 15", worker_name=name, amount=Decimal(x))
             for i, (kind, name, x) in enumerate(by_hand)
         ],
         payroll_requests=[

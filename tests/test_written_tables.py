@@ -34,7 +34,7 @@ class Run:
         return {row["id"]: {name: row[name] for name in SCHEMAS[table].names} for row in rows}
 
     def added(self, table):
-        return [row for row_id, row in self.after[table].items() if row_id not in self.before[table]]
+        return [row for i, row in self.after[table].items() if i not in self.before[table]]
 
     def again_on_its_output(self):
         tables = {table: Path(self.input_dir) / f"{table}.parquet" for table in SCHEMAS}
@@ -94,7 +94,8 @@ def test_appending_keeps_stored_rows_and_adds_nothing_twice(run, name):
         assert min(row["id"] for row in first.added(table)) > max(first.before[table])
         if columns:
             shown = [row for row in accepted if table != "wages" or row["worker_id"] is not None]
-            assert set(bag(first.added(table), *columns.split())) == set(bag(shown, *columns.split()))
+            shared = columns.split()
+            assert set(bag(first.added(table), *shared)) == set(bag(shown, *shared))
     if "wages" in first.tables:
         assert max(bag(first.after["wages"].values(), "job_id", "worker_id").values()) == 1
     if name.startswith("bulk_append"):
@@ -103,10 +104,7 @@ def test_appending_keeps_stored_rows_and_adds_nothing_twice(run, name):
         assert bag(quarantined, "seq", "error_code") == bag(refused, "seq", "error_code")
         assert len(first.added(first.tables[0])) == len(accepted)
 
-    # A job without a date or a worker without a phone has no key to be recognised by in the output.
-    keyless = name in ("bulk_append_jobs", "bulk_append_workers")
-    second = run(name) if keyless else first.again_on_its_output()
-    assert second.after == first.after
+    assert first.again_on_its_output().after == first.after
 
 
 def test_ingest_logs_every_request_and_quarantines_the_refused(run, messy):
@@ -116,7 +114,7 @@ def test_ingest_logs_every_request_and_quarantines_the_refused(run, messy):
     verdict = ["request_id", "error_code", "error_text"]
 
     assert bag(log, "request_id") == dict.fromkeys(bag(messy["job_requests"], "request_id"), 1)
-    assert {line["table_id"] for line in log} - {None} == {job["id"] for job in ingest.added("jobs")}
+    assert bag(log, "table_id") - bag(failed, "table_id") == bag(ingest.added("jobs"), "id")
     assert bag(read_rows(ingest.version, "refused_job_requests"), *verdict) == bag(failed, *verdict)
     crews = bag(ingest.added("executants"), "job", "worker")
     assert crews == bag(ingest.added("wages"), "job_id", "worker_id")
@@ -140,19 +138,21 @@ def test_merging_changes_only_the_reported_amounts(run, name, table, column, sho
     merge = run(name)
     amounts = {row.get("id", row.get("type_id")): row[shown_as] for row in merge.result}
 
-    assert merge.after == {table: with_amounts(merge.before[table], column, amounts)} != merge.before
+    assert merge.after != merge.before
+    assert merge.after == {table: with_amounts(merge.before[table], column, amounts)}
     assert merge.again_on_its_output().after == merge.after
     if name.startswith("correct"):
-        assert set(bag(read_rows(merge.version, "refused_corrections"), "error_code")) == {("21000",)}
+        refused = read_rows(merge.version, "refused_corrections")
+        assert {row["error_code"] for row in refused} == {"21000"}
 
 
 def test_repricing_reaches_materials_costs_and_wages(run):
     reprice = run("reprice_on_materials_update")
     jobs = {row["job_id"]: row for row in reprice.result}
 
-    for table, column, shown_as in [("costs", "job_cost", "new_cost"), ("wages", "wage", "new_wage")]:
+    for table, column, new in [("costs", "job_cost", "new_cost"), ("wages", "wage", "new_wage")]:
         rows = reprice.before[table]
-        amounts = {i: jobs[row["job_id"]][shown_as] for i, row in rows.items() if row["job_id"] in jobs}
+        amounts = {i: jobs[row["job_id"]][new] for i, row in rows.items() if row["job_id"] in jobs}
         assert reprice.after[table] == with_amounts(rows, column, amounts)
     counts = bag(reprice.after["expendables"].values(), "job_id", "camera")
     assert bag(reprice.result, "job_id", "camera") <= counts
@@ -172,11 +172,11 @@ def test_syncing_wages_leaves_nothing_to_sync(run):
     assert sync.again_on_its_output().result == []
 
 
-def test_filling_touches_only_unset_wages_of_jobs_within_their_cost(run):
-    fill = run("fill_missing_wages")
+def test_filling_touches_only_unset_wages_of_jobs_within_their_cost(spark, data_dir, tmp_path):
+    fill = Run(spark, "fill_missing_wages", str(data_dir / "sf0.01"), tmp_path)
     changed = [row for i, row in fill.before["wages"].items() if row != fill.after["wages"][i]]
-    filled = {(row["job_id"],): row["proposals"] for row in fill.result if row["outcome"] == "filled"}
-    others = {(row["job_id"],): row["proposals"] for row in fill.result if row["outcome"] != "filled"}
+    filled = {(r["job_id"],): r["proposals"] for r in fill.result if r["outcome"] == "filled"}
+    others = {(r["job_id"],): r["proposals"] for r in fill.result if r["outcome"] != "filled"}
 
     assert bag(changed, "job_id") == filled != {}
     assert all(row["wage"] is None for row in changed)
@@ -192,9 +192,9 @@ def test_updating_jobs_keeps_their_other_columns(run):
     assert {row["error_code"] for row in refused} == {"22001", "02000"}
 
 
-@pytest.mark.parametrize("name, tables", [("cascade_delete_jobs", 5), ("cascade_delete_workers", 4)])
-def test_deleting_removes_exactly_the_reported_rows(run, name, tables):
-    delete = run(name)
+@pytest.mark.parametrize("parent, tables", [("jobs", 5), ("workers", 4)])
+def test_deleting_removes_exactly_the_reported_rows(run, parent, tables):
+    delete = run(f"cascade_delete_{parent}")
 
     for row in delete.result:
         del delete.before[row["ledger_table"]][row["row_id"]]
@@ -240,7 +240,7 @@ def test_the_exported_workload_is_in_order_across_files(run, set_conf):
 def test_payslips_replace_their_own_month_only(spark, tmp_path):
     jobs = [{"id": month, "type_id": 1, "job_date": date(2021, month, 5)} for month in (1, 2)]
     for attempt, amounts in enumerate([{1: 10, 2: 20}, {2: 25}]):
-        wages = [{"id": j, "job_id": j, "worker_id": 1, "wage": Decimal(x)} for j, x in amounts.items()]
+        wages = [dict(id=j, job_id=j, worker_id=1, wage=Decimal(x)) for j, x in amounts.items()]
         folder = write_books(tmp_path / f"in{attempt}", jobs=jobs, wages=wages)
         JOBS["payslip_lines"](spark, folder, str(tmp_path))
 
@@ -250,16 +250,18 @@ def test_payslips_replace_their_own_month_only(spark, tmp_path):
 
 def test_the_call_log_only_grows(spark, messy, messy_dir, tmp_path):
     early = [row for row in messy["job_requests"] if row["request_id"] < 100]
-    partial = write_books(tmp_path / "in", **{**messy, "job_requests": early, "payroll_requests": []})
+    partial = write_books(tmp_path / "in", **dict(messy, job_requests=early, payroll_requests=[]))
 
     first = JOBS["audit_log"](spark, partial, str(tmp_path), datetime(2024, 1, 1)).collect()
     second = JOBS["audit_log"](spark, messy_dir, str(tmp_path), datetime(2024, 1, 2)).collect()
 
-    requests = sum(len(bag(messy[feed], "request_id")) for feed in messy if feed.endswith("requests"))
+    feeds = ["job_requests", "payroll_requests"]
+    requests = sum(len(bag(messy[feed], "request_id")) for feed in feeds)
     assert set(first) < set(second)
     assert len(second) == len({line[:2] for line in second}) == requests
-    assert all(0 < len(line.error_text) <= 255 for line in second)
-    assert all((line.error_code == "NO ERROR") == (line.error_text == "insert OK") for line in second)
+    for line in second:
+        assert 0 < len(line.error_text) <= 255
+        assert (line.error_code == "NO ERROR") == (line.error_text == "insert OK")
 
 
 @pytest.mark.parametrize("name", ["cascade_delete_jobs", "requests_to_wage_statement"])
