@@ -24,8 +24,8 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 
-# Jobs stamp rows with a run time that the caller passes, never with the clock, so that a rerun
-# writes the same tables. This is the stamp when none is passed.
+# Batch jobs stamp rows with a run time that the caller passes, so that a rerun writes the same
+# stamps. The command line passes the clock; this is the value when nobody passes any.
 DEFAULT_RUN_TIME = datetime(2024, 2, 1)
 
 

@@ -29,10 +29,11 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
 
+    job_costs = costs.groupBy("job_id").agg(F.sum("job_cost").alias("job_cost"))
     levels = ["job_year", "job_month", "type_id"]
     finest = (
         jobs.withColumnRenamed("id", "job_id")
-        .join(costs, "job_id", "left")
+        .join(job_costs, "job_id", "left")
         .withColumns({"job_year": F.year("job_date"), "job_month": F.month("job_date")})
         .groupBy(*levels)
         .agg(
@@ -72,11 +73,12 @@ def unpaid_jobs_aging(
         .when(age > 90, "over 90")
         .otherwise("undated")
     )
+    job_costs = costs.groupBy("job_id").agg(F.sum("job_cost").alias("job_cost"))
     job_wages = wages.groupBy("job_id").agg(F.sum("wage").alias("job_wages"))
     return (
         jobs.where(~F.col("is_paid").eqNullSafe(True))
         .select(F.col("id").alias("job_id"), "type_id", age_band.alias("age_band"))
-        .join(costs, "job_id", "left")
+        .join(job_costs, "job_id", "left")
         .join(job_wages, "job_id", "left")
         .groupBy("type_id", "age_band")
         .agg(
@@ -163,11 +165,12 @@ def site_history(spark: SparkSession, input_dir: str) -> DataFrame:
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
 
+    job_costs = costs.groupBy("job_id").agg(F.sum("job_cost").alias("job_cost"))
     latest = F.max(F.struct("job_date", "job_id", "type_id"))
     return (
         jobs.where(F.col("address").isNotNull())
         .withColumnRenamed("id", "job_id")
-        .join(costs, "job_id", "left")
+        .join(job_costs, "job_id", "left")
         .groupBy(F.lower("address").alias("site"))
         .agg(
             F.count("*").alias("job_count"),
@@ -213,9 +216,10 @@ def callbacks_after_mount(spark: SparkSession, input_dir: str, within_days: int
         .agg(F.sum("repairs").alias("callbacks"))
     )
     mounts = placed.where(is_mount).withColumnRenamed("id", "job").join(called_back, "job", "left")
+    crews = executants.select("job", "worker").distinct()
     # The hint gives the join a shuffle of its own, so adaptive execution can split a huge crew.
     return (
-        executants.join(mounts.hint("rebalance"), "job")
+        crews.join(mounts.hint("rebalance"), "job")
         .groupBy(F.col("worker").alias("worker_id"))
         .agg(
             F.count("*").alias("mounts"),

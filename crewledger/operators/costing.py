@@ -241,6 +241,7 @@ def reprice_on_materials_update(
         repriced = spark.read.schema(repriced.schema).parquet(f"{version}/repriced_jobs.parquet")
 
         amounts = repriced.select("job_id", "new_cost", "new_wage", F.lit(True).alias("repriced"))
+        amounts = amounts.distinct().hint("rebalance")
         job_cost = F.when(F.col("repriced"), F.col("new_cost")).otherwise(F.col("job_cost"))
         new_costs = costs.join(amounts, "job_id", "left").withColumn("job_cost", job_cost)
         new_costs.select(*costs.columns).write.parquet(f"{version}/costs.parquet")
@@ -279,18 +280,15 @@ def sync_wages_with_crews(
     crews = executants.select(
         F.col("job").alias("job_id"), F.col("worker").alias("worker_id"), F.lit(1).alias("in_crew")
     )
-    people = paid.join(crews, ["job_id", "worker_id"], "full")
+    people = paid.join(crews.distinct(), ["job_id", "worker_id"], "full")
     joined_late, has_left = F.col("wage_id").isNull(), F.col("in_crew").isNull()
 
     drifted_jobs = (
         people.groupBy("job_id")
-        .agg(
-            F.count("wage_id").alias("wage_rows"),
-            F.count("in_crew").alias("crew_size"),
-            F.bool_or(joined_late | has_left).alias("drifted"),
-        )
-        .where(F.col("drifted") & (F.col("wage_rows") > 0))
-        .join(costs, "job_id")
+        .agg(F.bool_or(joined_late | has_left).alias("drifted"), F.count("wage_id").alias("booked"))
+        .where(F.col("drifted") & (F.col("booked") > 0))
+        .join(costs.groupBy("job_id").agg(F.max_by("job_cost", "id").alias("job_cost")), "job_id")
+        .join(crews.groupBy("job_id").agg(F.count("*").alias("crew_size")), "job_id", "left")
         .select("job_id", F.try_divide("job_cost", "crew_size").cast(MONEY).alias("share"))
     )
     change_kind = (

@@ -111,6 +111,7 @@ def predict_unpaid_jobs(
     ``model`` and ``figures``.
     """
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    ensure_checkpoint_dir(spark)
 
     split_name = (
         F.when(F.col("is_paid").isNull(), "unknown")
@@ -131,6 +132,8 @@ def predict_unpaid_jobs(
         (~F.col("is_paid")).cast("double").alias("label"),
         F.concat(traits, F.regexp_extract_all(comment, F.lit(WORD), 0)).alias("terms"),
     )
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
+    examples = hasher.transform(examples).drop("terms").checkpoint()
     shown = ["job_id", "split_name", "unpaid"]
     training = examples.where(F.col("split_name") == "train")
 
@@ -140,16 +143,11 @@ def predict_unpaid_jobs(
         return examples.select(*shown, F.lit((unpaid + 1) / (rows + 2)).alias("risk"))
 
     # The penalty amounts to a fixed prior on each weight, so it fades as the data grows.
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
-            LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-4),
-        ]
-    )
+    regression = LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-4)
     with new_version(spark, output_dir) as version:
-        pipeline.fit(training).save(f"{version}/model")
+        PipelineModel([hasher, regression.fit(training)]).save(f"{version}/model")
         # Scoring with the saved copy keeps the training summary out of every task.
-        model = PipelineModel.load(f"{version}/model")
+        model = PipelineModel.load(f"{version}/model").stages[-1]
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
 
         tested = scored.where(F.col("split_name") == "test")

@@ -272,7 +272,7 @@ def audit_log(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Append one line per job request and payroll request to the call log, and return the log.
 
@@ -289,6 +289,7 @@ def audit_log(
     workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    run_time = run_time or datetime.now()
     log_path = f"{output_dir or scratch_folder(spark)}/logs.parquet"
 
     verdicts = intake.judge_job_requests(job_requests, job_types, workers, jobs)

@@ -66,11 +66,7 @@ def stream_costs(
 
 
 def stream_wages(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = 1000,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Split each arriving cost among the crew known at that moment, unless it has stored wages.
 
@@ -78,7 +74,6 @@ def stream_wages(
     """
     output_dir = output_dir or scratch_folder(spark)
     wages_path = f"{output_dir}/wages.parquet"
-    now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     def book(costs: DataFrame, batch_id: int) -> None:
         crews = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
@@ -92,7 +87,7 @@ def stream_wages(
         last_wage_id = stored.unionByName(booked).agg(F.max("id")).first()[0] or 0
         wages = (
             number_rows(shares, "id", after=last_wage_id)
-            .withColumns({"created_at": now, "updated_at": now})
+            .withColumns({"created_at": F.localtimestamp(), "updated_at": F.localtimestamp()})
             .select(*schemas.WAGES.names)
         )
         wages.write.mode("overwrite").parquet(f"{wages_path}/batch_id={batch_id}")
@@ -111,11 +106,7 @@ def stream_wages(
 
 
 def stream_job_intake(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = 1000,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Register job requests as they arrive, each job once however often and late it is sent.
 
@@ -150,12 +141,13 @@ def stream_job_intake(
         verdicts = intake.judge_job_requests(pending, job_types, workers, books["jobs"])
         verdicts = intake.assign_job_ids(verdicts, last_ids["jobs"])
 
+        now = datetime.now()
         refused = verdicts.where(F.col("error_code") != NO_ERROR).select(*refused_schema.names)
         new_rows = {
-            **intake.new_job_rows(verdicts, last_ids, run_time),
+            **intake.new_job_rows(verdicts, last_ids, now),
             "refused_job_requests": refused,
             # The log comes last, so a batch that is in the log is complete in every table.
-            "logs": intake.job_log_lines(verdicts, run_time),
+            "logs": intake.job_log_lines(verdicts, now),
         }
         for name, rows in new_rows.items():
             rows.write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet/batch_id={batch_id}")
@@ -185,11 +177,7 @@ def stream_job_intake(
 
 
 def stream_payroll(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = 1000,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Close months as payroll requests arrive, each worker's month only once.
 
@@ -225,7 +213,7 @@ def stream_payroll(
         entries = payroll.assign_payroll_ids(entries, closed.agg(F.max("id")).first()[0] or 0)
 
         accepted = entries.where(passed).withColumn("pay_month", F.lower("pay_month"))
-        months = payroll.close_months(accepted, wages, jobs, run_time).select(*stored.columns)
+        months = payroll.close_months(accepted, wages, jobs, datetime.now()).select(*stored.columns)
         months.write.mode("overwrite").parquet(f"{months_path}/batch_id={batch_id}")
         entries.where(~passed).drop("id", "is_stored").write.mode("overwrite").parquet(
             f"{output_dir}/refused_payroll_entries.parquet/batch_id={batch_id}"

@@ -1,25 +1,45 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crewledger.cli import JOBS
-from tests.sample_books import SQL_FILES, bag, run_sql
+from tests.sample_books import SQL_FILES, bag, run_sql, write_books
 
 # These files leave out columns whose wording is free, so they are named for what they do state.
 PARTIAL = {"job_request_codes": "job_request_status", "call_log_outcomes": "audit_log"}
 
 
-@pytest.mark.parametrize("books", ["realistic", "messy"])
+@pytest.fixture(scope="module")
+def folders(data_dir, messy_dir, tmp_path_factory):
+    empty_dir = write_books(tmp_path_factory.mktemp("empty"))
+    return {"realistic": str(data_dir / "sf0.01"), "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected jobs side by side, since on small books a job mostly waits for planning."""
+
+    def run(name, books):
+        # A session of its own keeps each job's views apart.
+        result = JOBS[PARTIAL.get(name, name)](spark.newSession(), folders[books])
+        return result.columns, [row.asDict() for row in result.collect()]
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(case["name"], case["books"]): pool.submit(run, **case) for case in cases}
+
+
+@pytest.mark.parametrize("books", ["realistic", "messy", "empty"])
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_job_matches_its_sql(spark, data_dir, messy_dir, name, books):
-    folder = messy_dir if books == "messy" else str(data_dir / "sf0.01")
-    columns, expected = run_sql(folder, SQL_FILES[name].read_text(encoding="utf-8"))
-
-    if name in PARTIAL:
-        result = JOBS[PARTIAL[name]](spark, folder).select(*columns)
-    else:
-        result = JOBS[name](spark, folder)
-
-    assert expected, "an empty result would prove little"
-    assert result.columns == columns
-    assert bag(result.collect()) == bag(expected)
+def test_job_matches_its_sql(results, folders, name, books):
+    sql = SQL_FILES[name].read_text(encoding="utf-8")
+    expected_columns, expected = run_sql(folders[books], sql)
+
+    columns, rows = results[name, books].result()
+
+    assert expected or books == "empty", "an empty result would prove little"
+    assert columns == expected_columns or name in PARTIAL
+    assert bag(rows, *expected_columns) == bag(expected)

@@ -84,13 +84,6 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, set_conf,
     assert max(rows_per_task.values()) < 15_000
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_every_job_runs_on_empty_books(spark, tmp_path, name):
-    fixed_rows = {
-        "create_and_load_ledger": 9,
-        "check_stored_keys": 16,
-        "check_stored_values": 28,
-        "worker_period_wage": 1,
-    }
-
-    assert len(JOBS[name](spark, write_books(tmp_path)).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL_FILES)))
+def test_jobs_without_sql_also_run_on_empty_books(spark, tmp_path, name):
+    assert JOBS[name](spark, write_books(tmp_path)).collect() == []

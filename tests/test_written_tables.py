@@ -219,6 +219,20 @@ def test_changing_ids_changes_exactly_the_reported_cells(run):
         assert rekey.after[table] == {row["id"]: row for row in rows.values()}
 
 
+def test_repeated_natural_keys_are_reported_and_multiply_no_rows(spark, messy, tmp_path):
+    keyed = ["expendables", "costs", "executants", "wages"]
+    doubled = {t: messy[t] + [{**row, "id": -row["id"]} for row in messy[t]] for t in keyed}
+    folder = write_books(tmp_path / "in", **{**messy, **doubled})
+
+    breaches = JOBS["check_stored_keys"](spark, folder).collect()
+    surplus = {row.ledger_table: row.surplus_rows for row in breaches if row.unique_key != "id"}
+    assert all(surplus[table] == len(messy[table]) for table in keyed)
+    assert min(JOBS["revenue_rollup"](spark, folder)[["depth", "job_count"]].collect()) == (0, 80)
+    for name in ("reprice_on_materials_update", "sync_wages_with_crews", "fill_missing_wages"):
+        version = Run(spark, name, folder, tmp_path / name).version
+        assert max(bag(read_rows(version, "wages"), "id").values()) == 1
+
+
 def test_flat_pricing_writes_priced_and_refused_jobs_apart(run):
     pricing = run("price_on_job_insert")
 
