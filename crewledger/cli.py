@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +41,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     """Offer each job as a command, and each of its parameters as an option."""
     parser = argparse.ArgumentParser(prog="crewledger", description="Job costing and payroll.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
+    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat}
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -48,7 +49,8 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
         command.add_argument("input_dir", help="folder with the tables, each as <table>.parquet")
         command.add_argument("--result", help="new folder for the result; without it, it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind = type(parameter.default)
+            # Of an optional parameter's two types, the first is the one to read.
+            kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             default = datetime.now() if parameter.name == "run_time" else parameter.default
             option = "--" + parameter.name.replace("_", "-")
             command.add_argument(option, type=readers.get(kind, kind), default=default)

@@ -308,3 +308,9 @@ def test_the_command_line_passes_options_to_the_job(spark, messy_dir, set_conf,
 
     expected = JOBS["worker_period_wage"](spark, messy_dir, 2, last_day=date(2021, 12, 31))
     assert read_rows(tmp_path, "total") == [expected.first().asDict()]
+
+
+def test_the_command_line_reads_optional_parameters_by_their_type():
+    options = cli.parse_arguments(["audit_log", "in", "--output-dir=out", "--run-time=2024-03-01"])
+
+    assert (options.output_dir, options.run_time) == ("out", datetime(2024, 3, 1))
