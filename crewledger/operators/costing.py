@@ -267,47 +267,52 @@ def sync_wages_with_crews(
 
     Where the people paid for a job are no longer the people in its crew, leavers lose their row,
     joiners get one, and the cost is split anew. Other jobs keep their shares, however uneven.
-    Writes ``wages`` and ``wage_changes``, and returns the changes.
+    Writes ``wages``, ``new_shares`` and ``wage_changes``, and returns the changes.
     """
     costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
     wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
-    paid = wages.select(
-        "job_id", "worker_id", F.col("id").alias("wage_id"), F.col("wage").alias("old_wage")
-    )
-    crews = executants.select(
-        F.col("job").alias("job_id"), F.col("worker").alias("worker_id"), F.lit(1).alias("in_crew")
-    )
-    people = paid.join(crews.distinct(), ["job_id", "worker_id"], "full")
+    pair = ["job_id", "worker_id"]
+    paid = wages.select(*pair, F.col("id").alias("wage_id"), F.col("wage").alias("old_wage"))
+    crews = executants.select("job", "worker", F.lit(1)).toDF(*pair, "in_crew")
     joined_late, has_left = F.col("wage_id").isNull(), F.col("in_crew").isNull()
 
-    drifted_jobs = (
-        people.groupBy("job_id")
-        .agg(F.bool_or(joined_late | has_left).alias("drifted"), F.count("wage_id").alias("booked"))
-        .where(F.col("drifted") & (F.col("booked") > 0))
+    # One aggregate over both tables finds the few jobs that need a closer look.
+    shares = (
+        paid.unionByName(crews, allowMissingColumns=True)
+        .groupBy(*pair)
+        .agg(F.max("wage_id").alias("wage_id"), F.sum("in_crew").alias("in_crew"))
+        .groupBy("job_id")
+        .agg(
+            F.bool_or(joined_late | has_left).alias("drifted"),
+            F.count("wage_id").alias("payees"),
+            F.sum("in_crew").alias("crew_size"),
+        )
+        .where(F.col("drifted") & (F.col("payees") > 0))
         .join(costs.groupBy("job_id").agg(F.max_by("job_cost", "id").alias("job_cost")), "job_id")
-        .join(crews.groupBy("job_id").agg(F.count("*").alias("crew_size")), "job_id", "left")
         .select("job_id", F.try_divide("job_cost", "crew_size").cast(MONEY).alias("share"))
     )
     change_kind = (
         F.when(joined_late, "insert")
         .when(has_left, "delete")
-        .when(F.col("share").eqNullSafe(F.col("old_wage")), "keep")
+        .when(F.col("new_wage").eqNullSafe(F.col("old_wage")), "keep")
         .otherwise("update")
     )
-    # The hint gives the join a shuffle of its own, so adaptive execution can split a huge crew.
-    changes = people.join(drifted_jobs.hint("rebalance"), "job_id").select(
-        "job_id",
-        "worker_id",
-        change_kind.alias("change_kind"),
-        "old_wage",
-        F.when(~has_left, F.col("share")).alias("new_wage"),
-        "wage_id",
-    )
 
     with new_version(spark, output_dir) as version:
+        shares.write.parquet(f"{version}/new_shares.parquet")
+        shares = spark.read.schema(shares.schema).parquet(f"{version}/new_shares.parquet")
+
+        due = crews.join(shares, "job_id").withColumnRenamed("share", "new_wage")
+        # Without the hint, the rows of a huge crew would have to stay together for the distinct.
+        due = due.hint("rebalance", *pair).distinct()
+        changes = (
+            paid.join(shares, "job_id", "left_semi")
+            .join(due, pair, "full")
+            .select(*pair, change_kind.alias("change_kind"), "old_wage", "new_wage", "wage_id")
+        )
         changes.write.parquet(f"{version}/wage_changes.parquet")
         changes = spark.read.schema(changes.schema).parquet(f"{version}/wage_changes.parquet")
 

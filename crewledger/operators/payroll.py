@@ -286,30 +286,40 @@ def payslip_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
         .repartitionByRange("worker_id", "job_date", "job_id")
         .withColumn("slice", F.spark_partition_id())
         .checkpoint()
-        .withColumn("month", F.trunc("job_date", "month"))
+        .withColumns({"year": F.year("job_date"), "month": F.trunc("job_date", "month")})
     )
 
-    piece = ["worker_id", "month", "slice"]
-    earlier = Window.orderBy("month", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the last worker of a slice can continue in the next. Both broadcasts are therefore
+    # bounded by the number of slices, times the months of the calendar.
+    cut_workers = lines.groupBy("slice").agg(F.max("worker_id").alias("worker_id"))
+    piece = ["worker_id", "year", "month", "slice"]
+    earlier = Window.orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
     openings = (
-        lines.groupBy(*piece)
+        lines.join(F.broadcast(cut_workers), "worker_id", "left_semi")
+        .groupBy(*piece)
         .agg(F.count("*").alias("lines"), F.sum("wage").alias("pay"))
-        .withColumn("year", F.year("month"))
-        .withColumn("pay_before", F.sum("pay").over(earlier.partitionBy("worker_id", "year")))
-        .withColumn(
-            "lines_before", F.sum("lines").over(earlier.partitionBy("worker_id", "year", "month"))
+        .select(
+            *piece,
+            F.sum("pay").over(earlier.partitionBy("worker_id", "year")).alias("pay_before"),
+            F.sum("lines").over(earlier.partitionBy("worker_id", "month")).alias("lines_before"),
         )
-        .select(*piece, "pay_before", "lines_before")
     )
 
-    in_piece = Window.partitionBy(*piece).orderBy("job_date", "job_id")
-    pay_in_piece = F.sum("wage").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    # The two windows need the same sort, so they share one shuffle and one sort.
+    worker_year = ["slice", "worker_id", "year"]
+    in_month = Window.partitionBy(*worker_year, "month").orderBy("job_date", "job_id")
+    in_year = (
+        Window.partitionBy(*worker_year)
+        .orderBy("month", "job_date", "job_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     pay_before = F.col("pay_before")
-    year_to_date = F.coalesce(pay_before + F.col("pay_in_piece"), pay_before, "pay_in_piece")
+    year_to_date = F.coalesce(pay_before + F.col("pay_in_slice"), pay_before, "pay_in_slice")
     payslips = (
-        lines.join(openings, piece)
-        .withColumn("pay_in_piece", pay_in_piece)
-        .withColumn("line_no", F.zeroifnull("lines_before") + F.row_number().over(in_piece))
+        lines.withColumn("pay_in_slice", F.sum("wage").over(in_year))
+        .withColumn("line_in_slice", F.row_number().over(in_month))
+        .join(F.broadcast(openings), piece, "left")
+        .withColumn("line_no", F.zeroifnull("lines_before") + F.col("line_in_slice"))
         .withColumn("year_to_date", year_to_date.cast(MONEY_TOTAL))
         .select("worker_id", "job_id", "job_date", "wage", "line_no", "year_to_date", "month")
         .hint("rebalance", "month")

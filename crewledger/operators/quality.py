@@ -124,10 +124,13 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
     clashes = []
     for table, stored, key in natural_keys:
         sent = inserts.where(F.col("edited_table") == table).select("seq", *key).dropna()
+        # Narrowing the large table to the keys sent lets a small batch be broadcast to it.
+        taken = stored.groupBy(*key).agg(F.min("id").alias("stored_id"))
+        taken = taken.join(sent.select(*key).distinct(), key, "left_semi")
         holders = (
             sent.groupBy(*key)
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-            .join(stored.groupBy(*key).agg(F.min("id").alias("stored_id")), key, "left")
+            .join(taken, key, "left")
             .where(F.col("stored_id").isNotNull() | (F.col("first_seq") < F.col("last_seq")))
         )
         # The hint gives the join a shuffle of its own, so adaptive execution can split a hot key.
