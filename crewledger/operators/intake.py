@@ -334,9 +334,10 @@ def suggest_worker_names(spark: SparkSession, input_dir: str) -> DataFrame:
         form = F.xxhash64(F.overlay(name, F.lit(""), F.col("position"), 1)).alias("form")
         return names.select(name).distinct().select(name, positions).select(name, form)
 
+    # Spark's size estimate ignores that a name has many forms, so it must not choose to broadcast.
     suggestions = (
         shortened_forms(unmatched, "typed")
-        .join(shortened_forms(staff, "known"), "form")
+        .join(shortened_forms(staff, "known").hint("merge"), "form")
         .select("typed", "known")
         .distinct()
         .withColumn("edit_distance", F.levenshtein("typed", "known"))

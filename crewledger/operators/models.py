@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import TARIFF_TYPES, total_length
@@ -34,9 +34,9 @@ def predict_manual_costs(
 ) -> DataFrame:
     """Learn from the prices set by hand, and propose one for every custom job.
 
-    The model is linear in materials, cameras and crew size. Lengths are sometimes typed a hundred
-    times too large, so all values are capped at a high quantile of the training rows first. Writes
-    ``model``, the ``caps`` to apply before scoring with it, and ``figures``.
+    The model is linear in materials, cameras and crew size; unknown and negative values count as 0.
+    Lengths are sometimes typed a hundred times too large, so values are clipped to a bound taken
+    from the training rows. Writes ``model``, the ``caps`` to apply before it, and ``figures``.
     """
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
@@ -101,14 +101,25 @@ def predict_manual_costs(
     return proposals
 
 
+def risk_terms() -> Column:
+    """The risk model's input: a job's kind of work, period, town and the words of its comment."""
+    traits = F.array(
+        F.concat_ws("=", F.lit("type"), "type_id"),
+        F.concat_ws("=", F.lit("month"), F.trunc("job_date", "month")),
+        F.concat_ws("=", F.lit("quarter"), F.trunc("job_date", "quarter")),
+        F.concat_ws("=", F.lit("town"), F.lower(F.substring_index("address", ",", 1))),
+    )
+    comment = F.lower(F.coalesce("job_comment", F.lit("")))
+    return F.concat(traits, F.regexp_extract_all(comment, F.lit(WORD), 0)).alias("terms")
+
+
 def predict_unpaid_jobs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every job with the probability that its customer hasn't paid.
 
-    A logistic regression weighs the kind of work, the month, the town and the words of the comment.
-    They are hashed, so the model has a fixed size and unseen values need no special care. Writes
-    ``model`` and ``figures``.
+    The terms are hashed, so the logistic regression has a fixed size and unseen values need no
+    special care. Writes ``figures`` and a ``model`` that scores any rows with ``risk_terms``.
     """
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     ensure_checkpoint_dir(spark)
@@ -118,19 +129,12 @@ def predict_unpaid_jobs(
         .when(F.dayofmonth("job_date") >= FIRST_TEST_DAY, "test")
         .otherwise("train")
     )
-    traits = F.array(
-        F.concat_ws("=", F.lit("type"), "type_id"),
-        F.concat_ws("=", F.lit("month"), F.trunc("job_date", "month")),
-        F.concat_ws("=", F.lit("quarter"), F.trunc("job_date", "quarter")),
-        F.concat_ws("=", F.lit("town"), F.lower(F.substring_index("address", ",", 1))),
-    )
-    comment = F.lower(F.coalesce("job_comment", F.lit("")))
     examples = jobs.select(
         F.col("id").alias("job_id"),
         split_name.alias("split_name"),
         (~F.col("is_paid")).alias("unpaid"),
         (~F.col("is_paid")).cast("double").alias("label"),
-        F.concat(traits, F.regexp_extract_all(comment, F.lit(WORD), 0)).alias("terms"),
+        risk_terms(),
     )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
     examples = hasher.transform(examples).drop("terms").checkpoint()
@@ -162,14 +166,25 @@ def predict_unpaid_jobs(
     return scored.select(*shown, "risk")
 
 
+def type_terms() -> Column:
+    """The type model's input: the order of magnitude of each quantity, and the comment's words."""
+    magnitudes = F.array(
+        [
+            F.concat_ws("=", F.lit(name), F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)))
+            for name in [*LENGTH_COLUMNS, "camera"]
+        ]
+    )
+    comment = F.lower(F.coalesce("job_comment", F.lit("")))
+    return F.concat(magnitudes, F.regexp_extract_all(comment, F.lit(WORD), 0)).alias("terms")
+
+
 def suggest_job_type(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the kind of work from stored jobs, and suggest it for every job request.
 
-    Naive Bayes reads the words of the comment and the order of magnitude of each quantity, and is
-    trained in one pass. The type that a request states is used only to measure the result. Writes
-    ``model`` and ``figures``.
+    Naive Bayes is trained in one pass, and the type that a request states only measures the result.
+    Writes ``figures`` and a ``model`` that scores any rows with ``type_terms``.
     """
     jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
     expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
@@ -177,25 +192,18 @@ def suggest_job_type(
     job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
     ensure_checkpoint_dir(spark)
 
-    magnitudes = [
-        F.concat_ws("=", F.lit(name), F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)))
-        for name in [*LENGTH_COLUMNS, "camera"]
-    ]
-    comment = F.lower(F.coalesce("job_comment", F.lit("")))
-    terms = F.concat(F.array(*magnitudes), F.regexp_extract_all(comment, F.lit(WORD), 0))
-
     types_by_name = job_types.groupBy("type_name").agg(F.min("id").alias("stated_type_id"))
     questions = (
         requests.select("request_id", "type_name", "job_comment", *LENGTH_COLUMNS, "camera")
         .distinct()
         .withColumn("type_name", F.lower("type_name"))
         .join(types_by_name, "type_name", "left")
-        .select("request_id", "stated_type_id", terms.alias("terms"))
+        .select("request_id", "stated_type_id", type_terms())
     )
     training = (
         jobs.withColumnRenamed("id", "job_id")
         .join(expendables, "job_id")
-        .select(F.col("type_id").cast("string"), terms.alias("terms"))
+        .select(F.col("type_id").cast("string"), type_terms())
     )
     indexer = StringIndexer(inputCol="type_id", outputCol="label").fit(training)
     if not indexer.labels:

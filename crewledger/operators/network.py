@@ -112,7 +112,7 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
     scratch = scratch_folder(spark)
 
     staff = workers.select(F.col("id").alias("worker"))
-    ordinary_pairs, members = split_crews(executants.join(staff, "worker", "left_semi"))
+    ordinary_pairs, members = split_crews(executants)
     workloads = (
         ordinary_pairs.where(F.col("worker") == F.col("partner"))
         .select("worker", F.col("shared_jobs").alias("jobs"), F.lit(0).alias("large_jobs"))
@@ -122,6 +122,7 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
             F.greatest(F.lit(3), F.ceil(F.sum("jobs") / 10)).alias("needed"),
             F.sum("large_jobs").alias("large_jobs"),
         )
+        .join(staff, "worker")
         .checkpoint()
     )
 

@@ -51,9 +51,10 @@ def create_and_load_ledger(
             checked, faults = rows, []
             for child, column, parent in schemas.FOREIGN_KEYS:
                 if child == name:
-                    found = books[parent].select(F.col("id").alias(f"loaded_{column}"))
-                    checked = checked.join(found, F.col(column) == found[0], "left")
-                    faults.append((found[0].isNull(), CONSTRAINT_VIOLATED, f"unknown {column}"))
+                    loaded = books[parent].select("id", F.lit(True)).toDF(column, f"has_{column}")
+                    checked = checked.join(loaded, column, "left")
+                    dangles = F.col(f"has_{column}").isNull()
+                    faults.append((dangles, CONSTRAINT_VIOLATED, f"{column} is not in {parent}"))
             if faults:
                 orphans = (
                     checked.withColumns(first_fault(faults))

@@ -248,8 +248,8 @@ def stream_corrections(
 
     The copies are partitioned into ``buckets`` by job. A batch rebuilds only the buckets it
     touches, from the stored rows and the highest ``seq`` seen for each. It never reads the copies,
-    so it can be repeated after any failure. Choose enough buckets to keep each one small, and keep
-    the number for as long as the output folder is in use.
+    so it can be repeated after any failure. Choose enough buckets to keep each one small. Start a
+    new output folder whenever that number, or the stored costs or wages, change.
 
     Also appends to ``matched_corrections`` and ``refused_corrections``. Returns every corrected
     row with its old and its new amount.

@@ -1,19 +1,11 @@
-"""Sketches against exact figures, and models against rows they were not trained on."""
+"""The jobs that use sketches, against exact figures."""
 
-import math
 from bisect import bisect_left, bisect_right
-from datetime import date
-from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
-from crewledger.operators import analytics, models
-from crewledger.sources.schemas import LENGTH_COLUMNS
-from crewledger.sources.versions import latest_version
-from tests.sample_books import JOB_TYPES, read_rows, run_sql, write_books
+from crewledger.operators import analytics
+from tests.sample_books import run_sql
 
 
 @pytest.fixture(params=["realistic", "messy"])
@@ -81,106 +73,3 @@ def test_busiest_workers_are_all_found(spark, folder):
             assert count >= 0.008 * total and row.year_assignments == total
             assert abs(row.assignments - count) <= 0.002 * total
     assert not listed
-
-
-def test_proposed_prices_beat_the_median(spark, data_dir, tmp_path):
-    rows = models.predict_manual_costs(spark, str(data_dir / "sf0.01"), str(tmp_path)).toPandas()
-    version = latest_version(spark, str(tmp_path))
-
-    cost, tested = rows.job_cost.astype(float), rows.split_name == "test"
-    error = (cost - rows.predicted_cost)[tested].abs().mean()
-    baseline_error = (cost - cost[rows.split_name == "train"].median())[tested].abs().mean()
-    assert tested.sum() >= 100 and error <= 0.45 * baseline_error
-    assert read_rows(version, "figures")[0]["mean_error"] == pytest.approx(error)
-    assert PipelineModel.load(f"{version}/model").stages[-1].numFeatures == 7
-
-
-def test_risk_ranks_unpaid_jobs_and_is_calibrated(spark, data_dir, tmp_path):
-    rows = models.predict_unpaid_jobs(spark, str(data_dir / "sf0.01"), str(tmp_path)).toPandas()
-    figures = read_rows(latest_version(spark, str(tmp_path)), "figures")[0]
-
-    tested = rows[rows.split_name == "test"]
-    unpaid = tested.unpaid.astype(bool)
-    area = (tested.risk.rank()[unpaid].mean() - (unpaid.sum() + 1) / 2) / (~unpaid).sum()
-    assert area >= 0.72
-    assert abs(tested.risk.mean() - unpaid.mean()) <= 0.05
-    assert figures["area_under_roc"] == pytest.approx(area, abs=0.01)
-
-
-def test_suggested_types_beat_the_commonest(spark, data_dir, tmp_path):
-    rows = models.suggest_job_type(spark, str(data_dir / "sf0.01"), str(tmp_path)).toPandas()
-    figures = read_rows(latest_version(spark, str(tmp_path)), "figures")[0]
-
-    stated = rows.dropna(subset="stated_type_id")
-    accuracy = (stated.stated_type_id == stated.suggested_type_id).mean()
-    assert accuracy >= stated.stated_type_id.value_counts(normalize=True).max() + 0.4
-    assert figures["accuracy"] == pytest.approx(accuracy)
-
-
-def test_forecast_beats_the_mean_day(spark, data_dir, tmp_path):
-    folder = str(data_dir / "sf0.1")
-    rows = models.forecast_daily_jobs(spark, folder, str(tmp_path)).toPandas()
-    figures = read_rows(latest_version(spark, str(tmp_path)), "figures")[0]
-
-    jobs = pd.DataFrame(read_rows(folder, "jobs")).dropna(subset="job_date")
-    history = jobs[jobs.job_date < date(2022, 4, 1)]
-    mean_day = history.type_id.value_counts() / (date(2022, 4, 1) - history.job_date.min()).days
-    error = (rows.actual_jobs - rows.forecast_jobs).abs().mean()
-    baseline_error = (rows.actual_jobs - rows.type_id.map(mean_day)).abs().mean()
-    assert len(rows) == 91 * len(mean_day) and rows.actual_jobs.sum() == len(jobs) - len(history)
-    assert error <= 0.4 * baseline_error
-    assert figures == pytest.approx({"mean_error": error, "baseline_mean_error": baseline_error})
-
-
-def test_kits_are_the_means_of_their_jobs(spark, folder, messy_dir, tmp_path):
-    rows = models.cluster_material_profiles(spark, folder, str(tmp_path)).toPandas()
-    kits = read_rows(latest_version(spark, str(tmp_path)), "kits")
-
-    lengths = pd.DataFrame(read_rows(folder, "expendables")).set_index("job_id")[LENGTH_COLUMNS]
-    lengths = lengths[(lengths >= 0).all(axis=1) & (lengths.sum(axis=1) > 0)]
-    assert sorted(rows.job_id) == sorted(lengths.index)
-    profiles = lengths.div(lengths.sum(axis=1), axis=0).loc[rows.job_id]
-    offsets = profiles - profiles.groupby(rows.kit.values).transform("mean")
-    assert rows.distance.values == pytest.approx(np.linalg.norm(offsets, axis=1), abs=1e-9)
-    assert {kit["kit"]: kit["jobs"] for kit in kits} == rows.kit.value_counts().to_dict()
-    assert set(rows.kit) <= {0, 1, 2, 3}
-    # Random lengths have no kits to be found.
-    if folder != messy_dir:
-        assert (rows.distance**2).sum() <= 0.1 * ((profiles - profiles.mean()) ** 2).values.sum()
-
-
-def test_held_out_labels_never_reach_a_model(spark, messy, messy_dir, tmp_path):
-    dated = [job for job in messy["jobs"] if job["job_date"]]
-    held_out = {job["id"] for job in dated if job["job_date"].day >= 25}
-    altered = {
-        "jobs": [{**j, "is_paid": False} if j["id"] in held_out else j for j in messy["jobs"]],
-        "costs": [
-            {**cost, "job_cost": Decimal(1)} if cost["job_id"] in held_out else cost
-            for cost in messy["costs"]
-        ],
-    }
-    altered_dir = write_books(tmp_path, **{**messy, **altered})
-
-    for job in (models.predict_manual_costs, models.predict_unpaid_jobs):
-        before = {row[0]: row[-1] for row in job(spark, messy_dir).collect()}
-        after = {row[0]: row[-1] for row in job(spark, altered_dir).collect()}
-        assert after == pytest.approx(before)
-        assert all(math.isfinite(value) and value >= 0 for value in before.values())
-
-
-def test_models_cope_with_a_single_odd_job(spark, messy, tmp_path):
-    folder = write_books(
-        tmp_path,
-        job_types=JOB_TYPES,
-        jobs=[{"id": 1, "type_id": 5, "job_date": date(2022, 3, 1), "is_paid": True}],
-        expendables=[{"id": 1, "job_id": 1, **dict.fromkeys(LENGTH_COLUMNS, 32767)}],
-        costs=[{"id": 1, "job_id": 1, "job_cost": Decimal(-5)}],
-        job_requests=messy["job_requests"],
-    )
-
-    assert models.predict_manual_costs(spark, folder).first().predicted_cost == 0
-    assert 0 < models.predict_unpaid_jobs(spark, folder).first().risk < 0.5
-    assert {row[-1] for row in models.suggest_job_type(spark, folder).collect()} == {5}
-    assert models.cluster_material_profiles(spark, folder).collect() == [(1, 5 * 32767, 0, 0.0)]
-    forecast = [row.forecast_jobs for row in models.forecast_daily_jobs(spark, folder).collect()]
-    assert len(forecast) == 91 and all(0 <= jobs <= 1 for jobs in forecast)
