@@ -10,7 +10,8 @@ for the whole history: ids, workers, jobs and types, crews and materials, costs
 corrections, and closed months. Deletes and new ids are carried into the rows at the very end.
 
 Each event follows the rules of its batch job. New rows get ids above every id that is stored or
-named in an edit, so an edit never hits a new row by accident.
+named in an edit, so an edit never hits a new row by accident. The ``rebalance`` hints give an
+aggregated table a shuffle of its own, which lets adaptive execution split a hot key in its join.
 """
 
 from functools import reduce
@@ -86,6 +87,7 @@ def replay_all_feeds(
     history.write.partitionBy("feed").parquet(f"{scratch}/history")
     history = spark.read.schema(history.schema).parquet(f"{scratch}/history")
 
+    # Until the end, the books hold every row that ever existed, under the id it started with.
     books = {name: rows.withColumn("since", F.lit(0)) for name, rows in stored.items()}
     id_changes, edits = replay_ids(history, books)
     for name in ("jobs", "workers"):
@@ -106,6 +108,7 @@ def replay_all_feeds(
     corrections = judge_corrections(history, books)
     closings, books["monthly_wage"] = replay_payroll(payees, corrections, books, last_ids)
 
+    # A correction is an update that names its row's amount.
     by_hand = corrections.withColumns(
         {"given": F.lit(["job_cost", "wage"]), "job_cost": F.col("amount"), "wage": F.col("amount")}
     )
@@ -119,6 +122,7 @@ def replay_all_feeds(
         applied = changes.where((F.col("edited_table") == name) & (F.col("error_code") == NO_ERROR))
         books[name] = apply_updates(books[name], applied, columns)
 
+    # Deleted rows go and take their children along; the others move to their final ids.
     books = {name: rows.to(stored[name].schema) for name, rows in books.items()}
     for name, column, parent in [(name, "id", name) for name in ID_COLUMNS] + schemas.FOREIGN_KEYS:
         books[name] = (
@@ -243,7 +247,6 @@ def fates(id_changes: DataFrame, table: str) -> DataFrame:
             F.max(F.when(F.col("verb") == "delete", F.col("tick"))).alias("until"),
             F.max_by("new_id", "tick").alias("final_id"),
         )
-        # A shuffle of their own lets adaptive execution split a join on a hot worker or type.
         .hint("rebalance")
     )
 
@@ -315,23 +318,39 @@ def trace_ids(changes: DataFrame, stored_ids: DataFrame) -> DataFrame:
     faults = [
         (F.col("row").isNull(), NO_SUCH_ROW, "no row has this id"),
         (~F.col("allowed") & is_delete, CONSTRAINT_VIOLATED, "jobs use this kind of work"),
-        (~F.col("allowed"), CONSTRAINT_VIOLATED, "the new id is missing"),
+        (~F.col("allowed"), CONSTRAINT_VIOLATED, "the new id is missing or still referred to"),
         (F.col("occupant") != F.col("row"), CONSTRAINT_VIOLATED, "the new id is taken"),
     ]
     return changes.join(hits, "tick", "left").withColumns(first_fault(faults)).checkpoint()
 
 
-def requested_id_changes(history: DataFrame, table: str) -> DataFrame:
-    """The deletes and id changes of one table. A delete is a change to no id at all."""
-    is_delete, new_id = F.col("verb") == "delete", F.col(f"new_{ID_COLUMNS[table]}")
-    is_change = (F.col("edited_table") == table) & F.col("verb").isin("delete", "rekey")
-    return history.where(is_change).select(
-        "tick",
-        "edited_table",
-        "verb",
-        F.col(ID_COLUMNS[table]).alias("old_id"),
-        F.when(~is_delete, new_id).alias("new_id"),
-        (is_delete | new_id.isNotNull()).alias("allowed"),
+def requested_id_changes(history: DataFrame, books: dict[str, DataFrame], table: str) -> DataFrame:
+    """The deletes and id changes of one table. A delete is a change to no id at all.
+
+    No row is ``allowed`` to take an id that dangling references point at, because it would inherit
+    rows that were never its own.
+    """
+    references = [
+        books[child].select(F.col(column).alias("new_id"))
+        for child, column, parent in schemas.FOREIGN_KEYS
+        if parent == table
+    ]
+    dangling = (
+        reduce(DataFrame.union, references)
+        .distinct()
+        .join(books[table].select(F.col("id").alias("new_id")), "new_id", "left_anti")
+        .withColumn("dangles", F.lit(True))
+    )
+    is_delete = F.col("verb") == "delete"
+    is_usable = F.col("new_id").isNotNull() & F.col("dangles").isNull()
+    return (
+        history.where((F.col("edited_table") == table) & F.col("verb").isin("delete", "rekey"))
+        .withColumn("old_id", F.col(ID_COLUMNS[table]))
+        .withColumn("new_id", F.when(~is_delete, F.col(f"new_{ID_COLUMNS[table]}")))
+        .join(dangling.hint("rebalance"), "new_id", "left")
+        .withColumn("allowed", is_delete | is_usable)
+        .select("tick", "edited_table", "verb", "old_id", "new_id", "allowed")
+        .checkpoint()
     )
 
 
@@ -343,7 +362,8 @@ def replay_ids(history: DataFrame, books: dict[str, DataFrame]) -> tuple[DataFra
     """
     stored_ids = books["jobs"].select(F.lit("jobs").alias("edited_table"), "id")
     stored_ids = stored_ids.union(books["workers"].select(F.lit("workers"), "id"))
-    changes = requested_id_changes(history, "jobs").union(requested_id_changes(history, "workers"))
+    changes = requested_id_changes(history, books, "jobs")
+    changes = changes.union(requested_id_changes(history, books, "workers"))
     id_changes = trace_ids(changes, stored_ids)
 
     edits = history.where(F.col("verb").isin("insert", "update"))
@@ -461,11 +481,11 @@ def replay_jobs(
     tick, is_delete = F.col("tick"), F.col("verb") == "delete"
     accepted = F.col("error_code") == NO_ERROR
 
-    let_go = history.select("tick").limit(0)
+    requested = requested_id_changes(history, books, "job_types")
+    let_go = requested.select("tick").limit(0)
     while True:
         changes = (
-            requested_id_changes(history, "job_types")
-            .join(let_go.withColumn("let_go", F.lit(True)), "tick", "left")
+            requested.join(let_go.withColumn("let_go", F.lit(True)), "tick", "left")
             .withColumn("allowed", F.col("allowed") & (~is_delete | F.col("let_go").isNotNull()))
             .drop("let_go")
         )
@@ -496,7 +516,8 @@ def replay_jobs(
             .groupBy(F.col("type_id").alias("row"))
             .agg(F.max("until").alias("unused_from"), F.min("since").alias("unused_to"))
         )
-        guessed, let_go = let_go, (
+        guessed = let_go
+        let_go = (
             type_changes.where(is_delete)
             .join(unused, "row")
             .where(tick.between(F.col("unused_from"), F.col("unused_to")))

@@ -73,6 +73,12 @@ class SerialBooks:
             cells += [(child, name) for child, name, parent in FOREIGN_KEYS if parent == table]
             ids = [row[name] or 0 for source, name in cells for row in tables[source]]
             self.base_ids[table] = max(ids, default=0)
+        self.dangling = {
+            (parent, row[column])
+            for child, column, parent in FOREIGN_KEYS
+            for row in tables[child]
+            if not self.find(parent, id=row[column])
+        }
 
         events = {
             (row["received_at"], feed_no, row.get("request_id", row.get("seq"))): row
@@ -201,6 +207,7 @@ class SerialBooks:
         refuse_if(not self.find(table, id=old_id), "02000")
         if verb == "rekey":
             refuse_if(new_id is None or (new_id != old_id and self.find(table, id=new_id)), "23000")
+            refuse_if((table, new_id) in self.dangling, "23000")
         elif table == "job_types":
             refuse_if(self.find("jobs", type_id=old_id), "23000")
         for child, column, parent in [(table, "id", table), *FOREIGN_KEYS]:
@@ -279,7 +286,7 @@ def test_replay_equals_handling_one_event_at_a_time(spark, tmp_path, seed):
     assert len(set(serial.codes.values())) == 9, "every kind of verdict should occur"
 
 
-def test_a_type_can_go_only_while_no_job_uses_it(spark, tmp_path):
+def test_types_go_only_while_unused_and_no_row_inherits_orphans(spark, tmp_path):
     steps = [
         ("job_types", "delete", {"type_id": 5}, "23000"),
         ("jobs", "delete", {"job_id": 1}, "NO ERROR"),
@@ -289,12 +296,14 @@ def test_a_type_can_go_only_while_no_job_uses_it(spark, tmp_path):
         ("jobs", "insert", {"type_id": 5}, "NO ERROR"),
         ("job_types", "delete", {"type_id": 5}, "23000"),
         ("job_types", "delete", {"type_id": 6}, "02000"),
+        ("job_types", "rekey", {"type_id": 1, "new_type_id": 9}, "23000"),
     ]
     edits = [
         dict(seq=-i, received_at=RECEIVED + timedelta(i), edited_table=table, verb=verb, **ids)
         for i, (table, verb, ids, _) in enumerate(steps)
     ]
-    tables = {"job_types": JOB_TYPES, "jobs": [{"id": 1, "type_id": 5}], "row_edits": edits}
+    jobs = [{"id": 1, "type_id": 5}, {"id": 2, "type_id": 9}]
+    tables = {"job_types": JOB_TYPES, "jobs": jobs, "row_edits": edits}
 
     serial = assert_replay_is_serial(spark, tmp_path, tables)
 
