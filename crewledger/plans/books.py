@@ -173,6 +173,7 @@ def requests_to_wage_statement(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Register jobs, apply corrections, close the requested months and publish the statement.
 
@@ -181,15 +182,18 @@ def requests_to_wage_statement(
     a run that stopped picks up those it finished. The large tables are then written once, and all
     nine are published together, with the views ``job_overview`` and ``monthly_wage_statement`` over
     them. Returns the statement, in which ``is_new`` marks the months that this run closed.
+
+    With the feeds in a ``feeds_dir`` of their own, each run can start from the last one's output.
     """
+    feeds_dir = feeds_dir or input_dir
     job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{input_dir}/job_requests.parquet"
+        f"{feeds_dir}/job_requests.parquet"
     )
     pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(
-        f"{input_dir}/pay_corrections.parquet"
+        f"{feeds_dir}/pay_corrections.parquet"
     )
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
+        f"{feeds_dir}/payroll_requests.parquet"
     )
     books = {
         name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
@@ -200,8 +204,10 @@ def requests_to_wage_statement(
 
     # Decisions are filed under a fingerprint of the input files, so that a later run over other
     # data never takes them for its own.
-    files = spark.read.load(f"{input_dir}/*.parquet", format="binaryFile", recursiveFileLookup=True)
-    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    tables = [f"{folder}/*.parquet" for folder in {input_dir, feeds_dir}]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    files = files.select("path", "length", "modificationTime").distinct()
+    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
     last_ids = highest_ids(books)
 

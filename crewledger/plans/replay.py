@@ -53,22 +53,24 @@ VERDICT = ["tick", "error_code", "error_text"]
 
 
 def replay_all_feeds(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feeds_dir: str | None = None
 ) -> DataFrame:
     """Apply job requests, edits, corrections and payroll requests in order of arrival.
 
     Publishes the nine tables as the history leaves them, together with ``history``. Returns the
-    latter: each event once, with its position and its verdict.
+    latter: each event once, with its position and its verdict. The feeds are read from
+    ``feeds_dir`` if they don't lie beside the books.
     """
+    feeds_dir = feeds_dir or input_dir
     job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{input_dir}/job_requests.parquet"
+        f"{feeds_dir}/job_requests.parquet"
     )
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{feeds_dir}/row_edits.parquet")
     pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(
-        f"{input_dir}/pay_corrections.parquet"
+        f"{feeds_dir}/pay_corrections.parquet"
     )
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
+        f"{feeds_dir}/payroll_requests.parquet"
     )
     stored = {
         name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")

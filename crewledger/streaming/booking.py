@@ -127,7 +127,11 @@ def stream_job_intake(
     def book(deliveries: DataFrame, batch_id: int) -> None:
         job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
         workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-        logs = rows_so_far(spark, f"{output_dir}/logs.parquet", schemas.LOGS, batch_id)
+        logs = (
+            rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+            .where(F.col("table_name") == intake.JOB_LOG_LABEL)
+            .union(rows_so_far(spark, f"{output_dir}/logs.parquet", schemas.LOGS, batch_id))
+        )
         books = {}
         for name in intake.JOB_TABLES:
             stored = spark.read.schema(LEDGER_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")

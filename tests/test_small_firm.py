@@ -40,11 +40,6 @@ DIARY = [
 ]
 
 
-def with_feeds(version, folder, **feeds):
-    tables = {name: Path(version) / f"{name}.parquet" for name in [*LEDGER_TABLES, "logs"]}
-    return write_books(folder, **{**tables, **feeds})
-
-
 def total(version, table, column):
     return sum(row[column] or 0 for row in read_rows(version, table))
 
@@ -79,8 +74,8 @@ def january_closed(spark, opened, tmp_path_factory):
         "job_requests": [{"request_id": 1, **job, "crew": BOTH}],
         "payroll_requests": [{"request_id": 1, **month}],
     }
-    input_dir = with_feeds(opened, folder / "in", **feeds)
-    books.requests_to_wage_statement(spark, input_dir, str(folder / "out"))
+    feeds_dir = write_books(folder / "in", **feeds)
+    books.requests_to_wage_statement(spark, opened, str(folder / "out"), feeds_dir=feeds_dir)
     return latest_version(spark, str(folder / "out"))
 
 
@@ -138,7 +133,8 @@ def test_a_new_job_and_a_closed_month(spark, january_closed):
 
 def test_setting_a_cost_leaves_its_wages_unset(spark, january_closed, tmp_path):
     price = {"seq": 1, "kind": "cost", "address": "site 15", "amount": Decimal(53500)}
-    folder = with_feeds(january_closed, tmp_path, pay_corrections=[price])
+    tables = {name: Path(january_closed) / f"{name}.parquet" for name in LEDGER_TABLES}
+    folder = write_books(tmp_path, **tables, pay_corrections=[price])
 
     assert corrections.correct_and_recheck(spark, folder).collect() == [
         (15, date(2021, 9, 20), "Site 15", True, False, 2, 2)
@@ -149,8 +145,7 @@ def test_correcting_and_closing_the_rest_of_the_year(spark, january_closed, tmp_
     by_hand = [("cost", None, 53500), ("wage", OLEG, 31000), ("wage", IVAN, 22500)]
     # The request for January is delivered again, and must not be handled again.
     months = ["january", "february", "march", "april", "may", "september"]
-    folder = with_feeds(
-        january_closed,
+    feeds_dir = write_books(
         tmp_path / "in",
         pay_corrections=[
             dict(seq=i, kind=kind, address="Site 15", worker_name=name, amount=Decimal(x))
@@ -162,7 +157,9 @@ def test_correcting_and_closing_the_rest_of_the_year(spark, january_closed, tmp_
         ],
     )
 
-    statement = books.requests_to_wage_statement(spark, folder, str(tmp_path / "out")).collect()
+    statement = books.requests_to_wage_statement(
+        spark, january_closed, str(tmp_path / "out"), feeds_dir=feeds_dir
+    ).collect()
     version = latest_version(spark, str(tmp_path / "out"))
 
     pay = {(r.month_year, r.worker_id): (r.net_wage, r.gross_wage) for r in statement if r.is_new}
