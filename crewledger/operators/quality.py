@@ -27,6 +27,7 @@ from crewledger.functions.validation import (
 )
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY_TOTAL
+from crewledger.sources.versions import scratch_folder
 
 # The columns of the feed that an insert into each table must fill.
 REQUIRED_COLUMNS = {
@@ -153,6 +154,7 @@ def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
         name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
         for name, schema in schemas.LEDGER_TABLES.items()
     }
+    scratch = scratch_folder(spark)
 
     references = {parent: [] for parent in schemas.ID_COLUMNS}
     for child, column, parent in schemas.FOREIGN_KEYS:
@@ -167,13 +169,16 @@ def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
             .withColumns({"ledger_table": F.lit(child), "bad_column": F.lit(column)})
         )
 
-    # All references to one parent share a join, so its ids are read and shuffled once.
-    dangling = [
-        reduce(DataFrame.unionByName, children).join(
-            tables[parent].select(F.col("id").alias("missing_id")), "missing_id", "left_anti"
-        )
-        for parent, children in references.items()
-    ]
+    # Only distinct ids are shuffled to find the missing ones. Read back from files, these have a
+    # known size, and if they are few Spark sends them to the rows that refer to them.
+    dangling = []
+    for parent, children in references.items():
+        referring = reduce(DataFrame.unionByName, children)
+        stored_ids = tables[parent].select(F.col("id").alias("missing_id"))
+        named = referring.select("missing_id").distinct()
+        named.join(stored_ids, "missing_id", "left_anti").write.parquet(f"{scratch}/{parent}")
+        missing = spark.read.schema(named.schema).parquet(f"{scratch}/{parent}")
+        dangling.append(referring.join(missing, "missing_id"))
     return (
         reduce(DataFrame.unionByName, dangling)
         .select("origin", "ledger_table", "row_key", "bad_column", "missing_id")
