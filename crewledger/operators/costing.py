@@ -241,6 +241,7 @@ def reprice_on_materials_update(
         repriced = spark.read.schema(repriced.schema).parquet(f"{version}/repriced_jobs.parquet")
 
         amounts = repriced.select("job_id", "new_cost", "new_wage", F.lit(True).alias("repriced"))
+        # One row per job, with a shuffle of its own so that a huge crew can be split.
         amounts = amounts.distinct().hint("rebalance")
         job_cost = F.when(F.col("repriced"), F.col("new_cost")).otherwise(F.col("job_cost"))
         new_costs = costs.join(amounts, "job_id", "left").withColumn("job_cost", job_cost)

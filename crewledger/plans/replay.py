@@ -42,7 +42,7 @@ from crewledger.functions.validation import (
 )
 from crewledger.operators import costing, intake, payroll
 from crewledger.sources import schemas
-from crewledger.sources.schemas import ID_COLUMNS, LENGTH_COLUMNS, MONEY_TOTAL
+from crewledger.sources.schemas import ID_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS, MONEY_TOTAL
 from crewledger.sources.versions import new_version, rows_so_far, scratch_folder
 
 # The tick at which a row that is never deleted goes.
@@ -74,7 +74,7 @@ def replay_all_feeds(
     )
     stored = {
         name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
-        for name, schema in schemas.LEDGER_TABLES.items()
+        for name, schema in LEDGER_TABLES.items()
     }
     logs = rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
     scratch = scratch_folder(spark)
@@ -109,37 +109,7 @@ def replay_all_feeds(
     books["costs"], books["wages"] = book_amounts(type_changes, updates, books, last_ids)
     corrections = judge_corrections(history, books)
     closings, books["monthly_wage"] = replay_payroll(payees, corrections, books, last_ids)
-
-    # A correction is an update that names its row's amount.
-    by_hand = corrections.withColumns(
-        {"given": F.lit(["job_cost", "wage"]), "job_cost": F.col("amount"), "wage": F.col("amount")}
-    )
-    for name, changes, columns in [
-        ("job_types", updates, ["tariff"]),
-        ("jobs", updates, ["is_paid", "job_comment"]),
-        ("expendables", updates, QUANTITIES),
-        ("costs", by_hand, ["job_cost"]),
-        ("wages", by_hand, ["wage"]),
-    ]:
-        applied = changes.where((F.col("edited_table") == name) & (F.col("error_code") == NO_ERROR))
-        books[name] = apply_updates(books[name], applied, columns)
-
-    # Deleted rows go and take their children along; the others move to their final ids.
-    books = {name: rows.to(stored[name].schema) for name, rows in books.items()}
-    for name, column, parent in [(name, "id", name) for name in ID_COLUMNS] + schemas.FOREIGN_KEYS:
-        books[name] = (
-            books[name]
-            .join(fates(id_changes, parent).withColumnRenamed("id", column), column, "left")
-            .where(F.col("until").isNull())
-            .withColumn(column, F.coalesce("final_id", column))
-            .select(*stored[name].columns)
-        )
-    books["expendables"] = books["expendables"].withColumn(
-        "total_length", total_length().cast("int")
-    )
-    books["monthly_wage"] = books["monthly_wage"].withColumn(
-        "wage_for_bill", gross_pay("wage_month")
-    )
+    books = apply_id_changes(apply_updates(books, updates, corrections), id_changes)
 
     verdicts = new_jobs.select(*VERDICT, F.col("job_id").alias("table_id")).unionByName(closings)
     for judged in (id_changes, hires, joiners, supplies, updates, corrections):
@@ -788,19 +758,58 @@ def replay_payroll(
     return closings, closed.unionByName(new_months.select(*closed.columns))
 
 
-def apply_updates(rows: DataFrame, updates: DataFrame, columns: list[str]) -> DataFrame:
-    """Give each column the value of the last update that names it.
+def apply_updates(
+    books: dict[str, DataFrame], updates: DataFrame, corrections: DataFrame
+) -> dict[str, DataFrame]:
+    """Give each column the value of the last update or correction that names it.
 
-    If a row ends up different, ``updated_at`` becomes the time of its last update.
+    If a row ends up different, ``updated_at`` becomes the time of its last change.
     """
-    last_values = [
-        F.max(F.when(F.array_contains("given", name), F.struct("tick", name))).alias(f"last_{name}")
-        for name in columns
+    # A correction is an update that names its row's amount.
+    by_hand = corrections.withColumns(
+        {"given": F.lit(["job_cost", "wage"]), "job_cost": F.col("amount"), "wage": F.col("amount")}
+    )
+    editable = [
+        ("job_types", updates, ["tariff"]),
+        ("jobs", updates, ["is_paid", "job_comment"]),
+        ("expendables", updates, QUANTITIES),
+        ("costs", by_hand, ["job_cost"]),
+        ("wages", by_hand, ["wage"]),
     ]
-    latest = updates.groupBy("id").agg(F.max("received_at").alias("touched_at"), *last_values)
 
-    values = {name: F.nvl2(f"last_{name}", f"last_{name}.{name}", name) for name in columns}
-    if "updated_at" in rows.columns:
-        same = F.struct(*[values[name].alias(name) for name in columns]) == F.struct(*columns)
-        values["updated_at"] = F.when(same, F.col("updated_at")).otherwise(F.col("touched_at"))
-    return rows.join(latest, "id", "left").withColumns(values).select(*rows.columns)
+    updated = dict(books)
+    for table, changes, columns in editable:
+        named = {name: F.when(F.array_contains("given", name), F.col("tick")) for name in columns}
+        latest = (
+            changes.where((F.col("edited_table") == table) & (F.col("error_code") == NO_ERROR))
+            .groupBy("id")
+            .agg(
+                F.max("received_at").alias("changed_at"),
+                *[F.max(tick).alias(f"{name}_tick") for name, tick in named.items()],
+                *[F.max_by(name, tick).alias(f"new_{name}") for name, tick in named.items()],
+            )
+        )
+        values = {name: F.nvl2(f"{name}_tick", f"new_{name}", name) for name in columns}
+        rows = books[table]
+        if "updated_at" in rows.columns:
+            same = F.struct(*[values[name].alias(name) for name in columns]) == F.struct(*columns)
+            values["updated_at"] = F.when(same, F.col("updated_at")).otherwise(F.col("changed_at"))
+        updated[table] = rows.join(latest, "id", "left").withColumns(values).select(*rows.columns)
+    return updated
+
+
+def apply_id_changes(books: dict[str, DataFrame], id_changes: DataFrame) -> dict[str, DataFrame]:
+    """Return the tables as they are stored: without deleted rows, and under their final ids."""
+    final = {name: rows.to(LEDGER_TABLES[name].toNullable()) for name, rows in books.items()}
+    for name, column, parent in [(name, "id", name) for name in ID_COLUMNS] + schemas.FOREIGN_KEYS:
+        final[name] = (
+            final[name]
+            .join(fates(id_changes, parent).withColumnRenamed("id", column), column, "left")
+            .where(F.col("until").isNull())
+            .withColumn(column, F.coalesce("final_id", column))
+            .select(*LEDGER_TABLES[name].names)
+        )
+    materials, months = final["expendables"], final["monthly_wage"]
+    final["expendables"] = materials.withColumn("total_length", total_length().cast("int"))
+    final["monthly_wage"] = months.withColumn("wage_for_bill", gross_pay("wage_month"))
+    return final

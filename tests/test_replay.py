@@ -230,7 +230,7 @@ class SerialBooks:
         refuse_if(not all(matches.values()), "02000")
         targets = self.find(table, **{key: rows[0]["id"] for key, rows in matches.items()})
         refuse_if(not targets, "02000")
-        targets[0][column] = correction["amount"]
+        targets[0].update({column: correction["amount"], "corrected_at": self.now})
 
     def close_month(self, request):
         names = parse_list(request["worker_names"])
@@ -274,6 +274,13 @@ def assert_replay_is_serial(spark, tmp_path, tables):
         columns = [column for column in schema.names if column not in free]
         assert bag(written, *columns) == bag(serial.tables[name], *columns), name
         assert len({row["id"] for row in written}) == len(written), name
+    stored_wages = {row["id"]: row for row in read_rows(folder, "wages")}
+    for row in read_rows(version, "wages"):
+        before = stored_wages.get(row["id"], row)
+        if row["wage"] == before["wage"]:
+            assert row["updated_at"] == before["updated_at"]
+        else:
+            assert row["updated_at"] == serial.find("wages", id=row["id"])[0]["corrected_at"]
     calls = [(i, code) for (feed, i), code in serial.codes.items() if feed.endswith("requests")]
     assert bag(read_rows(version, "logs"), "request_id", "error_code") == bag(calls)
     return serial
