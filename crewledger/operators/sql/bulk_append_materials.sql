@@ -5,7 +5,8 @@ WITH inserts AS (
         CASE WHEN list_contains(given, 'av') THEN av ELSE 0 END AS av,
         CASE WHEN list_contains(given, 'power_cable') THEN power_cable ELSE 0 END AS power_cable,
         CASE WHEN list_contains(given, 'corrugated') THEN corrugated ELSE 0 END AS corrugated,
-        CASE WHEN list_contains(given, 'cable_channel') THEN cable_channel ELSE 0 END AS cable_channel,
+        CASE WHEN list_contains(given, 'cable_channel') THEN cable_channel
+            ELSE 0 END AS cable_channel,
         CASE WHEN list_contains(given, 'camera') THEN camera ELSE 0 END AS camera
     FROM row_edits WHERE edited_table = 'expendables' AND verb = 'insert'
 ),
@@ -25,7 +26,8 @@ accepted AS (
         WHEN type_id = 3 THEN tariff * camera
     END AS DECIMAL(11, 2)) AS job_cost
     FROM checked JOIN jobs j ON j.id = job_id LEFT JOIN job_types t ON t.id = type_id
-    WHERE fault IS NULL AND job_id NOT IN (SELECT job_id FROM expendables UNION SELECT job_id FROM costs)
+    WHERE fault IS NULL
+        AND job_id NOT IN (SELECT job_id FROM expendables UNION SELECT job_id FROM costs)
     QUALIFY seq = min(seq) OVER (PARTITION BY job_id)
 )
 SELECT seq, CASE WHEN a.seq IS NULL THEN coalesce(fault, '23000') ELSE 'NO ERROR' END AS error_code,

@@ -1,6 +1,7 @@
 -- Per worker, the mounts that were followed by a repair within 30 days.
 WITH placed AS (
-    SELECT id, job_date, lower(address) AS site, type_id FROM jobs WHERE job_date IS NOT NULL AND address IS NOT NULL
+    SELECT id, job_date, lower(address) AS site, type_id FROM jobs
+        WHERE job_date IS NOT NULL AND address IS NOT NULL
 ),
 repairs AS (
     SELECT m.id, r.job_date - m.job_date AS days
@@ -9,7 +10,8 @@ repairs AS (
     QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY m.job_date DESC, m.id DESC) = 1
 ),
 installed AS (
-    SELECT id, count(*) FILTER (days <= 30) AS n FROM placed LEFT JOIN repairs USING (id) WHERE type_id = 1 GROUP BY 1
+    SELECT id, count(*) FILTER (days <= 30) AS n FROM placed LEFT JOIN repairs USING (id)
+        WHERE type_id = 1 GROUP BY 1
 )
 SELECT worker AS worker_id, count(*) AS mounts, count(*) FILTER (n > 0) AS mounts_called_back,
     sum(n)::BIGINT AS callbacks, mounts_called_back / mounts AS callback_rate

@@ -1,6 +1,7 @@
 -- Every row that goes with the deleted jobs.
 SELECT * FROM (
-    SELECT 'jobs' AS ledger_table, id AS row_id, id AS job_id, NULL::DECIMAL(11, 2) AS amount FROM jobs
+    SELECT 'jobs' AS ledger_table, id AS row_id, id AS job_id, NULL::DECIMAL(11, 2) AS amount
+        FROM jobs
     UNION ALL SELECT 'expendables', id, job_id, NULL FROM expendables
     UNION ALL SELECT 'costs', id, job_id, job_cost FROM costs
     UNION ALL SELECT 'executants', id, job, NULL FROM executants

@@ -15,8 +15,10 @@ WITH cells (ledger_table, row_id, id_column, parent, old_id) AS (
 stored_ids AS (SELECT parent, old_id AS id FROM cells WHERE id_column = 'id'),
 edits AS (
     SELECT DISTINCT seq, edited_table AS parent,
-        CASE edited_table WHEN 'jobs' THEN job_id WHEN 'workers' THEN worker_id ELSE type_id END AS old_id,
-        CASE edited_table WHEN 'jobs' THEN new_job_id WHEN 'workers' THEN new_worker_id ELSE new_type_id END AS new_id
+        CASE edited_table WHEN 'jobs' THEN job_id WHEN 'workers' THEN worker_id
+            ELSE type_id END AS old_id,
+        CASE edited_table WHEN 'jobs' THEN new_job_id WHEN 'workers' THEN new_worker_id
+            ELSE new_type_id END AS new_id
     FROM row_edits WHERE verb = 'rekey'
 ),
 first_per_old AS (
@@ -27,4 +29,5 @@ first_per_old AS (
     QUALIFY seq = min(seq) OVER (PARTITION BY parent, old_id)
 ),
 changes AS (FROM first_per_old QUALIFY seq = min(seq) OVER (PARTITION BY parent, new_id))
-SELECT ledger_table, row_id, id_column, old_id, new_id FROM cells JOIN changes USING (parent, old_id)
+SELECT ledger_table, row_id, id_column, old_id, new_id FROM cells
+    JOIN changes USING (parent, old_id)

@@ -9,10 +9,14 @@ refs (origin, ledger_table, row_key, bad_column, missing_id, parent) AS (
     UNION SELECT 'stored', 'executants', id, 'worker', worker, 'workers' FROM executants
     UNION SELECT 'stored', 'wages', id, 'worker_id', worker_id, 'workers' FROM wages
     UNION SELECT 'stored', 'monthly_wage', id, 'worker_id', worker_id, 'workers' FROM monthly_wage
-    UNION SELECT 'pending', edited_table, seq, 'type_id', type_id, 'job_types' FROM inserts WHERE edited_table = 'jobs'
-    UNION SELECT 'pending', edited_table, seq, 'job_id', job_id, 'jobs' FROM inserts WHERE edited_table = 'expendables'
-    UNION SELECT 'pending', edited_table, seq, 'job', job_id, 'jobs' FROM inserts WHERE edited_table = 'executants'
-    UNION SELECT 'pending', edited_table, seq, 'worker', worker_id, 'workers' FROM inserts WHERE edited_table = 'executants'
+    UNION SELECT 'pending', edited_table, seq, 'type_id', type_id, 'job_types' FROM inserts
+        WHERE edited_table = 'jobs'
+    UNION SELECT 'pending', edited_table, seq, 'job_id', job_id, 'jobs' FROM inserts
+        WHERE edited_table = 'expendables'
+    UNION SELECT 'pending', edited_table, seq, 'job', job_id, 'jobs' FROM inserts
+        WHERE edited_table = 'executants'
+    UNION SELECT 'pending', edited_table, seq, 'worker', worker_id, 'workers' FROM inserts
+        WHERE edited_table = 'executants'
 ),
 stored_ids (parent, missing_id) AS (
     SELECT 'job_types', id FROM job_types

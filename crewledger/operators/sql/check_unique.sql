@@ -11,12 +11,14 @@ WITH sent AS (
     FROM row_edits WHERE verb = 'insert'
 ),
 stored_keys (edited_table, natural_key, stored_id) AS (
-    SELECT 'jobs', type_id || ':10:' || strftime(job_date, '%Y-%m-%d') || lower(address), min(id) FROM jobs GROUP BY 2
+    SELECT 'jobs', type_id || ':10:' || strftime(job_date, '%Y-%m-%d') || lower(address), min(id)
+        FROM jobs GROUP BY 2
     UNION ALL SELECT 'workers', phone::VARCHAR, min(id) FROM workers GROUP BY 2
     UNION ALL SELECT 'expendables', job_id::VARCHAR, min(id) FROM expendables GROUP BY 2
     UNION ALL SELECT 'executants', job || ':' || worker, min(id) FROM executants GROUP BY 2
 )
-SELECT seq, edited_table, stored_id, nullif(min(seq) OVER (PARTITION BY edited_table, natural_key), seq) AS first_seq
+SELECT seq, edited_table, stored_id,
+    nullif(min(seq) OVER (PARTITION BY edited_table, natural_key), seq) AS first_seq
 FROM sent LEFT JOIN stored_keys USING (edited_table, natural_key)
 WHERE natural_key IS NOT NULL
 QUALIFY stored_id IS NOT NULL OR first_seq IS NOT NULL

@@ -1,7 +1,8 @@
 -- Unset costs and wages per job, before and after the corrections.
 WITH sites AS (SELECT lower(address) AS site, count(*) AS n, min(id) AS id FROM jobs GROUP BY 1),
 people AS (
-    SELECT lower(first_name || ' ' || surname) AS person, count(*) AS n, min(id) AS id FROM workers GROUP BY 1
+    SELECT lower(first_name || ' ' || surname) AS person, count(*) AS n, min(id) AS id FROM workers
+        GROUP BY 1
 ),
 matched AS (
     SELECT DISTINCT seq, kind, amount,
@@ -29,7 +30,9 @@ wage_gaps AS (
     FROM wages LEFT JOIN winners USING (job_id, worker_id) GROUP BY 1
 )
 SELECT j.id AS job_id, job_date, address,
-    coalesce(c.unset_before, false) AS cost_missing_before, coalesce(c.unset_after, false) AS cost_missing_after,
-    coalesce(w.unset_before, 0) AS wages_missing_before, coalesce(w.unset_after, 0) AS wages_missing_after
+    coalesce(c.unset_before, false) AS cost_missing_before,
+        coalesce(c.unset_after, false) AS cost_missing_after,
+    coalesce(w.unset_before, 0) AS wages_missing_before,
+        coalesce(w.unset_after, 0) AS wages_missing_after
 FROM jobs j LEFT JOIN cost_gaps c ON c.job_id = j.id LEFT JOIN wage_gaps w ON w.job_id = j.id
 WHERE c.unset_before OR c.unset_after OR w.unset_before + w.unset_after > 0

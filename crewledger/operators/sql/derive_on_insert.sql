@@ -10,5 +10,6 @@ priced AS (
     FROM expendables e JOIN jobs j ON j.id = e.job_id LEFT JOIN job_types t ON t.id = j.type_id
     WHERE job_id NOT IN (SELECT job_id FROM costs) AND job_id NOT IN (SELECT job_id FROM wages)
 )
-SELECT job_id, worker AS worker_id, job_cost, (round(job_cost * 100 / crew_size)::BIGINT * 0.01)::DECIMAL(11, 2) AS wage
+SELECT job_id, worker AS worker_id, job_cost,
+    (round(job_cost * 100 / crew_size)::BIGINT * 0.01)::DECIMAL(11, 2) AS wage
 FROM priced LEFT JOIN crew_sizes USING (job_id) LEFT JOIN executants ON job = job_id

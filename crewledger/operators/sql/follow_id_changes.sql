@@ -15,6 +15,7 @@ walk (ledger_table, old_id, final_id, last_seq, hops) AS (
     GROUP BY w.ledger_table, old_id, hops
 ),
 ends AS (FROM walk QUALIFY hops = max(hops) OVER (PARTITION BY ledger_table, old_id))
-SELECT ledger_table, old_id, final_id, hops, count(*) OVER (PARTITION BY ledger_table, final_id) > 1 AS clashes
+SELECT ledger_table, old_id, final_id, hops,
+    count(*) OVER (PARTITION BY ledger_table, final_id) > 1 AS clashes
 FROM ends
 QUALIFY hops > 0

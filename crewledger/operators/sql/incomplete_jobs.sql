@@ -5,7 +5,8 @@ SELECT * FROM (
         j.id IN (SELECT job_id FROM costs) AS has_cost_row,
         (SELECT count(*) FROM executants WHERE job = j.id) AS crew_size,
         (
-            SELECT count(*) FROM executants ANTI JOIN wages w ON w.job_id = job AND w.worker_id = worker
+            SELECT count(*) FROM executants ANTI JOIN wages w ON w.job_id = job
+                AND w.worker_id = worker
             WHERE job = j.id
         ) AS crew_without_wage
     FROM jobs j

@@ -1,6 +1,7 @@
 -- Stored pay per closed month, with the jobs of everybody who shares the worker's first name.
 WITH counts AS (
-    SELECT lower(first_name) AS name_key, year(job_date) AS job_year, lower(monthname(job_date)) AS month_key,
+    SELECT lower(first_name) AS name_key, year(job_date) AS job_year,
+        lower(monthname(job_date)) AS month_key,
         count(*) AS job_count
     FROM executants JOIN jobs j ON j.id = job JOIN workers w ON w.id = worker GROUP BY ALL
 )

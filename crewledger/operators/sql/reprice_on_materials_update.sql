@@ -7,7 +7,8 @@ recounts AS (
     QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY seq DESC) = 1
 ),
 changed AS (
-    SELECT r.* FROM recounts r JOIN expendables e USING (job_id) WHERE r.camera IS DISTINCT FROM e.camera
+    SELECT r.* FROM recounts r JOIN expendables e USING (job_id)
+        WHERE r.camera IS DISTINCT FROM e.camera
 )
 SELECT job_id, camera, job_cost AS old_cost,
     try_cast(CASE

@@ -4,13 +4,16 @@ WITH names AS (
     FROM workers GROUP BY 1
 ),
 requests AS (
-    SELECT *, CASE WHEN json_type(try_cast(crew AS JSON)) = 'ARRAY' THEN json_extract(crew, '$[*]') END AS elements
+    SELECT *, CASE WHEN json_type(try_cast(crew AS JSON)) = 'ARRAY'
+        THEN json_extract(crew, '$[*]') END AS elements
     FROM (SELECT DISTINCT * FROM job_requests)
 ),
 entries AS (
-    SELECT * EXCLUDE (element), CASE WHEN json_type(element) = 'VARCHAR' THEN element ->> '$' END AS full_name
+    SELECT * EXCLUDE (element),
+        CASE WHEN json_type(element) = 'VARCHAR' THEN element ->> '$' END AS full_name
     FROM (
-        SELECT request_id, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INTEGER AS pos
+        SELECT request_id, unnest(elements) AS element,
+            (generate_subscripts(elements, 1) - 1)::INTEGER AS pos
         FROM requests
     )
 )

@@ -11,7 +11,8 @@ tariffs AS (
 ),
 booked AS (
     SELECT type_id, camera, job_cost
-    FROM costs JOIN expendables USING (job_id) JOIN jobs j ON j.id = job_id WHERE job_cost IS NOT NULL
+    FROM costs JOIN expendables USING (job_id) JOIN jobs j ON j.id = job_id
+        WHERE job_cost IS NOT NULL
 )
 SELECT type_id, old_tariff, new_tariff, count(job_cost) AS job_count,
     sum(job_cost)::DECIMAL(18, 2) AS booked_total,

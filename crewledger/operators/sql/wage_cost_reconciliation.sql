@@ -1,9 +1,11 @@
 -- Jobs whose wages and cost disagree by more than rounding explains.
 WITH totals AS (
-    SELECT job_id, count(*) AS wage_rows, count(*) - count(wage) AS unset_wages, sum(wage)::DECIMAL(18, 2) AS wage_total
+    SELECT job_id, count(*) AS wage_rows, count(*) - count(wage) AS unset_wages,
+        sum(wage)::DECIMAL(18, 2) AS wage_total
     FROM wages GROUP BY 1
 )
-SELECT job_id, job_cost, wage_rows, unset_wages, wage_total, (wage_total - job_cost)::DECIMAL(18, 2) AS difference,
+SELECT job_id, job_cost, wage_rows, unset_wages, wage_total,
+    (wage_total - job_cost)::DECIMAL(18, 2) AS difference,
     CASE
         WHEN job_cost IS NULL AND wage_total IS NOT NULL THEN 'no_cost'
         WHEN difference > 0.005 * wage_rows THEN 'overpaid'

@@ -311,15 +311,17 @@ def requested_id_changes(history: DataFrame, books: dict[str, DataFrame], table:
         reduce(DataFrame.union, references)
         .distinct()
         .join(books[table].select(F.col("id").alias("new_id")), "new_id", "left_anti")
-        .withColumn("dangles", F.lit(True))
     )
     is_delete = F.col("verb") == "delete"
-    is_usable = F.col("new_id").isNotNull() & F.col("dangles").isNull()
-    return (
+    changes = (
         history.where((F.col("edited_table") == table) & F.col("verb").isin("delete", "rekey"))
         .withColumn("old_id", F.col(ID_COLUMNS[table]))
         .withColumn("new_id", F.when(~is_delete, F.col(f"new_{ID_COLUMNS[table]}")))
-        .join(dangling.hint("rebalance"), "new_id", "left")
+    )
+    barred = changes.join(dangling.hint("rebalance"), "new_id", "left_semi")
+    is_usable = F.col("new_id").isNotNull() & F.col("barred").isNull()
+    return (
+        changes.join(barred.select("tick", F.lit(True).alias("barred")), "tick", "left")
         .withColumn("allowed", is_delete | is_usable)
         .select("tick", "edited_table", "verb", "old_id", "new_id", "allowed")
         .checkpoint()

@@ -17,10 +17,13 @@ totals (ledger_table, row_count, refused_rows, money_total) AS (
     SELECT 'job_types', count(*), 0, NULL FROM job_types
     UNION ALL SELECT 'workers', count(*), 0, NULL FROM workers
     UNION ALL SELECT 'jobs', count(*), (SELECT count(*) FROM jobs) - count(*), NULL FROM loaded_jobs
-    UNION ALL SELECT 'executants', count(*), (SELECT count(*) FROM executants) - count(*), NULL FROM loaded_crews
-    UNION ALL SELECT 'expendables', count(*), (SELECT count(*) FROM expendables) - count(*), NULL FROM priced
+    UNION ALL SELECT 'executants', count(*), (SELECT count(*) FROM executants) - count(*), NULL
+        FROM loaded_crews
+    UNION ALL SELECT 'expendables', count(*), (SELECT count(*) FROM expendables) - count(*), NULL
+        FROM priced
     UNION ALL SELECT 'costs', count(*), 0, sum(job_cost) FROM priced
-    UNION ALL SELECT 'wages', count(*), 0, sum((round(job_cost * 100 / crew_size)::BIGINT * 0.01)::DECIMAL(11, 2))
+    UNION ALL SELECT 'wages', count(*), 0,
+        sum((round(job_cost * 100 / crew_size)::BIGINT * 0.01)::DECIMAL(11, 2))
     FROM priced JOIN loaded_crews USING (job_id)
     UNION ALL SELECT 'monthly_wage', 0, 0, NULL
     UNION ALL SELECT 'logs', 0, 0, NULL

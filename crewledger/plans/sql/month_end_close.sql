@@ -21,11 +21,14 @@ all_wages AS (
 ),
 months AS (
     SELECT worker_id, year(job_date)::INTEGER AS pay_year, lower(monthname(job_date)) AS pay_month,
-        sum(wage)::DECIMAL(18, 2) AS wage_month, ceil(sum(wage) * 100 / 94)::DECIMAL(18, 2) AS wage_for_bill,
+        sum(wage)::DECIMAL(18, 2) AS wage_month,
+            ceil(sum(wage) * 100 / 94)::DECIMAL(18, 2) AS wage_for_bill,
         count(*) - count(wage) AS unset_wages
     FROM all_wages JOIN jobs j ON j.id = job_id WHERE job_date IS NOT NULL GROUP BY ALL
 )
 SELECT * FROM months n
 WHERE NOT EXISTS (
-    FROM monthly_wage m WHERE m.worker_id = n.worker_id AND m.pay_year = n.pay_year AND lower(m.pay_month) = n.pay_month
+    FROM monthly_wage m
+        WHERE m.worker_id = n.worker_id AND m.pay_year = n.pay_year
+        AND lower(m.pay_month) = n.pay_month
 )

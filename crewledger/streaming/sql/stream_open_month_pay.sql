@@ -4,6 +4,7 @@ SELECT worker_id, date_trunc('month', job_date)::DATE AS month_start, count(*) A
 FROM wages w JOIN jobs j ON j.id = job_id
 WHERE job_date IS NOT NULL AND NOT EXISTS (
     FROM monthly_wage m
-    WHERE m.worker_id = w.worker_id AND pay_year = year(job_date) AND lower(pay_month) = lower(monthname(job_date))
+    WHERE m.worker_id = w.worker_id AND pay_year = year(job_date)
+        AND lower(pay_month) = lower(monthname(job_date))
 )
 GROUP BY ALL

@@ -1,6 +1,7 @@
 """Jobs give the same results when their rows are spread thinly, crowd on one key, or are absent."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from crewledger.cli import JOBS
 from crewledger.functions.sequences import number_rows, running_totals
+from crewledger.operators import analytics, reports
 from crewledger.operators.corrections import match_corrections
 from crewledger.operators.costing import split_costs
 from crewledger.operators.intake import resolve_names
+from crewledger.sources.versions import ensure_checkpoint_dir
 from tests.sample_books import SQL_FILES, bag, run_sql, write_books
 
 # What large data does to a plan: nothing is broadcast, and rows stay in many partitions.
@@ -84,6 +87,35 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, set_conf,
     assert max(rows_per_task.values()) < 15_000
 
 
+def test_reports_stay_in_the_jvm_and_join_on_keys(spark, messy_dir, capsys):
+    for job in JOBS.values():
+        if job.__module__ in (reports.__name__, analytics.__name__):
+            job(spark, messy_dir).explain()
+
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plans)
+
+
+def test_filters_and_projections_reach_the_scans(spark, messy_dir, capsys):
+    reports.worker_period_wage(spark, messy_dir).explain("formatted")
+    reports.single_worker_report(spark, messy_dir).explain("formatted")
+
+    plans = capsys.readouterr().out
+    for pushed in ("EqualTo(worker_id,1)", "LessThanOrEqual(job_date,", "EqualTo(worker,2)"):
+        assert pushed in plans
+    assert "address" not in plans and "created_at" not in plans
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(spark)
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL_FILES)))
 def test_jobs_without_sql_also_run_on_empty_books(spark, tmp_path, name):
     assert JOBS[name](spark, write_books(tmp_path)).collect() == []
