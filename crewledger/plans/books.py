@@ -184,6 +184,7 @@ def requests_to_wage_statement(
     them. Returns the statement, in which ``is_new`` marks the months that this run closed.
 
     With the feeds in a ``feeds_dir`` of their own, each run can start from the last one's output.
+    Requests that the books have logged are skipped. Corrections are not, so pass only new ones.
     """
     feeds_dir = feeds_dir or input_dir
     job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
@@ -204,10 +205,12 @@ def requests_to_wage_statement(
 
     # Decisions are filed under a fingerprint of the input files, so that a later run over other
     # data never takes them for its own.
-    tables = [f"{folder}/*.parquet" for folder in {input_dir, feeds_dir}]
+    tables = [
+        f"{input_dir}/{{{','.join(LEDGER_TABLES)},logs}}.parquet",
+        f"{feeds_dir}/{{job_requests,pay_corrections,payroll_requests}}.parquet",
+    ]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
-    files = files.select("path", "length", "modificationTime").distinct()
-    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns))))
+    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
     last_ids = highest_ids(books)
 

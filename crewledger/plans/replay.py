@@ -48,6 +48,9 @@ from crewledger.sources.versions import new_version, rows_so_far, scratch_folder
 # The tick at which a row that is never deleted goes.
 NEVER = 2**63 - 1
 
+# New ids need not rise above a named id beyond this, which would leave no room for them.
+HIGHEST_NAMED_ID = 2**62
+
 QUANTITIES = [*LENGTH_COLUMNS, "camera"]
 VERDICT = ["tick", "error_code", "error_text"]
 
@@ -80,7 +83,10 @@ def replay_all_feeds(
     scratch = scratch_folder(spark)
 
     last_ids = highest_ids(stored)
-    named = [F.max(F.greatest(column, f"new_{column}")) for column in ID_COLUMNS.values()]
+    named = []
+    for column in ID_COLUMNS.values():
+        ids = F.filter(F.array(column, f"new_{column}"), lambda value: value < HIGHEST_NAMED_ID)
+        named.append(F.max(F.array_max(ids)))
     for name, last_named in zip(ID_COLUMNS, row_edits.agg(*named).first()):
         last_ids[name] = max(last_ids[name], last_named or 0)
 

@@ -30,8 +30,10 @@ def touched_months(arrived: DataFrame, seen_path: str, batch_id: int) -> DataFra
     arrived.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_path)
 
     seen = spark.read.schema(arrived.schema).parquet(seen_path)
-    # The calendar bounds this list, however many rows there are.
-    months = seen.where(F.col("batch_id") == batch_id).agg(F.collect_set("month")).first()[0]
+    # The calendar bounds this list, however many rows there are. It holds day numbers, because a
+    # mistyped year may not survive the trip through Python's dates.
+    days = seen.where(F.col("batch_id") == batch_id).agg(F.collect_set(F.unix_date("month")))
+    months = [F.date_from_unix_date(F.lit(day)) for day in days.first()[0]]
     return seen.where(F.col("month").isin(months)).drop("batch_id")
 
 

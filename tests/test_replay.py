@@ -72,7 +72,7 @@ class SerialBooks:
             cells = [(table, "id"), ("row_edits", column), ("row_edits", f"new_{column}")]
             cells += [(child, name) for child, name, parent in FOREIGN_KEYS if parent == table]
             ids = [row[name] or 0 for source, name in cells for row in tables[source]]
-            self.base_ids[table] = max(ids, default=0)
+            self.base_ids[table] = max((i for i in ids if i < 2**62), default=0)
         self.dangling = {
             (parent, row[column])
             for child, column, parent in FOREIGN_KEYS
@@ -296,6 +296,7 @@ def test_replay_equals_handling_one_event_at_a_time(spark, tmp_path, seed):
 def test_types_go_only_while_unused_and_no_row_inherits_orphans(spark, tmp_path):
     steps = [
         ("job_types", "delete", {"type_id": 5}, "23000"),
+        ("jobs", "delete", {"job_id": 2**63 - 1}, "02000"),
         ("jobs", "delete", {"job_id": 1}, "NO ERROR"),
         ("job_types", "delete", {"type_id": 5}, "NO ERROR"),
         ("jobs", "insert", {"type_id": 5}, "23000"),

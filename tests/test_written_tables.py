@@ -301,6 +301,16 @@ def test_a_stopped_run_publishes_nothing_and_the_next_completes_it(
     assert Run(spark, name, messy_dir, tmp_path / "out").after == undisturbed.after
 
 
+def test_stages_are_not_picked_up_once_the_input_has_changed(spark, messy, tmp_path):
+    added = []
+    for count in (1, 2):
+        requests = [{"request_id": i, "type_name": "mount"} for i in range(count)]
+        folder = write_books(tmp_path / "in", job_types=messy["job_types"], job_requests=requests)
+        added.append(Run(spark, "requests_to_wage_statement", folder, tmp_path).added("jobs"))
+
+    assert [len(jobs) for jobs in added] == [1, 2]
+
+
 def test_the_command_line_passes_options_to_the_job(spark, messy_dir, set_conf, tmp_path):
     set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     options = ["--worker-id", "2", "--last-day", "2021-12-31"]
