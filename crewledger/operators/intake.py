@@ -334,9 +334,12 @@ def suggest_worker_names(spark: SparkSession, input_dir: str) -> DataFrame:
         form = F.xxhash64(F.overlay(name, F.lit(""), F.col("position"), 1)).alias("form")
         return names.select(name).distinct().select(name, positions).select(name, form)
 
+    # Text that is longer than every name by two or more cannot be one slip away from any.
+    longest_name = staff.agg(F.max(F.length("known"))).scalar()
+    plausible = unmatched.where(F.length("typed") <= longest_name + 1)
     # Spark's size estimate ignores that a name has many forms, so it must not choose to broadcast.
     suggestions = (
-        shortened_forms(unmatched, "typed")
+        shortened_forms(plausible, "typed")
         .join(shortened_forms(staff, "known").hint("merge"), "form")
         .select("typed", "known")
         .distinct()

@@ -171,6 +171,16 @@ def test_a_failed_payroll_request_still_stores_its_other_entries(spark, tmp_path
     assert [row[1:] for row in outcomes] == [outcome for *_, outcome in cases]
 
 
+def test_a_huge_name_gets_its_row_and_the_longest_slip_is_found(spark, tmp_path):
+    huge = "x" * 1_000_000
+    requests = [{"request_id": 1, "crew": json.dumps([huge, "Ann Onee"])}]
+    folder = write_books(tmp_path, job_requests=requests, workers=WORKERS[:1])
+
+    suggestions = intake.suggest_worker_names(spark, folder).collect()
+
+    assert sorted(suggestions) == [("Ann Onee", 1, 1, 1), (huge, None, None, 1)]
+
+
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
