@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.graphs import connected_components
 from crewledger.sources import schemas
 from crewledger.sources.versions import scratch_folder
 
@@ -109,7 +110,6 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
     workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    scratch = scratch_folder(spark)
 
     staff = workers.select(F.col("id").alias("worker"))
     ordinary_pairs, members = split_crews(executants)
@@ -160,35 +160,8 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
         .select(F.col("worker").alias("low"), F.col("partner").alias("high"))
     )
 
-    # Connected components by alternating stars (Kiveris et al., 2014). Each round moves links down
-    # to the lowest neighbour until every team is a star around its lowest id. The rounds needed
-    # grow with the logarithm of a team's size, not with the length of its chains. Any change lowers
-    # the weight of the links or their number, so the same two figures twice mean the end.
-    weight = F.sum(F.col("low").cast("decimal(20,0)") + F.col("high"))
-    last_figures = None
-    for round_no in count():
-        links.write.parquet(f"{scratch}/links-{round_no}")
-        links = spark.read.schema(links.schema).parquet(f"{scratch}/links-{round_no}")
-        figures = links.agg(F.count("*"), weight).first()
-        if figures == last_figures:
-            break
-        last_figures = figures
-
-        # The hints let adaptive execution split the links of a very large team's centre.
-        lowest = links.groupBy(F.col("high").alias("worker")).agg(F.min("low").alias("lowest"))
-        large_stars = links.join(
-            lowest.hint("rebalance"), F.col("low") == F.col("worker"), "left"
-        ).select(F.coalesce("lowest", "low").alias("low"), "high")
-
-        lowest = large_stars.groupBy("high").agg(F.min("low").alias("lowest"))
-        moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        links = (
-            large_stars.join(lowest.hint("rebalance"), "high")
-            .select(F.col("lowest").alias("low"), moved.alias("high"))
-            .distinct()
-        )
-
-    teams = staff.join(links, F.col("worker") == F.col("high"), "left").select(
+    stars = connected_components(links)
+    teams = staff.join(stars, F.col("worker") == F.col("high"), "left").select(
         F.col("worker").alias("worker_id"), F.coalesce("low", "worker").alias("team_id")
     )
     sizes = teams.groupBy("team_id").agg(F.count("*").alias("team_size"))
