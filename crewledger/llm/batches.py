@@ -1,4 +1,4 @@
-"""Keeping the work on Arrow batches bounded: slices of limited size and a cache of encoded words."""
+"""Bounded work on Arrow batches: slices of limited size, and a cache of encoded words."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise

@@ -131,8 +131,9 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
 
     The result has ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the code-point
     ranges of the assistant's texts. An ordinary conversation is one row. A huge one is spread over
-    tasks in sections of ``max_turns`` turn numbers, and cut between turns into parts of ``max_chars``
-    characters; sort by section and part to follow it. No turn is cut or dropped, however long.
+    tasks in sections of ``max_turns`` turn numbers, and cut between turns into parts of
+    ``max_chars`` characters; sort by section and part to follow it. No turn is cut or dropped,
+    however long.
 
     A null role or text is empty. Turns without a number come last, and turns with the same number
     are ordered by role and text; repeated rows all stay. Rows without a ``conv_id`` form one

@@ -26,7 +26,8 @@ PADDING = b"\0"
 # Maps every ASCII byte but the lower-case letters to a space.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).islower() else 32 for byte in range(256))
 
-# A language, the bytes in its sample, and the automaton's edges: rows of state, byte and next state.
+# A language, the bytes in its sample, and the automaton's edges: rows of state, byte and next
+# state.
 Automaton = tuple[str, int, np.ndarray]
 
 
@@ -156,10 +157,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
     """Add ``lang_pred``, the language in which the whole ``text`` costs least, and ``score``.
 
-    The score, from 0 to 1, is the share of bits saved against the runner-up or against spelling
-    the bytes out, whichever is cheaper. It is near 0 for a text in none of the languages. A tie goes
-    to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if there are no automata. Every row gives one row, with no shuffle. Other
+    The score, from 0 to 1, is the share of bits saved against the runner-up or against spelling the
+    bytes out, whichever is cheaper. It is near 0 for a text in none of the languages. A tie goes to
+    the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and
+    so is every text if there are no automata. Every row gives one row, with no shuffle. Other
     columns pass through; those named like the two results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(automata)

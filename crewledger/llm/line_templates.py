@@ -27,7 +27,7 @@ VARIABLE_SIGN = r"(?:[0-9@]|://)"
 
 
 def with_shape(lines: DataFrame) -> DataFrame:
-    """Add ``shape``: the tokens of ``line``, with wildcards for variable ones, between single spaces.
+    """Add ``shape``: the tokens of ``line`` between single spaces, variable ones as wildcards.
 
     A line with no word besides its variable tokens, such as a row of figures, stays as it is.
     """
@@ -47,9 +47,9 @@ def with_shape(lines: DataFrame) -> DataFrame:
 def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: int) -> DataFrame:
     """Map ``shape_key`` to ``template`` for shapes that have enough in common with their leaf.
 
-    ``shapes`` has one row per shape, with its ``leaf`` and its number of ``uses``. A shape must keep
-    the share ``similarity`` of its tokens, and more than the ``depth`` that chose its leaf. It keeps
-    every token with as much support as the weakest of those.
+    ``shapes`` has one row per shape, with its ``leaf`` and its number of ``uses``. A shape must
+    keep the share ``similarity`` of its tokens, and more than the ``depth`` that chose its leaf. It
+    keeps every token with as much support as the weakest of those.
     """
     n_tokens = F.size("tokens")
     needed = F.least(n_tokens, F.greatest(F.ceil(n_tokens * similarity), F.lit(depth + 1)))
@@ -99,10 +99,10 @@ def drop_recurring_lines(
     with the lowest ``doc_id`` (nulls first, ties by hash), so that nothing leaves the corpus
     altogether.
 
-    Every row gives one row, with ``n_lines`` and ``n_dropped`` added. The remaining lines keep their
-    order and spelling, and blank lines always stay. A null text stays null, and a text that loses
-    all its lines becomes empty. Texts and lines of any length are compared whole. Other columns pass
-    through; those named like the two counts are replaced.
+    Every row gives one row, with ``n_lines`` and ``n_dropped`` added. The remaining lines keep
+    their order and spelling, and blank lines always stay. A null text stays null, and a text that
+    loses all its lines becomes empty. Texts and lines of any length are compared whole. Other
+    columns pass through; those named like the two counts are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_lines", "n_dropped")

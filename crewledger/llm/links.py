@@ -44,8 +44,9 @@ def duplicate_classes(rows: DataFrame, originals: DataFrame, tallies: DataFrame)
     """Give every row its number of links and ``lowest``, the lowest id that links lead to.
 
     ``rows`` has an ``id``, a ``salt`` and a ``content`` key, which exact copies share and which is
-    null for a row that links with nothing. ``originals`` has one row per content: its lowest ``id``,
-    its number of ``copies`` and their ``salts``. ``tallies`` are the links among the originals.
+    null for a row that links with nothing. ``originals`` has one row per content: its lowest
+    ``id``, its number of ``copies`` and their ``salts``. ``tallies`` are the links among the
+    originals.
     """
     tallies = tallies.checkpoint()
     stars = connected_components(

@@ -62,10 +62,10 @@ def mix_sources(
 
     A source's documents are hashed into blocks, and each epoch goes through the blocks in a new
     permutation. Epochs follow each other until the next document would exceed the source's quota,
-    so a quota is missed by less than one document. The result has a row per document and epoch, with
-    ``n_tokens``, the source's ``weight``, ``epoch``, ``block`` and ``position``. Sorting by position,
-    from 0 to 1, interleaves the blocks of all sources at their weights. Only the rows and ``seed``
-    decide the result.
+    so a quota is missed by less than one document. The result has a row per document and epoch,
+    with ``n_tokens``, the source's ``weight``, ``epoch``, ``block`` and ``position``. Sorting by
+    position, from 0 to 1, interleaves the blocks of all sources at their weights. Only the rows and
+    ``seed`` decide the result.
 
     Null is a source like any other, and sources of equal size get equal weights. A null or empty
     text costs nothing and comes in whole epochs only; a source without any tokens is left out. A

@@ -108,7 +108,7 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> DataFrame:
-    """Put each document that shares a bucket into a ``block``, and list the blocks that it must meet.
+    """Put each document that shares a bucket into a ``block``, and list the blocks it must meet.
 
     A document is at home with the lowest id that it shares a bucket with, which keeps a group of
     near copies together; a large home is split into several blocks. Two documents with a bucket in
@@ -183,7 +183,7 @@ def jaccard_join(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     bands_by_rows = choose_bands(threshold, recall, max_hashes)
-    multipliers = np.random.default_rng(0).integers(1 << 32, size=bands_by_rows, dtype=np.uint32) | 1
+    multipliers = np.random.default_rng(0).integers(0, 1 << 32, bands_by_rows, np.uint32) | 1
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 << 20):

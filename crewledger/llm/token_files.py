@@ -123,7 +123,7 @@ def decode_block(block: dict, frequencies: np.ndarray) -> np.ndarray:
 def tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, table_tokens: int
 ) -> Iterator[pa.Table]:
-    """Replace ``text`` by ``ids``, and regroup the rows into tables of about ``table_tokens`` ids."""
+    """Replace ``text`` by ``ids``, and regroup rows into tables of about ``table_tokens`` ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -74,8 +74,8 @@ def within_reach(
     """Find the rows on each side of a tile that have a pair whose product reaches ``floor``.
 
     The vectors are rotated, and ``floor`` has one value per left row. Products are accumulated a
-    quarter of the dimensions at a time. After each quarter, the rows and columns in which no partial
-    sum can still reach the floor leave the tile.
+    quarter of the dimensions at a time. After each quarter, the rows and columns in which no
+    partial sum can still reach the floor leave the tile.
     """
     rows, columns = np.arange(len(left)), np.arange(len(right))
     partial = None
@@ -156,9 +156,9 @@ def top_inner_products(
     """Find each query's ``k`` candidates of highest inner product, exactly.
 
     Both tables have ``vec_id`` and an ``embedding`` of integers. The result has ``query_id``,
-    ``rank`` from 1, ``vec_id`` and ``score``. Candidates are searched by descending norm (Li et al.,
-    2017). The longest slab gives every query a score to beat, and a query then goes only to the
-    slabs whose longest vector could beat it.
+    ``rank`` from 1, ``vec_id`` and ``score``. Candidates are searched by descending norm (Li et
+    al., 2017). The longest slab gives every query a score to beat, and a query then goes only to
+    the slabs whose longest vector could beat it.
 
     A query is not its own candidate, and gets fewer rows if there are fewer candidates. Ties go to
     the smaller ``vec_id``. Rows with a null id, vector or component take no part, and rows that
@@ -280,7 +280,8 @@ def cosine_duplicates(
         )
         .withColumn("scale", scale)
         .withColumn(
-            "vector", F.when(F.col("scale") > 0, F.transform("vector", lambda x: x / F.col("scale")))
+            "vector",
+            F.when(F.col("scale") > 0, F.transform("vector", lambda x: x / F.col("scale"))),
         )
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))

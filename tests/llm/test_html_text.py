@@ -61,7 +61,8 @@ def test_broken_markup_never_fails(pieces):
 
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "<nav>menu</nav>"), (3, "plain"), (3, "plain")]
-    pages = spark.createDataFrame([(*row, 0) for row in rows], "page_id long, html string, text int")
+    schema = "page_id long, html string, text int"
+    pages = spark.createDataFrame([(*row, 0) for row in rows], schema)
 
     extracted = extract_main_text(pages.coalesce(1))
 
@@ -74,7 +75,7 @@ def test_the_sample_pages_give_their_articles(spark, data_dir):
     expected = []
     for page in spark.read.parquet(f"{folder}/pages.parquet").collect():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.S)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(filter(None, (" ".join(html.unescape(one).split()) for one in blocks)))
         expected.append((page.page_id, page.url, text, len(text)))
 
     assert sorted(page_texts(spark, folder).collect()) == sorted(expected)

@@ -89,7 +89,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_the_sample_is_bounded(spark):
     docs = spark.range(3000).select(
-        F.repeat(F.concat(F.lit("word "), F.hex("id")), 200).alias("text"), F.lit("en").alias("lang")
+        F.repeat(F.concat(F.lit("word "), F.hex("id")), 200).alias("text"),
+        F.lit("en").alias("lang"),
     )
 
     [(_, sample_bytes, _)] = language.fit_languages(docs, sample_texts=50, sample_chars=5000)

@@ -37,7 +37,8 @@ def cleaned_by_brute_force(texts, min_documents):
 def test_the_sample_corpus_against_brute_force(spark, set_conf, data_dir):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = str(data_dir / "sf0.01")
-    texts = [doc.text for doc in sorted(spark.read.parquet(f"{folder}/documents.parquet").collect())]
+    docs = sorted(spark.read.parquet(f"{folder}/documents.parquet").collect())
+    texts = [doc.text for doc in docs]
 
     result = remove_boilerplate(spark, folder, min_documents=2)
 

@@ -70,7 +70,8 @@ def test_groups_chains_and_shared_passages_against_brute_force(spark, block_docs
     ]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
-    result = near_duplicates.jaccard_join(spark.createDataFrame(rows, SCHEMA), block_docs=block_docs)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    result = near_duplicates.jaccard_join(docs, block_docs=block_docs)
 
     assert found(result) == by_brute_force(rows)
 

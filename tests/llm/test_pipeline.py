@@ -15,7 +15,8 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
 
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
 
-    tables = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    tables = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     identified, cleaned, distinct, mixed = (table.collect() for table in tables[:-1])
 
