@@ -20,11 +20,11 @@ from crewledger.operators import (
     quality,
     reports,
 )
-from crewledger.plans import books, replay
+from crewledger.plans import books, changes, replay
 from crewledger.streaming import booking, monitoring
 
 MODULES = [
-    books, replay, costing, intake, payroll, corrections, loading, edits,
+    books, changes, replay, costing, intake, payroll, corrections, loading, edits,
     quality, reports, analytics, network, models, booking, monitoring,
 ]
 

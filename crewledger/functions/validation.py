@@ -14,7 +14,7 @@ from crewledger.sources.versions import scratch_folder
 # Faults carry their standard SQLSTATE.
 BAD_JSON = "22032"
 BAD_DATE = "22007"
-BAD_LABEL = "22000"
+BAD_LABEL = "01000"
 TOO_LONG = "22001"
 OUT_OF_RANGE = "22003"
 AMBIGUOUS = "21000"
@@ -52,6 +52,16 @@ _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def short_numbers(text: str) -> Column:
+    """A JSON text whose numbers fit Spark's parser, which refuses those of over 1,000 digits.
+
+    In a text long enough to hold one, runs of digits outside strings are cut to two. That changes
+    neither whether the text is valid nor any type, and no job needs the numbers' values.
+    """
+    shortened = F.regexp_replace(text, rf"({_JSON_STRING})|(\d\d)\d++", "$1$3")
+    return F.when(F.octet_length(text) > 1000, shortened).otherwise(F.col(text))
+
+
 def is_json(text: str) -> Column:
     """Whether the whole of a text column is one standard JSON value.
 
@@ -59,7 +69,7 @@ def is_json(text: str) -> Column:
     parsed inside an array, ahead of a closing word that must come out as the second element. The
     text's own strings get a mark in front, so that none of them can pose as that word.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, '"=$1"')
+    marked = F.regexp_replace(short_numbers(text), _JSON_STRING, '"=$1"')
     wrapped = F.concat(F.lit("["), marked, F.lit(',"end"]'))
     return F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1).eqNullSafe("end")
 
@@ -73,7 +83,7 @@ def explode_names(rows: DataFrame, text: str) -> DataFrame:
     The text is parsed as in ``is_json``. The marks also tell real strings from other elements,
     which Spark turns into text without notice.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, '"=$1"')
+    marked = F.regexp_replace(short_numbers(text), _JSON_STRING, '"=$1"')
     wrapped = F.concat(F.lit("["), marked, F.lit(',["end"]]'))
     elements = F.when(F.get(F.get("parsed", 1), 0) == "end", F.get("parsed", 0))
     name = F.when(F.col("element").startswith("="), F.substr("element", F.lit(2)))

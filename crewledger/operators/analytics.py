@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.rules import CAMERA_WORK, MOUNT, RECORDER_WORK, total_length
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY, MONEY_TOTAL
+from crewledger.sources.versions import table_paths
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -26,8 +27,9 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``depth`` is the number of grouping columns in use. It tells a subtotal from undated jobs.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
 
     job_costs = costs.groupBy("job_id").agg(F.sum("job_cost").alias("job_cost"))
     levels = ["job_year", "job_month", "type_id"]
@@ -61,9 +63,10 @@ def unpaid_jobs_aging(
     spark: SparkSession, input_dir: str, report_day: date = date(2022, 7, 1)
 ) -> DataFrame:
     """Age the jobs not known to be paid: what customers owe, and what wages are booked on them."""
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
 
     age = F.datediff(F.lit(report_day), "job_date")
     age_band = (
@@ -92,8 +95,9 @@ def unpaid_jobs_aging(
 
 def material_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the monthly use of each material and its change from the calendar month before."""
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     materials = [*LENGTH_COLUMNS, "camera"]
     usage = [
@@ -127,8 +131,9 @@ def material_outliers(spark: SparkSession, input_dir: str, min_peers: int = 8) -
     above the upper quartile. The quartiles are exact, read off a histogram of whole metres, which
     stays small however many jobs a peer group has.
     """
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     peer_key = ["type_id", "camera"]
     cabled = (
@@ -162,8 +167,9 @@ def material_outliers(spark: SparkSession, input_dir: str, min_peers: int = 8) -
 
 def site_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum up the jobs at each address. One with several jobs is too ambiguous for a correction."""
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
 
     job_costs = costs.groupBy("job_id").agg(F.sum("job_cost").alias("job_cost"))
     latest = F.max(F.struct("job_date", "job_id", "type_id"))
@@ -189,8 +195,9 @@ def callbacks_after_mount(spark: SparkSession, input_dir: str, within_days: int
 
     A repair is put down to the latest mount at its address on an earlier day.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     placed = jobs.dropna(subset=["job_date", "address"])
     is_mount = F.col("type_id") == MOUNT
@@ -232,9 +239,10 @@ def callbacks_after_mount(spark: SparkSession, input_dir: str, within_days: int
 
 def top_earners(spark: SparkSession, input_dir: str, places: int = 10) -> DataFrame:
     """Rank the best-paid workers of each quarter. Ties share a place and are all listed."""
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     job_quarters = jobs.where(F.col("job_date").isNotNull()).select(
         F.col("id").alias("job_id"), F.trunc("job_date", "quarter").alias("quarter_start")
@@ -270,8 +278,9 @@ def approx_sites_and_workers(spark: SparkSession, input_dir: str) -> DataFrame:
     Each month is summed up in two HyperLogLog sketches. Years and the total merge those, so the
     tables are not read again for them.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     dated = jobs.where(F.col("job_date").isNotNull()).select(
         F.col("id").alias("job"), F.trunc("job_date", "month").alias("month"), "address"
@@ -300,8 +309,9 @@ def approx_sites_and_workers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_wage_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of a worker's share, by kind of work and year."""
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     job_groups = jobs.select(
         F.col("id").alias("job_id"), "type_id", F.year("job_date").alias("job_year")
@@ -326,8 +336,9 @@ def approx_busiest_workers(spark: SparkSession, input_dir: str) -> DataFrame:
     A frequent-items sketch of fixed size stands in for one counter per worker. The bar is set a
     little under 1%, so that the sketch's error cannot hide anybody who is above it.
     """
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     bar = 0.009
     # No more workers than this can each reach the bar, even with the sketch's error.

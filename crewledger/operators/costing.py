@@ -16,7 +16,7 @@ from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import CAMERA_RANGE, OUT_OF_RANGE
 from crewledger.sources import schemas
 from crewledger.sources.schemas import MONEY, MONEY_TOTAL
-from crewledger.sources.versions import new_version, scratch_folder
+from crewledger.sources.versions import new_version, scratch_folder, table_paths
 
 
 def price_materials(
@@ -49,16 +49,22 @@ def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
     spark = costs.sparkSession
     scratch = scratch_folder(spark)
 
+    # Read back from files, the costs have a known size. If they are few, Spark filters the crews
+    # with them as it reads, and only the members that are left are ever shuffled.
+    costs = costs.drop("id")
+    costs.write.parquet(scratch)
+    costs = spark.read.schema(costs.schema).parquet(scratch)
     crews = executants.select("id", "job", "worker").toDF("id", "job_id", "worker_id")
+    members = crews.join(costs, "job_id", "left_semi").checkpoint()
+
     shares = (
-        costs.drop("id")
-        .join(crews.groupBy("job_id").agg(F.count("*").alias("crew_size")), "job_id")
+        members.groupBy("job_id")
+        .agg(F.count("*").alias("crew_size"))
+        .join(costs, "job_id")
         .withColumn("wage", (F.col("job_cost") / F.col("crew_size")).cast(MONEY))
     )
-    # Read back from files, the shares have a known size. If they are few, Spark sends them to the
-    # crews instead of shuffling those. If not, adaptive execution can split a huge crew.
-    shares.write.parquet(scratch)
-    return crews.join(spark.read.schema(shares.schema).parquet(scratch), "job_id")
+    # The hint gives the join a shuffle of its own, so adaptive execution can split a huge crew.
+    return members.join(shares.hint("rebalance"), "job_id")
 
 
 def price_jobs(
@@ -70,20 +76,21 @@ def price_jobs(
 ) -> DataFrame:
     """Price every job whose materials have arrived but which has no costs row yet.
 
-    Writes ``costs`` with the new rows appended, and returns their ``job_id`` and ``job_cost``.
+    Appends the new rows to ``costs``, and returns their ``job_id`` and ``job_cost``.
     """
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
+    paths = table_paths(spark, input_dir)
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
 
     unpriced = expendables.select("job_id", "camera").join(costs, "job_id", "left_anti")
     priced = price_materials(unpriced, jobs, job_types, included_cameras, extra_camera_price)
     last_cost_id = costs.agg(F.max("id")).first()[0] or 0
     new_costs = number_rows(priced.select("job_id", "job_cost"), "id", after=last_cost_id)
 
-    with new_version(spark, output_dir) as version:
-        costs.unionByName(new_costs).write.parquet(f"{version}/costs.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        new_costs.select(*costs.columns).write.parquet(f"{version}/added_costs.parquet")
     return new_costs.select("job_id", "job_cost")
 
 
@@ -95,22 +102,29 @@ def split_wages(
 ) -> DataFrame:
     """Split each booked cost that has no wages yet equally among the job's crew.
 
-    An unset cost gives unset wages, and a job without crew gives none. Writes ``wages`` with the
-    new rows appended, and returns those rows with the size of their crew.
+    Should a job have several costs rows, the first counts, and a worker who is listed twice gets
+    one share. An unset cost gives unset wages, and a job without crew gives none. Appends the new
+    rows to ``wages``, and returns them with the size of their crew.
     """
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
-    unsplit = costs.join(wages.select("job_id").distinct(), "job_id", "left_anti")
-    shares = split_costs(unsplit, executants).select("job_id", "worker_id", "crew_size", "wage")
+    unsplit = (
+        costs.join(wages.select("job_id").distinct(), "job_id", "left_anti")
+        .groupBy("job_id")
+        .agg(F.min_by("job_cost", "id").alias("job_cost"))
+    )
+    crews = executants.groupBy("job", "worker").agg(F.min("id").alias("id"))
+    shares = split_costs(unsplit, crews).select("job_id", "worker_id", "crew_size", "wage")
     last_wage_id = wages.agg(F.max("id")).first()[0] or 0
     shares = number_rows(shares, "id", after=last_wage_id)
     new_wages = shares.drop("crew_size").withColumns({"created_at": now, "updated_at": now})
 
-    with new_version(spark, output_dir) as version:
-        wages.unionByName(new_wages).write.parquet(f"{version}/wages.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
     return shares.drop("id")
 
 
@@ -125,12 +139,13 @@ def derive_on_insert(
     Publishes ``costs`` and ``wages`` together, so no cost is ever seen without its wages. Returns
     one row per new wage; a job without crew has one row with a null ``worker_id``.
     """
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     booked_jobs = costs.select("job_id").union(wages.select("job_id")).distinct()
@@ -144,9 +159,9 @@ def derive_on_insert(
     shares = number_rows(shares, "id", after=last_wage_id)
     new_wages = shares.drop("job_cost").withColumns({"created_at": now, "updated_at": now})
 
-    with new_version(spark, output_dir) as version:
-        costs.unionByName(new_costs).write.parquet(f"{version}/costs.parquet")
-        wages.unionByName(new_wages).write.parquet(f"{version}/wages.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        new_costs.select(*costs.columns).write.parquet(f"{version}/added_costs.parquet")
+        new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
 
     without_crew = new_costs.join(shares.select("job_id").distinct(), "job_id", "left_anti")
     return shares.unionByName(without_crew, allowMissingColumns=True).drop("id")
@@ -160,8 +175,9 @@ def price_on_job_insert(
     Only mounting and dismounting qualify. Writes ``priced_jobs`` and ``refused_jobs``, and returns
     every job with an ``accepted`` flag.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
 
     has_flat_price = F.col("type_id").isin(rules.MOUNT, rules.DEMOUNT)
     flat_prices = job_types.select(
@@ -172,7 +188,7 @@ def price_on_job_insert(
         F.col("id").alias("job_id"), "job_date", "job_cost", has_flat_price.alias("accepted")
     )
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         priced = quotes.where(F.col("accepted")).select("job_id", "job_date", "job_cost")
         priced.write.parquet(f"{version}/priced_jobs.parquet")
         refused = jobs.where(~has_flat_price).select(F.col("id").alias("job_id"), "type_id")
@@ -185,6 +201,7 @@ def reprice_on_materials_update(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Apply corrected camera counts and carry them into costs and wages.
 
@@ -192,13 +209,14 @@ def reprice_on_materials_update(
     by its cameras, the booked cost is replaced at today's tariff and split anew. Writes
     ``expendables``, ``costs``, ``wages``, ``refused_edits`` and the returned ``repriced_jobs``.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     recounts = row_edits.where(
@@ -224,17 +242,21 @@ def reprice_on_materials_update(
         "job_id", F.col("new_camera").cast("int").alias("camera")
     )
     priced_by_camera = jobs.where(F.col("type_id").isin(rules.MOUNT, rules.CAMERA_WORK))
-    crew_sizes = executants.groupBy(F.col("job").alias("job_id")).count()
+    prices = price_materials(new_counts, priced_by_camera, job_types)
+    scratch = scratch_folder(spark)
+    prices.write.parquet(scratch)
+    prices = spark.read.schema(prices.schema).parquet(scratch)
+
+    crews = executants.select(F.col("job").alias("job_id")).join(prices, "job_id", "left_semi")
     repriced = (
-        price_materials(new_counts, priced_by_camera, job_types)
-        .withColumnRenamed("job_cost", "new_cost")
+        prices.withColumnRenamed("job_cost", "new_cost")
         .join(costs.select("job_id", F.col("job_cost").alias("old_cost")), "job_id")
-        .join(crew_sizes, "job_id", "left")
+        .join(crews.groupBy("job_id").count(), "job_id", "left")
         .withColumn("new_wage", F.try_divide("new_cost", "count").cast(MONEY))
         .select("job_id", "camera", "old_cost", "new_cost", "new_wage")
     )
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         refused.write.parquet(f"{version}/refused_edits.parquet")
         new_expendables.write.parquet(f"{version}/expendables.parquet")
         repriced.write.parquet(f"{version}/repriced_jobs.parquet")
@@ -270,9 +292,10 @@ def sync_wages_with_crews(
     joiners get one, and the cost is split anew. Other jobs keep their shares, however uneven.
     Writes ``wages``, ``new_shares`` and ``wage_changes``, and returns the changes.
     """
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     pair = ["job_id", "worker_id"]
@@ -302,7 +325,7 @@ def sync_wages_with_crews(
         .otherwise("update")
     )
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         shares.write.parquet(f"{version}/new_shares.parquet")
         shares = spark.read.schema(shares.schema).parquet(f"{version}/new_shares.parquet")
 
@@ -342,17 +365,19 @@ def tariff_change_impact(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Apply tariff updates, and show per kind of work what they would mean for the booked jobs.
 
     Writes ``job_types``. Booked costs stay as they are; the result compares their total with the
     same jobs priced at the current and at the new tariff.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     updates = (
@@ -372,7 +397,7 @@ def tariff_change_impact(
             "updated_at": F.when(changed, now).otherwise(F.col("updated_at")),
         }
     )
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         new_types.select(*job_types.columns).write.parquet(f"{version}/job_types.parquet")
 
     # Jobs of one type with the same camera count have the same price, so each such group is priced

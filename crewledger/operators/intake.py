@@ -7,7 +7,7 @@ A whole feed is judged at once, with the outcome of handling it request by reque
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import validation
@@ -16,7 +16,7 @@ from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, CONSTRAINT_VIOLATED, NO_ERROR
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY
-from crewledger.sources.versions import ensure_checkpoint_dir, new_version, rows_so_far
+from crewledger.sources.versions import ensure_checkpoint_dir, new_version, table_paths
 
 # The tables that a new job adds rows to, and the label of its lines in the call log.
 JOB_TABLES = ["jobs", "expendables", "executants", "costs", "wages"]
@@ -34,19 +34,19 @@ def resolve_names(entries: DataFrame, workers: DataFrame) -> DataFrame:
     return entries.join(directory.hint("rebalance"), "full_name", "left").fillna({"match_count": 0})
 
 
-def check_job_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Judge each request on its own, given its ``type_id`` and its resolved crew ``entries``.
-
-    Adds ``worker_ids``, ``error_code`` and ``error_text``.
-    """
-    # A group here is the list of one request, which already fitted in one row.
-    crews = entries.groupBy("request_id").agg(
+def crew_summary() -> list[Column]:
+    """Aggregates that sum up a request's resolved names, a list that already fitted in one row."""
+    return [
         F.bool_and("is_array").alias("is_array"),
         F.max("match_count").alias("most_matches"),
         F.count("pos").alias("named"),
         F.count("worker_id").alias("found"),
         F.sort_array(F.collect_set("worker_id")).alias("worker_ids"),
-    )
+    ]
+
+
+def check_job_requests(requests: DataFrame) -> DataFrame:
+    """Add the verdict on each request by itself, given its ``type_id`` and its ``crew_summary``."""
     faults = [
         (F.col("crew").isNotNull() & ~F.col("is_array"), BAD_JSON, "crew is not a JSON array"),
         *validation.text_faults("address", "job_comment", "type_name"),
@@ -56,46 +56,61 @@ def check_job_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
         (F.col("found") < F.col("named"), CONSTRAINT_VIOLATED, "a crew name matches nobody"),
         (F.size("worker_ids") < F.col("found"), CONSTRAINT_VIOLATED, "a crew name is repeated"),
     ]
-    return (
-        requests.join(crews, "request_id")
-        .withColumns(validation.first_fault(faults))
-        .select(*requests.columns, "worker_ids", "error_code", "error_text")
-    )
+    checked = requests.withColumns(validation.first_fault(faults))
+    return checked.drop("is_array", "most_matches", "named", "found")
 
 
 def judge_job_requests(
-    deliveries: DataFrame, job_types: DataFrame, workers: DataFrame, jobs: DataFrame
+    deliveries: DataFrame,
+    job_types: DataFrame,
+    workers: DataFrame,
+    jobs: DataFrame,
+    last_job_id: int | None = None,
 ) -> DataFrame:
     """Return each request once, with its ``type_id``, ``tariff``, ``worker_ids`` and verdict.
 
     A job is identified by date, address and kind of work. That is checked last, so a refused
-    request doesn't stand in the way of the mended one that follows it.
+    request doesn't stand in the way of the mended one that follows it. Given ``last_job_id``,
+    accepted requests also get the next ids as ``job_id``, rising with ``request_id``.
     """
+    ensure_checkpoint_dir(deliveries.sparkSession)
     types_by_name = job_types.groupBy(F.col("type_name").alias("known_name")).agg(
         F.min("id").alias("type_id"), F.min_by("tariff", "id").alias("tariff")
     )
+
+    # A request travels with the first of its names, so the feed is read and deduplicated once.
+    names = (
+        deliveries.repartition("request_id")
+        .distinct()
+        .select("request_id", "crew", F.struct("*").dropFields("request_id").alias("request"))
+        .transform(validation.explode_names, "crew")
+        .withColumn("request", F.when(F.zeroifnull("pos") == 0, F.col("request")))
+    )
     requests = (
-        deliveries.dropDuplicates(["request_id"])
+        resolve_names(names, workers)
+        .groupBy("request_id")
+        .agg(F.first("request", ignorenulls=True).alias("request"), *crew_summary())
+        .select("*", "request.*")
         .join(types_by_name, F.lower("type_name") == F.col("known_name"), "left")
-        .drop("known_name")
+        .drop("request", "known_name")
+        .transform(check_job_requests)
+        .checkpoint()
     )
-    names = validation.explode_names(deliveries.select("request_id", "crew").distinct(), "crew")
-    checked = check_job_requests(requests, resolve_names(names, workers))
 
-    return validation.refuse_duplicates(
-        checked.withColumn("site", F.lower("address")),
-        stored=jobs.withColumn("site", F.lower("address")),
+    # Only the keys compete and are sorted; the wide rows get their verdicts at the end.
+    verdict, site = ["request_id", "error_code", "error_text"], F.lower("address").alias("site")
+    verdicts = validation.refuse_duplicates(
+        requests.select(*verdict, "job_date", site, "type_id"),
+        stored=jobs.select("job_date", site, "type_id"),
         key=["job_date", "site", "type_id"],
         order=["request_id"],
         cause="a job with this date, address and kind of work exists already",
-    ).drop("site")
-
-
-def assign_job_ids(verdicts: DataFrame, last_job_id: int) -> DataFrame:
-    """Give the accepted requests consecutive ``job_id`` values, rising with ``request_id``."""
-    refused = F.col("error_code") != NO_ERROR
-    numbered = number_rows(verdicts.orderBy(refused, "request_id"), "job_id", after=last_job_id)
-    return numbered.withColumn("job_id", F.when(~refused, F.col("job_id")))
+    ).select(*verdict)
+    if last_job_id is not None:
+        refused = F.col("error_code") != NO_ERROR
+        verdicts = number_rows(verdicts.orderBy(refused, "request_id"), "job_id", after=last_job_id)
+        verdicts = verdicts.withColumn("job_id", F.when(~refused, F.col("job_id")))
+    return requests.drop("error_code", "error_text").join(verdicts, "request_id")
 
 
 def new_job_rows(
@@ -167,15 +182,16 @@ def job_request_status(
 
     Writes ``accepted_job_requests`` and ``refused_job_requests``, the latter with their cause.
     """
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     verdicts = judge_job_requests(requests, job_types, workers, jobs).checkpoint()
     is_accepted = F.col("error_code") == NO_ERROR
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         accepted = verdicts.where(is_accepted).select(*requests.columns, "type_id", "worker_ids")
         accepted.write.parquet(f"{version}/accepted_job_requests.parquet")
         refused = verdicts.where(~is_accepted).select(*requests.columns, "error_code", "error_text")
@@ -195,36 +211,35 @@ def ingest_jobs(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Book each accepted request as an unpaid job with its materials, crew, cost and wages.
 
-    Requests that the books have logged already are skipped. Publishes the five extended tables,
-    ``logs`` and ``refused_job_requests`` together. Returns one row per new job and crew member; a
+    Requests that the books have logged already are skipped. Appends to the five tables and
+    ``logs``, and writes ``refused_job_requests``. Returns one row per new job and crew member; a
     job without crew has one row with a null ``worker_id``.
     """
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    logs = rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+    paths = table_paths(spark, input_dir, feeds_dir)
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
     stored = {
-        name: spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
+        name: spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(*paths[name])
         for name in JOB_TABLES
     }
-    stored["expendables"] = stored["expendables"].withColumn(
-        "total_length", total_length().cast("int")
-    )
 
     handled = logs.where(F.col("table_name") == JOB_LOG_LABEL)
     pending = requests.join(handled, "request_id", "left_anti")
     last_ids = highest_ids(stored)
-    verdicts = judge_job_requests(pending, job_types, workers, stored["jobs"])
-    verdicts = assign_job_ids(verdicts, last_ids["jobs"])
+    verdicts = judge_job_requests(pending, job_types, workers, stored["jobs"], last_ids["jobs"])
+    verdicts = verdicts.checkpoint()
     is_accepted = F.col("error_code") == NO_ERROR
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         for name, new_rows in new_job_rows(verdicts, last_ids, run_time).items():
-            stored[name].unionByName(new_rows).write.parquet(f"{version}/{name}.parquet")
-        logs.unionByName(job_log_lines(verdicts, run_time)).write.parquet(f"{version}/logs.parquet")
+            new_rows.write.parquet(f"{version}/added_{name}.parquet")
+        job_log_lines(verdicts, run_time).write.parquet(f"{version}/added_logs.parquet")
         refused = verdicts.where(~is_accepted).select(*requests.columns, "error_code", "error_text")
         refused.write.parquet(f"{version}/refused_job_requests.parquet")
 
@@ -249,8 +264,9 @@ def ingest_jobs(
 
 def resolve_crew_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every element of every crew list with the worker it names and whether it is a repeat."""
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     # A partition of this window is part of one request's list, which already fitted in one row.
     same_name = Window.partitionBy("request_id", "full_name").orderBy("pos")
@@ -268,7 +284,8 @@ def resolve_crew_names(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def inspect_crew_json(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each request's crew really holds: its JSON type, its length and its first name."""
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
+    paths = table_paths(spark, input_dir)
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
 
     # Once the text is known to be valid, its first character tells the type.
     value = F.btrim("crew", F.lit(" \t\r\n"))
@@ -291,7 +308,7 @@ def inspect_crew_json(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     first_entry = F.when(is_array & value.rlike(r'\A\[\s*"'), F.get_json_object("crew", "$[0]"))
     return (
-        requests.select("request_id", "crew")
+        requests.select("request_id", validation.short_numbers("crew").alias("crew"))
         .distinct()
         .withColumn("crew_type", crew_type)
         .select(
@@ -310,9 +327,10 @@ def suggest_worker_names(spark: SparkSession, input_dir: str) -> DataFrame:
     names become equal when at most one character is deleted from each. Joining on these shortened
     forms finds every suggestion without comparing each name with each worker.
     """
+    paths = table_paths(spark, input_dir)
     ensure_checkpoint_dir(spark)
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     staff = workers.select(
         F.col("id").alias("worker_id"), F.concat_ws(" ", "first_name", "surname").alias("full_name")

@@ -1,7 +1,7 @@
-"""Bulk-load the inserts of the ``row_edits`` feed, with the checks that a database would make.
+"""Bulk-load new rows from the feeds, with the checks that a database would make.
 
 Each job fills in defaults, judges every row, gives the accepted ones ids that rise with ``seq``,
-and publishes the extended table together with ``refused_edits``.
+appends them to the books, and sets the others aside as ``refused_edits``.
 
 Loading a feed again adds nothing, even into the extended table. Materials and crews are recognised
 by their keys. A job without a date or a worker without a phone is not, so those two loads also keep
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import DEFAULT_RUN_TIME, total_length
-from crewledger.functions.sequences import number_rows
+from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import (
     BAD_DATE,
+    BAD_LABEL,
     CONSTRAINT_VIOLATED,
     NO_ERROR,
+    TYPE_NAMES,
     first_fault,
     given_value,
     material_faults,
@@ -27,9 +29,10 @@ from crewledger.functions.validation import (
     text_faults,
 )
 from crewledger.operators.costing import price_materials, split_costs
+from crewledger.operators.edits import judge_type_deletes
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS
-from crewledger.sources.versions import new_version, rows_so_far
+from crewledger.sources.versions import ensure_checkpoint_dir, new_version, table_paths
 
 
 def bulk_append_jobs(
@@ -37,15 +40,20 @@ def bulk_append_jobs(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Load job rows: convert the typed date, check lengths and type, and refuse repeated jobs.
 
     Returns each insert's verdict and, if it is accepted, the new job.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    loaded = rows_so_far(spark, f"{input_dir}/loaded_edits.parquet", schemas.LOADED_EDITS)
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    books = {
+        name: spark.read.schema(schema).parquet(*paths[name])
+        for name, schema in schemas.LEDGER_TABLES.items()
+    }
+    jobs, job_types = books["jobs"], books["job_types"]
+    loaded = spark.read.schema(schemas.LOADED_EDITS).parquet(*paths["loaded_edits"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     inserts = (
@@ -82,15 +90,15 @@ def bulk_append_jobs(
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_job_id = jobs.agg(F.max("id")).first()[0] or 0
+    last_job_id = highest_ids(books, "jobs")["jobs"]
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_job_id)
     new_jobs = verdicts.where(accepted).withColumns({"created_at": now, "updated_at": now})
     refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
 
-    with new_version(spark, output_dir) as version:
-        jobs.unionByName(new_jobs.select(*jobs.columns)).write.parquet(f"{version}/jobs.parquet")
-        loaded = loaded.union(new_jobs.select("seq", F.lit("jobs"), "id"))
-        loaded.write.parquet(f"{version}/loaded_edits.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        new_jobs.select(*jobs.columns).write.parquet(f"{version}/added_jobs.parquet")
+        loaded = new_jobs.select("seq", F.lit("jobs"), "id").toDF(*loaded.columns)
+        loaded.write.parquet(f"{version}/added_loaded_edits.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     shown = ["job_id", "job_date", "address", "type_id", "is_paid"]
@@ -104,15 +112,21 @@ def bulk_append_workers(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Load workers, who need both names and a phone number that nobody else has.
 
     Returns each insert's verdict and new id. ``name_shared`` warns of a full name that several
     workers now have, because requests and corrections that use it will be refused as ambiguous.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    loaded = rows_so_far(spark, f"{input_dir}/loaded_edits.parquet", schemas.LOADED_EDITS)
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    books = {
+        name: spark.read.schema(schema).parquet(*paths[name])
+        for name, schema in schemas.LEDGER_TABLES.items()
+    }
+    workers = books["workers"]
+    loaded = spark.read.schema(schemas.LOADED_EDITS).parquet(*paths["loaded_edits"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     inserts = (
@@ -135,16 +149,16 @@ def bulk_append_workers(
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_worker_id = workers.agg(F.max("id")).first()[0] or 0
+    last_worker_id = highest_ids(books, "workers")["workers"]
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_worker_id)
     hired = verdicts.where(accepted).withColumns({"created_at": now, "updated_at": now})
     all_workers = workers.unionByName(hired.select(*workers.columns))
     refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
 
-    with new_version(spark, output_dir) as version:
-        all_workers.write.parquet(f"{version}/workers.parquet")
-        loaded = loaded.union(hired.select("seq", F.lit("workers"), "id"))
-        loaded.write.parquet(f"{version}/loaded_edits.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        hired.select(*workers.columns).write.parquet(f"{version}/added_workers.parquet")
+        loaded = hired.select("seq", F.lit("workers"), "id").toDF(*loaded.columns)
+        loaded.write.parquet(f"{version}/added_loaded_edits.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     full_name = F.concat_ws(" ", "first_name", "surname").alias("full_name")
@@ -167,19 +181,22 @@ def bulk_append_materials(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Load materials rows. Each accepted row books its job's cost and the wages of its crew.
 
-    A crew member who has a wage for the job already keeps it. Publishes ``expendables``, ``costs``
-    and ``wages`` together, and returns each insert's verdict, total length and price.
+    A job is refused if it has materials, a cost or a wage for one of its crew already. Wages of
+    people who have left an accepted job's crew are set to the new share. Publishes ``expendables``,
+    ``costs`` and ``wages`` together, and returns each insert's verdict, total length and price.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     quantities = [given_value(name, default=0) for name in [*LENGTH_COLUMNS, "camera"]]
@@ -193,12 +210,15 @@ def bulk_append_materials(
         *material_faults(),
         (F.col("job_found").isNull(), CONSTRAINT_VIOLATED, "the job is unknown"),
     ]
+    crews = executants.select(F.col("job").alias("job_id"), F.col("worker").alias("worker_id"))
+    crews = crews.join(inserts, "job_id", "left_semi")
+    paid_crews = wages.join(inserts, "job_id", "left_semi").join(crews, ["job_id", "worker_id"])
     verdicts = refuse_duplicates(
         inserts.join(known_jobs, "job_id", "left").withColumns(first_fault(faults)),
-        stored=expendables.select("job_id").union(costs.select("job_id")),
+        stored=expendables[["job_id"]].union(costs[["job_id"]]).union(paid_crews[["job_id"]]),
         key=["job_id"],
         order=["seq"],
-        cause="the job has materials or a cost already",
+        cause="the job has materials, a cost or wages for its crew already",
     )
 
     accepted = F.col("error_code") == NO_ERROR
@@ -220,19 +240,29 @@ def bulk_append_materials(
     )
     last_cost_id = costs.agg(F.max("id")).first()[0] or 0
     new_costs = priced.select((F.col("row_no") + last_cost_id).alias("id"), "job_id", "job_cost")
-    shares = (
-        split_costs(new_costs, executants)
-        .join(wages, ["job_id", "worker_id"], "left_anti")
-        .select("job_id", "worker_id", "wage", now.alias("created_at"), now.alias("updated_at"))
+    shares = split_costs(new_costs, executants).select(
+        "job_id", "worker_id", "wage", now.alias("created_at"), now.alias("updated_at")
     )
     last_wage_id = wages.agg(F.max("id")).first()[0] or 0
     new_wages = number_rows(shares, "id", after=last_wage_id)
 
-    with new_version(spark, output_dir) as version:
-        expendables = expendables.withColumn("total_length", total_length().cast("int"))
-        expendables.unionByName(new_materials).write.parquet(f"{version}/expendables.parquet")
-        costs.unionByName(new_costs).write.parquet(f"{version}/costs.parquet")
-        wages.unionByName(new_wages).write.parquet(f"{version}/wages.parquet")
+    share_per_job = new_wages.groupBy("job_id").agg(F.min("wage").alias("share"))
+    leavers = (
+        wages.join(inserts, "job_id", "left_semi")
+        .join(new_costs.select("job_id").join(share_per_job, "job_id", "left"), "job_id")
+        .where(~F.col("wage").eqNullSafe(F.col("share")))
+        .withColumns({"wage": F.col("share"), "updated_at": now})
+        .select(*wages.columns)
+        .checkpoint()
+    )
+
+    with new_version(spark, output_dir, paths) as version:
+        new_materials.write.parquet(f"{version}/added_expendables.parquet")
+        new_costs.write.parquet(f"{version}/added_costs.parquet")
+        new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
+        if not leavers.isEmpty():
+            overwritten = wages.join(leavers, "id", "left_anti").unionByName(leavers)
+            overwritten.write.parquet(f"{version}/wages.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     return priced.select("seq", "error_code", "job_id", "total_length", "job_cost").unionByName(
@@ -241,17 +271,18 @@ def bulk_append_materials(
 
 
 def bulk_append_crews(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feeds_dir: str | None = None
 ) -> DataFrame:
     """Load crew assignments, refusing unknown jobs, unknown workers and repeated pairs.
 
     Joining a crew changes no wage; see ``sync_wages_with_crews``. Returns each insert's verdict
     and, if it is accepted, the size of the crew after the whole load.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir, feeds_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     inserts = (
         row_edits.where((F.col("edited_table") == "executants") & (F.col("verb") == "insert"))
@@ -280,15 +311,18 @@ def bulk_append_crews(
     accepted = F.col("error_code") == NO_ERROR
     last_assignment_id = executants.agg(F.max("id")).first()[0] or 0
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_assignment_id)
-    all_crews = executants.unionByName(verdicts.where(accepted).select(*executants.columns))
+    joiners = verdicts.where(accepted).select(*executants.columns)
     refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
 
-    with new_version(spark, output_dir) as version:
-        all_crews.write.parquet(f"{version}/executants.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        joiners.write.parquet(f"{version}/added_executants.parquet")
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
+    # Read back from files, the joiners have a known size, so a few of them filter the crews early.
+    joiners = spark.read.schema(joiners.schema).parquet(f"{version}/added_executants.parquet")
+    crews = executants.join(joiners, "job", "left_semi").unionByName(joiners)
     # The hint gives the join a shuffle of its own, so adaptive execution can split a hot job.
-    crew_sizes = all_crews.groupBy("job").count().hint("rebalance")
+    crew_sizes = crews.groupBy("job").count().hint("rebalance")
     return verdicts.join(crew_sizes, "job", "left").select(
         "seq",
         "error_code",
@@ -296,3 +330,59 @@ def bulk_append_crews(
         F.col("worker").alias("worker_id"),
         F.when(accepted, F.col("count")).alias("crew_size"),
     )
+
+
+def bulk_append_types(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
+) -> DataFrame:
+    """Add kinds of work, allowing only the six fixed names, in any case, and each name once.
+
+    Unused types that the edits delete go first, so such a name may come back under a new id. Writes
+    ``job_types``, and returns each insert's verdict and, if it is accepted, the new type.
+    """
+    paths = table_paths(spark, input_dir, feeds_dir)
+    inserts = spark.read.schema(schemas.TYPE_INSERTS).parquet(*paths["type_inserts"])
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+
+    deleted = judge_type_deletes(row_edits, job_types, jobs).where(F.col("outcome") == "deleted")
+    ensure_checkpoint_dir(spark)
+    remaining = job_types.join(deleted, F.col("id") == F.col("type_id"), "left_anti").checkpoint()
+
+    faults = [
+        (~F.col("label").isin(TYPE_NAMES), BAD_LABEL, "type_name is not one of the fixed names"),
+        *text_faults("type_comment"),
+        (F.col("label").isNull(), CONSTRAINT_VIOLATED, "type_name is required"),
+    ]
+    verdicts = refuse_duplicates(
+        inserts.distinct()
+        .withColumn("label", F.lower("type_name"))
+        .withColumns(first_fault(faults)),
+        stored=remaining.withColumn("label", F.lower("type_name")),
+        key=["label"],
+        order=["seq"],
+        cause="a kind of work has this name already",
+    )
+
+    accepted = F.col("error_code") == NO_ERROR
+    last_type_id = highest_ids({"job_types": job_types, "jobs": jobs}, "job_types")["job_types"]
+    verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_type_id)
+    new_types = verdicts.where(accepted).withColumns(
+        {"type_name": F.col("label"), "created_at": now, "updated_at": now}
+    )
+    refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
+
+    with new_version(spark, output_dir, paths) as version:
+        all_types = remaining.unionByName(new_types.select(*job_types.columns))
+        all_types.write.parquet(f"{version}/job_types.parquet")
+        refused.write.parquet(f"{version}/refused_edits.parquet")
+
+    return new_types.select(
+        "seq", "error_code", F.col("id").alias("type_id"), "type_name", "tariff"
+    ).unionByName(refused.select("seq", "error_code"), allowMissingColumns=True)

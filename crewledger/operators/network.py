@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.graphs import connected_components
 from crewledger.sources import schemas
-from crewledger.sources.versions import scratch_folder
+from crewledger.sources.versions import scratch_folder, table_paths
 
 LARGE_CREW = 100
 
@@ -72,7 +72,8 @@ def meetings_in_large_crews(these: DataFrame, those: DataFrame) -> DataFrame:
 
 def crew_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the jobs that each two workers shared, and their part of all jobs of either."""
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     # The pairs are the very result here, so large crews have to be paired up too.
     ordinary_pairs, members = split_crews(executants)
@@ -108,8 +109,9 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
     Two workers are linked if they share at least three jobs and a tenth of the jobs of each. A
     team is named after its lowest id, and a worker without links is a team of one.
     """
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     staff = workers.select(F.col("id").alias("worker"))
     ordinary_pairs, members = split_crews(executants)
@@ -180,7 +182,8 @@ def worker_centrality(
     pass per round. Once no residual exceeds ``tolerance * (1 - damping)``, every score is within
     ``tolerance`` of the solution, relative to its size.
     """
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
     scratch = scratch_folder(spark)
 
     ordinary_pairs, members = split_crews(executants)

@@ -5,8 +5,11 @@ customer has paid. A closed month keeps its amount until it is refreshed on purp
 """
 
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import validation
@@ -19,13 +22,16 @@ from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import (
     ensure_checkpoint_dir,
     new_version,
-    rows_so_far,
     scratch_folder,
+    table_paths,
 )
 
 # The label of a payroll request's line in the call log.
 PAYROLL_LOG_LABEL = "monthly_wage"
 
+# The workers of up to this many entries are broadcast, to pass over everybody else's wages.
+BROADCAST_ENTRIES = 1_000_000
+
 
 def monthly_earnings(wages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Sum wages into ``earned`` and count ``unset_wages`` per worker, year and ``month_no``."""
@@ -100,14 +106,44 @@ def assign_payroll_ids(entries: DataFrame, last_payroll_id: int) -> DataFrame:
     return numbered.withColumn("id", F.when(F.col("is_stored"), F.col("id")))
 
 
+def dated_in(months: list[int], max_ranges: int = 16) -> Column:
+    """A filter on ``job_date`` that Parquet can apply, covering months counted from the year 0.
+
+    The months are split into ranges at their widest gaps, so a mistyped year widens nothing.
+    """
+    months = sorted(months)
+    gaps = [at for at in range(1, len(months)) if months[at] - months[at - 1] > 1]
+    widest = sorted(gaps, key=lambda at: months[at - 1] - months[at])[: max_ranges - 1]
+
+    def first_day(month: int) -> Column:
+        return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1))
+
+    day = F.col("job_date")
+    ranges = [
+        (day >= first_day(months[start])) & (day < first_day(months[stop - 1] + 1))
+        for start, stop in pairwise(sorted({0, *widest, len(months)}))
+    ]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def close_months(
     entries: DataFrame, wages: DataFrame, jobs: DataFrame, run_time: datetime
 ) -> DataFrame:
     """Add pay and audit times to entries that name a worker, a year and a month.
 
-    Pay is null, not zero, if there is no wage to add up, as with a misspelt month.
+    Pay is null, not zero, if there is no wage to add up, as with a misspelt month. Only the jobs of
+    the requested months and the wages of the requested workers are summed.
     """
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+
+    # The calendar bounds this list, however many entries there are.
+    month = (12 * F.col("pay_year") + month_number("pay_month") - 1).alias("month")
+    wanted = dict(entries.select("worker_id", month).dropna().groupBy("month").count().collect())
+    jobs = jobs.where(dated_in(list(wanted)))
+    if sum(wanted.values()) <= BROADCAST_ENTRIES:
+        payees = entries.select("worker_id", month).dropna().select("worker_id")
+        wages = wages.join(F.broadcast(payees), "worker_id", "left_semi")
+
     # Entries without a worker share their join key. The hint gives the join a shuffle of its own,
     # so adaptive execution can split them.
     earnings = monthly_earnings(wages, jobs).hint("rebalance")
@@ -146,6 +182,7 @@ def monthly_payroll(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    feeds_dir: str | None = None,
 ) -> DataFrame:
     """Close the requested months, storing each named worker's net pay and the amount to bill.
 
@@ -153,14 +190,13 @@ def monthly_payroll(
     Publishes ``monthly_wage``, ``logs`` and ``refused_payroll_entries`` together, and returns the
     stored entries.
     """
-    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
-    )
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
-    logs = rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+    paths = table_paths(spark, input_dir, feeds_dir)
+    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(*paths["payroll_requests"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
+    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
 
     handled = logs.where(F.col("table_name") == PAYROLL_LOG_LABEL)
     pending = requests.join(handled, "request_id", "left_anti")
@@ -168,12 +204,11 @@ def monthly_payroll(
     entries = assign_payroll_ids(judge_payroll_requests(pending, workers, closed), last_payroll_id)
     new_months = close_months(entries.where(F.col("is_stored")), wages, jobs, run_time).checkpoint()
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         closed = closed.withColumn("wage_for_bill", gross_pay("wage_month"))
         monthly_wage = closed.unionByName(new_months.select(*closed.columns))
         monthly_wage.write.parquet(f"{version}/monthly_wage.parquet")
-        logs = logs.unionByName(payroll_log_lines(entries, run_time))
-        logs.write.parquet(f"{version}/logs.parquet")
+        payroll_log_lines(entries, run_time).write.parquet(f"{version}/added_logs.parquet")
         refused = entries.where(F.col("error_code") != NO_ERROR).drop("id", "is_stored")
         refused.write.parquet(f"{version}/refused_payroll_entries.parquet")
     return new_months.select(
@@ -183,11 +218,10 @@ def monthly_payroll(
 
 def payroll_request_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell each payroll request's outcome, and how many rows it stores even if it fails."""
-    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
-    )
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    paths = table_paths(spark, input_dir)
+    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(*paths["payroll_requests"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
 
     return (
         judge_payroll_requests(requests, workers, closed)
@@ -206,11 +240,10 @@ def payroll_entry_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The call log has one line per request, which doesn't say whose month a failed request left open.
     """
-    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
-    )
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    paths = table_paths(spark, input_dir)
+    requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(*paths["payroll_requests"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
 
     return (
         judge_payroll_requests(requests, workers, closed)
@@ -229,10 +262,11 @@ def refresh_closed_months(
 
     Writes ``monthly_wage``, and returns the stale months with the back pay that each is owed.
     """
+    paths = table_paths(spark, input_dir)
     # Read as stored, so that the old amount is reported with the precision it has in the books.
-    closed = spark.read.parquet(f"{input_dir}/monthly_wage.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    closed = spark.read.parquet(*paths["monthly_wage"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
     ensure_checkpoint_dir(spark)
 
@@ -250,7 +284,7 @@ def refresh_closed_months(
         .withColumn("wage_month", F.col("earned"))
         .select(*schemas.MONTHLY_WAGE.names, gross_pay("wage_month").alias("wage_for_bill"))
     )
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         refreshed.write.parquet(f"{version}/monthly_wage.parquet")
 
     return compared.where(is_stale).select(
@@ -275,8 +309,9 @@ def payslip_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
     lines are therefore cut into even slices, each slice is numbered and summed on its own, and what
     came before it is added from a small table of slice totals.
     """
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     ensure_checkpoint_dir(spark)
 
     job_dates = jobs.select(F.col("id").alias("job_id"), "job_date").dropna()
@@ -336,7 +371,8 @@ def payslip_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def annual_tax_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total net pay, billed pay and tax per worker and year. Each month is billed on its own."""
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    paths = table_paths(spark, input_dir)
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
 
     return (
         closed.dropna(subset=["worker_id", "pay_year"])

@@ -27,7 +27,7 @@ from crewledger.functions.validation import (
 )
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY_TOTAL
-from crewledger.sources.versions import scratch_folder
+from crewledger.sources.versions import scratch_folder, table_paths
 
 # The columns of the feed that an insert into each table must fill.
 REQUIRED_COLUMNS = {
@@ -43,7 +43,8 @@ ROUNDING_ALLOWANCE = Decimal("0.005")
 
 def check_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every required value that an insert leaves out or sets to null."""
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
+    paths = table_paths(spark, input_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
 
     missing = [
         F.when((F.col("edited_table") == table) & F.col(name).isNull(), name)
@@ -63,7 +64,8 @@ def check_not_null(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def check_domain(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every value of an insert or update that doesn't fit its column."""
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
+    paths = table_paths(spark, input_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
 
     texts = ["address", "job_comment", "first_name", "surname"]
     ranges = {**dict.fromkeys(LENGTH_COLUMNS, LENGTH_RANGE), "camera": CAMERA_RANGE}
@@ -97,11 +99,12 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A key with a null part never clashes.
     """
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     inserts = row_edits.where(F.col("verb") == "insert").withColumns(
         {
@@ -115,7 +118,7 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
         {"job_date": F.col("job_date").cast("string"), "site": F.lower("address")}
     )
     crews = executants.withColumnsRenamed({"job": "job_id", "worker": "worker_id"})
-    natural_keys = [
+    schemas.NATURAL_KEYS = [
         ("jobs", jobs, ["job_date", "site", "type_id"]),
         ("workers", workers, ["phone"]),
         ("expendables", expendables, ["job_id"]),
@@ -123,7 +126,7 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
 
     clashes = []
-    for table, stored, key in natural_keys:
+    for table, stored, key in schemas.NATURAL_KEYS:
         sent = inserts.where(F.col("edited_table") == table).select("seq", *key).dropna()
         # Narrowing the large table to the keys sent lets a small batch be broadcast to it.
         taken = stored.groupBy(*key).agg(F.min("id").alias("stored_id"))
@@ -149,9 +152,10 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every reference, stored or in a pending insert, that points at no stored row."""
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{input_dir}/row_edits.parquet")
+    paths = table_paths(spark, input_dir)
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
     tables = {
-        name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        name: spark.read.schema(schema).parquet(*paths[name])
         for name, schema in schemas.LEDGER_TABLES.items()
     }
     scratch = scratch_folder(spark)
@@ -192,22 +196,13 @@ def check_stored_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     The jobs keep these keys unique, but Parquet does not stop another writer from breaking them. A
     second cost for one job, say, would be counted twice in every report.
     """
-    natural_keys = {
-        "job_types": ["type_name"],
-        "workers": ["phone"],
-        "jobs": ["job_date", "address", "type_id"],
-        "expendables": ["job_id"],
-        "executants": ["worker", "job"],
-        "costs": ["job_id"],
-        "wages": ["worker_id", "job_id"],
-        "monthly_wage": ["pay_year", "pay_month", "worker_id"],
-    }
+    paths = table_paths(spark, input_dir)
     caseless = ["type_name", "address", "pay_month"]
 
     findings = []
     for name, schema in schemas.LEDGER_TABLES.items():
-        rows = spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
-        for key in (["id"], natural_keys[name]):
+        rows = spark.read.schema(schema).parquet(*paths[name])
+        for key in (["id"], schemas.NATURAL_KEYS[name]):
             findings.append(
                 rows.dropna(subset=key)
                 .groupBy(*[F.lower(part) if part in caseless else F.col(part) for part in key])
@@ -228,6 +223,7 @@ def check_stored_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns one row per column and rule, with the lowest id that breaks it as a place to start.
     """
+    paths = table_paths(spark, input_dir)
     other_rules = {
         "job_types": [("type_name", BAD_LABEL, ~F.col("type_name").isin(TYPE_NAMES))],
         "expendables": [("total_length", OUT_OF_RANGE, ~total_length().between(*LENGTH_RANGE))],
@@ -236,7 +232,7 @@ def check_stored_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
     findings = []
     for name, schema in schemas.LEDGER_TABLES.items():
-        rows = spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        rows = spark.read.schema(schema).parquet(*paths[name])
         required = [field.name for field in schema if not field.nullable]
         texts = [column for column in schema.names if column in MAX_CHARACTERS]
         rules = [
@@ -260,8 +256,9 @@ def check_stored_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def wage_cost_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find jobs whose wages don't add up to their cost, beyond what rounding explains."""
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
 
     paid_out = wages.groupBy("job_id").agg(
         F.count("*").alias("wage_rows"),
@@ -289,11 +286,12 @@ def incomplete_jobs(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The overview and the reports of unset amounts use inner joins, so they never show these gaps.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
 
     # One aggregate over both tables compares them without sorting either for a join.
     crews = (

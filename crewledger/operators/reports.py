@@ -13,7 +13,7 @@ from crewledger.functions.rules import MONTH_NAMES, gross_pay, month_number, tot
 from crewledger.functions.sequences import number_rows
 from crewledger.sources import schemas
 from crewledger.sources.schemas import MONEY_TOTAL
-from crewledger.sources.versions import new_version
+from crewledger.sources.versions import new_version, table_paths
 
 
 def monthly_assignments(executants: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -79,11 +79,12 @@ def job_overview(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Jobs without materials, a costs row or a crew are left out; ``incomplete_jobs`` lists them.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     materials = expendables.select(
         "job_id",
@@ -119,11 +120,12 @@ def monthly_wage_statement(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Jobs are counted by first name; ``monthly_statement_by_worker`` counts them by person.
     """
+    paths = table_paths(spark, input_dir)
     # Read as stored, so that net pay is shown with the precision it has in the books.
-    monthly_wage = spark.read.parquet(f"{input_dir}/monthly_wage.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    monthly_wage = spark.read.parquet(*paths["monthly_wage"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     statement = wage_statement(monthly_wage, workers, jobs, executants, merge_namesakes=True)
     statement.drop("payroll_id", "worker_id").createOrReplaceTempView("monthly_wage_statement")
@@ -132,11 +134,12 @@ def monthly_wage_statement(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def monthly_statement_by_worker(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show net and gross pay per closed month and worker, with that person's own job count."""
+    paths = table_paths(spark, input_dir)
     # Read as stored, so that net pay is shown with the precision it has in the books.
-    monthly_wage = spark.read.parquet(f"{input_dir}/monthly_wage.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    monthly_wage = spark.read.parquet(*paths["monthly_wage"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     statement = wage_statement(monthly_wage, workers, jobs, executants, merge_namesakes=False)
     return statement.drop("worker_id")
@@ -144,8 +147,9 @@ def monthly_statement_by_worker(spark: SparkSession, input_dir: str) -> DataFram
 
 def payroll_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Define the view ``payroll_labels``: each closed month's period and its worker's full name."""
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     labels = closed.join(workers.withColumnRenamed("id", "worker_id"), "worker_id").select(
         F.col("id").alias("payroll_id"),
@@ -158,7 +162,8 @@ def payroll_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def jobs_per_worker(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each worker's jobs over all time."""
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
 
     return executants.groupBy(F.col("worker").alias("worker_id")).agg(
         F.count("*").alias("job_count")
@@ -167,9 +172,10 @@ def jobs_per_worker(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def jobs_per_worker_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count assignments by month name and first name. Years are merged, and so are namesakes."""
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     month_name = F.get(F.lit(MONTH_NAMES), F.col("month_no") - 1)
     return (
@@ -185,20 +191,22 @@ def sort_by_month_name(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export ``jobs_per_worker_month`` as ``workload``, numbered in alphabetical order of month."""
+    paths = table_paths(spark, input_dir)
     workload = jobs_per_worker_month(spark, input_dir).orderBy("month_name", "first_name")
     report = number_rows(workload, "line_no").select("line_no", *workload.columns)
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         report.write.parquet(f"{version}/workload.parquet")
     return report
 
 
 def single_worker_report(spark: SparkSession, input_dir: str, worker_id: int = 2) -> DataFrame:
     """Show one worker's jobs and unset wages by month name, with years merged."""
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
+    paths = table_paths(spark, input_dir)
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
 
     assignments = executants.select("worker", "job", F.lit(True).alias("is_assignment"))
     unset_wages = wages.where(F.col("wage").isNull()).select("worker_id", "job_id", F.lit(False))
@@ -219,8 +227,9 @@ def single_worker_report(spark: SparkSession, input_dir: str, worker_id: int = 2
 
 def missing_costs(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the jobs whose cost is booked but still to be set by hand."""
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     return (
         costs.where(F.col("job_cost").isNull())
@@ -231,9 +240,10 @@ def missing_costs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def missing_wages(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the assignments whose wage is booked but still to be set by hand."""
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
 
     people = workers.select(
         F.col("id").alias("worker_id"),
@@ -255,8 +265,9 @@ def worker_period_wage(
     last_day: date = date(2021, 1, 31),
 ) -> DataFrame:
     """Total one worker's wages over a range of job dates. There is a row even if there are none."""
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     in_period = jobs.where(F.col("job_date").between(first_day, last_day))
     return (
@@ -269,8 +280,9 @@ def worker_period_wage(
 
 def month_wage_all_years(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total each worker's wages by month name across all years, to show seasonal earnings."""
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
     job_months = jobs.where(F.col("job_date").isNotNull()).select(
         F.col("id").alias("job_id"), F.month("job_date").alias("month_no")

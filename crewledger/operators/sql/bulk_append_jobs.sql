@@ -1,5 +1,10 @@
 -- The verdict on each insert into jobs, and the new row.
-WITH inserts AS (
+WITH used_ids AS (
+    SELECT id FROM jobs
+    UNION SELECT job_id FROM expendables UNION SELECT job FROM executants
+    UNION SELECT job_id FROM costs UNION SELECT job_id FROM wages
+),
+inserts AS (
     SELECT DISTINCT seq, type_id,
         CASE WHEN list_contains(given, 'job_date') THEN job_date END AS typed,
         CASE WHEN list_contains(given, 'address') THEN address END AS address,
@@ -22,7 +27,7 @@ checked AS (
     FROM inserts i
 ),
 accepted AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM jobs) + row_number() OVER (ORDER BY seq) AS job_id
+    SELECT *, (SELECT coalesce(max(id), 0) FROM used_ids) + row_number() OVER (ORDER BY seq) AS job_id
     FROM (
         FROM checked WHERE fault IS NULL
         QUALIFY on_day IS NULL OR address IS NULL OR seq = min(seq)

@@ -28,6 +28,9 @@ accepted AS (
     FROM checked JOIN jobs j ON j.id = job_id LEFT JOIN job_types t ON t.id = type_id
     WHERE fault IS NULL
         AND job_id NOT IN (SELECT job_id FROM expendables UNION SELECT job_id FROM costs)
+        AND job_id NOT IN (
+            SELECT w.job_id FROM wages w JOIN executants ON job = w.job_id AND worker = w.worker_id
+        )
     QUALIFY seq = min(seq) OVER (PARTITION BY job_id)
 )
 SELECT seq, CASE WHEN a.seq IS NULL THEN coalesce(fault, '23000') ELSE 'NO ERROR' END AS error_code,

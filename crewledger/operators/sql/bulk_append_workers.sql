@@ -1,5 +1,9 @@
 -- The verdict on each insert into workers, its new id and whether its full name is shared.
-WITH inserts AS (
+WITH used_ids AS (
+    SELECT id FROM workers UNION SELECT worker FROM executants
+    UNION SELECT worker_id FROM wages UNION SELECT worker_id FROM monthly_wage
+),
+inserts AS (
     SELECT DISTINCT seq,
         CASE WHEN list_contains(given, 'first_name') THEN first_name END AS first_name,
         CASE WHEN list_contains(given, 'surname') THEN surname END AS surname,
@@ -15,7 +19,7 @@ checked AS (
     FROM inserts
 ),
 accepted AS (
-    SELECT seq, (SELECT coalesce(max(id), 0) FROM workers) + row_number()
+    SELECT seq, (SELECT coalesce(max(id), 0) FROM used_ids) + row_number()
         OVER (ORDER BY seq) AS worker_id,
         count(*) OVER (PARTITION BY full_name) > 1
             OR full_name IN (SELECT first_name || ' ' || surname FROM workers) AS name_shared

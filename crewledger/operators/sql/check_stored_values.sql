@@ -43,7 +43,7 @@ WITH findings (ledger_table, checked_column, error_code, bad_rows, first_bad_id)
         WHERE length(pay_month) > 15
     UNION ALL SELECT 'monthly_wage', 'pay_year', '22003', count(*), min(id) FROM monthly_wage
         WHERE pay_year NOT BETWEEN 0 AND 65535
-    UNION ALL SELECT 'job_types', 'type_name', '22000', count(*), min(id) FROM job_types
+    UNION ALL SELECT 'job_types', 'type_name', '01000', count(*), min(id) FROM job_types
     WHERE type_name NOT IN ('mount', 'demount', 'camera', 'registrator', 'other_mount',
         'other_demount')
     UNION ALL SELECT 'expendables', 'total_length', '22003', count(*), min(id) FROM expendables

@@ -1,10 +1,11 @@
-"""Runs over the whole books: opening them, working off the feeds, logging and closing months."""
+"""Runs over the whole books: opening or repairing them, working off the feeds, closing months."""
 
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.rules import (
     DEFAULT_RUN_TIME,
@@ -13,12 +14,28 @@ from crewledger.functions.rules import (
     month_number,
     total_length,
 )
+from crewledger.functions.salting import each_salt, salt_of, salts_used
 from crewledger.functions.sequences import highest_ids, number_rows
-from crewledger.functions.validation import CONSTRAINT_VIOLATED, NO_ERROR, first_fault
+from crewledger.functions.validation import (
+    CONSTRAINT_VIOLATED,
+    LENGTH_RANGE,
+    MAX_CHARACTERS,
+    NO_ERROR,
+    TYPE_NAMES,
+    YEAR_RANGE,
+    first_fault,
+    text_faults,
+)
 from crewledger.operators import corrections, costing, intake, payroll, reports
 from crewledger.sources import schemas
 from crewledger.sources.schemas import AMOUNT_COLUMNS, LEDGER_TABLES, MONEY_TOTAL
-from crewledger.sources.versions import latest_version, new_version, rows_so_far, scratch_folder
+from crewledger.sources.versions import (
+    latest_version,
+    new_version,
+    rows_so_far,
+    scratch_folder,
+    table_paths,
+)
 
 # The tables that people fill in, parents first. The others are derived from them.
 ENTERED_TABLES = ["job_types", "workers", "jobs", "expendables", "executants"]
@@ -36,8 +53,9 @@ def create_and_load_ledger(
     published as one version, which takes the place of any earlier set. Returns the row counts and
     money totals of the tables as written.
     """
+    paths = table_paths(spark, input_dir)
     entered = {
-        name: spark.read.schema(LEDGER_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
+        name: spark.read.schema(LEDGER_TABLES[name]).parquet(*paths[name])
         for name in ENTERED_TABLES
     }
     entered["expendables"] = entered["expendables"].withColumn(
@@ -46,7 +64,8 @@ def create_and_load_ledger(
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     books, refused = {}, {}
-    with new_version(spark, output_dir) as version:
+    no_journals = {name: [] for name in schemas.JOURNALS}
+    with new_version(spark, output_dir, paths | no_journals) as version:
         for name, rows in entered.items():
             checked, faults = rows, []
             for child, column, parent in schemas.FOREIGN_KEYS:
@@ -109,6 +128,109 @@ def create_and_load_ledger(
     )
 
 
+def repair_raw_books(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring ``raw_books``, which were kept without constraints, under all of them.
+
+    Tables are taken parents first. A row is ``invalid`` if a value is missing or doesn't fit, an
+    ``orphan`` if it refers to no kept row, and ``merged`` if a kept row with a lower id has the
+    same natural key; references to it then move to that ``kept_id``. Publishes the kept rows as
+    books, and the others with their cause as ``refused_<table>``. Returns each row's outcome.
+    """
+    raw = spark.read.schema(schemas.RAW_BOOKS).parquet(f"{input_dir}/raw_books.parquet")
+    scratch = scratch_folder(spark)
+
+    misfits = {
+        "job_types": [(~F.lower("type_name").isin(TYPE_NAMES), "type_name is not a fixed name")],
+        "expendables": [(~total_length().between(*LENGTH_RANGE), "total_length is out of range")],
+        "monthly_wage": [(~F.col("pay_year").between(*YEAR_RANGE), "pay_year is out of range")],
+    }
+    verdict = ["outcome", "cause", "kept_id"]
+    is_kept = F.col("outcome") == "kept"
+
+    judged = {}
+    no_books = {name: [] for name in [*LEDGER_TABLES, *schemas.JOURNALS, *schemas.FEEDS]}
+    with new_version(spark, output_dir, no_books) as version:
+        for name, schema in LEDGER_TABLES.items():
+            rows = raw.where(F.col("ledger_table") == name).select(*schema.names).distinct()
+            required = [field.name for field in schema if not field.nullable]
+            faults = [
+                *[(F.col(cell).isNull(), "invalid", f"{cell} is missing") for cell in required],
+                *[(is_long, "invalid", cause) for is_long, _, cause in text_faults(*schema.names)],
+                *[(misfit, "invalid", cause) for misfit, cause in misfits.get(name, [])],
+            ]
+
+            # Both sides of these joins come straight from a shuffle, so adaptive execution can
+            # split the rows of a busy worker.
+            moved = {}
+            for child, column, parent in schemas.FOREIGN_KEYS:
+                if child == name:
+                    survivor = F.when(is_kept, F.col("id")).otherwise(F.col("kept_id"))
+                    survivors = judged[parent].select("id", survivor).toDF(column, f"new_{column}")
+                    rows = rows.join(survivors, column, "left")
+                    dangles = F.col(column).isNotNull() & F.col(f"new_{column}").isNull()
+                    faults.append((dangles, "orphan", f"{column} names no kept row of {parent}"))
+                    moved[column] = F.coalesce(f"new_{column}", column)
+
+            key_parts = [
+                F.lower(column).alias(column) if column in MAX_CHARACTERS else F.col(column)
+                for column in schemas.NATURAL_KEYS[name]
+            ]
+            competes = F.col("error_code") == NO_ERROR
+            for part in key_parts:
+                competes &= part.isNotNull()
+            rows = (
+                rows.withColumns(first_fault(faults) | moved)
+                .select(*schema.names, "error_code", "error_text", salt_of("id").alias("salt"))
+                .withColumn("key", F.when(competes, F.struct(*key_parts)))
+                .checkpoint()
+            )
+            repeated_keys = (
+                rows.where(F.col("key").isNotNull())
+                .groupBy("key")
+                .agg(
+                    F.min("id").alias("first"),
+                    F.count("*").alias("n"),
+                    salts_used("salt").alias("salts"),
+                )
+                .where(F.col("n") > 1)
+                .select("key", "first", each_salt("salts").alias("salt"))
+            )
+            is_repeat = F.col("id") > F.col("first")
+            merged = (is_repeat, "merged", "a row with a lower id has the same natural key")
+            is_sound = F.col("error_code") == NO_ERROR
+            rows = (
+                rows.join(repeated_keys, ["key", "salt"], "left")
+                .withColumns(first_fault([merged], judged=True))
+                .withColumn("outcome", F.when(is_sound, "kept").otherwise(F.col("error_code")))
+                .withColumn("cause", F.when(~is_sound, F.col("error_text")))
+                .withColumn("kept_id", F.when(is_repeat, F.col("first")))
+                .select(*schema.names, *verdict)
+            )
+            rows.write.parquet(f"{scratch}/{name}")
+            judged[name] = spark.read.schema(rows.schema).parquet(f"{scratch}/{name}")
+
+            kept = judged[name].where(is_kept).drop(*verdict)
+            if name == "expendables":
+                kept = kept.withColumn("total_length", total_length().cast("int"))
+            elif name == "monthly_wage":
+                kept = kept.withColumn("wage_for_bill", gross_pay("wage_month"))
+            kept.write.parquet(f"{version}/{name}.parquet")
+            judged[name].where(~is_kept).write.parquet(f"{version}/refused_{name}.parquet")
+
+        strays = (
+            raw.where(~F.col("ledger_table").isin(*LEDGER_TABLES))
+            .distinct()
+            .withColumns({"outcome": F.lit("invalid"), "cause": F.lit("there is no such table")})
+        )
+        strays.write.parquet(f"{version}/refused_raw_books.parquet")
+
+    outcomes = [judged[name].select(F.lit(name), "id", "outcome", "kept_id") for name in judged]
+    outcomes.append(strays.select("ledger_table", "id", "outcome", F.lit(None)))
+    return reduce(DataFrame.union, outcomes).toDF("ledger_table", "row_id", "outcome", "kept_id")
+
+
 def month_end_close(
     spark: SparkSession,
     input_dir: str,
@@ -120,22 +242,23 @@ def month_end_close(
     Publishes ``costs``, ``wages`` and ``monthly_wage`` together, with their stored rows unchanged.
     Returns the newly closed months and how many unset wages each contains.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
     audit_times = {"created_at": now, "updated_at": now}
 
     unpriced = expendables.select("job_id", "camera").join(costs, "job_id", "left_anti")
     prices = costing.price_materials(unpriced, jobs, job_types).select("job_id", "job_cost")
     last_cost_id = costs.agg(F.max("id")).first()[0] or 0
-    all_costs = costs.unionByName(number_rows(prices, "id", after=last_cost_id))
+    new_costs = number_rows(prices, "id", after=last_cost_id).select(*costs.columns)
 
-    unsplit = all_costs.join(wages.select("job_id").distinct(), "job_id", "left_anti")
+    unsplit = costs.union(new_costs).join(wages.select("job_id").distinct(), "job_id", "left_anti")
     shares = costing.split_costs(unsplit, executants).select("job_id", "worker_id", "wage")
     last_wage_id = wages.agg(F.max("id")).first()[0] or 0
     new_wages = number_rows(shares, "id", after=last_wage_id).withColumns(audit_times)
@@ -161,9 +284,9 @@ def month_end_close(
         new_months.drop("unset_wages").withColumns(audit_times)
     )
 
-    with new_version(spark, output_dir) as version:
-        all_costs.write.parquet(f"{version}/costs.parquet")
-        all_wages.write.parquet(f"{version}/wages.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        new_costs.write.parquet(f"{version}/added_costs.parquet")
+        new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
         all_months.write.parquet(f"{version}/monthly_wage.parquet")
     return new_months.drop("id")
 
@@ -184,31 +307,26 @@ def requests_to_wage_statement(
     them. Returns the statement, in which ``is_new`` marks the months that this run closed.
 
     With the feeds in a ``feeds_dir`` of their own, each run can start from the last one's output.
-    Requests that the books have logged are skipped. Corrections are not, so pass only new ones.
+    Requests that the books have logged are skipped, and so are outdated or repeated corrections.
     """
-    feeds_dir = feeds_dir or input_dir
-    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{feeds_dir}/job_requests.parquet"
-    )
-    pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(
-        f"{feeds_dir}/pay_corrections.parquet"
-    )
+    paths = table_paths(spark, input_dir, feeds_dir)
+    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(*paths["pay_corrections"])
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{feeds_dir}/payroll_requests.parquet"
+        *paths["payroll_requests"]
     )
     books = {
-        name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        name: spark.read.schema(schema).parquet(*paths[name])
         for name, schema in LEDGER_TABLES.items()
     }
-    logs = rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
+    applied = spark.read.schema(schemas.APPLIED_CORRECTIONS).parquet(*paths["applied_corrections"])
     output_dir = output_dir or scratch_folder(spark)
 
     # Decisions are filed under a fingerprint of the input files, so that a later run over other
     # data never takes them for its own.
-    tables = [
-        f"{input_dir}/{{{','.join(LEDGER_TABLES)},logs}}.parquet",
-        f"{feeds_dir}/{{job_requests,pay_corrections,payroll_requests}}.parquet",
-    ]
+    unused = {"row_edits", "type_inserts"}
+    tables = [path for name, parts in paths.items() if name not in unused for path in parts]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
@@ -218,10 +336,10 @@ def requests_to_wage_statement(
         handled = logs.where(F.col("table_name") == intake.JOB_LOG_LABEL)
         pending = job_requests.join(handled, "request_id", "left_anti")
         verdicts = intake.judge_job_requests(
-            pending, books["job_types"], books["workers"], books["jobs"]
+            pending, books["job_types"], books["workers"], books["jobs"], last_ids["jobs"]
         )
         with new_version(spark, f"{stages}/intake") as stage:
-            intake.assign_job_ids(verdicts, last_ids["jobs"]).write.parquet(stage)
+            verdicts.write.parquet(stage)
     verdicts = spark.read.parquet(latest_version(spark, f"{stages}/intake"))
     books["expendables"] = books["expendables"].withColumn(
         "total_length", total_length().cast("int")
@@ -231,7 +349,8 @@ def requests_to_wage_statement(
         books[name] = books[name].unionByName(new_rows[name])
 
     if latest_version(spark, f"{stages}/corrections") is None:
-        matched = corrections.match_corrections(pay_corrections, books["jobs"], books["workers"])
+        pending = corrections.skip_outdated(pay_corrections, applied)
+        matched = corrections.match_corrections(pending, books["jobs"], books["workers"])
         with new_version(spark, f"{stages}/corrections") as stage:
             matched.write.parquet(stage)
     matched = spark.read.parquet(latest_version(spark, f"{stages}/corrections"))
@@ -247,7 +366,7 @@ def requests_to_wage_statement(
             payroll.assign_payroll_ids(entries, last_ids["monthly_wage"]).write.parquet(stage)
     entries = spark.read.parquet(latest_version(spark, f"{stages}/payroll"))
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         for name, rows in books.items():
             rows.write.parquet(f"{version}/{name}.parquet")
             books[name] = spark.read.schema(rows.schema).parquet(f"{version}/{name}.parquet")
@@ -260,6 +379,9 @@ def requests_to_wage_statement(
         logs = logs.unionByName(intake.job_log_lines(verdicts, run_time))
         logs = logs.unionByName(payroll.payroll_log_lines(entries, run_time))
         logs.write.parquet(f"{version}/logs.parquet")
+        applied = applied.union(corrections.usable_corrections(matched, "cost", books["costs"]))
+        applied = applied.union(corrections.usable_corrections(matched, "wage", books["wages"]))
+        applied.write.parquet(f"{version}/applied_corrections.parquet")
 
         is_refused = F.col("error_code") != NO_ERROR
         refused = verdicts.where(is_refused).drop("type_id", "tariff", "worker_ids", "job_id")
@@ -287,47 +409,68 @@ def audit_log(
     """Append one line per job request and payroll request to the call log, and return the log.
 
     The log is ``<output_dir>/logs.parquet``. It only ever grows: requests that it holds already
-    are not logged again, so a run that stopped half-way is completed by the next.
+    are not judged again, so a run that stopped half-way is completed by the next. Beside it lie the
+    ids and keys of what the logged requests were granted. A request that comes late therefore gets
+    a new id, and loses against a logged one for the same job or month.
     """
-    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{input_dir}/job_requests.parquet"
-    )
+    paths = table_paths(spark, input_dir)
+    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
+        *paths["payroll_requests"]
     )
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    books = {
+        name: spark.read.schema(schema).parquet(*paths[name])
+        for name, schema in LEDGER_TABLES.items()
+    }
     run_time = run_time or datetime.now()
-    log_path = f"{output_dir or scratch_folder(spark)}/logs.parquet"
-
-    verdicts = intake.judge_job_requests(job_requests, job_types, workers, jobs)
-    verdicts = intake.assign_job_ids(verdicts, jobs.agg(F.max("id")).first()[0] or 0)
-    entries = payroll.judge_payroll_requests(payroll_requests, workers, closed)
-    entries = payroll.assign_payroll_ids(entries, closed.agg(F.max("id")).first()[0] or 0)
-
-    new_lines = (
-        intake.job_log_lines(verdicts, run_time)
-        .unionByName(payroll.payroll_log_lines(entries, run_time))
-        .join(rows_so_far(spark, log_path, schemas.LOGS), ["table_name", "request_id"], "left_anti")
-    )
-    new_lines.write.mode("append").parquet(log_path)
-    return spark.read.schema(schemas.LOGS).parquet(log_path)
+    output_dir = output_dir or scratch_folder(spark)
+    logs = rows_so_far(spark, f"{output_dir}/logs.parquet", schemas.LOGS)
+    logged_jobs = logs.where(F.col("table_name") == intake.JOB_LOG_LABEL)
+    logged_months = logs.where(F.col("table_name") == payroll.PAYROLL_LOG_LABEL)
+
+    # Grants are written before their lines, so only those of logged requests count.
+    for name, logged in {"jobs": logged_jobs, "monthly_wage": logged_months}.items():
+        schema = StructType([*LEDGER_TABLES[name], schemas.LOGS["request_id"]])
+        granted = rows_so_far(spark, f"{output_dir}/granted_{name}.parquet", schema)
+        granted = granted.join(logged, "request_id", "left_semi").drop("request_id")
+        books[name] = books[name].unionByName(granted)
+    last_ids = highest_ids(books, "jobs", "monthly_wage")
+
+    pending = job_requests.join(logged_jobs, "request_id", "left_anti")
+    verdicts = intake.judge_job_requests(
+        pending, books["job_types"], books["workers"], books["jobs"], last_ids["jobs"]
+    ).checkpoint()
+    pending = payroll_requests.join(logged_months, "request_id", "left_anti")
+    entries = payroll.judge_payroll_requests(pending, books["workers"], books["monthly_wage"])
+    entries = payroll.assign_payroll_ids(entries, last_ids["monthly_wage"])
+
+    new_rows = {
+        "granted_jobs": verdicts.where(F.col("error_code") == NO_ERROR).select(
+            "request_id", F.col("job_id").alias("id"), "job_date", "address", "type_id"
+        ),
+        "granted_monthly_wage": entries.where(F.col("is_stored")).select(
+            "request_id", "id", "pay_year", "pay_month", "worker_id"
+        ),
+        "logs": intake.job_log_lines(verdicts, run_time).unionByName(
+            payroll.payroll_log_lines(entries, run_time)
+        ),
+    }
+    for name, rows in new_rows.items():
+        rows.write.mode("append").parquet(f"{output_dir}/{name}.parquet")
+    return spark.read.schema(schemas.LOGS).parquet(f"{output_dir}/logs.parquet")
 
 
 def daily_call_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the outcomes of job requests and payroll requests by the day they were received."""
-    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{input_dir}/job_requests.parquet"
-    )
+    paths = table_paths(spark, input_dir)
+    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{input_dir}/payroll_requests.parquet"
+        *paths["payroll_requests"]
     )
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-    workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+    workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
 
     job_calls = intake.judge_job_requests(job_requests, job_types, workers, jobs).select(
         F.lit("job_requests").alias("feed"), "received_at", "error_code"

@@ -5,13 +5,15 @@ another. Events are numbered in order of arrival, and the number is called their
 rows date from tick 0. Every row is known by the id it started with, its ``row``, and carries the
 ticks at which it came and went. "What did this event see?" then becomes a join or a running total.
 
-The tables depend on each other in one direction, so they are settled one after the other, each
-for the whole history: ids, workers, jobs and types, crews and materials, costs and wages,
-corrections, and closed months. Deletes and new ids are carried into the rows at the very end.
-
-Each event follows the rules of its batch job. New rows get ids above every id that is stored or
-named in an edit, so an edit never hits a new row by accident. The ``rebalance`` hints give an
-aggregated table a shuffle of its own, which lets adaptive execution split a hot key in its join.
+The tables are settled one after the other, each for the whole history: ids, workers, jobs and
+types, crews and materials, costs and wages, corrections, and closed months. Deletes and new ids are
+carried into the rows at the very end. Where verdicts depend on each other, they are guessed, worked
+out under that guess and guessed again. An event depends only on earlier ones, so each pass puts at
+least the earliest mistake right, and a guess that confirms itself is the true history.
+
+Each event follows the rules of its batch job, except that wages booked before a job's materials
+stay as they are. The ``rebalance`` hints give an aggregated table a shuffle of its own, which lets
+adaptive execution split a hot key in its join.
 """
 
 from functools import reduce
@@ -28,9 +30,9 @@ from crewledger.functions.validation import (
     CAMERA_RANGE,
     CONSTRAINT_VIOLATED,
     LENGTH_RANGE,
+    NOT_SUPPORTED,
     NO_ERROR,
     NO_SUCH_ROW,
-    NOT_SUPPORTED,
     OUT_OF_RANGE,
     explode_names,
     first_fault,
@@ -43,14 +45,11 @@ from crewledger.functions.validation import (
 from crewledger.operators import costing, intake, payroll
 from crewledger.sources import schemas
 from crewledger.sources.schemas import ID_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS, MONEY_TOTAL
-from crewledger.sources.versions import new_version, rows_so_far, scratch_folder
+from crewledger.sources.versions import new_version, scratch_folder, table_paths
 
 # The tick at which a row that is never deleted goes.
 NEVER = 2**63 - 1
 
-# New ids need not rise above a named id beyond this, which would leave no room for them.
-HIGHEST_NAMED_ID = 2**62
-
 QUANTITIES = [*LENGTH_COLUMNS, "camera"]
 VERDICT = ["tick", "error_code", "error_text"]
 
@@ -60,51 +59,63 @@ def replay_all_feeds(
 ) -> DataFrame:
     """Apply job requests, edits, corrections and payroll requests in order of arrival.
 
-    Publishes the nine tables as the history leaves them, together with ``history``. Returns the
-    latter: each event once, with its position and its verdict. The feeds are read from
-    ``feeds_dir`` if they don't lie beside the books.
+    Events that the books have logged or replayed before are skipped. Publishes the tables as the
+    others leave them, and appends to ``logs`` and ``history``. Returns the new part of the latter:
+    each event once, with its position, its verdict and the ``table_id`` of a job or worker it adds.
     """
-    feeds_dir = feeds_dir or input_dir
-    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(
-        f"{feeds_dir}/job_requests.parquet"
-    )
-    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(f"{feeds_dir}/row_edits.parquet")
-    pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(
-        f"{feeds_dir}/pay_corrections.parquet"
-    )
+    paths = table_paths(spark, input_dir, feeds_dir)
+    job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
+    pay_corrections = spark.read.schema(schemas.PAY_CORRECTIONS).parquet(*paths["pay_corrections"])
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
-        f"{feeds_dir}/payroll_requests.parquet"
+        *paths["payroll_requests"]
     )
     stored = {
-        name: spark.read.schema(schema).parquet(f"{input_dir}/{name}.parquet")
+        name: spark.read.schema(schema).parquet(*paths[name])
         for name, schema in LEDGER_TABLES.items()
     }
-    logs = rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
+    replayed = spark.read.schema("feed string, event_id long").parquet(*paths["history"])
     scratch = scratch_folder(spark)
-
     last_ids = highest_ids(stored)
-    named = []
-    for column in ID_COLUMNS.values():
-        ids = F.filter(F.array(column, f"new_{column}"), lambda value: value < HIGHEST_NAMED_ID)
-        named.append(F.max(F.array_max(ids)))
-    for name, last_named in zip(ID_COLUMNS, row_edits.agg(*named).first()):
-        last_ids[name] = max(last_ids[name], last_named or 0)
+
+    is_job_call = F.col("table_name") == intake.JOB_LOG_LABEL
+    feed = F.when(is_job_call, "job_requests").otherwise("payroll_requests")
+    handled = replayed.union(logs.select(feed, "request_id"))
 
     # Every step reads a few columns of a few kinds of event, which Parquet serves cheaply.
-    history = merge_feeds(job_requests, row_edits, pay_corrections, payroll_requests)
+    history = merge_feeds(job_requests, row_edits, pay_corrections, payroll_requests, handled)
     history.write.partitionBy("feed").parquet(f"{scratch}/history")
     history = spark.read.schema(history.schema).parquet(f"{scratch}/history")
 
     # Until the end, the books hold every row that ever existed, under the id it started with.
-    books = {name: rows.withColumn("since", F.lit(0)) for name, rows in stored.items()}
-    id_changes, edits = replay_ids(history, books)
-    for name in ("jobs", "workers"):
-        books[name] = books[name].join(fates(id_changes, name), "id", "left").drop("final_id")
-        books[name] = books[name].fillna({"until": NEVER})
-
-    hires, books["workers"] = replay_workers(history, books, last_ids)
-    requests, payees = resolve_lists(history, books)
-    type_changes, new_jobs, books["jobs"] = replay_jobs(history, requests, books, last_ids)
+    opening = {name: rows.withColumn("since", F.lit(0)) for name, rows in stored.items()}
+    requested = requested_id_changes(history, stored)
+    on_types = F.col("edited_table") == "job_types"
+    offered = offer_ids(history, requested, last_ids)
+
+    # A delete can hit a new row only if that was accepted, and may in turn free a key for a later
+    # one. So the guess is which of the new rows that deletes and id changes name were accepted.
+    named_ids = requested.select("edited_table", F.col("old_id").alias("id"))
+    named = born = offered.join(named_ids, ["edited_table", "id"], "left_semi").checkpoint()
+    while True:
+        books = dict(opening)
+        id_changes = trace_ids(requested.where(~on_types), first_ids(books).unionByName(born))
+        for name in ("jobs", "workers"):
+            books[name] = with_until(books[name], id_changes, name)
+        hires, books["workers"] = replay_workers(history, books, offered, id_changes)
+        requests, payees = resolve_lists(history, books)
+        type_changes, new_jobs, books["jobs"] = replay_jobs(
+            history, requests, books, offered, id_changes, requested.where(on_types)
+        )
+        accepted = hires.select(*VERDICT).union(new_jobs.select(*VERDICT))
+        accepted = accepted.where(F.col("error_code") == NO_ERROR)
+        guessed, born = born, named.join(accepted, F.col("since") == F.col("tick"), "left_semi")
+        if is_confirmed(guessed.select("since"), born.select("since")):
+            break
+        born = born.checkpoint()
+
+    edits = translate_edits(history, books, id_changes)
     id_changes = id_changes.unionByName(type_changes)
     requests = requests.select("tick", "worker_ids", *QUANTITIES).join(new_jobs, "tick")
     requests = requests.where(F.col("error_code") == NO_ERROR)
@@ -118,7 +129,8 @@ def replay_all_feeds(
     books = apply_id_changes(apply_updates(books, updates, corrections), id_changes)
 
     verdicts = new_jobs.select(*VERDICT, F.col("job_id").alias("table_id")).unionByName(closings)
-    for judged in (id_changes, hires, joiners, supplies, updates, corrections):
+    verdicts = verdicts.union(hires.select(*VERDICT, "id"))
+    for judged in (id_changes, joiners, supplies, updates, corrections):
         verdicts = verdicts.unionByName(judged.select(*VERDICT), allowMissingColumns=True)
     outcomes = (
         history.select("tick", "feed", "event_id", "received_at", "verb", "edited_table")
@@ -126,16 +138,16 @@ def replay_all_feeds(
         .fillna({"error_code": NOT_SUPPORTED, "error_text": "the books know no such change"})
     )
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         for name, rows in books.items():
             rows.write.parquet(f"{version}/{name}.parquet")
-        outcomes.write.parquet(f"{version}/history.parquet")
-        outcomes = spark.read.schema(outcomes.schema).parquet(f"{version}/history.parquet")
+        outcomes.write.parquet(f"{version}/added_history.parquet")
+        outcomes = spark.read.schema(outcomes.schema).parquet(f"{version}/added_history.parquet")
 
         calls = outcomes.where(F.col("feed").endswith("_requests")).withColumnsRenamed(
             {"edited_table": "table_name", "event_id": "request_id", "received_at": "date_and_time"}
         )
-        logs.unionByName(calls.select(*logs.columns)).write.parquet(f"{version}/logs.parquet")
+        calls.select(*logs.columns).write.parquet(f"{version}/added_logs.parquet")
     return outcomes
 
 
@@ -144,8 +156,9 @@ def merge_feeds(
     row_edits: DataFrame,
     pay_corrections: DataFrame,
     payroll_requests: DataFrame,
+    handled: DataFrame,
 ) -> DataFrame:
-    """Put each event once into one wide table, and number the events by time of receipt.
+    """Put each event not yet ``handled`` into one wide table, numbered by time of receipt.
 
     Events of the same instant go in the order of the arguments, and then by their own ids.
     """
@@ -170,9 +183,16 @@ def merge_feeds(
         for feed_no, (feed, rows) in enumerate(feeds.items())
     ]
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+    events = events.join(handled, ["feed", "event_id"], "left_anti")
     return number_rows(events.orderBy("received_at", "feed_no", "event_id"), "tick").drop("feed_no")
 
 
+def is_confirmed(guessed: DataFrame, found: DataFrame) -> bool:
+    """Tell whether two sets of ticks are the same."""
+    mentions = guessed.union(found).groupBy(guessed.columns).count()
+    return mentions.where(F.col("count") == 1).isEmpty()
+
+
 def look_up(questions: DataFrame, register: DataFrame, key: list[str]) -> DataFrame:
     """Add how many rows held each question's key just before its tick, and the ``row`` if just one.
 
@@ -205,11 +225,20 @@ def lifetimes(rows: DataFrame, key: list[str]) -> DataFrame:
     return entries.where(F.col("tick") < NEVER)
 
 
-def id_register(stored_ids: DataFrame, id_changes: DataFrame) -> DataFrame:
-    """The register of ids: stored rows hold theirs from the start, and changes hand them on."""
+def first_ids(books: dict[str, DataFrame], *tables: str) -> DataFrame:
+    """The id that each row, by default of jobs and workers, has had ``since`` it came."""
+    ids = [
+        books[name].select(F.lit(name).alias("edited_table"), "id", "since")
+        for name in tables or ("jobs", "workers")
+    ]
+    return reduce(DataFrame.union, ids)
+
+
+def id_register(ids: DataFrame, id_changes: DataFrame) -> DataFrame:
+    """The register of ids: rows hold their ``first_ids``, and changes hand them on."""
     done = id_changes.where(F.col("error_code") == NO_ERROR)
     return (
-        stored_ids.select("edited_table", "id", F.lit(0), F.col("id").alias("row"), F.lit(1))
+        ids.select("edited_table", "id", "since", F.col("id").alias("row"), F.lit(1))
         .union(done.select("edited_table", "old_id", "tick", "row", F.lit(-1)))
         .union(done.select("edited_table", "new_id", "tick", "row", F.lit(1)))
         .toDF("edited_table", "id", "tick", "row", "match_count")
@@ -229,13 +258,17 @@ def fates(id_changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def trace_ids(changes: DataFrame, stored_ids: DataFrame) -> DataFrame:
+def with_until(rows: DataFrame, id_changes: DataFrame, table: str) -> DataFrame:
+    """Add the tick ``until`` which each row exists."""
+    rows = rows.join(fates(id_changes, table), "id", "left")
+    return rows.drop("final_id").fillna({"until": NEVER})
+
+
+def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
     """Judge deletes and id changes, and find the ``row`` that each one hits.
 
     A change is blocked if its new id is occupied, which depends on which earlier changes were
-    blocked. So the blocked ones are guessed, the holder of every id is worked out under that guess,
-    and the result is the next guess. Each pass puts at least the earliest mistake right, and in
-    practice nearly all of them. A guess that confirms itself is the true history.
+    blocked. So the guess is the blocked changes, and under it the holder of every id is worked out.
     """
     scratch = scratch_folder(changes.sparkSession)
     arrives, tick = F.col("arrives"), F.col("tick")
@@ -243,14 +276,15 @@ def trace_ids(changes: DataFrame, stored_ids: DataFrame) -> DataFrame:
         changes.unpivot(["tick", "edited_table", "allowed"], ["old_id", "new_id"], "end", "id")
         .where(F.col("id").isNotNull())
         .withColumn("arrives", F.col("end") == "new_id")
-        .join(stored_ids.withColumn("stored_row", F.col("id")), ["edited_table", "id"], "left")
+        .join(ids, ["edited_table", "id"], "left")
+        .withColumn("stored_row", F.when(F.col("since") < tick, F.col("id")))
         .checkpoint()
     )
 
     blocked = ends.where(arrives & F.col("stored_row").isNotNull()).select("tick")
     for pass_no in count():
         moves = (
-            ends.where(F.col("allowed"))
+            ends.where(F.col("allowed") & (F.zeroifnull("since") < tick))
             .join(blocked, "tick", "left_anti")
             .withColumns({"filled": F.when(arrives, tick), "emptied": F.when(~arrives, tick)})
         )
@@ -302,50 +336,79 @@ def trace_ids(changes: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return changes.join(hits, "tick", "left").withColumns(first_fault(faults)).checkpoint()
 
 
-def requested_id_changes(history: DataFrame, books: dict[str, DataFrame], table: str) -> DataFrame:
-    """The deletes and id changes of one table. A delete is a change to no id at all.
+def requested_id_changes(history: DataFrame, books: dict[str, DataFrame]) -> DataFrame:
+    """The deletes and id changes of jobs, workers and types. A delete is a change to no id at all.
 
     No row is ``allowed`` to take an id that dangling references point at, because it would inherit
     rows that were never its own.
     """
-    references = [
-        books[child].select(F.col(column).alias("new_id"))
-        for child, column, parent in schemas.FOREIGN_KEYS
-        if parent == table
-    ]
-    dangling = (
-        reduce(DataFrame.union, references)
-        .distinct()
-        .join(books[table].select(F.col("id").alias("new_id")), "new_id", "left_anti")
+    spark, is_delete = history.sparkSession, F.col("verb") == "delete"
+    old_id, new_id = (
+        F.coalesce(
+            *[
+                F.when(F.col("edited_table") == table, F.col(prefix + column))
+                for table, column in ID_COLUMNS.items()
+            ]
+        )
+        for prefix in ("", "new_")
     )
-    is_delete = F.col("verb") == "delete"
     changes = (
-        history.where((F.col("edited_table") == table) & F.col("verb").isin("delete", "rekey"))
-        .withColumn("old_id", F.col(ID_COLUMNS[table]))
-        .withColumn("new_id", F.when(~is_delete, F.col(f"new_{ID_COLUMNS[table]}")))
+        history.where(F.col("edited_table").isin(*ID_COLUMNS))
+        .where(F.col("verb").isin("delete", "rekey"))
+        .withColumns({"old_id": old_id, "new_id": F.when(~is_delete, new_id)})
+        .select("tick", "edited_table", "verb", "old_id", "new_id")
     )
-    barred = changes.join(dangling.hint("rebalance"), "new_id", "left_semi")
-    is_usable = F.col("new_id").isNotNull() & F.col("barred").isNull()
+    # Read back from files, the changes have a known size, so a few of them filter the books early.
+    scratch = scratch_folder(spark)
+    changes.write.parquet(scratch)
+    changes = spark.read.schema(changes.schema).parquet(scratch)
+
+    target = ["edited_table", "new_id"]
+    mentions = [
+        books[table].select(F.lit(owner), column, F.lit(table == owner)).toDF(*target, "is_row")
+        for table, column, owner in [(t, "id", t) for t in ID_COLUMNS] + schemas.FOREIGN_KEYS
+    ]
+    dangling = (
+        reduce(DataFrame.union, mentions)
+        .join(changes.select(*target), target, "left_semi")
+        .groupBy(*target)
+        .agg((~F.bool_or("is_row")).alias("dangles"))
+    )
+    is_usable = F.col("new_id").isNotNull() & ~F.col("dangles").eqNullSafe(True)
     return (
-        changes.join(barred.select("tick", F.lit(True).alias("barred")), "tick", "left")
-        .withColumn("allowed", is_delete | is_usable)
-        .select("tick", "edited_table", "verb", "old_id", "new_id", "allowed")
+        changes.join(dangling.hint("rebalance"), target, "left")
+        .select(*changes.columns, (is_delete | is_usable).alias("allowed"))
         .checkpoint()
     )
 
 
-def replay_ids(history: DataFrame, books: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Settle the ids of jobs and workers.
+def offer_ids(history: DataFrame, requested: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+    """Give every attempt to add a job or a worker the ``id`` that it gets if it is accepted.
 
-    Returns their judged deletes and id changes, and all inserts and updates with ``job_id`` and
-    ``worker_id`` translated into the rows that had those ids at the time, or null.
+    Attempts count up from the highest stored id, and a refused one leaves a gap. Ids that an edit
+    wants to move a row to are passed over.
     """
-    stored_ids = books["jobs"].select(F.lit("jobs").alias("edited_table"), "id")
-    stored_ids = stored_ids.union(books["workers"].select(F.lit("workers"), "id"))
-    changes = requested_id_changes(history, books, "jobs")
-    changes = changes.union(requested_id_changes(history, books, "workers"))
-    id_changes = trace_ids(changes, stored_ids)
+    is_call = F.col("feed") == "job_requests"
+    attempts = history.where(is_call | (F.col("verb") == "insert")).select(
+        F.when(is_call, "jobs").otherwise(F.col("edited_table")).alias("edited_table"),
+        F.col("tick").alias("since"),
+    )
+    reserved = requested.select("edited_table", F.col("new_id").alias("id")).distinct()
+    needed = dict(attempts.union(reserved).groupBy("edited_table").count().collect())
+
+    offers = []
+    for table in ("jobs", "workers"):
+        own, first = F.col("edited_table") == table, last_ids[table] + 1
+        free = history.sparkSession.range(first, first + needed.get(table, 0))
+        free = number_rows(free.join(reserved.where(own), "id", "left_anti").orderBy("id"), "turn")
+        offers.append(number_rows(attempts.where(own).orderBy("since"), "turn").join(free, "turn"))
+    return reduce(DataFrame.union, offers).drop("turn").checkpoint()
+
 
+def translate_edits(
+    history: DataFrame, books: dict[str, DataFrame], id_changes: DataFrame
+) -> DataFrame:
+    """Return inserts and updates with ``job_id`` and ``worker_id`` as the rows meant, or null."""
     edits = history.where(F.col("verb").isin("insert", "update"))
     mentions = (
         edits.select("tick", F.col("job_id").alias("jobs"), F.col("worker_id").alias("workers"))
@@ -353,7 +416,7 @@ def replay_ids(history: DataFrame, books: dict[str, DataFrame]) -> tuple[DataFra
         .dropna()
     )
     rows = (
-        look_up(mentions, id_register(stored_ids, id_changes), ["edited_table", "id"])
+        look_up(mentions, id_register(first_ids(books), id_changes), ["edited_table", "id"])
         .groupBy("tick")
         .agg(
             F.max(F.when(F.col("edited_table") == "jobs", F.col("row"))).alias("job_id"),
@@ -362,11 +425,31 @@ def replay_ids(history: DataFrame, books: dict[str, DataFrame]) -> tuple[DataFra
     )
     values = ["given", "is_paid", "job_comment", *QUANTITIES]
     edits = edits.select("tick", "received_at", "edited_table", "verb", *values)
-    return id_changes, edits.join(rows, "tick", "left").checkpoint()
+    return edits.join(rows, "tick", "left").checkpoint()
+
+
+def admit(candidates: DataFrame, offered: DataFrame, key: list[str], cause: str) -> DataFrame:
+    """Let new rows compete for their unique key, and give the winners their ``id`` and ``until``.
+
+    A key is up for a new contest each time that a new row which held it has been deleted.
+    """
+    candidates = candidates.join(offered, F.col("tick") == F.col("since")).checkpoint()
+    deletions = candidates.where(F.col("until") < NEVER).select(
+        *key, F.col("until").alias("tick"), F.col("id").alias("row"), F.lit(1).alias("match_count")
+    )
+    if not deletions.isEmpty():
+        candidates, key = look_up(candidates, deletions, key), [*key, "match_count"]
+    received_at = F.col("received_at")
+    return (
+        refuse_duplicates(candidates, None, key, ["tick"], cause)
+        .withColumn("id", F.when(F.col("error_code") == NO_ERROR, F.col("id")))
+        .withColumns({"created_at": received_at, "updated_at": received_at})
+        .checkpoint()
+    )
 
 
 def replay_workers(
-    history: DataFrame, books: dict[str, DataFrame], last_ids: dict[str, int]
+    history: DataFrame, books: dict[str, DataFrame], offered: DataFrame, id_changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Return the judged hires and all workers. A deleted worker's phone number is free again."""
     phones = books["workers"].groupBy("phone").agg(F.max("until").alias("taken_until"))
@@ -383,17 +466,9 @@ def replay_workers(
         .join(phones.hint("rebalance"), "phone", "left")
         .withColumns(first_fault(faults))
     )
-    hires = refuse_duplicates(checked, None, ["phone"], ["tick"], phone_taken).checkpoint()
-
-    hired = hires.where(F.col("error_code") == NO_ERROR).withColumns(
-        {
-            "id": F.col("tick") + last_ids["workers"],
-            "created_at": F.col("received_at"),
-            "updated_at": F.col("received_at"),
-            "since": F.col("tick"),
-            "until": F.lit(NEVER),
-        }
-    )
+    offered = with_until(offered.where(F.col("edited_table") == "workers"), id_changes, "workers")
+    hires = admit(checked, offered, ["phone"], phone_taken)
+    hired = hires.where(F.col("error_code") == NO_ERROR)
     return hires, books["workers"].unionByName(hired.select(*books["workers"].columns))
 
 
@@ -419,18 +494,25 @@ def resolve_lists(history: DataFrame, books: dict[str, DataFrame]) -> tuple[Data
     payroll_calls = calls.where(F.col("feed") == "payroll_requests")
     entries = payroll.payroll_entries(payroll_calls.select("tick", *schemas.PAYROLL_REQUESTS.names))
     payees = look_up(entries, staff, ["full_name"]).withColumnRenamed("row", "worker_id")
-    return intake.check_job_requests(requests, crews).checkpoint(), payees
+    requests = requests.join(crews.groupBy("request_id").agg(*intake.crew_summary()), "request_id")
+    return intake.check_job_requests(requests).checkpoint(), payees
 
 
 def replay_jobs(
-    history: DataFrame, requests: DataFrame, books: dict[str, DataFrame], last_ids: dict[str, int]
+    history: DataFrame,
+    requests: DataFrame,
+    books: dict[str, DataFrame],
+    offered: DataFrame,
+    id_changes: DataFrame,
+    requested: DataFrame,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the judged deletes and id changes of types, the judged new jobs, and all jobs.
+    """Return the ``requested`` changes of types as judged, the judged new jobs, and all jobs.
 
-    A job needs its type, and a type can go only while no job uses it. This circle is broken as in
-    ``trace_ids``: first no type is let go, then those found unused, until nothing changes.
+    A job needs its type, and a type can go only while no job uses it. So the guess is the deletes
+    that are let go, at first none.
     """
-    type_ids = books["job_types"].select(F.lit("job_types").alias("edited_table"), "id")
+    type_ids = first_ids(books, "job_types")
+    offered = with_until(offered.where(F.col("edited_table") == "jobs"), id_changes, "jobs")
     stored_jobs = books["jobs"].withColumn("site", F.lower("address"))
     job_key = ["job_date", "site", "type_id"]
     stored_keys = stored_jobs.groupBy(*job_key).agg(F.max("until").alias("taken_until"))
@@ -461,7 +543,6 @@ def replay_jobs(
     tick, is_delete = F.col("tick"), F.col("verb") == "delete"
     accepted = F.col("error_code") == NO_ERROR
 
-    requested = requested_id_changes(history, books, "job_types")
     let_go = requested.select("tick").limit(0)
     while True:
         changes = (
@@ -484,38 +565,20 @@ def replay_jobs(
             .join(stored_keys.hint("rebalance"), job_key, "left")
             .withColumns(first_fault(later_faults, judged=True))
         )
-        new_jobs = refuse_duplicates(candidates, None, job_key, ["tick"], job_exists)
-        new_jobs = new_jobs.withColumn("job_id", F.when(accepted, tick + last_ids["jobs"]))
-        new_jobs = new_jobs.checkpoint()
-
-        # Stored jobs only go and new ones only come, so a type is unused for one stretch at most.
-        unused = (
-            stored_jobs.select("type_id", "until", F.lit(NEVER).alias("since"))
-            .union(new_jobs.where(accepted).select("type_id", F.lit(0), "tick"))
-            .union(type_ids.select("id", F.lit(0), F.lit(NEVER)))
-            .groupBy(F.col("type_id").alias("row"))
-            .agg(F.max("until").alias("unused_from"), F.min("since").alias("unused_to"))
-        )
-        guessed = let_go
-        let_go = (
-            type_changes.where(is_delete)
-            .join(unused, "row")
-            .where(tick.between(F.col("unused_from"), F.col("unused_to")))
-            .select("tick")
-        )
-        if guessed.union(let_go).groupBy("tick").count().where(F.col("count") == 1).isEmpty():
-            break
+        new_jobs = admit(candidates, offered, job_key, job_exists)
+        jobs = books["jobs"].unionByName(new_jobs.where(accepted).select(*books["jobs"].columns))
 
-    added = new_jobs.where(accepted).withColumns(
-        {
-            "id": F.col("job_id"),
-            "created_at": F.col("received_at"),
-            "updated_at": F.col("received_at"),
-            "since": tick,
-            "until": F.lit(NEVER),
-        }
-    )
-    return type_changes, new_jobs, books["jobs"].unionByName(added.select(*books["jobs"].columns))
+        # The lifetimes of stored jobs all overlap, and so do those of jobs that stay to the end.
+        is_new = F.col("since") > 0
+        in_use = jobs.groupBy("type_id", is_new, F.when(is_new, F.col("until"))).agg(
+            F.min("since").alias("used_from"), F.max("until").alias("used_to")
+        )
+        is_used = tick.between(F.col("used_from"), F.col("used_to"))
+        deletes = type_changes.where(is_delete & F.col("row").isNotNull())
+        unused = deletes.join(in_use, (F.col("row") == F.col("type_id")) & is_used, "left_anti")
+        guessed, let_go = let_go, unused.select("tick").checkpoint()
+        if is_confirmed(guessed, let_go):
+            return type_changes, new_jobs.withColumnRenamed("id", "job_id"), jobs
 
 
 def replay_crews(
@@ -574,6 +637,50 @@ def replay_materials(
     return supplies, books["expendables"].unionByName(added, allowMissingColumns=True)
 
 
+def refuse_overflows(updates: DataFrame, materials: DataFrame) -> DataFrame:
+    """Refuse the updates of lengths that would leave their row with a total beyond its range.
+
+    The total depends on which earlier updates went through, so the guess is the refused ones. Only
+    rows whose largest lengths could add up to too much take part.
+    """
+    updates, tick = updates.checkpoint(), F.col("tick")
+    low, high = LENGTH_RANGE
+    lengths = F.lit(LENGTH_COLUMNS)
+    changes = updates.where((F.col("error_code") == NO_ERROR) & F.arrays_overlap("given", lengths))
+    changes = changes.select("id", "tick", "given", *map(given_value, LENGTH_COLUMNS))
+    touched = materials.join(changes.select("id").distinct(), "id", "left_semi")
+    steps = changes.union(touched.select("id", F.lit(0), lengths, *LENGTH_COLUMNS))
+    reach = sum(F.max(F.abs(name)) for name in LENGTH_COLUMNS)
+    at_risk = steps.groupBy("id").agg(reach.alias("reach")).where(F.col("reach") > high)
+    steps = steps.join(at_risk.hint("rebalance"), "id", "left_semi").checkpoint()
+
+    listed = {name: F.array_contains("given", name) for name in LENGTH_COLUMNS}
+    written = {
+        f"last_{name}": F.when(is_listed & F.col("overflows").isNull(), F.struct("tick", name))
+        for name, is_listed in listed.items()
+    }
+    outcome = {
+        name: F.when(is_listed, F.col(name)).otherwise(F.col(f"last_{name}.{name}"))
+        for name, is_listed in listed.items()
+    }
+    refused = steps.select("tick", F.lit(True).alias("overflows")).limit(0)
+    while True:
+        timeline = steps.join(refused, "tick", "left").withColumns(written)
+        guessed, refused = refused, (
+            running_totals(timeline, ["id"], ["tick"], dict.fromkeys(written, F.max))
+            .withColumns(outcome)
+            .where((tick > 0) & ~total_length().between(low, high))
+            .select("tick", F.lit(True).alias("overflows"))
+            .checkpoint()
+        )
+        if is_confirmed(guessed, refused):
+            break
+
+    overflow = (F.col("overflows"), OUT_OF_RANGE, f"total_length lies outside {low}..{high}")
+    judged = updates.join(refused, "tick", "left").withColumns(first_fault([overflow], judged=True))
+    return judged.drop("overflows")
+
+
 def judge_updates(
     history: DataFrame, edits: DataFrame, type_changes: DataFrame, books: dict[str, DataFrame]
 ) -> DataFrame:
@@ -581,7 +688,7 @@ def judge_updates(
     is_update = F.col("verb") == "update"
     no_row = (F.col("id").isNull(), NO_SUCH_ROW, "there is no such row")
 
-    type_ids = books["job_types"].select(F.lit("job_types").alias("edited_table"), "id")
+    type_ids = first_ids(books, "job_types")
     on_types = history.where(is_update & (F.col("edited_table") == "job_types")).select(
         "tick", "received_at", "edited_table", "given", "tariff", F.col("type_id").alias("id")
     )
@@ -608,6 +715,7 @@ def judge_updates(
         .withColumn("id", F.when(F.col("since") < F.col("tick"), F.col("id")))
         .withColumns(first_fault([*out_of_range, no_row]))
         .drop("since")
+        .transform(refuse_overflows, books["expendables"])
     )
     updates = on_jobs.unionByName(on_materials).unionByName(on_types, allowMissingColumns=True)
     return updates.checkpoint()
@@ -742,13 +850,19 @@ def replay_payroll(
     by_hand = corrections.where(
         (F.col("edited_table") == "wages") & (F.col("error_code") == NO_ERROR)
     ).select(F.col("id").alias("wage_id"), "tick", "amount")
+    summed = summed.select("id", "payroll_id", "closed_at", "wage").checkpoint()
     in_time = (F.col("id") == F.col("wage_id")) & (F.col("tick") < F.col("closed_at"))
+    # The hint lets adaptive execution split the join where one wage has many corrections.
+    last_by_hand = (
+        summed.join(by_hand, in_time)
+        .hint("rebalance")
+        .groupBy("id")
+        .agg(F.max("tick").alias("tick"), F.max_by("amount", "tick").alias("amount"))
+    )
     pay = (
-        summed.join(by_hand, in_time, "left")
-        .groupBy("payroll_id", "job_id")
-        .agg(F.max_by(F.nvl2("tick", "amount", "wage"), F.zeroifnull("tick")).alias("wage_then"))
+        summed.join(last_by_hand, "id", "left")
         .groupBy(F.col("payroll_id").alias("id"))
-        .agg(F.sum("wage_then").cast(MONEY_TOTAL).alias("wage_month"))
+        .agg(F.sum(F.nvl2("tick", "amount", "wage")).cast(MONEY_TOTAL).alias("wage_month"))
     )
     received_at = F.col("received_at")
     new_months = new_months.join(pay, "id", "left").withColumns(

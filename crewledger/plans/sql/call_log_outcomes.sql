@@ -1,5 +1,10 @@
 -- Each line of the call log, without its time and wording.
-WITH names AS (
+WITH used_ids AS (
+    SELECT id FROM jobs
+    UNION SELECT job_id FROM expendables UNION SELECT job FROM executants
+    UNION SELECT job_id FROM costs UNION SELECT job_id FROM wages
+),
+names AS (
     SELECT first_name || ' ' || surname AS full_name, count(*) AS matches, min(id) AS worker_id
     FROM workers GROUP BY 1
 ),
@@ -101,7 +106,7 @@ payroll_status AS (
 )
 SELECT 'jobs, executants, expendables, wages' AS table_name, request_id, error_code,
     CASE WHEN error_code = 'NO ERROR' THEN
-        (SELECT coalesce(max(id), 0) FROM jobs) + row_number()
+        (SELECT coalesce(max(id), 0) FROM used_ids) + row_number()
             OVER (PARTITION BY error_code ORDER BY request_id)
     END AS table_id
 FROM verdicts

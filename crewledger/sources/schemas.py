@@ -1,8 +1,8 @@
-"""Layouts of the nine tables of the books and of the four feeds that change them.
+"""Layouts of the tables of the books, of their journals and of the feeds that change them.
 
-A set of books is a folder with one Parquet file or directory per table, ``<table>.parquet``.
-Two columns are computed and therefore never read: jobs that write ``expendables`` add
-``total_length``, and jobs that write ``monthly_wage`` add ``wage_for_bill``.
+A set of books is a published version, or a folder with one Parquet file or directory per table,
+``<table>.parquet``. Two columns are computed and therefore never read: jobs that write rows of
+``expendables`` add ``total_length``, and jobs that write ``monthly_wage`` add ``wage_for_bill``.
 """
 
 from pyspark.sql.types import (
@@ -136,6 +136,16 @@ LOADED_EDITS = StructType(
     ]
 )
 
+# The corrections that found their amount, by what they named, in lower case.
+APPLIED_CORRECTIONS = StructType(
+    [
+        StructField("seq", LongType(), nullable=False),
+        StructField("kind", StringType(), nullable=False),
+        StructField("site", StringType(), nullable=False),
+        StructField("person", StringType(), nullable=False),
+    ]
+)
+
 # Feeds are delivered at least once and unchecked, so their numbers are wider than the tables'.
 JOB_REQUESTS = StructType(
     [
@@ -199,6 +209,20 @@ ROW_EDITS = StructType(
     ]
 )
 
+TYPE_INSERTS = StructType(
+    [
+        StructField("seq", LongType(), nullable=False),
+        StructField("type_name", StringType()),
+        StructField("type_comment", StringType()),
+        StructField("tariff", MONEY),
+    ]
+)
+
+FEEDS = ["job_requests", "payroll_requests", "pay_corrections", "row_edits", "type_inserts"]
+
+# What the books remember of the feeds, so that nothing is applied twice. Any of them may be absent.
+JOURNALS = ["logs", "loaded_edits", "applied_corrections", "history"]
+
 # Streaming jobs partition the tables that they append to by micro-batch.
 BATCH_ID = StructField("batch_id", LongType())
 
@@ -214,6 +238,26 @@ LEDGER_TABLES = {
     "monthly_wage": MONTHLY_WAGE,
 }
 
+# Books kept without constraints: the rows of all tables in one, each using its own table's columns.
+RAW_BOOKS = StructType(
+    [
+        StructField("ledger_table", StringType()),
+        *{field.name: field for table in LEDGER_TABLES.values() for field in table}.values(),
+    ]
+).toNullable()
+
+# What is unique in each table besides its id. Text counts as equal in any case.
+NATURAL_KEYS = {
+    "job_types": ["type_name"],
+    "workers": ["phone"],
+    "jobs": ["job_date", "address", "type_id"],
+    "expendables": ["job_id"],
+    "executants": ["worker", "job"],
+    "costs": ["job_id"],
+    "wages": ["worker_id", "job_id"],
+    "monthly_wage": ["pay_year", "pay_month", "worker_id"],
+}
+
 # (child table, referring column, parent table)
 FOREIGN_KEYS = [
     ("jobs", "type_id", "job_types"),

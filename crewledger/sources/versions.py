@@ -1,17 +1,19 @@
-"""Where jobs put their output, and how readers tell finished output from unfinished.
+"""Where jobs find the books, where they put their output, and how readers tell that it is finished.
 
 Plain Parquet has no transactions. A batch job therefore never changes a table in place: it writes
-everything into a new version folder under its output folder and adds a marker file last::
+into a new version folder under its output folder and adds a marker file last::
 
-    <output_dir>/v20240201T093000123456-1f3a9c2e/costs.parquet
-    <output_dir>/v20240201T093000123456-1f3a9c2e/wages.parquet
+    <output_dir>/v20240201T093000123456-1f3a9c2e/wages.parquet          replaces the wages
+    <output_dir>/v20240201T093000123456-1f3a9c2e/added_costs.parquet    extends the costs
     <output_dir>/v20240201T093000123456-1f3a9c2e/_PUBLISHED
 
-Readers take the newest version with a marker, so they see all of a run's tables or none. A run
-that stops is simply started again from its unchanged input. Nothing is renamed or deleted, which
-also makes the scheme safe on object stores.
+The marker lists the paths that make up every table, changed or not, so each version is a complete
+set of books and an append costs only its new rows. Readers take the newest version with a marker
+and see all of a run or none of it. A run that stops is simply started again from its input.
 """
 
+import json
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.sources.schemas import BATCH_ID
+from crewledger.sources.schemas import BATCH_ID, FEEDS, JOURNALS, LEDGER_TABLES
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
+TablePaths = dict[str, list[str]]
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which outlives the loss of any executor.
@@ -47,26 +51,75 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/crewledger-{uuid.uuid4().hex}"
 
 
+def table_paths(spark: SparkSession, books_dir: str, feeds_dir: str | None = None) -> TablePaths:
+    """List the paths of each table and feed, in a published version or in a plain folder.
+
+    A version remembers where its feeds came from; ``feeds_dir`` names another place. A journal that
+    nothing has been written to yet has no path, which Spark reads as an empty table.
+    """
+    file_system, folder = _hadoop_path(spark, books_dir)
+    marker = folder.suffix(f"/{PUBLISHED_MARKER}")
+    if file_system.exists(marker):
+        stream = file_system.open(marker)
+        paths = json.loads(stream.readAllBytes())
+        stream.close()
+    else:
+        begun = [name for name in JOURNALS if file_system.exists(folder.suffix(f"/{name}.parquet"))]
+        folder = folder.toString()
+        paths = {name: [] for name in JOURNALS}
+        paths |= {name: [f"{folder}/{name}.parquet"] for name in [*LEDGER_TABLES, *FEEDS, *begun]}
+    if feeds_dir:
+        folder = _hadoop_path(spark, feeds_dir)[1].toString()
+        paths |= {name: [f"{folder}/{name}.parquet"] for name in FEEDS}
+    return paths
+
+
+def as_pattern(parts: list[str]) -> str:
+    """Join a table's paths into one pattern, by which a stream takes files as well as folders."""
+    common = os.path.commonprefix(parts).rpartition("/")[0]
+    return common + "/{" + ",".join(part[len(common) + 1 :] for part in parts) + "}"
+
+
 @contextmanager
-def new_version(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
+def new_version(
+    spark: SparkSession, output_dir: str | None, based_on: TablePaths | None = None
+) -> Iterator[str]:
     """Yield a new version folder, and publish it if the block ends without an error.
 
-    Without ``output_dir`` the version goes to a scratch folder, which suits trial runs.
+    The version holds the tables that it is ``based_on``, replaced or extended by what the block has
+    written. Without ``output_dir`` it goes to a scratch folder, which suits trial runs.
     """
     started = datetime.now(timezone.utc)
     name = f"v{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    version = f"{output_dir or scratch_folder(spark)}/{name}"
+    file_system, folder = _hadoop_path(spark, f"{output_dir or scratch_folder(spark)}/{name}")
+    version = folder.toString()
     yield version
-    file_system, marker = _hadoop_path(spark, f"{version}/{PUBLISHED_MARKER}")
-    file_system.create(marker, False).close()
+
+    paths, written = dict(based_on or {}), _tables_in(spark, version)
+    for table in paths:
+        if table in written:
+            paths[table] = [f"{version}/{table}.parquet"]
+        if f"added_{table}" in written:
+            paths[table] = [*paths[table], f"{version}/added_{table}.parquet"]
+    # The marker gets its name only when it is complete.
+    draft = folder.suffix(f"/{PUBLISHED_MARKER}.draft")
+    stream = file_system.create(draft, False)
+    stream.write(json.dumps(paths, indent=1).encode())
+    stream.close()
+    if not file_system.rename(draft, folder.suffix(f"/{PUBLISHED_MARKER}")):
+        raise OSError(f"Could not publish {version}.")
+
+
+def published_versions(spark: SparkSession, output_dir: str) -> list[str]:
+    """List the published versions under ``output_dir``, the oldest first."""
+    file_system, pattern = _hadoop_path(spark, f"{output_dir}/v*/{PUBLISHED_MARKER}")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(f"{output_dir}/{marker.getPath().getParent().getName()}" for marker in markers)
 
 
 def latest_version(spark: SparkSession, output_dir: str) -> str | None:
     """Return the newest published version under ``output_dir``, or None if there is none."""
-    file_system, pattern = _hadoop_path(spark, f"{output_dir}/v*/{PUBLISHED_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    names = [marker.getPath().getParent().getName() for marker in markers]
-    return f"{output_dir}/{max(names)}" if names else None
+    return max(published_versions(spark, output_dir), default=None)
 
 
 def rows_so_far(
@@ -87,7 +140,14 @@ def rows_so_far(
     return batches.where(F.col("batch_id") < before_batch).drop("batch_id")
 
 
+def _tables_in(spark: SparkSession, folder: str) -> set[str]:
+    file_system, pattern = _hadoop_path(spark, f"{folder}/*.parquet")
+    found = file_system.globStatus(pattern) or []
+    return {entry.getPath().getName().removesuffix(".parquet") for entry in found}
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     """Resolve ``path`` with Hadoop's client, so that any storage Spark can write to works."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(hadoop_path)

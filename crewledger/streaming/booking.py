@@ -7,6 +7,10 @@ A micro-batch applies the rules of the batch jobs to the other tables as they ar
 It writes to a ``batch_id=<n>`` folder of each output table and looks only at earlier folders, so
 a batch that is repeated after a failure replaces its own rows and nothing is lost or doubled.
 
+Stored tables are filtered by the batch as they are read, so a small batch shuffles and writes
+little. Each batch leaves the last ids that it handed out for the next, so while a stream is in use,
+nothing else may add rows to the tables that it extends.
+
 There are no watermarks. Back-dated jobs and late copies are normal in this business, so what has
 been seen is remembered in the output tables, not in state that would have to expire.
 """
@@ -17,13 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from crewledger.functions.rules import DEFAULT_RUN_TIME, gross_pay
+from crewledger.functions.rules import gross_pay
 from crewledger.functions.sequences import highest_ids, number_rows
 from crewledger.functions.validation import CONSTRAINT_VIOLATED, NO_ERROR, NO_SUCH_ROW, first_fault
 from crewledger.operators import corrections, costing, intake, payroll
 from crewledger.sources import schemas
-from crewledger.sources.schemas import LEDGER_TABLES
-from crewledger.sources.versions import rows_so_far, scratch_folder
+from crewledger.sources.schemas import LEDGER_TABLES, MONEY
+from crewledger.sources.versions import as_pattern, rows_so_far, scratch_folder, table_paths
+
+# What ``stream_corrections`` stores with each corrected row.
+CORRECTED_BY = StructType([StructField("seq", LongType()), StructField("old_amount", MONEY)])
+
+
+def ids_before(batch_id: int, output_dir: str, stored: dict[str, DataFrame]) -> dict[str, int]:
+    """The last id of each table: as the batch before left it in ``last_ids``, or else as stored."""
+    if batch_id == 0:
+        return highest_ids(stored)
+    spark = next(iter(stored.values())).sparkSession
+    path = f"{output_dir}/last_ids.parquet/batch_id={batch_id - 1}"
+    schema = StructType([StructField(name, LongType()) for name in stored])
+    return spark.read.schema(schema).parquet(path).first().asDict()
 
 
 def stream_costs(
@@ -34,27 +51,29 @@ def stream_costs(
     Appends to a new ``costs`` table, and to ``refused_expendables`` where the job is unknown.
     Returns all costs booked so far.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
 
     def book(materials: DataFrame, batch_id: int) -> None:
-        jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-        job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
+        jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+        job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
 
         # A cost takes the id of its materials row, which is the same however rows are batched.
         costs = costing.price_materials(materials, jobs, job_types).select(*schemas.COSTS.names)
-        costs.write.mode("overwrite").parquet(f"{output_dir}/costs.parquet/batch_id={batch_id}")
+        costs_path = f"{output_dir}/costs.parquet/batch_id={batch_id}"
+        costs.write.mode("overwrite").parquet(costs_path)
 
-        unknown = materials.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_anti")
+        priced = spark.read.schema(schemas.COSTS).parquet(costs_path)
+        unknown = materials.join(priced, "id", "left_anti")
         refused = unknown.withColumn("error_code", F.lit(CONSTRAINT_VIOLATED))
         refused.write.mode("overwrite").parquet(
             f"{output_dir}/refused_expendables.parquet/batch_id={batch_id}"
         )
 
-    # The braces make the path a pattern, which lets the source be one file as well as a folder.
     (
         spark.readStream.schema(schemas.EXPENDABLES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{expendables.parquet}}")
+        .parquet(as_pattern(paths["expendables"]))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -72,30 +91,34 @@ def stream_wages(
 
     Appends to a ``wages`` table whose ids continue the stored ones, and returns its rows.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     wages_path = f"{output_dir}/wages.parquet"
 
     def book(costs: DataFrame, batch_id: int) -> None:
-        crews = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
-        stored = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-        booked = rows_so_far(spark, wages_path, schemas.WAGES, before_batch=batch_id)
+        crews = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
+        stored = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+        last_wage_id = ids_before(batch_id, output_dir, {"wages": stored})["wages"]
 
         # Narrowing the large table to the batch first lets a small batch be broadcast to it.
-        split_already = stored.select("job_id").distinct().join(costs, "job_id", "left_semi")
+        split_already = stored.join(costs, "job_id", "left_semi").select("job_id").distinct()
         unsplit = costs.join(split_already, "job_id", "left_anti")
         shares = costing.split_costs(unsplit, crews).select("worker_id", "job_id", "wage")
-        last_wage_id = stored.unionByName(booked).agg(F.max("id")).first()[0] or 0
         wages = (
             number_rows(shares, "id", after=last_wage_id)
             .withColumns({"created_at": F.localtimestamp(), "updated_at": F.localtimestamp()})
             .select(*schemas.WAGES.names)
         )
         wages.write.mode("overwrite").parquet(f"{wages_path}/batch_id={batch_id}")
+        last_ids = wages.agg((F.count("*") + last_wage_id).alias("wages"))
+        last_ids.write.mode("overwrite").parquet(
+            f"{output_dir}/last_ids.parquet/batch_id={batch_id}"
+        )
 
     (
         spark.readStream.schema(schemas.COSTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{costs.parquet}}")
+        .parquet(as_pattern(paths["costs"]))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -114,6 +137,7 @@ def stream_job_intake(
     ``refused_job_requests`` and ``logs``. Returns the number of accepted and rejected requests per
     job date and kind of work.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     refused_schema = StructType(
         [
@@ -125,30 +149,36 @@ def stream_job_intake(
     )
 
     def book(deliveries: DataFrame, batch_id: int) -> None:
-        job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
-        workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
+        job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
+        workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
         logs = (
-            rows_so_far(spark, f"{input_dir}/logs.parquet", schemas.LOGS)
+            spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
             .where(F.col("table_name") == intake.JOB_LOG_LABEL)
             .union(rows_so_far(spark, f"{output_dir}/logs.parquet", schemas.LOGS, batch_id))
         )
-        books = {}
-        for name in intake.JOB_TABLES:
-            stored = spark.read.schema(LEDGER_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
-            booked = rows_so_far(spark, f"{output_dir}/{name}.parquet", stored.schema, batch_id)
-            books[name] = stored.unionByName(booked)
+        stored = {
+            name: spark.read.schema(LEDGER_TABLES[name]).parquet(*paths[name])
+            for name in intake.JOB_TABLES
+        }
+        booked_jobs = rows_so_far(spark, f"{output_dir}/jobs.parquet", schemas.JOBS, batch_id)
+        jobs = stored["jobs"].unionByName(booked_jobs)
+        last_ids = ids_before(batch_id, output_dir, stored)
 
         # Narrowing the long log to the batch first lets a small batch be broadcast to it.
         handled = logs.join(deliveries.select("request_id").distinct(), "request_id", "left_semi")
         pending = deliveries.join(handled, "request_id", "left_anti")
-        last_ids = highest_ids(books)
-        verdicts = intake.judge_job_requests(pending, job_types, workers, books["jobs"])
-        verdicts = intake.assign_job_ids(verdicts, last_ids["jobs"])
+        verdicts = intake.judge_job_requests(pending, job_types, workers, jobs, last_ids["jobs"])
+        verdicts = verdicts.checkpoint()
 
         now = datetime.now()
         refused = verdicts.where(F.col("error_code") != NO_ERROR).select(*refused_schema.names)
-        new_rows = {
-            **intake.new_job_rows(verdicts, last_ids, now),
+        new_rows = intake.new_job_rows(verdicts, last_ids, now)
+        used = [
+            F.lit(max(last_id, last_ids[name])).cast("long").alias(name)
+            for name, last_id in highest_ids(new_rows).items()
+        ]
+        new_rows |= {
+            "last_ids": spark.range(1, numPartitions=1).select(used),
             "refused_job_requests": refused,
             # The log comes last, so a batch that is in the log is complete in every table.
             "logs": intake.job_log_lines(verdicts, now),
@@ -159,7 +189,7 @@ def stream_job_intake(
     (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{job_requests.parquet}}")
+        .parquet(as_pattern(paths["job_requests"]))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -189,18 +219,19 @@ def stream_payroll(
     any other entry. Appends to a copy of ``monthly_wage`` and to ``refused_payroll_entries``, and
     returns the months closed so far.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     months_path = f"{output_dir}/monthly_wage.parquet"
-    stored = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    stored = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
     stored = stored.withColumn("wage_for_bill", gross_pay("wage_month"))
 
     def book(deliveries: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             stored.write.mode("overwrite").parquet(f"{months_path}/batch_id=-1")
         closed = rows_so_far(spark, months_path, schemas.MONTHLY_WAGE, before_batch=batch_id)
-        workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-        wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-        jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+        workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+        wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
+        jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
 
         no_period = F.col("pay_year").isNull() | F.col("pay_month").isNull()
         gaps = [
@@ -226,7 +257,7 @@ def stream_payroll(
     (
         spark.readStream.schema(schemas.PAYROLL_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{payroll_requests.parquet}}")
+        .parquet(as_pattern(paths["payroll_requests"]))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -241,67 +272,54 @@ def stream_payroll(
 
 
 def stream_corrections(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = 1000,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    buckets: int = 16,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Keep copies of ``costs`` and ``wages`` corrected, though corrections come late or twice.
 
-    The copies are partitioned into ``buckets`` by job. A batch rebuilds only the buckets it
-    touches, from the stored rows and the highest ``seq`` seen for each. It never reads the copies,
-    so it can be repeated after any failure. Choose enough buckets to keep each one small. Start a
-    new output folder whenever that number, or the stored costs or wages, change.
+    The stored rows are copied once. A batch then adds just the rows that it corrects, each with its
+    ``seq``, and ``corrected_copy`` shows the version with the highest. So a batch never has to look
+    at earlier ones. Start a new output folder whenever the stored costs or wages change.
 
     Also appends to ``matched_corrections`` and ``refused_corrections``. Returns every corrected
     row with its old and its new amount.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
-    matched_path = f"{output_dir}/matched_corrections.parquet"
-    matched_schema = StructType.fromDDL(
-        "seq bigint, kind string, job_id bigint, worker_id bigint, amount decimal(11,2)"
-    )
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    wages = spark.read.schema(schemas.WAGES).parquet(f"{input_dir}/wages.parquet")
-    bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets)).alias("bucket")
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
 
     def merge(deliveries: DataFrame, batch_id: int) -> None:
-        jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-        workers = spark.read.schema(schemas.WORKERS).parquet(f"{input_dir}/workers.parquet")
-
-        arrived = corrections.match_corrections(deliveries, jobs, workers)
-        arrived.write.mode("overwrite").parquet(f"{matched_path}/batch_id={batch_id}")
-        arrived = spark.read.schema(arrived.schema).parquet(f"{matched_path}/batch_id={batch_id}")
-        arrived.where(F.col("error_code") != NO_ERROR).write.mode("overwrite").parquet(
-            f"{output_dir}/refused_corrections.parquet/batch_id={batch_id}"
-        )
-
-        matched = spark.read.schema(matched_schema).parquet(matched_path)
-        for name, kind, stored in [("costs", "cost", costs), ("wages", "wage", wages)]:
-            rows = stored.select("*", bucket)
-            if batch_id > 0:
-                aimed = arrived.where((F.col("kind") == kind) & F.col("job_id").isNotNull())
-                # The broadcast holds at most one row per bucket.
-                touched = F.broadcast(aimed.select(bucket).distinct())
-                rows = rows.join(touched, "bucket", "left_semi")
-            if kind == "cost":
-                rows = corrections.apply_cost_corrections(rows, matched).drop("corrected")
-            else:
-                rows = corrections.apply_wage_corrections(rows, matched, run_time)
-            (
-                rows.hint("rebalance", "bucket")
-                .write.partitionBy("bucket")
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(f"{output_dir}/{name}.parquet")
-            )
+        jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+        workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
+        if batch_id == 0:
+            costs.write.mode("overwrite").parquet(f"{output_dir}/costs.parquet/batch_id=-1")
+            wages.write.mode("overwrite").parquet(f"{output_dir}/wages.parquet/batch_id=-1")
+
+        # Read back from files, the corrections have a known size, so a few of them are broadcast.
+        matched = corrections.match_corrections(deliveries, jobs, workers)
+        matched_path = f"{output_dir}/matched_corrections.parquet/batch_id={batch_id}"
+        matched.write.mode("overwrite").parquet(matched_path)
+        matched = spark.read.schema(matched.schema).parquet(matched_path)
+
+        pair = ["job_id", "worker_id"]
+        amount, unchanged = F.col("amount"), F.col("amount").eqNullSafe(F.col("wage"))
+        updated_at = F.when(unchanged, F.col("updated_at")).otherwise(F.localtimestamp())
+        new_rows = {
+            "costs": costs.join(corrections.winning_corrections(matched, "cost"), "job_id")
+            .withColumns({"job_cost": amount, "old_amount": F.col("job_cost")})
+            .select(*costs.columns, *CORRECTED_BY.names),
+            "wages": wages.join(corrections.winning_corrections(matched, "wage"), pair)
+            .withColumns({"wage": amount, "old_amount": F.col("wage"), "updated_at": updated_at})
+            .select(*wages.columns, *CORRECTED_BY.names),
+            "refused_corrections": matched.where(F.col("error_code") != NO_ERROR),
+        }
+        for name, rows in new_rows.items():
+            rows.write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet/batch_id={batch_id}")
 
     (
         spark.readStream.schema(schemas.PAY_CORRECTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{pay_corrections.parquet}}")
+        .parquet(as_pattern(paths["pay_corrections"]))
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -309,11 +327,29 @@ def stream_corrections(
         .awaitTermination()
     )
 
-    matched = rows_so_far(spark, matched_path, matched_schema)
-    on_costs = costs.join(corrections.winning_corrections(matched, "cost"), "job_id")
-    on_wages = wages.join(corrections.winning_corrections(matched, "wage"), ["job_id", "worker_id"])
-    return (
-        on_costs.select(F.lit("costs"), "id", "job_cost", "amount", "seq")
-        .union(on_wages.select(F.lit("wages"), "id", "wage", "amount", "seq"))
-        .toDF("ledger_table", "row_id", "old_amount", "new_amount", "last_seq")
+    on_costs, on_wages = (
+        corrected_copy(spark, output_dir, name)
+        .where(F.col("seq").isNotNull())
+        .select(F.lit(name), "id", "old_amount", schemas.AMOUNT_COLUMNS[name], "seq")
+        for name in ("costs", "wages")
+    )
+    return on_costs.union(on_wages).toDF(
+        "ledger_table", "row_id", "old_amount", "new_amount", "last_seq"
+    )
+
+
+def corrected_copy(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Read ``costs`` or ``wages`` as ``stream_corrections`` left them, with each row once."""
+    schema = StructType([*LEDGER_TABLES[table], *CORRECTED_BY, schemas.BATCH_ID])
+    versions = rows_so_far(spark, f"{output_dir}/{table}.parquet", schema)
+    corrected = (
+        versions.where(F.col("batch_id") >= 0)
+        .drop("batch_id")
+        .groupBy("id")
+        # Of a correction that came twice, the row with the earlier stamp stands.
+        .agg(F.min(F.struct(F.bitwise_not("seq"), F.struct("*").alias("row"))).alias("last"))
+        .select("last.row.*")
     )
+    stored = versions.where(F.col("batch_id") < 0).select(*LEDGER_TABLES[table].names)
+    untouched = stored.join(corrected, "id", "left_anti")
+    return untouched.unionByName(corrected, allowMissingColumns=True)

@@ -4,8 +4,9 @@ Each job reads one table of ``input_dir`` as a stream of files, works off what h
 stops. Started again with the same ``output_dir``, it goes on from its checkpoint there.
 
 Rows count however late they come. No watermark could ever clear a state store, so what has been
-seen is kept in a table, and a micro-batch rebuilds the current figures of just the months that it
-touches. Both steps can be repeated after a failure without counting anything twice.
+seen is kept in tables with one folder per micro-batch. A batch works out only the figures that it
+changes and then refreshes the small table of current ones. It looks only at earlier folders, so it
+can be repeated after a failure without counting anything twice.
 """
 
 from datetime import timedelta
@@ -17,24 +18,13 @@ from pyspark.sql.types import StructType
 from crewledger.functions.rules import gross_pay, month_number
 from crewledger.sources import schemas
 from crewledger.sources.schemas import MONEY_TOTAL
-from crewledger.sources.versions import rows_so_far, scratch_folder
-
-
-def touched_months(arrived: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Add a batch's rows to those seen, and return all rows of each ``month`` that it touches.
-
-    The rows are stored in order of month, so that Parquet's statistics skip the other months.
-    """
-    spark = arrived.sparkSession
-    batch_path = f"{seen_path}/batch_id={batch_id}"
-    arrived.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_path)
-
-    seen = spark.read.schema(arrived.schema).parquet(seen_path)
-    # The calendar bounds this list, however many rows there are. It holds day numbers, because a
-    # mistyped year may not survive the trip through Python's dates.
-    days = seen.where(F.col("batch_id") == batch_id).agg(F.collect_set(F.unix_date("month")))
-    months = [F.date_from_unix_date(F.lit(day)) for day in days.first()[0]]
-    return seen.where(F.col("month").isin(months)).drop("batch_id")
+from crewledger.sources.versions import (
+    as_pattern,
+    ensure_checkpoint_dir,
+    rows_so_far,
+    scratch_folder,
+    table_paths,
+)
 
 
 def stream_open_month_pay(
@@ -42,17 +32,21 @@ def stream_open_month_pay(
 ) -> DataFrame:
     """Keep each worker's running net and gross pay for the months that aren't closed yet.
 
-    Appends each batch's sums to ``seen_pay``, keeps ``open_month_pay`` current, and returns it.
+    Each batch adds its wages to the totals that the one before left in ``totals_by_batch``, and
+    replaces ``open_month_pay`` with the outcome. A month leaves that table once it is closed, even
+    if no wage has arrived since. Returns the table.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     totals_path = f"{output_dir}/open_month_pay.parquet"
+    by_batch_path = f"{output_dir}/totals_by_batch.parquet"
     totals_schema = StructType.fromDDL(
         "worker_id long, month_start date, wage_rows long, "
         "net_wage decimal(18,2), gross_wage decimal(18,2)"
     )
 
     # Closed months are taken out after summing, when the busiest worker is down to a row a month.
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
     closings = closed.select(
         F.col("worker_id").alias("payee"), "pay_year", month_number("pay_month").alias("month_no")
     ).distinct()
@@ -63,47 +57,47 @@ def stream_open_month_pay(
     )
 
     def update(wages: DataFrame, batch_id: int) -> None:
-        jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+        jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
         job_months = jobs.where(F.col("job_date").isNotNull()).select(
-            F.col("id").alias("job_id"), F.trunc("job_date", "month").alias("month")
+            F.col("id").alias("job_id"), F.trunc("job_date", "month").alias("month_start")
         )
-        arrived = (
-            wages.join(job_months, "job_id")
-            .groupBy("worker_id", "month")
-            .agg(F.count("*").alias("wage_rows"), F.sum("wage").cast(MONEY_TOTAL).alias("pay"))
+        arrived = wages.join(job_months, "job_id").select(
+            "worker_id", "month_start", F.lit(1), "wage"
         )
-        totals = (
-            touched_months(arrived, f"{output_dir}/seen_pay.parquet", batch_id)
-            .groupBy("worker_id", F.col("month").alias("month_start"))
+        before = rows_so_far(spark, f"{by_batch_path}/batch_id={batch_id - 1}", totals_schema)
+        (
+            before.drop("gross_wage")
+            .union(arrived)
+            .groupBy("worker_id", "month_start")
             .agg(
                 F.sum("wage_rows").alias("wage_rows"),
-                F.sum("pay").cast(MONEY_TOTAL).alias("net_wage"),
+                F.sum("net_wage").cast(MONEY_TOTAL).alias("net_wage"),
             )
             .join(closings, is_closed, "left_anti")
             .withColumn("gross_wage", gross_pay("net_wage"))
+            .write.mode("overwrite")
+            .parquet(f"{by_batch_path}/batch_id={batch_id}")
         )
-        (
-            totals.hint("rebalance", "month_start")
-            .write.partitionBy("month_start")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(totals_path)
-        )
+        totals = spark.read.schema(totals_schema).parquet(f"{by_batch_path}/batch_id={batch_id}")
+        totals.write.mode("overwrite").parquet(totals_path)
 
-    # The braces make the path a pattern, which lets the source be one file as well as a folder.
     (
         spark.readStream.schema(schemas.WAGES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{wages.parquet}}")
+        .parquet(as_pattern(paths["wages"]))
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    # A month that was closed since its last wage is still in the table, but no longer open.
+
     totals = rows_so_far(spark, totals_path, totals_schema)
-    return totals.join(closings, is_closed, "left_anti").select(*totals_schema.names)
+    if not totals.join(closings, is_closed, "left_semi").isEmpty():
+        ensure_checkpoint_dir(spark)
+        still_open = totals.join(closings, is_closed, "left_anti").checkpoint()
+        still_open.write.mode("overwrite").parquet(totals_path)
+    return rows_so_far(spark, totals_path, totals_schema)
 
 
 def stream_late_wages(
@@ -113,14 +107,15 @@ def stream_late_wages(
 
     Appends to ``late_wage_alerts``, exactly once through Spark's file sink, and returns all alerts.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     alerts_path = f"{output_dir}/late_wage_alerts.parquet"
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{input_dir}/monthly_wage.parquet")
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
     wages = (
         spark.readStream.schema(schemas.WAGES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{wages.parquet}}")
+        .parquet(as_pattern(paths["wages"]))
     )
 
     job_months = jobs.select(
@@ -156,14 +151,19 @@ def stream_request_volume(
 ) -> DataFrame:
     """Count deliveries, distinct requests, and back-dated and undated jobs per hour of receipt.
 
-    Appends each batch's request ids to ``seen_requests``, which tells a late copy from a new
-    request. Keeps ``hourly_volume`` current, and returns it.
+    Appends each batch's new request ids to ``seen_requests``, which tells a late copy from a new
+    request, and adds its counts to those in ``volume_by_batch``. Keeps ``hourly_volume`` current,
+    and returns it.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     volume_path = f"{output_dir}/hourly_volume.parquet"
+    by_batch_path = f"{output_dir}/volume_by_batch.parquet"
+    seen_path = f"{output_dir}/seen_requests.parquet"
     volume_schema = StructType.fromDDL(
         "hour_start timestamp_ntz, deliveries long, requests long, back_dated long, undated long"
     )
+    ensure_checkpoint_dir(spark)
 
     # Built from its parts, because date_trunc would pass through the session's time zone.
     fields = [part("received_at") for part in (F.year, F.month, F.dayofmonth, F.hour)]
@@ -171,7 +171,7 @@ def stream_request_volume(
     deliveries = (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{job_requests.parquet}}")
+        .parquet(as_pattern(paths["job_requests"]))
         .select(
             "request_id",
             "job_date",
@@ -181,26 +181,36 @@ def stream_request_volume(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
-        volume = (
-            touched_months(arrived, f"{output_dir}/seen_requests.parquet", batch_id)
-            .groupBy(*deliveries.columns)
-            .agg(F.sum("deliveries").alias("deliveries"))
-            .groupBy("month", "hour_start")
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("requests"),
-                F.count_if(F.col("job_date") < F.col("month")).alias("back_dated"),
-                F.count_if(F.col("job_date").isNull()).alias("undated"),
-            )
+        # Narrowing what was seen to the batch first lets a small batch be broadcast to it.
+        ids = batch.select("request_id")
+        seen = rows_so_far(spark, seen_path, ids.schema, before_batch=batch_id)
+        known = seen.join(ids, "request_id", "left_semi")
+        arrived = (
+            batch.groupBy(*deliveries.columns)
+            .agg(F.count("*").alias("deliveries"))
+            .join(known.withColumn("is_known", F.lit(True)), "request_id", "left")
+            .checkpoint()
+        )
+        is_new = F.col("is_known").isNull()
+        new_ids = arrived.where(is_new).select("request_id")
+        new_ids.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
+
+        added = arrived.groupBy("hour_start").agg(
+            F.sum("deliveries"),
+            F.count_if(is_new),
+            F.count_if(is_new & (F.col("job_date") < F.col("month"))),
+            F.count_if(is_new & F.col("job_date").isNull()),
         )
         (
-            volume.hint("rebalance", "month")
-            .write.partitionBy("month")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(volume_path)
+            rows_so_far(spark, f"{by_batch_path}/batch_id={batch_id - 1}", volume_schema)
+            .union(added)
+            .groupBy("hour_start")
+            .agg(*[F.sum(name).alias(name) for name in volume_schema.names[1:]])
+            .write.mode("overwrite")
+            .parquet(f"{by_batch_path}/batch_id={batch_id}")
         )
+        volume = spark.read.schema(volume_schema).parquet(f"{by_batch_path}/batch_id={batch_id}")
+        volume.write.mode("overwrite").parquet(volume_path)
 
     (
         deliveries.writeStream.foreachBatch(update)
@@ -209,7 +219,7 @@ def stream_request_volume(
         .start()
         .awaitTermination()
     )
-    return rows_so_far(spark, volume_path, volume_schema).select(*volume_schema.names)
+    return rows_so_far(spark, volume_path, volume_schema)
 
 
 def stream_resubmissions(
@@ -222,11 +232,15 @@ def stream_resubmissions(
     """Detect bursts in which the same job is submitted again and again.
 
     Requests for one date, address and kind of work form a burst until ``gap_minutes`` pass without
-    another. A late request can unite two bursts, so they are worked out from ``seen_submissions``.
-    Keeps ``bursts`` current, partitioned by the month of the job, and returns it.
+    another. A late request can unite two bursts, so the bursts of each job in a batch are worked
+    out anew from ``seen_submissions`` and added to ``bursts_by_batch``. Keeps ``bursts`` current,
+    partitioned by the month of the job, and returns it.
     """
+    paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
     bursts_path = f"{output_dir}/bursts.parquet"
+    by_batch_path = f"{output_dir}/bursts_by_batch.parquet"
+    seen_path = f"{output_dir}/seen_submissions.parquet"
     bursts_schema = StructType.fromDDL(
         "first_request_id long, job_date date, site string, type_name string, "
         "first_at timestamp_ntz, last_at timestamp_ntz, requests long"
@@ -235,7 +249,7 @@ def stream_resubmissions(
     submissions = (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_dir}/{{job_requests.parquet}}")
+        .parquet(as_pattern(paths["job_requests"]))
         .dropna(subset=["job_date", "address", "type_name"])
         .select(
             "request_id",
@@ -255,8 +269,12 @@ def stream_resubmissions(
     quiet_from = F.lag("last_at").over(in_time) + F.lit(timedelta(minutes=gap_minutes))
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
+        touched = batch.select(*job_key).distinct().hint("rebalance")
         bursts = (
-            touched_months(batch, f"{output_dir}/seen_submissions.parquet", batch_id)
+            rows_so_far(spark, seen_path, batch.schema, before_batch=batch_id)
+            .join(touched, job_key, "left_semi")
+            .unionByName(batch)
             .distinct()
             .groupBy(*job_key, slot)
             .agg(
@@ -277,8 +295,18 @@ def stream_resubmissions(
             .where(F.col("requests") >= 2)
             .select(*bursts_schema.names, "month")
         )
+        bursts.write.mode("overwrite").parquet(f"{by_batch_path}/batch_id={batch_id}")
+
+        # Only months with a changed burst are rewritten. A job's bursts are those of its last
+        # batch.
+        found = rows_so_far(spark, by_batch_path, StructType([*bursts.schema, schemas.BATCH_ID]))
+        months = found.where(F.col("batch_id") == batch_id).select("month").distinct()
         (
-            bursts.hint("rebalance", "month")
+            found.join(months, "month", "left_semi")
+            .withColumn("last_batch", F.max("batch_id").over(Window.partitionBy(*job_key)))
+            .where(F.col("batch_id") == F.col("last_batch"))
+            .select(*bursts.columns)
+            .hint("rebalance", "month")
             .write.partitionBy("month")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

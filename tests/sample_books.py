@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import crewledger
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS
+from crewledger.sources.versions import PUBLISHED_MARKER
 
 SCHEMAS = {
     **schemas.LEDGER_TABLES,
@@ -22,8 +23,14 @@ SCHEMAS = {
     "payroll_requests": schemas.PAYROLL_REQUESTS,
     "pay_corrections": schemas.PAY_CORRECTIONS,
     "row_edits": schemas.ROW_EDITS,
+    "type_inserts": schemas.TYPE_INSERTS,
+    "raw_books": schemas.RAW_BOOKS,
+}
+SQL_FILES = {
+    path.stem: path
+    for package in ("operators", "plans", "streaming")
+    for path in Path(crewledger.__file__).parent.glob(f"{package}/sql/*.sql")
 }
-SQL_FILES = {path.stem: path for path in Path(crewledger.__file__).parent.glob("*/sql/*.sql")}
 QUANTITIES = [*LENGTH_COLUMNS, "camera"]
 RECEIVED = datetime(2022, 7, 1, 9)
 
@@ -45,7 +52,7 @@ def write_rows(path, table, rows):
 
 
 def write_books(folder, **tables):
-    """Write all twelve tables, empty unless given. A path stands for a table written elsewhere."""
+    """Write all tables, empty unless given. A path stands for a table written elsewhere."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table, rows in {**dict.fromkeys(SCHEMAS, []), **tables}.items():
         path = Path(folder) / f"{table}.parquet"
@@ -57,8 +64,11 @@ def write_books(folder, **tables):
 
 
 def read_rows(folder, table):
-    """Read a written table without Spark, in id order if it has ids."""
-    rows = pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+    """Read a table of a folder or a version without Spark, in id order if it has ids."""
+    marker = Path(folder) / PUBLISHED_MARKER
+    listed = json.loads(marker.read_text()) if marker.exists() else {}
+    parts = listed.get(table, [f"{folder}/{table}.parquet"])
+    rows = [row for part in parts for row in pq.read_table(part.removeprefix("file:")).to_pylist()]
     return sorted(rows, key=lambda row: row.get("id") or 0)
 
 
@@ -266,4 +276,15 @@ def messy_books(seed):
         ),
         "pay_corrections": deliver([correction() for _ in range(400)] + on_new_jobs, "seq"),
         "row_edits": deliver([edit() for _ in range(450)], "seq"),
+        "type_inserts": deliver(
+            [
+                {
+                    "type_name": rng.choice(["Mount", "REGISTRATOR", "other_demount", "cam", None]),
+                    "type_comment": rng.choice(["я" * 255, "я" * 256, None]),
+                    "tariff": amount(),
+                }
+                for _ in range(40)
+            ],
+            "seq",
+        ),
     }

@@ -5,9 +5,11 @@ import json
 import re
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import count, filterfalse
 
 import pytest
 
+from crewledger.operators.intake import ingest_jobs
 from crewledger.plans.replay import replay_all_feeds
 from crewledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS
 from crewledger.sources.versions import latest_version
@@ -67,12 +69,14 @@ class SerialBooks:
     def __init__(self, tables):
         self.tables = copy.deepcopy(tables)
         self.codes = {}
-        self.base_ids = {}
+        self.free_ids = {}
         for table, column in ID_COLUMNS.items():
-            cells = [(table, "id"), ("row_edits", column), ("row_edits", f"new_{column}")]
+            cells = [(table, "id")]
             cells += [(child, name) for child, name, parent in FOREIGN_KEYS if parent == table]
-            ids = [row[name] or 0 for source, name in cells for row in tables[source]]
-            self.base_ids[table] = max((i for i in ids if i < 2**62), default=0)
+            last_id = max([0, *(row[name] or 0 for of, name in cells for row in tables[of])])
+            moves = self.find("row_edits", edited_table=table, verb="rekey")
+            reserved = {edit[f"new_{column}"] for edit in moves}
+            self.free_ids[table] = filterfalse(reserved.__contains__, count(last_id + 1))
         self.dangling = {
             (parent, row[column])
             for child, column, parent in FOREIGN_KEYS
@@ -86,7 +90,7 @@ class SerialBooks:
             for row in tables[feed]
         }
         handlers = [self.register_job, self.edit, self.correct, self.close_month]
-        for self.tick, key in enumerate(sorted(events), 1):
+        for key in sorted(events):
             self.now, feed_no, event_id = key
             try:
                 handlers[feed_no](events[key])
@@ -100,7 +104,7 @@ class SerialBooks:
         return [row for row in self.tables[table] if values.items() <= row.items()]
 
     def add(self, table, **values):
-        new_id = self.base_ids[table] + self.tick if table in self.base_ids else None
+        new_id = self.offered_id if table in ID_COLUMNS else None
         row = {**values, "id": new_id, "created_at": self.now}
         self.tables[table].append(row)
         return row
@@ -132,6 +136,7 @@ class SerialBooks:
         return [worker["id"] for worker in self.tables["workers"] if full_name(worker) == name]
 
     def register_job(self, request):
+        self.offered_id = next(self.free_ids["jobs"])
         crew = [self.workers_called(name) for name in parse_list(request["crew"])]
         limits = {"address": 100, "job_comment": 255, "type_name": 15}
         refuse_if(any(too_long(request[name], limit) for name, limit in limits.items()), "22001")
@@ -160,6 +165,8 @@ class SerialBooks:
             self.delete_or_rekey(table, verb, edit[column], edit[f"new_{column}"])
 
     def insert(self, table, edit, given):
+        if table in self.free_ids:
+            self.offered_id = next(self.free_ids[table])
         if table == "jobs":
             typed, job_date = given.get("job_date"), None
             if typed is not None:
@@ -201,6 +208,8 @@ class SerialBooks:
         else:
             rows, columns = self.find("job_types", id=edit["type_id"]), ["tariff"]
         refuse_if(not rows, "02000")
+        if table == "expendables" and given.keys() & set(LENGTH_COLUMNS):
+            refuse_if(out_of_range(rows[0] | given), "22003")
         rows[0].update({name: given[name] for name in columns if name in given})
 
     def delete_or_rekey(self, table, verb, old_id, new_id):
@@ -316,3 +325,71 @@ def test_types_go_only_while_unused_and_no_row_inherits_orphans(spark, tmp_path)
     serial = assert_replay_is_serial(spark, tmp_path, tables)
 
     assert list(serial.codes.values()) == [code for *_, code in steps]
+
+
+def edits_in_order(steps, first_day=0):
+    return [
+        dict(seq=i, received_at=RECEIVED + timedelta(i), edited_table=table, verb=verb, **values)
+        | {"given": [name for name in values if not name.endswith("_id")]}
+        for i, (table, verb, values, _) in enumerate(steps, first_day)
+    ]
+
+
+def test_new_rows_are_edited_by_id_and_totals_stay_in_range(spark, tmp_path):
+    site = {"job_date": "2022-07-01", "address": "Site 1", "type_id": 2}
+    hire = {"first_name": "Bob", "surname": "Two", "phone": 5}
+    steps = [
+        ("jobs", "update", {"job_id": 11, "is_paid": True}, "NO ERROR"),
+        ("workers", "insert", hire, "NO ERROR"),
+        ("executants", "insert", {"job_id": 11, "worker_id": 1}, "NO ERROR"),
+        ("expendables", "update", {"job_id": 11, "av": 30000}, "22003"),
+        ("expendables", "update", {"job_id": 11, "corrugated": 2767}, "NO ERROR"),
+        ("expendables", "update", {"job_id": 11, "utp": 0}, "NO ERROR"),
+        ("expendables", "update", {"job_id": 11, "av": 30000}, "NO ERROR"),
+        # Job 12 does not exist yet. Once it does, it holds its key until it is deleted.
+        ("jobs", "delete", {"job_id": 12}, "02000"),
+        ("jobs", "insert", site, "NO ERROR"),
+        ("jobs", "insert", site, "23000"),
+        ("jobs", "delete", {"job_id": 13}, "02000"),
+        ("jobs", "insert", site, "23000"),
+        ("jobs", "rekey", {"job_id": 12, "new_job_id": 15}, "NO ERROR"),
+        ("job_types", "delete", {"type_id": 2}, "23000"),
+        ("jobs", "delete", {"job_id": 15}, "NO ERROR"),
+        ("jobs", "insert", site, "NO ERROR"),
+        ("workers", "delete", {"worker_id": 1}, "NO ERROR"),
+        ("workers", "insert", hire, "NO ERROR"),
+    ]
+    request = {"request_id": 1, "type_name": "mount", **dict.fromkeys(QUANTITIES, 0), "utp": 30000}
+    tables = {
+        "job_types": JOB_TYPES,
+        "jobs": [{"id": 10, "type_id": 1, "is_paid": False}],
+        "job_requests": [request],
+        "row_edits": edits_in_order(steps, first_day=1),
+    }
+
+    serial = assert_replay_is_serial(spark, tmp_path, tables)
+
+    version = latest_version(spark, str(tmp_path / "out"))
+    assert list(serial.codes.values())[1:] == [code for *_, code in steps]
+    jobs = [(row["id"], row["is_paid"]) for row in read_rows(version, "jobs")]
+    assert jobs == [(10, False), (11, True), (16, False)]
+    assert [row["total_length"] for row in read_rows(version, "expendables")] == [32767]
+
+
+def test_logged_requests_and_replayed_edits_are_skipped(spark, tmp_path):
+    requests = [{"request_id": i, "type_name": "mount"} for i in (1, 2)]
+    edits = edits_in_order([("jobs", "insert", {"type_id": 1}, None)] * 2)
+    folder = write_books(tmp_path / "in", job_types=JOB_TYPES, job_requests=requests[:1])
+    replayed = spark.createDataFrame([("row_edits", 0)], "feed string, event_id long")
+    replayed.write.parquet(f"{folder}/history.parquet")
+    ingest_jobs(spark, folder, str(tmp_path))
+    feeds_dir = write_books(tmp_path / "feeds", job_requests=requests, row_edits=edits)
+
+    ingested = latest_version(spark, str(tmp_path))
+    history = replay_all_feeds(spark, ingested, str(tmp_path), feeds_dir)
+
+    version = latest_version(spark, str(tmp_path))
+    events = sorted(history[["feed", "event_id"]].collect())
+    assert events == [("job_requests", 2), ("row_edits", 1)]
+    assert bag(read_rows(version, "logs"), "request_id", "table_id") == bag([(1, 1), (2, 2)])
+    assert len(read_rows(version, "jobs")) == 3

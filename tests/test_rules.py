@@ -94,6 +94,7 @@ def test_json_is_read_as_strictly_as_the_standard_says(spark, tmp_path):
         "", " ", "[", '["a"', '["a', '["a",]', "['a']", '["a"] x', '["a"]]', '["a"],["b"]', "1,2",
         '["a"],["end"]]', '1,"end"]', "[NaN]", "Infinity", "[01]", "[1.]", "[+1]", "[1 2]", "TRUE",
         '["a\nb"]', '[["a\tb"]]', '["\\x"]', "[/* */]", "{a: 1}", "\ufeff[]", "Ann One",
+        "7" * 1001, "0" * 1001, f'["{"1" * 1500}", -{"2" * 1500}.{"3" * 1500}e{"0" * 1500}]',
         json.dumps(["я" * 200_000, *map(str, range(2000))]),
     ]
     requests = [{"request_id": i, "crew": text} for i, text in enumerate(texts)]

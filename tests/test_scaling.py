@@ -2,19 +2,21 @@
 
 import random
 import re
+from datetime import date, datetime
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crewledger.cli import JOBS
 from crewledger.functions.sequences import number_rows, running_totals
-from crewledger.operators import analytics, reports
+from crewledger.operators import analytics, payroll, reports
 from crewledger.operators.corrections import match_corrections
 from crewledger.operators.costing import split_costs
 from crewledger.operators.intake import resolve_names
 from crewledger.sources.versions import ensure_checkpoint_dir
-from tests.sample_books import SQL_FILES, bag, run_sql, write_books
+from tests.sample_books import JOB_TYPES, SQL_FILES, bag, run_sql, write_books
 
 # What large data does to a plan: nothing is broadcast, and rows stay in many partitions.
 AS_IF_LARGE = {
@@ -87,6 +89,70 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, set_conf,
     assert max(rows_per_task.values()) < 15_000
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("create_and_load_ledger", "refused_executants"),
+        ("cascade_delete_workers", "wages"),
+        ("cascade_key_update", "wages"),
+        ("stream_late_wages", "late_wage_alerts"),
+    ],
+)
+def test_a_worker_with_a_third_of_the_rows_is_split_between_tasks(
+    spark, set_conf, tmp_path, name, table
+):
+    set_conf(
+        {
+            **AS_IF_LARGE,
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    worker = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    columns = {"worker": worker, "worker_id": worker, "wage": F.lit(1).cast("decimal(11,2)")}
+    columns |= dict.fromkeys(["job", "job_id"], F.col("id") % 997)
+    rows = spark.range(0, 90_000, numPartitions=8).withColumns(columns)
+    rows.withColumn("created_at", F.localtimestamp()).write.parquet(str(tmp_path / "rows"))
+    january = {"pay_year": 2021, "pay_month": "january", "created_at": datetime(2021, 2, 1)}
+    folder = write_books(
+        tmp_path / "in",
+        job_types=JOB_TYPES,
+        workers=[{"id": -1, "first_name": "Ann", "surname": "One"}],
+        jobs=[{"id": i, "type_id": 1, "job_date": date(2021, 1, 5)} for i in range(997)],
+        executants=tmp_path / "rows",
+        wages=tmp_path / "rows",
+        monthly_wage=[{"id": i, "worker_id": i, **january} for i in range(1000)],
+        row_edits=[
+            dict(seq=seq, edited_table="workers", verb=verb, worker_id=-1, new_worker_id=-2)
+            for seq, verb in enumerate(["delete", "rekey"])
+        ],
+    )
+
+    JOBS[name](spark, folder, str(tmp_path / "out"))
+
+    # Each task of the join on the worker writes one file.
+    files = tmp_path.glob(f"out/**/{table}.parquet/*.parquet")
+    rows_per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(rows_per_task) == 90_000
+    assert max(rows_per_task) < 10_000
+
+
+def test_payroll_reads_only_the_requested_months_and_workers(spark, messy_dir, capsys):
+    wages, jobs = (spark.read.parquet(f"{messy_dir}/{name}.parquet") for name in ("wages", "jobs"))
+    entries = spark.createDataFrame(
+        [(1, 2021, "March"), (2, 2021, "april"), (2, 2021, "december"), (None, 2020, "may")],
+        "worker_id long, pay_year int, pay_month string",
+    )
+
+    payroll.close_months(entries, wages, jobs, datetime(2024, 1, 1)).explain("formatted")
+
+    plan = capsys.readouterr().out
+    bounds = re.findall(r"(?:GreaterThanOrEqual|LessThan)\(job_date,([\d-]+)\)", plan)
+    assert bounds == ["2021-03-01", "2021-05-01", "2021-12-01", "2022-01-01"]
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_reports_stay_in_the_jvm_and_join_on_keys(spark, messy_dir, capsys):
     for job in JOBS.values():
         if job.__module__ in (reports.__name__, analytics.__name__):
@@ -118,4 +184,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL_FILES)))
 def test_jobs_without_sql_also_run_on_empty_books(spark, tmp_path, name):
-    assert JOBS[name](spark, write_books(tmp_path)).collect() == []
+    rows = JOBS[name](spark, write_books(tmp_path)).collect()
+
+    if name == "books_after_each_change":
+        assert [row.row_count for row in rows] == [0] * 100
+    else:
+        assert rows == []

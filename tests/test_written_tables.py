@@ -23,7 +23,8 @@ class Run:
         self.spark, self.name, self.input_dir, self.folder = spark, name, input_dir, folder
         self.result = [row.asDict() for row in JOBS[name](spark, input_dir, str(folder)).collect()]
         self.version = Path(latest_version(spark, str(folder)))
-        self.tables = [t for t in LEDGER_TABLES if (self.version / f"{t}.parquet").exists()]
+        written = {path.stem.removeprefix("added_") for path in self.version.glob("*.parquet")}
+        self.tables = [table for table in LEDGER_TABLES if table in written]
         self.before = {table: self.by_id(input_dir, table) for table in self.tables}
         self.after = {table: self.by_id(self.version, table) for table in self.tables}
 
@@ -37,10 +38,7 @@ class Run:
         return [row for i, row in self.after[table].items() if i not in self.before[table]]
 
     def again_on_its_output(self):
-        tables = {table: Path(self.input_dir) / f"{table}.parquet" for table in SCHEMAS}
-        tables |= {path.stem: path for path in self.version.glob("*.parquet")}
-        input_dir = write_books(self.folder / "next", **tables)
-        return Run(self.spark, self.name, input_dir, self.folder / "again")
+        return Run(self.spark, self.name, str(self.version), self.folder / "again")
 
 
 @pytest.fixture
@@ -89,6 +87,13 @@ def test_appending_keeps_stored_rows_and_adds_nothing_twice(run, name):
 
     assert first.tables == list(APPENDS[name])
     accepted = [row for row in first.result if row.get("error_code", "NO ERROR") == "NO ERROR"]
+    if name == "bulk_append_materials":
+        # Those who have left the crew of a job that gets its materials are paid the new share.
+        shares = {row["job_id"]: None for row in accepted}
+        shares |= {row["job_id"]: row["wage"] for row in first.added("wages")}
+        wages = first.before["wages"]
+        amounts = {i: shares[row["job_id"]] for i, row in wages.items() if row["job_id"] in shares}
+        first.before["wages"] = with_amounts(wages, "wage", amounts)
     for table, columns in APPENDS[name].items():
         assert first.before[table].items() <= first.after[table].items()
         assert min(row["id"] for row in first.added(table)) > max(first.before[table])
@@ -228,6 +233,9 @@ def test_repeated_natural_keys_are_reported_and_multiply_no_rows(spark, messy, t
     surplus = {row.ledger_table: row.surplus_rows for row in breaches if row.unique_key != "id"}
     assert all(surplus[table] == len(messy[table]) for table in keyed)
     assert min(JOBS["revenue_rollup"](spark, folder)[["depth", "job_count"]].collect()) == (0, 80)
+    first_costs = write_books(tmp_path / "single", **messy)
+    shares = [bag(JOBS["split_wages"](spark, books).collect()) for books in (folder, first_costs)]
+    assert shares[0] == shares[1]
     for name in ("reprice_on_materials_update", "sync_wages_with_crews", "fill_missing_wages"):
         version = Run(spark, name, folder, tmp_path / name).version
         assert max(bag(read_rows(version, "wages"), "id").values()) == 1
