@@ -12,16 +12,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import TARIFF_TYPES, total_length
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS
-from crewledger.sources.versions import ensure_checkpoint_dir, new_version
+from crewledger.sources.versions import ensure_checkpoint_dir, new_version, table_paths
 
 FIRST_TEST_DAY = 25
 
@@ -35,13 +41,15 @@ def predict_manual_costs(
     """Learn from the prices set by hand, and propose one for every custom job.
 
     The model is linear in materials, cameras and crew size; unknown and negative values count as 0.
-    Lengths are sometimes typed a hundred times too large, so values are clipped to a bound taken
-    from the training rows. Writes ``model``, the ``caps`` to apply before it, and ``figures``.
+    Lengths are sometimes typed a hundred times too large, so it is fitted by reweighted least
+    squares, in which a row counts the less the further it lies from the others. Writes ``figures``
+    and, if there is anything to learn from, a ``model`` that scores raw rows.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    costs = spark.read.schema(schemas.COSTS).parquet(f"{input_dir}/costs.parquet")
-    executants = spark.read.schema(schemas.EXECUTANTS).parquet(f"{input_dir}/executants.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
+    executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
     ensure_checkpoint_dir(spark)
 
     inputs = [*LENGTH_COLUMNS, "camera", "crew_size"]
@@ -62,43 +70,53 @@ def predict_manual_costs(
             split_name.alias("split_name"),
             "job_cost",
             F.col("job_cost").cast("double").alias("label"),
-            *[F.greatest(name, F.lit(0)).cast("double").alias(name) for name in inputs],
+            *inputs,
         )
         .checkpoint()
     )
-    shown = ["job_id", "split_name", "job_cost"]
-    is_training = F.col("split_name") == "train"
-
-    capped = [*inputs, "label"]
-    quantiles = custom_jobs.where(is_training).approxQuantile(capped, [0.5, 0.99], 0.001)
-    if not quantiles[0]:
-        return custom_jobs.select(*shown, F.lit(None).cast("double").alias("predicted_cost"))
-    median_cost = quantiles[-1][0]
-    # Real values thin out gradually above the 99th percentile; slips lie far beyond twice that.
-    caps = {name: F.lit(2 * high) for name, (_, high) in zip(capped, quantiles)}
-    features = custom_jobs.withColumns({name: F.least(name, cap) for name, cap in caps.items()})
-
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LinearRegression(solver="normal", regParam=1.0),
-        ]
-    )
-    model = pipeline.fit(features.where(is_training))
-    proposals = model.transform(features).select(
-        *shown, F.greatest("prediction", F.lit(0.0)).alias("predicted_cost")
-    )
-    figures = proposals.where(F.col("split_name") == "test").agg(
-        F.count("*").alias("test_rows"),
-        F.avg(F.abs(F.col("job_cost") - F.col("predicted_cost"))).alias("mean_error"),
-        F.avg(F.abs(F.col("job_cost") - median_cost)).alias("baseline_mean_error"),
-    )
 
-    with new_version(spark, output_dir) as version:
-        model.save(f"{version}/model")
-        spark.range(1).withColumns(caps).select(*inputs).write.parquet(f"{version}/caps.parquet")
+    # MLlib can save a column expression with a model only as a statement.
+    known = ", ".join(f"DOUBLE(GREATEST({name}, 0)) AS known_{name}" for name in inputs)
+    preparation = [
+        SQLTransformer(statement=f"SELECT *, {known} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"known_{name}" for name in inputs], outputCol="features"),
+    ]
+    never_negative = SQLTransformer(
+        statement="SELECT *, GREATEST(prediction, 0) AS predicted_cost FROM __THIS__"
+    )
+    prepared = PipelineModel(preparation).transform(custom_jobs)
+    training = prepared.where(F.col("split_name") == "train")
+
+    # A value is measured against the usual one where it is used at all, so a rare material is no
+    # outlier.
+    values = [F.abs("label"), *[F.col(f"known_{name}") for name in inputs]]
+    median_cost, *usual = training.agg(
+        F.percentile_approx("label", 0.5),
+        *[F.coalesce(F.percentile_approx(F.nullifzero(value), 0.5), F.lit(1)) for value in values],
+    ).first()
+
+    with new_version(spark, output_dir, paths) as version:
+        proposals = custom_jobs.withColumn("predicted_cost", F.lit(None).cast("double"))
+        if median_cost is not None:
+            # The first fit distrusts unusually large values, and the later ones large errors.
+            regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6)
+            oddness = sum((value / size) ** 2 for value, size in zip(values, usual))
+            fitted = regression.fit(training.withColumn("weight", (1 + oddness) ** -1.5))
+            for _ in range(3):
+                error = (F.col("label") - F.col("prediction")) / (0.25 * usual[0])
+                weighted = fitted.transform(training).withColumn("weight", 1 / (1 + error**2))
+                fitted = regression.fit(weighted.drop("prediction"))
+            model = PipelineModel([*preparation, fitted, never_negative])
+            model.save(f"{version}/model")
+            proposals = model.transform(custom_jobs)
+
+        figures = proposals.where(F.col("split_name") == "test").agg(
+            F.count("*").alias("test_rows"),
+            F.avg(F.abs(F.col("label") - F.col("predicted_cost"))).alias("mean_error"),
+            F.avg(F.abs(F.col("label") - F.lit(median_cost))).alias("baseline_mean_error"),
+        )
         figures.write.parquet(f"{version}/figures.parquet")
-    return proposals
+    return proposals.select("job_id", "split_name", "job_cost", "predicted_cost")
 
 
 def risk_terms() -> Column:
@@ -121,7 +139,8 @@ def predict_unpaid_jobs(
     The terms are hashed, so the logistic regression has a fixed size and unseen values need no
     special care. Writes ``figures`` and a ``model`` that scores any rows with ``risk_terms``.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     ensure_checkpoint_dir(spark)
 
     split_name = (
@@ -139,16 +158,19 @@ def predict_unpaid_jobs(
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
     examples = hasher.transform(examples).drop("terms").checkpoint()
     shown = ["job_id", "split_name", "unpaid"]
-    training = examples.where(F.col("split_name") == "train")
 
-    rows, unpaid = training.agg(F.count("*"), F.count_if("unpaid")).first()
-    if unpaid in (0, rows):
-        # With one outcome only, or none, there is nothing to tell jobs apart by.
-        return examples.select(*shown, F.lit((unpaid + 1) / (rows + 2)).alias("risk"))
+    # One blank example of each outcome lets the model be fitted where a class is missing.
+    blanks = spark.createDataFrame([(0.0, []), (1.0, [])], "label double, terms array<string>")
+    training = (
+        examples.where(F.col("split_name") == "train")
+        .select("label", "features")
+        .union(hasher.transform(blanks).drop("terms").coalesce(1).checkpoint())
+    )
+    rows = training.count()
 
     # The penalty amounts to a fixed prior on each weight, so it fades as the data grows.
     regression = LogisticRegression(regParam=10 / rows, standardization=False, maxIter=25, tol=1e-4)
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         PipelineModel([hasher, regression.fit(training)]).save(f"{version}/model")
         # Scoring with the saved copy keeps the training summary out of every task.
         model = PipelineModel.load(f"{version}/model").stages[-1]
@@ -186,10 +208,11 @@ def suggest_job_type(
     Naive Bayes is trained in one pass, and the type that a request states only measures the result.
     Writes ``figures`` and a ``model`` that scores any rows with ``type_terms``.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
-    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(f"{input_dir}/job_requests.parquet")
-    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(f"{input_dir}/job_types.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
+    requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
+    job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
     ensure_checkpoint_dir(spark)
 
     types_by_name = job_types.groupBy("type_name").agg(F.min("id").alias("stated_type_id"))
@@ -206,39 +229,37 @@ def suggest_job_type(
         .select(F.col("type_id").cast("string"), type_terms())
     )
     indexer = StringIndexer(inputCol="type_id", outputCol="label").fit(training)
-    if not indexer.labels:
-        return questions.drop("terms").withColumn("suggested_type_id", F.lit(None).cast("long"))
-
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
-            NaiveBayes(smoothing=0.05),
-            IndexToString(inputCol="prediction", outputCol="suggestion", labels=indexer.labels),
-        ]
-    )
-    model = pipeline.fit(indexer.transform(training))
-    suggestions = (
-        model.transform(questions)
-        .withColumn("suggested_type_id", F.col("suggestion").cast("long"))
-        .select("request_id", "stated_type_id", "suggested_type_id")
-        .checkpoint()
-    )
-    figures = (
-        suggestions.where(F.col("stated_type_id").isNotNull())
-        .groupBy("stated_type_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("suggested_type_id") == F.col("stated_type_id")).alias("hits"),
+
+    with new_version(spark, output_dir, paths) as version:
+        answers = questions.withColumn("suggestion", F.lit(None))
+        if indexer.labels:
+            stages = [
+                HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
+                NaiveBayes(smoothing=0.05),
+                IndexToString(inputCol="prediction", outputCol="suggestion", labels=indexer.labels),
+            ]
+            model = Pipeline(stages=stages).fit(indexer.transform(training))
+            model.save(f"{version}/model")
+            answers = model.transform(questions)
+
+        suggestions = (
+            answers.withColumn("suggested_type_id", F.col("suggestion").cast("long"))
+            .select("request_id", "stated_type_id", "suggested_type_id")
+            .checkpoint()
         )
-        .agg(
-            F.sum("requests").alias("test_rows"),
-            (F.sum("hits") / F.sum("requests")).alias("accuracy"),
-            (F.max("requests") / F.sum("requests")).alias("baseline_accuracy"),
+        figures = (
+            suggestions.where(F.col("stated_type_id").isNotNull())
+            .groupBy("stated_type_id")
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(F.col("suggested_type_id") == F.col("stated_type_id")).alias("hits"),
+            )
+            .agg(
+                F.sum("requests").alias("test_rows"),
+                (F.sum("hits") / F.sum("requests")).alias("accuracy"),
+                (F.max("requests") / F.sum("requests")).alias("baseline_accuracy"),
+            )
         )
-    )
-
-    with new_version(spark, output_dir) as version:
-        model.save(f"{version}/model")
         figures.write.parquet(f"{version}/figures.parquet")
     return suggestions
 
@@ -249,14 +270,17 @@ def forecast_daily_jobs(
     output_dir: str | None = None,
     cut_off: date = date(2022, 4, 1),
     horizon_days: int = 91,
+    half_life_days: int = 365,
 ) -> DataFrame:
     """Forecast daily job counts by kind of work from ``cut_off`` on, beside what really happened.
 
-    The weekly volume of the last two years is fitted with a straight trend and a yearly wave that
-    grows with it. It is then shared out by each weekday's and each type's part of those weeks.
-    Writes ``forecast`` and ``figures``.
+    The weekly volume of all history is fitted with a straight trend and a yearly wave that grows
+    with it. It is then shared out by each weekday's and each type's part. Jobs count half for every
+    ``half_life_days`` of age, and a penalty keeps the wave flat until the history is long enough to
+    show it. Writes ``forecast`` and ``figures``.
     """
-    jobs = spark.read.schema(schemas.JOBS).parquet(f"{input_dir}/jobs.parquet")
+    paths = table_paths(spark, input_dir)
+    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     ensure_checkpoint_dir(spark)
 
     # Days are counted from the cut-off, so history is negative. One pass leaves a row per type and
@@ -268,38 +292,59 @@ def forecast_daily_jobs(
         .checkpoint()
     )
     history = daily.where(F.col("day") < 0)
-    history_days = -(history.agg(F.min("day")).first()[0] or -1)
-    weeks = max(1, min(104, history_days // 7))
-    recent = history.where(F.col("day") >= -7 * weeks)
-    recent_jobs = recent.agg(F.sum("jobs")).first()[0] or 1
+    first_day, last_day = (day or -1 for day in history.agg(F.min("day"), F.max("day")).first())
+    recency = F.pow(0.5, F.greatest(last_day - F.col("day"), F.lit(0)) / half_life_days)
+    counted_jobs = F.sum(F.col("jobs") * recency)
+    all_jobs = history.agg(counted_jobs).first()[0] or 1
+
+    # A run of weeks without jobs is one observation, at its middle, that weighs little more than
+    # one week. So the centuries since a mistyped year don't pass for a slump. The window sees one
+    # row per week.
+    week, next_week = F.col("week"), F.col("next_week")
+    covered = F.least((7 * week + 7 - first_day) / 7, F.lit(1))
+    busy_weeks = (
+        history.select(F.floor(F.col("day") / 7).alias("week"), "jobs")
+        # The last week is always an observation, even without jobs.
+        .union(spark.range(-1, 0, numPartitions=1).withColumn("jobs", F.lit(0)))
+        .groupBy("week")
+        .agg(F.sum("jobs").alias("jobs"))
+        .withColumn("next_week", F.lead("week").over(Window.orderBy("week")))
+    )
+    idle_runs = busy_weeks.where(next_week > week + 1).select(
+        3.5 * (week + next_week) + 3, F.lit(0), F.log2(next_week - week)
+    )
+    weekly = (
+        busy_weeks.select(7 * week + 3, F.col("jobs") / covered, covered)
+        .union(idle_runs)
+        .toDF("day", "label", "weight")
+        .withColumn("weight", F.col("weight") * recency)
+        .checkpoint()
+    )
 
+    # The trend is scaled up, so that the penalty all but spares it.
     years = F.col("day") / 365.25
     waves = [F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
-    # A trend needs some weeks to show, and telling a season from it takes a year and a half.
-    terms = [years if weeks >= 13 else F.lit(0.0)]
-    if weeks >= 78:
-        terms += waves + [years * wave for wave in waves]
+    terms = [10 * years, *waves, *[years * wave for wave in waves]]
     terms = {f"term_{i}": term for i, term in enumerate(terms)}
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
 
-    weekly_jobs = recent.groupBy(F.floor(F.col("day") / 7).alias("id")).agg(F.sum("jobs"))
-    weekly = (
-        spark.range(-weeks, 0, numPartitions=1)
-        .join(weekly_jobs.toDF("id", "jobs"), "id", "left")
-        .select((7 * F.col("id") + 3).alias("day"), F.zeroifnull("jobs").alias("label"))
-        .checkpoint()
+    # MLlib divides the penalty by the labels' spread and the errors by the total weight. Undoing
+    # both makes the penalty worth one recent week, whatever the size of the firm.
+    moments = [F.sum(F.col("weight") * F.col("label") ** power) for power in range(3)]
+    weight, total, squares = weekly.agg(*moments).first()
+    spread = math.sqrt(max(squares / weight - (total / weight) ** 2, 0))
+    regression = LinearRegression(
+        solver="normal", weightCol="weight", regParam=spread / weight, standardization=False
     )
-    regression = LinearRegression(solver="normal", regParam=0.001)
     volume = regression.fit(assembler.transform(weekly.withColumns(terms)))
 
     weekday = F.pmod("day", F.lit(7)).alias("weekday")
-    weekday_shares = recent.groupBy(weekday).agg((F.sum("jobs") / recent_jobs).alias("day_share"))
-    recent_of_type = F.sum(F.when(F.col("day") >= -7 * weeks, F.col("jobs")))
+    weekday_shares = history.groupBy(weekday).agg((counted_jobs / all_jobs).alias("day_share"))
     days_ahead = (
         history.groupBy("type_id")
         .agg(
-            (recent_of_type / recent_jobs).alias("type_share"),
-            (F.sum("jobs") / history_days).alias("baseline_jobs"),
+            (counted_jobs / all_jobs).alias("type_share"),
+            (F.sum("jobs") / -first_day).alias("baseline_jobs"),
         )
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .select("*", weekday)
@@ -315,7 +360,7 @@ def forecast_daily_jobs(
         "baseline_jobs",
     )
 
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         forecast.write.parquet(f"{version}/forecast.parquet")
         forecast = spark.read.schema(forecast.schema).parquet(f"{version}/forecast.parquet")
         actual = F.col("actual_jobs")
@@ -332,11 +377,12 @@ def cluster_material_profiles(
 ) -> DataFrame:
     """Group jobs by their mix of cables and conduits, to design a few standard kits.
 
-    A job's profile is each length's part of the total. K-means is trained on profiles rounded to
-    steps of 2% and weighted by their number of jobs, so its many passes don't grow with the table.
-    Every job then joins the nearest kit. Writes each kit's mean profile and size as ``kits``.
+    A job's profile is each length's part of the total. K-means is trained on the different
+    profiles, weighted by their number of jobs. Every job then joins the nearest kit. Writes each
+    kit's mean profile and size as ``kits``.
     """
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(f"{input_dir}/expendables.parquet")
+    paths = table_paths(spark, input_dir)
+    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
     ensure_checkpoint_dir(spark)
 
     profiles = (
@@ -345,24 +391,26 @@ def cluster_material_profiles(
         .withColumns({name: F.col(name) / F.col("total_length") for name in LENGTH_COLUMNS})
     )
     assembler = VectorAssembler(inputCols=LENGTH_COLUMNS, outputCol="features")
-    rounded = [(F.rint(F.col(name) * 50) / 50).alias(name) for name in LENGTH_COLUMNS]
-    cells = profiles.groupBy(*rounded).count().orderBy(*LENGTH_COLUMNS)
-    cells = assembler.transform(cells).checkpoint()
+    distinct = profiles.groupBy(*LENGTH_COLUMNS).count().orderBy(*LENGTH_COLUMNS)
+    distinct = assembler.transform(distinct).checkpoint()
+    [spread] = distinct.agg(F.sqrt(sum(F.var_pop(name) for name in LENGTH_COLUMNS))).first()
 
-    if cells.isEmpty():
+    if not spread:
         members = profiles.withColumn("kit", F.lit(0))
     else:
         # K-means can settle on a poor split, so the best of a few starts is kept. The row solver is
         # the one that copes with fewer distinct profiles than kits.
-        k_means = KMeans(k=kits, weightCol="count", predictionCol="kit", tol=0.002, solver="row")
-        models = [k_means.setSeed(seed).fit(cells) for seed in range(3)]
+        k_means = KMeans(
+            k=kits, weightCol="count", predictionCol="kit", tol=0.005 * spread, solver="row"
+        )
+        models = [k_means.setSeed(seed).fit(distinct) for seed in range(3)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         members = best.transform(assembler.transform(profiles))
 
     mean_profiles = members.groupBy("kit").agg(
         F.count("*").alias("jobs"), *[F.avg(name).alias(f"mean_{name}") for name in LENGTH_COLUMNS]
     )
-    with new_version(spark, output_dir) as version:
+    with new_version(spark, output_dir, paths) as version:
         mean_profiles.write.parquet(f"{version}/kits.parquet")
     mean_profiles = spark.read.schema(mean_profiles.schema).parquet(f"{version}/kits.parquet")
 

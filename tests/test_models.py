@@ -71,7 +71,7 @@ def test_proposed_prices_beat_the_median(spark, folder, tmp_path):
     baseline_error = (cost - cost[rows.split_name == "train"].median())[tested].abs().mean()
     assert tested.sum() >= 100 and error <= 0.45 * baseline_error
     assert read_rows(version, "figures")[0]["mean_error"] == pytest.approx(error)
-    assert PipelineModel.load(f"{version}/model").stages[-1].numFeatures == 7
+    assert PipelineModel.load(f"{version}/model").stages[-2].numFeatures == 7
 
 
 def test_risk_ranks_unpaid_jobs_and_is_calibrated(spark, folder, tmp_path):
@@ -166,3 +166,53 @@ def test_models_cope_with_a_single_odd_job(spark, messy, tmp_path):
     assert models.cluster_material_profiles(spark, folder).collect() == [(1, 5 * 32767, 0, 0.0)]
     forecast = [row.forecast_jobs for row in models.forecast_daily_jobs(spark, folder).collect()]
     assert len(forecast) == 91 and all(0 <= jobs <= 1 for jobs in forecast)
+
+
+def test_a_rare_costly_material_is_priced_and_the_saved_model_takes_raw_rows(spark, tmp_path):
+    rng = random.Random(1)
+    jobs = []
+    for i in range(3000):
+        job = {"id": i, "job_id": i, "type_id": 5, "job_date": date(2021, 1, 1 + i % 31)}
+        job |= {"utp": rng.randrange(100), "av": rng.randrange(50, 100) if i % 143 == 0 else 0}
+        jobs.append(job | {"job_cost": 500 + 10 * job["utp"] + 20_000 * job["av"]})
+    folder = write_books(tmp_path / "in", jobs=jobs, expendables=jobs, costs=jobs)
+
+    rows = models.predict_manual_costs(spark, folder, str(tmp_path)).collect()
+
+    assert all(row.predicted_cost == pytest.approx(float(row.job_cost), rel=0.01) for row in rows)
+    columns = ", ".join(f"{name} int" for name in [*LENGTH_COLUMNS, "camera", "crew_size"])
+    raw = spark.createDataFrame([(50, None, -3, None, None, None, None)], columns)
+    saved = PipelineModel.load(f"{latest_version(spark, str(tmp_path))}/model")
+    assert saved.transform(raw).first().predicted_cost == pytest.approx(1000, rel=0.01)
+
+
+def test_close_profiles_are_told_apart(spark, tmp_path):
+    even = dict.fromkeys(LENGTH_COLUMNS, 1000)
+    rows = [{"id": i, "job_id": i, **even, LENGTH_COLUMNS[i % 4]: 1003} for i in range(200)]
+
+    folder = write_books(tmp_path, expendables=rows)
+    kits = models.cluster_material_profiles(spark, folder).collect()
+
+    assert len({(row.job_id % 4, row.kit) for row in kits}) == len({row.kit for row in kits}) == 4
+
+
+def test_old_history_reaches_the_forecast_and_a_mistyped_year_does_no_harm(spark, tmp_path):
+    def mean_forecast(name, days):
+        jobs = [{"id": i, "type_id": 1, "job_date": day} for i, day in enumerate(days)]
+        forecast = models.forecast_daily_jobs(spark, write_books(tmp_path / name, jobs=jobs))
+        return np.mean([row.forecast_jobs for row in forecast.collect()])
+
+    days = [date(2022, 3, 31) - timedelta(age) for age in range(4 * 365)]
+
+    assert mean_forecast("mistyped", [*days * 3, date(202, 5, 1)]) == pytest.approx(3, rel=0.02)
+    assert mean_forecast("once busier", days * 3 + days[3 * 365 :] * 6) < 2.8
+
+
+def test_figures_are_published_even_with_nothing_to_learn(spark, tmp_path):
+    paid = [dict(id=day, type_id=5, job_date=date(2021, 1, day), is_paid=True) for day in (1, 30)]
+    folder = write_books(tmp_path / "in", jobs=paid)
+
+    for job in (models.predict_manual_costs, models.predict_unpaid_jobs, models.suggest_job_type):
+        job(spark, folder, str(tmp_path / job.__name__))
+
+        assert len(read_rows(latest_version(spark, str(tmp_path / job.__name__)), "figures")) == 1
