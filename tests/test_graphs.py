@@ -18,7 +18,8 @@ def test_a_long_chain_and_a_large_star_become_stars_on_their_lowest_ids(spark):
 
 
 def test_an_aggregate_is_repeated_for_just_the_salts_of_its_rows(spark):
-    rows = spark.range(3000).select(F.least("id", F.lit(10)).alias("key"), salt_of("id").alias("salt"))
+    key = F.least("id", F.lit(10))
+    rows = spark.range(3000).select(key.alias("key"), salt_of("id").alias("salt"))
 
     repeated = rows.groupBy("key").agg(salts_used("salt").alias("salts"))
 
