@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,9 @@ FURNITURE_WORDS = DISCUSSION_WORDS | set(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Words by which a class marks a header as the article's own, as in "entry-header".
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
 # The first words of classes that describe a state or a topic, such as "has-sidebar" or "tag-ads".
 MODIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 
@@ -163,13 +167,17 @@ def is_furniture(node: Node, body: Node) -> bool:
     signs = (node.words & FURNITURE_WORDS) | ({node.tag} & FURNITURE)
     if not signs or node.tag in HEADINGS:
         return False
-    if signs == {"header"} and node.parent.article and node.landmarks:
+    parent = node.parent
+    is_labelled = ARTICLE_WORDS & (node.words | parent.words)
+    in_article = parent.article or parent.tag == "main" or is_labelled
+    if signs == {"header"} and in_article and node.landmarks:
         # Of an article's own header, the headline stays.
         for child in node.children:
             child.dropped |= not child.landmarks
         return False
-    wraps_page = node.landmarks and 2 * node.chars > body.chars and node.tag != "header"
-    return not wraps_page or not signs.isdisjoint(DISCUSSION_WORDS)
+    # A form, or an element with a class such as "sidebar-layout", may wrap the article itself.
+    may_wrap = node.tag not in FURNITURE - {"form"} and signs.isdisjoint(DISCUSSION_WORDS)
+    return not (may_wrap and node.landmarks and 4 * node.chars > body.chars)
 
 
 def is_link_box(node: Node) -> bool:
@@ -189,11 +197,20 @@ def composite_density(node: Node, body: Node) -> float:
 
 def select_content(nodes: list[Node]) -> list[Node]:
     """Choose the subtrees that make up the article."""
+    headings = [node for node in nodes if node.tag in ("h1", "h2") and node.density]
+    headlines = {node for node in headings if node.tag == "h1"} or set(headings[:1])
+    titled = set()
+    for parent in {node.parent for node in headlines}:
+        # The text under a headline lies beside it, or in the element that follows it.
+        beside = [node for node in parent.children if node.density]
+        titled.update(after for node, after in pairwise(beside) if node in headlines)
+        if any(node.tag in ("p", "") for node in beside):
+            titled.add(parent)
 
     def weight(node: Node) -> float:
         # An article element or a headline outweighs a somewhat longer thread of comments.
-        titled = node.article or any(child.tag == "h1" for child in node.children)
-        return node.density_sum * (4 if titled else 1) if node.tag in CONTAINERS else 0
+        bonus = 4 if node.article or node in titled else 1
+        return node.density_sum * bonus if node.tag in CONTAINERS else 0
 
     top = max(nodes, key=weight)
     if top.article:
@@ -206,7 +223,7 @@ def select_content(nodes: list[Node]) -> list[Node]:
 
     # The headline may stand a little before the text, with a lead or earlier sections between.
     nearby = nodes[path[:3][-1].start : top.start] if not top.landmarks else []
-    headline = next((node for node in reversed(nearby) if node.tag == "h1" and node.density), None)
+    headline = next((node for node in reversed(nearby) if node in headlines), None)
     selected = [top, headline] if headline else [top]
     for step in path[:-1]:
         for branch in step.parent.children:

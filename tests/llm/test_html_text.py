@@ -27,6 +27,10 @@ LAYOUTS = {
         </div></div><div id="comments">{COMMENTS * 9}</div><div id="sidebar">{FIRST}</div></div>""",
     "nameless divs": f"""<div><ul>{LINKS}</ul></div><div>{NOTICE}</div>
         <div><div><h1>Flood</h1>{BODY}</div><div>{COMMENTS}</div></div><div>{NOTICE}</div>""",
+    "long thread": f"""<div>{NOTICE}</div><div><h2>Flood</h2><div>{BODY}</div>
+        <div><h2>Your say</h2>{COMMENTS * 4}</div></div>""",
+    "misleading classes": f"""<div class="sidebar-layout"><div><div class="entry-header"><h1>Flood
+        </h1></div>{BODY}</div></div><div class="comments">{COMMENTS * 3}</div>""",
     "split": f"""<ul>{LINKS}</ul><div><h1>Flood</h1><div class="part"><p>{FIRST}<p>It rained.</div>
         <div><a href="/buy">{NOTICE}</a></div><div class="part"><p>{SECOND}</div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>Flood</h2>{BODY}<tr><td>{NOTICE}</table>",
