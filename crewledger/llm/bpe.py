@@ -20,6 +20,11 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from crewledger.llm.batches import WordCache, runs, text_slices
 
+Batches = Iterator[pa.RecordBatch]
+
+ENCODED = StructField("token_ids", ArrayType(IntegerType()))
+DECODED = StructField("decoded", BinaryType())
+
 # The GPT-2 pattern that splits a text into the words that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -99,80 +104,120 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end > 0]
 
 
-def encode_texts(
-    docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN
-) -> DataFrame:
-    """Replace the column ``text`` by ``token_ids``, the ids that tiktoken gives for ordinary text.
-
-    Every row gives one row, repeated ones too, and an empty table an empty one. A null or empty
-    text has no ids, and a text of any length is encoded whole. Of two pairs with equal rank the
-    left one is merged first. Other columns pass through; one named ``token_ids`` is replaced.
-    """
-    ranks = read_ranks(ranks_path)
-    byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    # Two tokens merge wherever their bytes together are a token.
-    merge_rows = [
+def merge_table(ranks: dict[bytes, int]) -> pa.Table:
+    """List the pairs that merge: any two tokens whose bytes together are a token."""
+    rows = [
         (ranks[token[:cut]], ranks[token[cut:]], rank)
         for token, rank in ranks.items()
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     ]
-    merge_columns = np.array(merge_rows, np.int32).reshape(-1, 3).T.copy()
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_columns))
-
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, merge_columns = shared.value
-        known_words = pa.array(list(ranks), pa.binary())
-        known_tokens = np.fromiter(ranks.values(), np.int32)
-        database = duckdb.connect(config={"threads": 1})
-        merges = pa.table(list(merge_columns), names=["token", "following", "rank"])
-        database.from_arrow(merges).create("merges")
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            words = words.cast(pa.binary())
-            lengths = pc.binary_length(words).to_numpy()
-            places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
-
-            # As in tiktoken, a word that is a token needs no merging.
-            owners, tokens = [np.flatnonzero(places >= 0)], [known_tokens[places[places >= 0]]]
-
-            to_merge = np.flatnonzero((places < 0) & (lengths <= LONG_WORD)).astype(np.int32)
-            for run in runs(lengths[to_merge], 400_000):
-                chosen = to_merge[run]
-                content = b"".join(words.take(chosen).to_pylist())
-                token = byte_tokens[np.frombuffer(content, np.uint8)]
-                following = np.roll(token, -1)
-                following[np.cumsum(lengths[chosen]) - 1] = -1
-                word_bytes = {
-                    "word": np.repeat(chosen, lengths[chosen]),
-                    "position": np.arange(len(token), dtype=np.int32),
-                    "token": token,
-                    "following": following,
+    columns = np.array(rows, np.int32).reshape(-1, 3).T
+    return pa.table(list(columns), names=["token", "following", "rank"])
+
+
+def encode_batches(
+    batches: Batches, ranks: dict[bytes, int], merges: pa.Table, pattern: str
+) -> Batches:
+    """Replace ``text`` by ``token_ids`` in the batches of one partition."""
+    byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    known_words = pa.array(list(ranks), pa.binary())
+    known_tokens = np.fromiter(ranks.values(), np.int32)
+    database = duckdb.connect(config={"threads": 1})
+    database.from_arrow(merges).create("merges")
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        words = words.cast(pa.binary())
+        lengths = pc.binary_length(words).to_numpy()
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
+
+        # As in tiktoken, a word that is a token needs no merging.
+        owners, tokens = [np.flatnonzero(places >= 0)], [known_tokens[places[places >= 0]]]
+
+        to_merge = np.flatnonzero((places < 0) & (lengths <= LONG_WORD)).astype(np.int32)
+        for run in runs(lengths[to_merge], 200_000):
+            chosen = to_merge[run]
+            content = b"".join(words.take(chosen).to_pylist())
+            token = byte_tokens[np.frombuffer(content, np.uint8)]
+            following = np.roll(token, -1)
+            following[np.cumsum(lengths[chosen]) - 1] = -1
+            word_bytes = {
+                "word": np.repeat(chosen, lengths[chosen]),
+                "position": np.arange(len(token), dtype=np.int32),
+                "token": token,
+                "following": following,
+            }
+            database.register("word_bytes", pa.table(word_bytes))
+            merged = database.sql(CONTRACT_PAIRS).fetchnumpy()
+            owners.append(merged["word"])
+            tokens.append(merged["token"])
+
+        for word in np.flatnonzero((places < 0) & (lengths > LONG_WORD)):
+            tokens.append(np.array(merge_long_word(words[word].as_py(), ranks), np.int32))
+            owners.append(np.full(len(tokens[-1]), word))
+
+        owners, tokens = np.concatenate(owners), np.concatenate(tokens)
+        offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(words))))
+        return pa.ListArray.from_arrays(offsets, tokens[np.argsort(owners, kind="stable")])
+
+    split = regex.compile(pattern).findall
+    cache = WordCache(encode_words)
+    with database:
+        for batch in text_slices(batches, 2 << 20):
+            words = (split(text or "") for text in batch["text"].to_pylist())
+            token_ids = cache.encode(pa.array(words, pa.list_(pa.string())))
+            yield batch.drop_columns("text").append_column("token_ids", token_ids)
+
+
+def decode_batches(batches: Batches, ranks: dict[bytes, int]) -> Batches:
+    """Add ``decoded`` to the batches of one partition."""
+    vocabulary = pa.table(
+        {"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}
+    )
+    with duckdb.connect(config={"threads": 1}) as database:
+        database.from_arrow(vocabulary).create("vocabulary")
+        for batch in batches:
+            lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
+            for run in runs(lengths, 200_000):
+                rows = np.arange(run.start, run.stop, dtype=np.int32)
+                tokens = batch["token_ids"][run].flatten()
+                row_tokens = {
+                    "row": np.repeat(rows, lengths[run]),
+                    "position": np.arange(len(tokens), dtype=np.int32),
+                    "token": tokens,
                 }
-                database.register("word_bytes", pa.table(word_bytes))
-                merged = database.sql(CONTRACT_PAIRS).fetchnumpy()
-                owners.append(merged["word"])
-                tokens.append(merged["token"])
+                database.register("row_tokens", pa.table(row_tokens))
+                by_row = dict(database.sql(CONCATENATE_TOKENS).fetchall())
+                decoded = pa.array([by_row.get(row, b"") for row in rows.tolist()], pa.binary())
+                yield batch[run].append_column("decoded", decoded)
+
+
+def encode_texts(
+    docs: DataFrame,
+    ranks_path: str | None = None,
+    pattern: str = SPLIT_PATTERN,
+    and_decode: bool = False,
+) -> DataFrame:
+    """Replace the column ``text`` by ``token_ids``, the ids that tiktoken gives for ordinary text.
 
-            for word in np.flatnonzero((places < 0) & (lengths > LONG_WORD)):
-                tokens.append(np.array(merge_long_word(words[word].as_py(), ranks), np.int32))
-                owners.append(np.full(len(tokens[-1]), word))
+    With ``and_decode`` the same task also decodes them, as ``decode_tokens`` would.
 
-            owners, tokens = np.concatenate(owners), np.concatenate(tokens)
-            offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(words))))
-            return pa.ListArray.from_arrays(offsets, tokens[np.argsort(owners, kind="stable")])
+    Every row gives one row, repeated ones too, and an empty table an empty one. A null or empty
+    text has no ids, and a text of any length is encoded whole. Of two pairs with equal rank the
+    left one is merged first. Other columns pass through; one named like a result is replaced.
+    """
+    ranks = read_ranks(ranks_path)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
-        split = regex.compile(pattern).findall
-        cache = WordCache(encode_words)
-        with database:
-            for batch in text_slices(batches, 4 << 20):
-                words = (split(text or "") for text in batch["text"].to_pylist())
-                token_ids = cache.encode(pa.array(words, pa.list_(pa.string())))
-                yield batch.drop_columns("text").append_column("token_ids", token_ids)
+    def encode_partition(batches: Batches) -> Batches:
+        ranks, merges = shared.value
+        encoded = encode_batches(batches, ranks, merges, pattern)
+        return decode_batches(encoded, ranks) if and_decode else encoded
 
-    docs = docs.drop("token_ids").withColumn("text", F.col("text").cast("string"))
-    added = StructField("token_ids", ArrayType(IntegerType()))
-    return docs.mapInArrow(encode_partition, StructType([*docs.drop("text").schema, added]))
+    added = [ENCODED, DECODED] if and_decode else [ENCODED]
+    docs = docs.drop(*[field.name for field in added])
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return docs.mapInArrow(encode_partition, StructType([*docs.drop("text").schema, *added]))
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -182,40 +227,18 @@ def decode_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFram
     give no bytes, and a list with a null or unknown id gives null. Every row gives one row. Other
     columns pass through; one named ``decoded`` is replaced.
     """
-    ranks = read_ranks(ranks_path)
-    vocabulary = pa.table(
-        {"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}
-    )
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with duckdb.connect(config={"threads": 1}) as database:
-            database.from_arrow(shared.value).create("vocabulary")
-            for batch in batches:
-                lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
-                for run in runs(lengths, 400_000):
-                    rows = np.arange(run.start, run.stop, dtype=np.int32)
-                    tokens = batch["token_ids"][run].flatten()
-                    row_tokens = {
-                        "row": np.repeat(rows, lengths[run]),
-                        "position": np.arange(len(tokens), dtype=np.int32),
-                        "token": tokens,
-                    }
-                    database.register("row_tokens", pa.table(row_tokens))
-                    by_row = dict(database.sql(CONCATENATE_TOKENS).fetchall())
-                    decoded = pa.array([by_row.get(row, b"") for row in rows.tolist()], pa.binary())
-                    yield batch[run].append_column("decoded", decoded)
-
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     encoded = encoded.drop("decoded")
-    added = StructField("decoded", BinaryType())
-    return encoded.mapInArrow(decode_partition, StructType([*encoded.schema, added]))
+    return encoded.mapInArrow(
+        lambda batches: decode_batches(batches, ranks.value), StructType([*encoded.schema, DECODED])
+    )
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again; return its token count and both digests."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text")
 
-    decoded = decode_tokens(encode_texts(docs, ranks_path), ranks_path)
+    decoded = encode_texts(docs, ranks_path, and_decode=True)
 
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
