@@ -22,8 +22,11 @@ from crewledger.sources.versions import ensure_checkpoint_dir
 
 WILDCARD = "<*>"
 
-# What marks a token as variable: a digit, or the sign of a mail or web address.
-VARIABLE_SIGN = r"(?:[0-9@]|://)"
+# A token is variable if it has a digit, or the sign of a mail or web address.
+VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
+
+# What separates tokens besides the plain space.
+OTHER_SPACES = r"\t\x0B\f\r\x85\xA0"
 
 
 def with_shape(lines: DataFrame) -> DataFrame:
@@ -32,13 +35,13 @@ def with_shape(lines: DataFrame) -> DataFrame:
     A line with no word besides its variable tokens, such as a row of figures, stays as it is.
     """
     line, masked = F.col("line"), F.col("masked")
-    variable_token = rf"(?<![^ ])[^ ]*?{VARIABLE_SIGN}[^ ]*"
+    # Few lines need either replacement, and a search for single characters tells so far faster.
+    is_ragged = line.contains("  ") | line.rlike(f"[{OTHER_SPACES}]")
+    respaced = F.when(is_ragged, F.regexp_replace(line, f"[ {OTHER_SPACES}]+", " ")).otherwise(line)
+    may_vary = line.rlike("[0123456789@/]")
     return (
-        lines.withColumn("line", F.trim(F.regexp_replace(line, r"[\h\v]{2,}|[\h\v&&[^ ]]", " ")))
-        .withColumn(
-            "masked",
-            F.when(line.rlike(VARIABLE_SIGN), F.regexp_replace(line, variable_token, WILDCARD)),
-        )
+        lines.withColumn("line", F.trim(respaced))
+        .withColumn("masked", F.when(may_vary, F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD)))
         .withColumn("shape", F.when(masked.rlike(r"\p{L}"), masked).otherwise(line))
         .drop("line", "masked")
     )
@@ -168,7 +171,7 @@ def drop_recurring_lines(
         docs.join(wanted, row_hash == wanted["row_key"])
         .select(text_lines.alias("lines"), wanted["wanted"])
         .select(F.inline(fetched))
-        .dropDuplicates(["shape_key"])
+        .distinct()
         .transform(with_shape)
     )
     templates = shapes.join(
