@@ -26,7 +26,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
 
 
 class WordCache:
-    """Token ids of the words that a task has met, so that each distinct word is encoded once.
+    """Token ids of the words met so far, so that each distinct word is encoded once.
 
     ``encode_words`` maps an array of words to their lists of ids. The cache starts afresh when it
     outgrows ``max_bytes``, which costs time but changes no result.
@@ -44,7 +44,10 @@ class WordCache:
             self.words, self.ids = self.words[:0], self.ids[:0]
 
         words = texts.flatten().cast(pa.string()).dictionary_encode()
-        places = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy().copy()
+        # The cache is looked up in the texts' words, because a hash table of those is the smaller.
+        matches = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unknown = np.flatnonzero(places < 0)
         if len(unknown):
             places[unknown] = len(self.words) + np.arange(len(unknown))

@@ -121,7 +121,7 @@ def decode_block(block: dict, frequencies: np.ndarray) -> np.ndarray:
 
 
 def tokenize(
-    batches: Iterator[pa.RecordBatch], definition: str, table_tokens: int
+    batches: Iterator[pa.RecordBatch], definition: str, memo: dict, table_tokens: int
 ) -> Iterator[pa.Table]:
     """Replace ``text`` by ``ids``, and regroup rows into tables of about ``table_tokens`` ids."""
     tokenizer = Tokenizer.from_str(definition)
@@ -144,7 +144,7 @@ def tokenize(
     # A tokenizer that drops white space gives a word the same ids wherever it stands.
     probe = "One two,  three\n\tfour. "
     by_word = encode(probe) == list(chain.from_iterable(map(encode, probe.split())))
-    cache = WordCache(encode_words)
+    cache = memo.setdefault("words", WordCache(encode_words))
 
     held, n_held = [], 0
     for batch in text_slices(batches, 4 << 20):
@@ -179,10 +179,12 @@ def write_token_files(
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
+    # A Python worker keeps its copy of a broadcast from task to task, and so the words it has met.
+    memo = spark.sparkContext.broadcast({})
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for table in tokenize(batches, definition.value, table_tokens):
+        for table in tokenize(batches, definition.value, memo.value, table_tokens):
             lengths = pc.list_value_length(table["ids"]).to_numpy()
             tokens = np.insert(pc.list_flatten(table["ids"]).to_numpy(), lengths.cumsum(), end_id)
             lengths = lengths + 1
