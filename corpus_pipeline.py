@@ -80,9 +80,20 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row's text into ``token_ids``; none if it is null or empty."""
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Turn every row's text into ``token_ids``; ``round_trips`` says that they decode to it again.
+
+    A null or empty text has no ids. Repeated rows are encoded alike. Extra columns are dropped.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), and_decode=True)
+    return encoded.select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips"),
+    )
 
 
 STAGES = [
