@@ -28,6 +28,7 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     assert set(mixed) < set(distinct) and len(set(mixed)) < len(mixed)
     decoded = [(row.doc_id, row.decoded.decode()) for row in decode_tokens(result).collect()]
     assert Counter(decoded) == Counter((row.doc_id, row.text) for row in mixed)
+    assert result.where(~F.col("round_trips")).isEmpty()
 
 
 @pytest.mark.parametrize(
