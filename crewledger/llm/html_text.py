@@ -88,7 +88,8 @@ class PageTree(HTMLParser):
         self.nodes = [Node("body", None, 0)]
         self.stack = self.nodes[:]
         self.depths = defaultdict(list)
-        self.feed(html)
+        # Python refuses to read thousands of digits, and eight are already beyond any character.
+        self.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
         self.close()
 
     def add(self, tag: str, **details) -> Node:

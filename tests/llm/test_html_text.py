@@ -51,6 +51,7 @@ def test_references_white_space_and_blocks():
     page = "<article> a&amp;b\n <b>c</b>d&nbsp;&#233;<!-- no --><br>e<p>f <a href=x>g</a></p>h"
 
     assert main_text(page) == "a&b cd é\ne\nf g\nh"
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
 
 def test_deep_and_long_pages_are_read_whole():
