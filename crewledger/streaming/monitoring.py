@@ -21,6 +21,8 @@ from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import (
     as_pattern,
     ensure_checkpoint_dir,
+    latest_version,
+    new_version,
     rows_so_far,
     scratch_folder,
     table_paths,
@@ -33,12 +35,11 @@ def stream_open_month_pay(
     """Keep each worker's running net and gross pay for the months that aren't closed yet.
 
     Each batch adds its wages to the totals that the one before left in ``totals_by_batch``, and
-    replaces ``open_month_pay`` with the outcome. A month leaves that table once it is closed, even
-    if no wage has arrived since. Returns the table.
+    publishes the outcome as a new version of ``open_month_pay``. A month leaves that table once it
+    is closed, even if no wage has arrived since. Returns the newest version.
     """
     paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
-    totals_path = f"{output_dir}/open_month_pay.parquet"
     by_batch_path = f"{output_dir}/totals_by_batch.parquet"
     totals_schema = StructType.fromDDL(
         "worker_id long, month_start date, wage_rows long, "
@@ -56,6 +57,12 @@ def stream_open_month_pay(
         & (F.month("month_start") == F.col("month_no"))
     )
 
+    def publish(batch_id: int) -> None:
+        totals = rows_so_far(spark, f"{by_batch_path}/batch_id={batch_id}", totals_schema)
+        with new_version(spark, output_dir) as version:
+            still_open = totals.join(closings, is_closed, "left_anti")
+            still_open.write.parquet(f"{version}/open_month_pay.parquet")
+
     def update(wages: DataFrame, batch_id: int) -> None:
         jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
         job_months = jobs.where(F.col("job_date").isNotNull()).select(
@@ -78,10 +85,9 @@ def stream_open_month_pay(
             .write.mode("overwrite")
             .parquet(f"{by_batch_path}/batch_id={batch_id}")
         )
-        totals = spark.read.schema(totals_schema).parquet(f"{by_batch_path}/batch_id={batch_id}")
-        totals.write.mode("overwrite").parquet(totals_path)
+        publish(batch_id)
 
-    (
+    stream = (
         spark.readStream.schema(schemas.WAGES)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(as_pattern(paths["wages"]))
@@ -89,15 +95,14 @@ def stream_open_month_pay(
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
-        .awaitTermination()
     )
+    stream.awaitTermination()
 
-    totals = rows_so_far(spark, totals_path, totals_schema)
-    if not totals.join(closings, is_closed, "left_semi").isEmpty():
-        ensure_checkpoint_dir(spark)
-        still_open = totals.join(closings, is_closed, "left_anti").checkpoint()
-        still_open.write.mode("overwrite").parquet(totals_path)
-    return rows_so_far(spark, totals_path, totals_schema)
+    if not any(progress.numInputRows for progress in stream.recentProgress):
+        batches = rows_so_far(spark, by_batch_path, StructType([*totals_schema, schemas.BATCH_ID]))
+        publish(batches.agg(F.max("batch_id")).first()[0] or 0)
+    version = latest_version(spark, output_dir)
+    return spark.read.schema(totals_schema).parquet(f"{version}/open_month_pay.parquet")
 
 
 def stream_late_wages(
@@ -152,12 +157,11 @@ def stream_request_volume(
     """Count deliveries, distinct requests, and back-dated and undated jobs per hour of receipt.
 
     Appends each batch's new request ids to ``seen_requests``, which tells a late copy from a new
-    request, and adds its counts to those in ``volume_by_batch``. Keeps ``hourly_volume`` current,
-    and returns it.
+    request, and adds its counts to those in ``volume_by_batch``. Each batch publishes a new
+    version of ``hourly_volume``. Returns the newest.
     """
     paths = table_paths(spark, input_dir)
     output_dir = output_dir or scratch_folder(spark)
-    volume_path = f"{output_dir}/hourly_volume.parquet"
     by_batch_path = f"{output_dir}/volume_by_batch.parquet"
     seen_path = f"{output_dir}/seen_requests.parquet"
     volume_schema = StructType.fromDDL(
@@ -210,7 +214,8 @@ def stream_request_volume(
             .parquet(f"{by_batch_path}/batch_id={batch_id}")
         )
         volume = spark.read.schema(volume_schema).parquet(f"{by_batch_path}/batch_id={batch_id}")
-        volume.write.mode("overwrite").parquet(volume_path)
+        with new_version(spark, output_dir) as version:
+            volume.write.parquet(f"{version}/hourly_volume.parquet")
 
     (
         deliveries.writeStream.foreachBatch(update)
@@ -219,7 +224,8 @@ def stream_request_volume(
         .start()
         .awaitTermination()
     )
-    return rows_so_far(spark, volume_path, volume_schema)
+    version = latest_version(spark, output_dir) or output_dir
+    return rows_so_far(spark, f"{version}/hourly_volume.parquet", volume_schema)
 
 
 def stream_resubmissions(
