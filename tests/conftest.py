@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # Jobs on tiny tables mostly wait for small files; without checksum files there are fewer.
+        # On tiny tables, time goes into generating code, describing plans and creating files.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         # A zone with summer time shows up any job that converts times by accident.
         .config("spark.sql.session.timeZone", "America/New_York")

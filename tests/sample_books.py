@@ -237,6 +237,12 @@ def messy_books(seed):
         for kind in ("cost", "wage")
     ]
 
+    # These jobs have no materials and hardly any wages, so that supplying them books new wages.
+    first_materials = [
+        {"seq": 9000 + job, "edited_table": "expendables", "verb": "insert", "job_id": job}
+        for job in range(15, 81, 15)
+    ]
+
     def period():
         month = pick(["january", "January", "FEBRUARY", "march"], None, "janury", "may ", "x" * 16)
         return {"pay_year": pick([2021, 2021, 2022], None, 21, -1, 65536), "pay_month": month}
@@ -275,7 +281,7 @@ def messy_books(seed):
             [{**period(), "worker_names": name_list()} for _ in range(120)], "request_id"
         ),
         "pay_corrections": deliver([correction() for _ in range(400)] + on_new_jobs, "seq"),
-        "row_edits": deliver([edit() for _ in range(450)], "seq"),
+        "row_edits": deliver([edit() for _ in range(450)], "seq") + first_materials,
         "type_inserts": deliver(
             [
                 {
