@@ -23,6 +23,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in runs(sizes, max_bytes):
             yield batch[rows]
+    # The worker outlives the task, and Arrow would otherwise keep its freed memory to itself.
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache:
