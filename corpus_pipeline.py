@@ -23,6 +23,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A text must cost this much less in its language than in any other. Unknown languages don't.
 MIN_LANGUAGE_SCORE = 0.02
 
+# A batch on its way to Python is held several times outside the JVM's heap. The stages that send
+# texts there keep it small, because the other stages let the heap grow to its limit.
+SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep what is clearly in one of them.
@@ -30,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ``lang`` becomes the language found. Texts that are null or have no letter go, and if no
     document has a label, all do. Repeated rows are judged alike. Extra columns are dropped.
     """
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     identified = identify_languages(docs.select(DOCUMENT_COLUMNS), fit_languages(docs))
     return (
         identified.where(F.col("lang_pred") != UNDETERMINED)
@@ -59,6 +64,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and blank texts are nobody's duplicates and stay. Of rows that repeat an id, the one that
     was compared stays, and rows without an id go. Extra columns are dropped.
     """
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     kept = jaccard_join(docs).where(F.col("kept")).select("doc_id")
     by_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text").desc(), "source", "lang")
     return (
@@ -84,6 +90,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. Repeated rows are encoded alike. Extra columns are dropped.
     """
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), and_decode=True)
     return encoded.select(
