@@ -3,7 +3,8 @@
 Pairing up a crew is quadratic in its size, so crews are split at ``LARGE_CREW``. Up to that size
 each assignment yields a bounded number of pairs, and the work stays linear in the table. Larger
 crews count just as exactly, but each job finds a way around pairing them up, and spreads what it
-cannot avoid over many tasks.
+cannot avoid over many tasks. Workers who are in just the same large crews form a *cohort*, for
+which one of them stands in.
 """
 
 from itertools import count
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.graphs import connected_components
+from crewledger.functions.salting import each_salt, salt_of, salts_used
 from crewledger.sources import schemas
-from crewledger.sources.versions import scratch_folder, table_paths
+from crewledger.sources.versions import ensure_checkpoint_dir, scratch_folder, table_paths
 
 LARGE_CREW = 100
 
@@ -70,6 +72,35 @@ def meetings_in_large_crews(these: DataFrame, those: DataFrame) -> DataFrame:
     )
 
 
+def cohorts_of(members: DataFrame, *traits: str) -> DataFrame:
+    """Group the workers who have the same set of large jobs, and the same ``traits`` if given.
+
+    Returns each ``worker`` with the cohort's ``leader``, its lowest id, and its number of
+    ``heads``. Sets are compared by a 128-bit fingerprint, so nobody's jobs are gathered in a row.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "job")) for seed in (0, 1)])
+    workers = (
+        members.groupBy("worker", *traits)
+        .agg(fingerprint.alias("crews"))
+        .withColumn("salt", salt_of("worker"))
+    )
+    cohorts = (
+        workers.groupBy("crews", *traits)
+        .agg(
+            F.min("worker").alias("leader"),
+            F.count("*").alias("heads"),
+            salts_used("salt").alias("salts"),
+        )
+        .withColumn("salt", each_salt("salts"))
+    )
+    return (
+        workers.join(cohorts, ["crews", *traits, "salt"])
+        .select("worker", "leader", "heads")
+        .checkpoint()
+    )
+
+
 def crew_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the jobs that each two workers shared, and their part of all jobs of either."""
     paths = table_paths(spark, input_dir)
@@ -129,9 +160,12 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
     # Two people who never met in an ordinary crew can be linked only if each has enough large jobs
-    # to reach their threshold on those alone. Nobody else in a large crew is paired up.
+    # to reach their threshold on those alone. A cohort of such people with one threshold is linked
+    # within itself, and to the same others, so only its leader is paired up.
     can_reach = workloads.where(F.col("large_jobs") >= F.col("needed"))
-    regulars = members.join(can_reach, "worker", "left_semi")
+    cohorts = cohorts_of(members.join(can_reach, "worker"), "needed")
+    leads = F.col("worker") == F.col("leader")
+    regulars = members.join(cohorts.where(leads), "worker", "left_semi")
     at_best = F.col("shared_jobs") + F.least("large_a", "large_b")
     candidates = (
         meetings_in_large_crews(regulars, regulars)
@@ -160,6 +194,7 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
         candidates.where(F.col("lacking") <= 0)
         .unionByName(made_up_in_large_crews)
         .select(F.col("worker").alias("low"), F.col("partner").alias("high"))
+        .union(cohorts.where(~leads).select("leader", "worker"))
     )
 
     stars = connected_components(links)
@@ -170,6 +205,53 @@ def standing_teams(spark: SparkSession, input_dir: str) -> DataFrame:
     return teams.join(sizes.hint("rebalance"), "team_id").select(*teams.columns, "team_size")
 
 
+def count_partners(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Count each worker's different ``partners``, along ordinary ``edges`` and in large crews.
+
+    ``members`` come with the number of ``others`` in their crew.
+    """
+    cohorts = cohorts_of(members)
+    heads = cohorts.where(F.col("worker") == F.col("leader")).select("worker", "heads")
+    leaders = members.join(heads, "worker", "left_semi")
+
+    # Everybody in a cohort's largest crew is a partner, so only cohorts met elsewhere are listed.
+    homes = leaders.groupBy("worker").agg(
+        F.max("others").alias("partners"), F.max(F.struct("others", "job"))["job"].alias("job")
+    )
+    away = leaders.join(homes, ["worker", "job"], "left_anti")
+    met_away = meetings_in_large_crews(away, leaders).distinct().toDF("leader", "other")
+    homes = homes.withColumnRenamed("worker", "leader").hint("rebalance")
+    met_at_home = leaders.select("job", F.col("worker").alias("other"))
+    by_cohort = (
+        met_away.join(homes, "leader")
+        .join(met_at_home, ["job", "other"], "left_anti")
+        .join(heads.toDF("other", "heads"), "other")
+        .select("leader", F.col("heads").alias("partners"))
+        .union(homes.select("leader", "partners"))
+        .groupBy("leader")
+        .agg(F.sum("partners").alias("partners"))
+    )
+    in_large_crews = cohorts.join(by_cohort.hint("rebalance"), "leader")
+
+    # Those in no large crew stand for themselves, which keeps null keys out of the joins.
+    led = cohorts.select("worker", "leader")
+    in_ordinary_crews_only = (
+        edges.join(led, "worker", "left")
+        .join(led.toDF("partner", "other"), "partner", "left")
+        .withColumn("leader", F.coalesce("leader", "worker"))
+        .withColumn("other", F.coalesce("other", "partner"))
+        .join(homes, "leader", "left")
+        .join(met_at_home, ["job", "other"], "left_anti")
+        .join(met_away, ["leader", "other"], "left_anti")
+    )
+    return (
+        in_large_crews.select("worker", "partners")
+        .union(in_ordinary_crews_only.select("worker", F.lit(1)))
+        .groupBy("worker")
+        .agg(F.sum("partners").alias("partners"))
+    )
+
+
 def worker_centrality(
     spark: SparkSession, input_dir: str, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
@@ -253,22 +335,7 @@ def worker_centrality(
             .withColumn("residual", residual - step * F.col("direction_effect"))
         )
 
-    # Everybody in a worker's largest large crew is a partner, so only those outside it are listed.
-    homes = members.groupBy("worker").agg(
-        F.max("others").alias("partners"), F.max(F.struct("others", "job"))["job"].alias("job")
-    )
-    away = members.join(homes, ["worker", "job"], "left_anti")
-    partners = (
-        meetings_in_large_crews(away, members)
-        .union(edges.select("worker", "partner"))
-        .distinct()
-        .join(homes.hint("rebalance"), "worker", "left")
-        .join(members.withColumnRenamed("worker", "partner"), ["job", "partner"], "left_anti")
-        .select("worker", F.lit(1).alias("partners"))
-        .union(homes.select("worker", "partners"))
-        .groupBy("worker")
-        .agg(F.sum("partners").alias("partners"))
-    )
+    partners = count_partners(edges, members)
     return partners.join(state, "worker").select(
         F.col("worker").alias("worker_id"), "partners", "score"
     )

@@ -6,6 +6,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.operators import network
 from tests.sample_books import SQL_FILES, bag, run_sql, write_books
@@ -24,6 +25,12 @@ def crews():
         *[list(range(start, start + size + 5)) for start in (0, 50, size)],
         # A link that needs a large crew on top of ordinary ones, and one that stays short.
         *[[10, 11], [10, 11], [20, 300], [20, 300]],
+        # The same large crew three times and a fourth that overlaps it, with some who need more.
+        *[list(range(start, start + size + 5)) for start in (500, 500, 500, 550)],
+        *[[500]] * 40,
+        *[[550]] * 30,
+        # Ordinary partners who also meet in one large crew, in all of theirs, or in none.
+        *[[501, 560], [640, 560], [502, 503], [501, 640]],
         # Repeated rows, which can make a crew of one look large, and workers without partners.
         *[[400, 400, 401], [402] * (size + 1), [403], [-5, 1]],
     ]
@@ -63,6 +70,24 @@ def test_centrality_solves_its_equations(spark, crews, folder):
     assert {row.worker_id: row.score for row in scores} == pytest.approx(exact, rel=0.001)
 
 
+def test_huge_overlapping_crews_are_counted_without_their_pairs(spark):
+    size = 100_000
+    members = spark.range(3 * size).select(
+        F.floor(F.col("id") / size).alias("job"),
+        (F.col("id") % size + F.floor(F.col("id") / size) * (size // 2)).alias("worker"),
+        F.lit(size // network.LARGE_CREW).alias("blocks"),
+        F.lit(size - 1).alias("others"),
+    )
+    no_edges = spark.createDataFrame([], "worker long, partner long")
+
+    partners = network.count_partners(no_edges, members)
+
+    assert dict(partners.groupBy("partners").count().collect()) == {
+        size - 1: size,
+        size + size // 2 - 1: size,
+    }
+
+
 def test_centrality_of_a_star(spark, tmp_path):
     rows = [(job, worker) for job in (1, 2, 3) for worker in (0, job)]
     executants = [{"id": i, "job": job, "worker": worker} for i, (job, worker) in enumerate(rows)]
