@@ -14,7 +14,7 @@ tokenizer from seeing the string. A look-alike that has backslashes there alread
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, zip_longest
+from itertools import chain, groupby, pairwise, zip_longest
 from operator import itemgetter
 
 import pyarrow as pa
@@ -45,6 +45,7 @@ FORMATTED = pa.schema(
         "part": pa.int32(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "whole": pa.bool_(),
     }
 )
 DIGESTS = pa.schema(
@@ -130,10 +131,10 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences.
 
     The result has ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the code-point
-    ranges of the assistant's texts. An ordinary conversation is one row. A huge one is spread over
-    tasks in sections of ``max_turns`` turn numbers, and cut between turns into parts of
-    ``max_chars`` characters; sort by section and part to follow it. No turn is cut or dropped,
-    however long.
+    ranges of the assistant's texts. An ordinary conversation is one row, marked ``whole``. A huge
+    one is spread over tasks in sections of ``max_turns`` turn numbers, and cut between turns into
+    parts of ``max_chars`` characters; sort by section and part to follow it. No turn is cut or
+    dropped, however long.
 
     A null role or text is empty. Turns without a number come last, and turns with the same number
     are ordered by role and text; repeated rows all stay. Rows without a ``conv_id`` form one
@@ -144,67 +145,98 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
         rows = (row for batch in batches for row in batch.to_pylist())
         done, chars = [], 0
         for key, section in groupby(rows, itemgetter("conv_id", "section")):
-            section_turns = map(itemgetter("role", "text"), section)
-            for number, part in enumerate(cut_into_parts(section_turns, max_turns, max_chars)):
-                done.append(dict(zip(FORMATTED.names, [*key, number, *render_faithfully(part)])))
-                chars += len(done[-1]["text"])
+            first = next(section)
+            has_siblings = first["text"] is None
+            said = map(itemgetter("role", "text"), chain([] if has_siblings else [first], section))
+            parts = chain(cut_into_parts(said, max_turns, max_chars), [None])
+            for number, (part, following) in enumerate(pairwise(parts)):
+                text, spans = render_faithfully(part)
+                whole = not has_siblings and number == 0 and following is None
+                done.append(dict(zip(FORMATTED.names, [*key, number, text, spans, whole])))
+                chars += len(text)
                 if chars > max_chars:
                     yield pa.RecordBatch.from_pylist(done, FORMATTED)
                     done, chars = [], 0
         yield pa.RecordBatch.from_pylist(done, FORMATTED)
 
     section = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(2**63 - 1))
+    placed = turns.select(
+        F.col("conv_id").cast("long"),
+        section.alias("section"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+
+    # Where a conversation has several sections, each opens with a row without text that says so.
+    sections = placed.select("conv_id", "section").distinct()
+    divided = sections.groupBy(F.col("conv_id").alias("id")).count().where(F.col("count") > 1)
+    openers = sections.join(
+        divided.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi"
+    )
     return (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            section.alias("section"),
-            "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+        placed.unionByName(openers, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .mapInArrow(format_partition, from_arrow_schema(FORMATTED))
     )
 
 
+def digest_parts(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """Parse one conversation's formatted rows, in their order, into a row of ``DIGESTS``."""
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = chars = 0
+    for part in parts:
+        chars += len(part["text"])
+        for turn in parse(part["text"]):
+            if turn is None:
+                raise ValueError(f"Conversation {conv_id} does not follow the template.")
+            turns.update("{}\n{}\n".format(*turn).encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            learned = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            loss_chars += len(learned)
+    values = [conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
+    return dict(zip(DIGESTS.names, values))
+
+
 def digest_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted chats back, and fingerprint each conversation for an audit against its source.
 
     ``turns_sha256`` covers role, line break, text and line break of every parsed turn, and
-    ``loss_sha256`` the unescaped text under the loss spans. SHA-256 is sequential, so one task
-    streams through a conversation's parts, a batch at a time.
+    ``loss_sha256`` the unescaped text under the loss spans. A ``whole`` conversation is digested
+    where it lies, so only the texts of divided ones are shuffled. SHA-256 is sequential: one task
+    streams through the parts of each of those, a batch at a time.
     """
 
-    def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(from_arrow_schema(DIGESTS))
+    def digest_if_whole(rows: pa.Array) -> pa.Array:
+        digests = [
+            digest_parts(row["conv_id"], [row]) if row["whole"] else None
+            for row in rows.to_pylist()
+        ]
+        return pa.array(digests, pa.struct(DIGESTS))
+
+    def digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         done = []
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for part in parts:
-                chars += len(part["text"])
-                for turn in parse(part["text"]):
-                    if turn is None:
-                        raise ValueError(f"Conversation {conv_id} does not follow the template.")
-                    turns.update("{}\n{}\n".format(*turn).encode())
-                    n_turns += 1
-                for span in part["loss_spans"]:
-                    learned = unescape(part["text"][span["start"] : span["end"]])
-                    loss.update(learned.encode())
-                    loss_chars += len(learned)
-            values = [conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
-            done.append(dict(zip(DIGESTS.names, values)))
+            first = next(parts)
+            done.append(first["digest"] or digest_parts(conv_id, chain([first], parts)))
             if len(done) == 10_000:
                 yield pa.RecordBatch.from_pylist(done, DIGESTS)
                 done = []
         yield pa.RecordBatch.from_pylist(done, DIGESTS)
 
+    undigested = {name: F.when(~F.col("whole"), F.col(name)) for name in ("text", "loss_spans")}
     return (
         formatted.select(*FORMATTED.names)
+        .withColumn("digest", digest_if_whole(F.struct(*FORMATTED.names)))
+        .withColumns(undigested)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(digest_partition, from_arrow_schema(DIGESTS))
+        .mapInArrow(digest_the_rest, from_arrow_schema(DIGESTS))
     )
 
 
