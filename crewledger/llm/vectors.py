@@ -7,7 +7,7 @@ fixed size and gives each task two of them; nothing but the axes is broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -42,16 +42,27 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
+def as_scaled_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Stack vectors in double precision, each with its largest component brought just below 1.
+
+    Dividing by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
+    """
+    matrix = as_matrix(vectors, width).astype(float)
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1))
+    return np.ldexp(matrix, -exponents[:, None])
+
+
+def principal_axes(vectors: DataFrame, width: int, stack: Callable = as_matrix) -> np.ndarray:
     """Find the right singular vectors of the column ``vector``, as columns, the strongest first.
 
-    Each task sums the outer products of its rows, and only their total reaches the driver.
+    Each task makes a matrix of its rows with ``stack`` and sums their outer products. Only the
+    total reaches the driver.
     """
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            matrix = as_matrix(batch["vector"], width).astype(float)
+            matrix = stack(batch["vector"], width).astype(float)
             total += matrix.T @ matrix
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
@@ -227,7 +238,7 @@ def top_inner_products(
 def link_slabs(rows: pa.Table, axes: np.ndarray, threshold: float, radius: float) -> pa.Table:
     """Tally the links within one slab, or between two, whose rows have a ``lead`` coordinate."""
     rows = rows.sort_by("place")
-    vectors, lead = as_matrix(rows["vector"], len(axes)), rows["lead"].to_numpy()
+    vectors, lead = as_scaled_matrix(rows["vector"], len(axes)), rows["lead"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     rotated = (vectors / norms[:, None]) @ axes
     n_left = pc.sum(pc.equal(rows["slab"], rows["low"])).as_py()
@@ -256,37 +267,39 @@ def cosine_duplicates(
     Returns one row per ``vec_id``: ``n_links``, the other vectors linked to it directly,
     ``component_id``, the lowest id that links lead to, and ``kept``, true for that vector. No link
     is missed. Exact copies are compared once. The rest are sorted along the first principal axis,
-    and slabs or tiles that lie too far apart on it never meet.
+    and slabs or tiles that lie too far apart on it never meet. Grouping and sorting move only ids
+    and hashes; the vectors join them at the end, in the precision they are stored in.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Short vectors are filled up with zeros. Rows that repeat an id count once, with their
-    greatest usable vector, and rows without an id are left out. An empty table gives an empty one.
-    Other columns are ignored.
+    usable vector of highest hash, and rows without an id are left out. An empty table gives an
+    empty one. Other columns are ignored.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
     # Unit vectors with this cosine are at most so far apart, along any axis.
     radius = math.sqrt(2 - 2 * threshold + SLACK)
 
-    # Dividing by a power of two is exact, and keeps squares from overflowing or vanishing.
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    scale = F.when(is_finite(F.col("vector")), F.pow(F.lit(2.0), F.floor(F.log2(largest))))
+    is_usable = is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     content = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    given = embeddings.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    )
+    usable = given.where(is_usable).withColumn("content", content)
+    width = usable.agg(F.max(F.array_size("vector"))).first()[0] or 1
+    axes = spark.sparkContext.broadcast(principal_axes(usable, width, as_scaled_matrix))
+
+    @F.arrow_udf("double")
+    def lead(vectors: pa.Array) -> pa.Array:
+        matrix = as_scaled_matrix(vectors, width)
+        return pa.array((matrix * axes.value[:, 0]).sum(axis=1) / np.linalg.norm(matrix, axis=1))
+
     rows = (
-        embeddings.where(F.col("vec_id").isNotNull())
-        .select(
-            F.col("vec_id").cast("long").alias("id"),
-            F.col("embedding").cast("array<double>").alias("vector"),
-        )
-        .withColumn("scale", scale)
-        .withColumn(
-            "vector",
-            F.when(F.col("scale") > 0, F.transform("vector", lambda x: x / F.col("scale"))),
-        )
+        usable.select("id", F.struct("content", lead("vector").alias("lead")).alias("sketch"))
+        .unionByName(given.select("id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.max("vector").alias("vector"))
-        .withColumn("content", F.when(F.col("vector").isNotNull(), content))
-        .withColumn("salt", salt_of("id"))
+        .agg(F.max("sketch").alias("sketch"))
+        .select("id", "sketch.*", salt_of("id").alias("salt"))
         .checkpoint()
     )
     originals = (
@@ -294,22 +307,12 @@ def cosine_duplicates(
         .groupBy("content")
         .agg(
             F.min("id").alias("id"),
-            F.first("vector").alias("vector"),
+            F.min("lead").alias("lead"),
             F.count("*").alias("copies"),
             salts_used("salt").alias("salts"),
         )
     )
-    width = rows.agg(F.max(F.array_size("vector"))).first()[0] or 1
-    usable = rows.where(F.col("vector").isNotNull())
-    axes = spark.sparkContext.broadcast(principal_axes(usable, width))
-
-    @F.arrow_udf("double")
-    def lead(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors, width)
-        return pa.array((matrix * axes.value[:, 0]).sum(axis=1) / np.linalg.norm(matrix, axis=1))
-
-    originals = originals.withColumn("lead", lead("vector")).orderBy("lead", "id")
-    originals = number_rows(originals, "place", after=-1)
+    originals = number_rows(originals.orderBy("lead", "id"), "place", after=-1)
     originals = originals.withColumn("slab", F.floor(F.col("place") / slab_rows))
 
     # Slabs are sorted, so the partners of each are a range. The windows see two rows per slab.
@@ -327,7 +330,9 @@ def cosine_duplicates(
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     tallies = (
-        originals.drop("content", "salts")
+        originals.join(usable, ["id", "content"])
+        .dropDuplicates(["id", "content"])
+        .drop("content", "salts")
         .join(partners, "slab")
         .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("slab", "partner"), "high": F.greatest("slab", "partner")})

@@ -121,6 +121,20 @@ def test_duplicates_among_odd_rows(spark):
     assert components(result) == classes_of(range(1, 13), [(1, 2), (1, 3), (2, 3)])
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Neighbouring single-precision numbers, whose cosines with (1, 0) lie on both sides of 0.95.
+    edge = np.float32(math.tan(math.acos(0.95)))
+    slopes = (edge + np.spacing(edge) * np.arange(-4, 5, dtype=np.float32)).tolist()
+    rows = [(0, [1.0, 0.0]), *((n, [1.0, slope]) for n, slope in enumerate(slopes, 1))]
+    table = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+
+    result = components(vectors.cosine_duplicates(table))
+
+    linked = sum(1 / math.hypot(1, slope) >= 0.95 for slope in slopes)
+    assert 0 < linked < len(slopes)
+    assert result[0] == (linked, 0)
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], REALS).write.parquet(str(tmp_path / "embeddings.parquet"))
 
