@@ -26,6 +26,9 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # In a tile, n-grams held by more documents than this are counted by matrix product.
 RARE = 8
 
+# Splitting texts into n-grams takes over ten times their size, so it sees this many bytes at once.
+SLICE_BYTES = 1 << 20
+
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """Choose bands and rows so that a pair at ``threshold`` shares a band with odds ``recall``.
@@ -82,10 +85,10 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     """Count, at ``[i, j]`` for every ``i < j``, the n-grams that two sets have in common."""
     ngrams = np.concatenate(sets)
     order = np.argsort(ngrams, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(one) for one in sets])[order]
     ngrams = ngrams[order]
     is_new = np.append(True, ngrams[1:] != ngrams[:-1])
-    holders = np.diff(np.flatnonzero(is_new), append=len(ngrams))
+    holders = np.diff(np.flatnonzero(is_new), append=len(ngrams)).astype(np.int32)
     holders = np.repeat(holders, holders)
     shared = np.zeros((len(sets), len(sets)), np.int32)
 
@@ -94,11 +97,11 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     rare_ngrams, rare_owners = ngrams[rare], owners[rare]
     for gap in range(1, min(RARE, len(sets))):
         same = np.flatnonzero(rare_ngrams[gap:] == rare_ngrams[:-gap])
-        cells = rare_owners[same] * len(sets) + rare_owners[same + gap]
+        cells = rare_owners[same].astype(np.int64) * len(sets) + rare_owners[same + gap]
         np.add.at(shared.ravel(), cells, np.int32(1))
 
     common = holders > RARE
-    columns, owners = np.cumsum(is_new[common]) - 1, owners[common]
+    columns, owners = np.cumsum(is_new[common], dtype=np.int32) - 1, owners[common]
     starts = np.flatnonzero(np.diff(columns // 2048, prepend=-1))
     for start, stop in pairwise([*starts, len(columns)]):
         holds = np.zeros((len(sets), columns[stop - 1] - columns[start] + 1), np.float32)
@@ -107,6 +110,27 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return np.triu(shared, 1)
 
 
+def link_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
+    """Tally the links within one block of texts, or between two, by their full n-gram sets."""
+    slices = text_slices(tile.to_batches(), SLICE_BYTES)
+    sets = [one for batch in slices for one in ngram_sets(batch["text"], n)]
+    sizes = np.array([len(one) for one in sets])
+    shared = shared_ngrams(sets)
+    blocks = tile["block"].to_numpy()
+
+    tally = LinkTally(tile)
+    # Among near copies every pair is a link, so the pairs of only a few rows are listed at a time.
+    for top in range(0, len(sets), 128):
+        rows = slice(top, top + 128)
+        linked = shared[rows] / (sizes[rows, None] + sizes - shared[rows]) >= threshold
+        if tile["low"][0] != tile["high"][0]:
+            # Pairs within either block are counted in that block's own tile.
+            linked &= blocks[rows, None] != blocks
+        left, right = np.nonzero(linked)
+        tally.add(top + left, right)
+    return tally.table()
+
+
 def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> DataFrame:
     """Put each document that shares a bucket into a ``block``, and list the blocks it must meet.
 
@@ -186,7 +210,7 @@ def jaccard_join(
     multipliers = np.random.default_rng(0).integers(0, 1 << 32, bands_by_rows, np.uint32) | 1
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, SLICE_BYTES):
             sets = ngram_sets(batch["text"], n)
             content = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
             buckets = [band_hashes(one, multipliers) if len(one) else None for one in sets]
@@ -197,19 +221,6 @@ def jaccard_join(
                 .append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
             )
 
-    def verify(tile: pa.Table) -> pa.Table:
-        sets = ngram_sets(tile["text"].combine_chunks(), n)
-        sizes = np.array([len(one) for one in sets], np.int32)
-        shared = shared_ngrams(sets)
-        linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-        if tile["low"][0] != tile["high"][0]:
-            # Pairs within either block are counted in that block's own tile.
-            blocks = tile["block"].to_numpy()
-            linked &= blocks[:, None] != blocks
-        tally = LinkTally(tile)
-        tally.add(*np.nonzero(linked))
-        return tally.table()
-
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")
     )
@@ -244,7 +255,7 @@ def jaccard_join(
         .select("id", "copies", "text", "block", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")
-        .applyInArrow(verify, TALLY)
+        .applyInArrow(lambda tile: link_tile(tile, n, threshold), TALLY)
     )
     return duplicate_classes(sketches, originals, tallies).select(
         F.col("id").alias("doc_id"),

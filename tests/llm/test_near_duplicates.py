@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,21 @@ def test_groups_chains_and_shared_passages_against_brute_force(spark, block_docs
     assert found(result) == by_brute_force(rows)
 
 
+@pytest.mark.parametrize(("high", "n_links"), [(0, 599), (1, 300)])
+def test_a_tile_of_several_slices_counts_every_link_once(high, n_links):
+    opening = " ".join(f"word{n}" for n in range(700))
+    rows = [
+        dict(id=n, copies=1, text=f"{opening} end{n}", block=n % 2 * high, low=0, high=high)
+        for n in range(600)
+    ]
+    tile = pa.Table.from_pylist(rows)
+    assert tile["text"].nbytes > 3 * near_duplicates.SLICE_BYTES
+
+    tally = near_duplicates.link_tile(tile, 5, 0.8)
+
+    assert tally.to_pylist() == [{"id": n, "n_links": n_links, "root": 0} for n in range(600)]
+
+
 def test_odd_rows(spark):
     opening = " ".join(f"w{n}" for n in range(100_000))
     rows = [
