@@ -126,15 +126,17 @@ def fit_languages(
     sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, n_texts long")
+    if not sizes:
+        return []
+    # A table made from Python rows would leave a second pool of Python workers on the executors.
+    n_texts = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
 
     # Only about twice the wanted number of passages is shuffled, however large a language is.
-    drawn = F.col("draw") / 2.0**64 + 0.5 <= 2 * sample_texts / F.col("n_texts")
-    length = F.ceil(sample_chars / F.least("n_texts", F.lit(sample_texts)))
+    drawn = F.col("draw") / 2.0**64 + 0.5 <= 2 * sample_texts / n_texts
+    length = F.ceil(sample_chars / F.least(n_texts, F.lit(sample_texts)))
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1)))
     passages = (
-        texts.join(F.broadcast(sizes), "lang")
-        .where(drawn)
+        texts.where(drawn)
         .select("lang", "draw", F.substring("text", start, length).alias("passage"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
