@@ -13,7 +13,7 @@ plain aggregation. Everything runs in the JVM. Lines travel as 64-bit hashes, an
 shuffled once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -28,6 +28,9 @@ VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 # What separates tokens besides the plain space.
 OTHER_SPACES = r"\t\x0B\f\r\x85\xA0"
 
+# A leaf with more lines than this is spread over several tasks. Results do not depend on it.
+CROWDED_LEAF = 4096
+
 
 def with_shape(lines: DataFrame) -> DataFrame:
     """Add ``shape``: the tokens of ``line`` between single spaces, variable ones as wildcards.
@@ -50,39 +53,57 @@ def with_shape(lines: DataFrame) -> DataFrame:
 def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: int) -> DataFrame:
     """Map ``shape_key`` to ``template`` for shapes that have enough in common with their leaf.
 
-    ``shapes`` has one row per shape, with its ``leaf`` and its number of ``uses``. A shape must
-    keep the share ``similarity`` of its tokens, and more than the ``depth`` that chose its leaf. It
-    keeps every token with as much support as the weakest of those.
+    ``shapes`` has one row per shape, with its ``leaf``, its number of ``uses`` and that of its
+    leaf, ``leaf_uses``. A shape must keep the share ``similarity`` of its tokens, and more than the
+    ``depth`` that chose its leaf. It keeps every token with as much support as the weakest of
+    those.
     """
     n_tokens = F.size("tokens")
     needed = F.least(n_tokens, F.greatest(F.ceil(n_tokens * similarity), F.lit(depth + 1)))
-    fields = (
-        shapes.withColumn("tokens", F.split("shape", " "))
-        .select(
-            "shape_key",
-            "leaf",
-            "uses",
-            needed.cast("int").alias("needed"),
-            salt_of("shape_key").alias("salt"),
-            F.posexplode("tokens").alias("position", "token"),
+    is_crowded = F.col("leaf_uses") > CROWDED_LEAF
+
+    def split_into_fields(some_shapes: DataFrame) -> DataFrame:
+        return (
+            some_shapes.withColumn("tokens", F.split("shape", " "))
+            .withColumn("needed", needed.cast("int"))
+            .select(
+                "shape_key",
+                "leaf",
+                "uses",
+                "needed",
+                F.posexplode("tokens").alias("position", "token"),
+            )
+            .withColumn("field", F.xxhash64("leaf", "position", "token"))
         )
-        .withColumn("field", F.xxhash64("leaf", "position", "token"))
+
+    def is_constant(field: Column) -> Column:
+        return field["support"] >= F.element_at("ranked", F.col("needed"))["support"]
+
+    # The list holds the tokens of one line.
+    ranked = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked")
+
+    # An ordinary leaf goes to one task whole, so that its many tokens are never shuffled.
+    ordinary = (
+        split_into_fields(shapes.where(~is_crowded).repartition("leaf"))
+        .withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "field")))
+        .where(F.col("support") >= min_support)
+        .groupBy("leaf", "shape_key", "needed")
+        .agg(ranked)
     )
+
+    fields = split_into_fields(shapes.where(is_crowded)).withColumn("salt", salt_of("shape_key"))
     supported = (
         fields.groupBy("field")
         .agg(F.sum("uses").alias("support"), salts_used("salt").alias("salts"))
         .where(F.col("support") >= min_support)
         .select("field", "support", each_salt("salts").alias("salt"))
     )
-
-    def is_constant(field: Column) -> Column:
-        return field["support"] >= F.element_at("ranked", F.col("needed"))["support"]
+    crowded = (
+        fields.join(supported, ["field", "salt"]).groupBy("leaf", "shape_key", "needed").agg(ranked)
+    )
 
     return (
-        fields.join(supported, ["field", "salt"])
-        .groupBy("shape_key", "needed")
-        # The list holds the tokens of one line.
-        .agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked"))
+        ordinary.unionByName(crowded)
         .where(F.size("ranked") >= F.col("needed"))
         .select("shape_key", F.xxhash64(F.filter("ranked", is_constant)).alias("template"))
     )
@@ -90,7 +111,7 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
 
 def drop_recurring_lines(
     docs: DataFrame,
-    min_documents: int = 5,
+    min_documents: int = 2,
     depth: int = 2,
     similarity: float = 0.65,
     keep_first: bool = False,
@@ -159,10 +180,11 @@ def drop_recurring_lines(
 
     # A shape that has its leaf to itself is its own template. The others are read again, each from
     # one of the documents that hold it.
+    sought = F.struct("line_no", "leaf", "leaf_uses", "shape_key", "uses")
     wanted = (
         shapes.where(F.col("uses") < F.col("leaf_uses"))
         .groupBy("row_key")
-        .agg(F.collect_list(F.struct("line_no", "leaf", "shape_key", "uses")).alias("wanted"))
+        .agg(F.collect_list(sought).alias("wanted"))
     )
     fetched = F.transform(
         "wanted", lambda one: one.withField("line", F.get("lines", one["line_no"]))
@@ -171,7 +193,7 @@ def drop_recurring_lines(
         docs.join(wanted, row_hash == wanted["row_key"])
         .select(text_lines.alias("lines"), wanted["wanted"])
         .select(F.inline(fetched))
-        .distinct()
+        .dropDuplicates(["shape_key"])
         .transform(with_shape)
     )
     templates = shapes.join(
@@ -213,10 +235,13 @@ def drop_recurring_lines(
     ).select("doc.*", "n_lines", "n_dropped")
 
 
-def remove_boilerplate(spark: SparkSession, input_dir: str, min_documents: int = 5) -> DataFrame:
-    """Return every document without its recurring lines, and how many lines it had and lost."""
+def remove_boilerplate(spark: SparkSession, input_dir: str, min_documents: int = 2) -> DataFrame:
+    """Return every document without its recurring lines, and how many lines it had and lost.
+
+    The first text that holds a template keeps it, so an original stays whole when others quote it.
+    """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
 
-    cleaned = drop_recurring_lines(docs, min_documents)
+    cleaned = drop_recurring_lines(docs, min_documents, keep_first=True)
 
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,16 +1,18 @@
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from crewledger.llm import line_templates
 from crewledger.llm.line_templates import drop_recurring_lines, remove_boilerplate
 
 SCHEMA = "doc_id long, text string"
 NAMES = ["Ann", "Bob", "Cyd", "Dee", "Eli", "Fay"]
 
 
-def cleaned_by_brute_force(texts, min_documents):
+def cleaned_by_brute_force(texts):
     def shape(line):
         tokens = ["<*>" if re.search("[0-9@]|://", token) else token for token in line.split()]
         return tokens if any(map(str.isalpha, "".join(tokens))) else line.split()
@@ -27,23 +29,28 @@ def cleaned_by_brute_force(texts, min_documents):
 
     lines = [(text, line) for text in texts for line in text.split("\n") if line.split()]
     support = Counter(field for _, line in lines for field in fields(line))
-    holders = defaultdict(set)
+    first_holder = {}
     for text, line in lines:
-        holders[template(line)].add(text)
-    recurring = {line for _, line in lines if len(holders[template(line)]) >= min_documents}
-    return ["\n".join(line for line in text.split("\n") if line not in recurring) for text in texts]
+        first_holder.setdefault(template(line), text)
+    repeats = {(text, line) for text, line in lines if first_holder[template(line)] != text}
+    return [
+        "\n".join(line for line in text.split("\n") if (text, line) not in repeats)
+        for text in texts
+    ]
 
 
-def test_the_sample_corpus_against_brute_force(spark, set_conf, data_dir):
+@pytest.mark.parametrize("crowded", [line_templates.CROWDED_LEAF, 3])
+def test_the_sample_corpus_against_brute_force(spark, set_conf, data_dir, monkeypatch, crowded):
+    monkeypatch.setattr(line_templates, "CROWDED_LEAF", crowded)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = str(data_dir / "sf0.01")
     docs = sorted(spark.read.parquet(f"{folder}/documents.parquet").collect())
     texts = [doc.text for doc in docs]
 
-    result = remove_boilerplate(spark, folder, min_documents=2)
+    result = remove_boilerplate(spark, folder)
 
     rows = sorted(result.collect())
-    assert [row.text for row in rows] == cleaned_by_brute_force(texts, 2)
+    assert [row.text for row in rows] == cleaned_by_brute_force(texts)
     assert 0 < sum(row.n_dropped for row in rows) < sum(row.n_lines for row in rows) / 3
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
@@ -76,6 +83,17 @@ def test_the_first_text_may_keep_its_lines(spark):
     assert sorted(row.doc_id for row in cleaned.collect() if "rights" in row.text) == [0, 6]
 
 
+def test_a_line_shared_by_two_texts_stays_only_in_the_first(spark, tmp_path):
+    shared = " ".join(["the river rose all night"] * 15)
+    original, quoting = f"alpha\n{shared}", f"{shared}\nbeta"
+    docs = spark.createDataFrame([(1, original), (2, quoting), (3, quoting)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = sorted(remove_boilerplate(spark, str(tmp_path)).collect())
+
+    assert [(row.text, row.n_dropped) for row in rows] == [(original, 0), ("beta", 1), ("beta", 1)]
+
+
 def test_odd_rows(spark):
     long_line = " ".join(["word"] * 50_000)
     cases = [
