@@ -29,6 +29,7 @@ BLOCKS = set(
     "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend li "
     "ol p pre summary table tbody tfoot th thead tr ul".split()
 ).union(HEADINGS, CONTAINERS, FURNITURE)
+PROSE = set("blockquote br dl figure ol p pre table ul".split()) | HEADINGS
 
 # The open elements that a start tag ends, and the ancestors beyond which it does not look for them.
 IMPLIED_ENDS = {
@@ -70,6 +71,7 @@ class Node:
     children: list = field(default_factory=list)
     article: "Node | None" = None
     in_link: bool = False
+    opens_with_link: bool = False
     dropped: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -156,11 +158,16 @@ def count_subtrees(nodes: list[Node]) -> None:
         node.landmarks = int(node.tag in ("article", "h1", "main"))
         for child in node.children:
             if not child.dropped:
+                if not node.chars:
+                    node.opens_with_link = child.opens_with_link
                 node.chars += child.chars
                 node.link_chars += child.link_chars
                 node.tags += child.tags + bool(child.tag)
                 node.link_tags += child.link_tags + (child.tag == "a")
                 node.landmarks += child.landmarks
+        # A link that only begins a sentence does not stand on its own.
+        if not node.tag or node.tag == "p":
+            node.opens_with_link = node.link_chars == node.chars
 
 
 def is_furniture(node: Node, body: Node) -> bool:
@@ -187,6 +194,21 @@ def is_link_box(node: Node) -> bool:
     return is_box and node.link_chars > 0.75 * node.chars and not node.landmarks
 
 
+def thread_entries(node: Node) -> list[Node]:
+    """List the comments or teasers that an element consists of, if it is such a thread.
+
+    Each is a box that opens with a link, to its author or its story, and goes on in further blocks.
+    """
+    parts = [child for child in node.children if child.density and child.tag not in HEADINGS]
+    is_thread = len(parts) > 1 and all(
+        (part.tag in CONTAINERS or part.tag == "li")
+        and part.opens_with_link
+        and any(child.tag in BLOCKS and child.density for child in part.children)
+        for part in parts
+    )
+    return parts if is_thread else []
+
+
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, scaled up the less of the node is links, compared with the whole page."""
     tags, link_tags = max(node.tags, 1), max(node.link_tags, 1)
@@ -196,8 +218,8 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, base)
 
 
-def select_content(nodes: list[Node]) -> list[Node]:
-    """Choose the subtrees that make up the article."""
+def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
+    """Choose the subtrees that make up the article, and the threads to leave out of them."""
     headings = [node for node in nodes if node.tag in ("h1", "h2") and node.density]
     headlines = {node for node in headings if node.tag == "h1"} or set(headings[:1])
     titled = set()
@@ -208,37 +230,58 @@ def select_content(nodes: list[Node]) -> list[Node]:
         if any(node.tag in ("p", "") for node in beside):
             titled.add(parent)
 
+    threads = {node: entries for node in nodes if (entries := thread_entries(node))}
+
     def weight(node: Node) -> float:
         # An article element or a headline outweighs a somewhat longer thread of comments.
-        bonus = 4 if node.article or node in titled else 1
+        bonus = 4 if node in titled or (node.article and node not in threads) else 1
         return node.density_sum * bonus if node.tag in CONTAINERS else 0
 
     top = max(nodes, key=weight)
-    if top.article:
-        return [top.article]
-
     path = [top]
     while path[-1].parent:
         path.append(path[-1].parent)
+    on_path = set(path)
     threshold = min(node.density for node in path)
 
     # The headline may stand a little before the text, with a lead or earlier sections between.
-    nearby = nodes[path[:3][-1].start : top.start] if not top.landmarks else []
-    headline = next((node for node in reversed(nearby) if node in headlines), None)
-    selected = [top, headline] if headline else [top]
+    wider = [parent for node, parent in pairwise(path) if parent.chars > node.chars]
+    before = nodes[[top, *wider][:3][-1].start : top.start]
+    nearby = nodes[top.start : top.end] + before[::-1]
+    headline = next((node for node in nearby if node in headlines), None)
+    selected = {top}
+    if headline:
+        # Paragraphs directly under the headline belong to the text, however short they are.
+        holders = {headline.parent, *(node for node in path if node.start > headline.start)}
+        holders.add(next(node for node in path if node.start < headline.start))
+        for node in nodes[headline.start :]:
+            is_text = node.tag in PROSE or node.tag not in BLOCKS
+            if is_text and node.parent in holders and node not in on_path:
+                selected.add(node)
+
     for step in path[:-1]:
+        is_part = step.tag == "article" or (step is top and (step.words or step.tag == "section"))
         for branch in step.parent.children:
             if branch is step or not branch.density:
                 continue
             alike = (branch.tag, branch.words) == (step.tag, step.words)
-            if step is top and alike and (step.words or step.tag == "section"):
-                selected.append(branch)
+            if alike and is_part:
+                selected.add(branch)
             elif branch.density >= threshold:
                 best = max(nodes[branch.start : branch.end], key=lambda node: node.density_sum)
                 is_lead = headline and headline.start < best.start < top.start
                 if is_lead or 2 * best.density_sum >= weight(top):
-                    selected.append(best)
-    return selected
+                    selected.add(best)
+
+    # Entries that outgrow the article's own blocks are its sections, under linked titles.
+    blocks = [node.chars for node in top.children if node.density and node not in threads]
+    longest = max(blocks, default=0)
+    left_out = {
+        thread
+        for thread, entries in threads.items()
+        if thread not in on_path and thread.chars / len(entries) < longest
+    }
+    return selected, left_out
 
 
 def main_text(html: str | None) -> str:
@@ -255,14 +298,14 @@ def main_text(html: str | None) -> str:
             if node.parent:
                 node.parent.density_sum += node.density
 
-    kept = set(select_content(nodes))
+    kept, threads = select_content(nodes)
     blocks, block_ends = [[]], set()
     for node in nodes:
         if node.tag in BLOCKS or node.start in block_ends:
             blocks.append([])
         if node.tag in BLOCKS:
             block_ends.add(node.end)
-        if node.dropped or is_link_box(node):
+        if node.dropped or node in threads or is_link_box(node):
             kept.discard(node)
         elif node in kept or node.parent in kept:
             kept.add(node)

@@ -36,6 +36,12 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>Flood</h2>{BODY}<tr><td>{NOTICE}</table>",
     "one big form": f"""<form><ul>{LINKS}</ul><div><h1>Flood</h1>{BODY}</div></form>
         <form><p>{NOTICE}</p><input name="mail"></form>""",
+    "sibling articles": f"""<main><article><h1>Flood</h1><p>{FIRST}</p></article>
+        <article><p>It rained.</p></article><article><p>{SECOND}</p></article></main>""",
+    "headline outside": f"<h1>Flood</h1><main><div><div><article>{BODY}</article></div></div>",
+    "nested comments": f"<article><h1>Flood</h1>{BODY}<div>{COMMENTS}</div></article>",
+    "long nested thread": f"""<ul>{LINKS}</ul><article><h1>Flood</h1><div>{BODY}</div>
+        <section><h2>Your say</h2>{COMMENTS * 9}</section></article>""",
     "bare": f"<h1>Flood</h1>{BODY}<p hidden>{NOTICE}</p><p style='display: none'>{NOTICE}",
 }
 
@@ -47,6 +53,23 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_a_short_lead_before_the_article_element_stays():
+    page = f"<div><h1>Flood</h1><p>A wet night.</p><article>{BODY}</article></div>"
+
+    assert main_text(page) == ARTICLE.replace("Flood", "Flood\nA wet night.")
+
+
+def test_sections_and_lists_that_open_with_links_are_not_comments():
+    section = f'<section><h2><a href="/mill">The mill</a></h2>{BODY}</section>'
+    item = '<li><a href="/map">The map</a> shows the streets that are closed.</li>'
+    page = f"<article><h1>Flood</h1>{BODY}<div>{section * 2}</div><ul>{item * 2}</ul></article>"
+
+    listed = ["The map shows the streets that are closed."] * 2
+    assert main_text(page) == "\n".join(
+        [ARTICLE, *[ARTICLE.replace("Flood", "The mill")] * 2, *listed]
+    )
+
+
 def test_references_white_space_and_blocks():
     page = "<article> a&amp;b\n <b>c</b>d&nbsp;&#233;<!-- no --><br>e<p>f <a href=x>g</a></p>h"
 
