@@ -194,6 +194,15 @@ def is_link_box(node: Node) -> bool:
     return is_box and node.link_chars > 0.75 * node.chars and not node.landmarks
 
 
+def is_running_text(node: Node) -> bool:
+    """Tell whether an element, under any mere wrappers, is prose or directly holds some."""
+    parts = [node]
+    while len(parts) == 1 and parts[0].tag not in PROSE:
+        parts = [child for child in parts[0].children if child.chars and not child.dropped]
+    has_paragraphs = any(part.tag in ("p", "section") for part in parts)
+    return len(parts) == 1 or (has_paragraphs and not node.opens_with_link)
+
+
 def thread_entries(node: Node) -> list[Node]:
     """List the comments or teasers that an element consists of, if it is such a thread.
 
@@ -261,17 +270,24 @@ def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
 
     for step in path[:-1]:
         is_part = step.tag == "article" or (step is top and (step.words or step.tag == "section"))
+        # On a page that is nearly all article the threshold is the article's own average, which
+        # would cut neighbouring text for no more than its shorter paragraphs.
+        is_near = step.parent.article or (step.chars == top.chars and not top.article)
         for branch in step.parent.children:
-            if branch is step or not branch.density:
+            if branch is step or branch.dropped or not branch.chars:
                 continue
             alike = (branch.tag, branch.words) == (step.tag, step.words)
-            if alike and is_part:
+            if (alike and is_part) or (is_near and is_running_text(branch)):
                 selected.add(branch)
             elif branch.density >= threshold:
-                best = max(nodes[branch.start : branch.end], key=lambda node: node.density_sum)
-                is_lead = headline and headline.start < best.start < top.start
-                if is_lead or 2 * best.density_sum >= weight(top):
-                    selected.add(best)
+                is_lead = headline and headline.start < branch.start < top.start
+                # A notice is bare text that is shorter than one average element of the article.
+                is_notice = branch.chars < top.chars / max(top.tags, 1) and not any(
+                    node.tag in PROSE and not node.dropped
+                    for node in nodes[branch.start : branch.end]
+                )
+                if is_lead or not is_notice:
+                    selected.add(branch)
 
     # Entries that outgrow the article's own blocks are its sections, under linked titles.
     blocks = [node.chars for node in top.children if node.density and node not in threads]

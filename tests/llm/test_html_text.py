@@ -39,7 +39,12 @@ LAYOUTS = {
     "sibling articles": f"""<main><article><h1>Flood</h1><p>{FIRST}</p></article>
         <article><p>It rained.</p></article><article><p>{SECOND}</p></article></main>""",
     "headline outside": f"<h1>Flood</h1><main><div><div><article>{BODY}</article></div></div>",
+    "linked headline": f'<article><h1><a href="/flood">Flood</a></h1><div>{BODY}</div></article>',
+    "long lead outside": f"""<ul>{LINKS}</ul><div><h1>Flood</h1><div>{FIRST}</div>
+        <article><p>It rained.</p><p>{SECOND}</p></article></div>""",
     "nested comments": f"<article><h1>Flood</h1>{BODY}<div>{COMMENTS}</div></article>",
+    "unlinked comments": f"""<article><h1>Flood</h1><div>{BODY}</div>
+        <div>{f"<div><b>reader</b><p>{REMARK}</p></div>" * 4}</div></article>""",
     "long nested thread": f"""<ul>{LINKS}</ul><article><h1>Flood</h1><div>{BODY}</div>
         <section><h2>Your say</h2>{COMMENTS * 9}</section></article>""",
     "bare": f"<h1>Flood</h1>{BODY}<p hidden>{NOTICE}</p><p style='display: none'>{NOTICE}",
@@ -59,6 +64,25 @@ def test_a_short_lead_before_the_article_element_stays():
     assert main_text(page) == ARTICLE.replace("Flood", "Flood\nA wet night.")
 
 
+@pytest.mark.parametrize("labels", [("", ""), (' class="opening"', ' class="rest"')])
+@pytest.mark.parametrize("block", ["<p>{}</p>", "<div>{}</div>", "{}<br>"])
+@pytest.mark.parametrize("n_more", [1, 5, 30])
+def test_an_article_split_over_plain_or_unlike_containers_stays_whole(labels, block, n_more):
+    paragraph = block.format(FIRST)
+    page = f"""<ul>{LINKS}</ul><div{labels[0]}><h1>Flood</h1>{paragraph * 5}</div>
+        <div{labels[1]}>{paragraph * n_more}</div><div>{COMMENTS}</div><div>{NOTICE}</div>"""
+
+    assert main_text(page) == "\n".join(["Flood", *[FIRST] * (5 + n_more)])
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_continuation_in_shorter_paragraphs_stays(tag):
+    rest = "<p>It rained.</p>" * 5
+    page = f"<{tag}><div><h1>Flood</h1>{BODY}</div><h3>Later</h3><div>{rest}</div></{tag}>"
+
+    assert main_text(page) == ARTICLE + "\nLater" + "\nIt rained." * 5
+
+
 def test_sections_and_lists_that_open_with_links_are_not_comments():
     section = f'<section><h2><a href="/mill">The mill</a></h2>{BODY}</section>'
     item = '<li><a href="/map">The map</a> shows the streets that are closed.</li>'
