@@ -133,8 +133,9 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
     The result has ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the code-point
     ranges of the assistant's texts. An ordinary conversation is one row, marked ``whole``. A huge
     one is spread over tasks in sections of ``max_turns`` turn numbers, and cut between turns into
-    parts of ``max_chars`` characters; sort by section and part to follow it. No turn is cut or
-    dropped, however long.
+    parts of ``max_chars`` characters. Only its first row has the begin marker, so the texts, sorted
+    by section and part, join up to the same chat whatever the limits. Spans count from the start of
+    their own row. No turn is cut or dropped, however long.
 
     A null role or text is empty. Turns without a number come last, and turns with the same number
     are ordered by role and text; repeated rows all stay. Rows without a ``conv_id`` form one
@@ -147,10 +148,14 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
         for key, section in groupby(rows, itemgetter("conv_id", "section")):
             first = next(section)
             has_siblings = first["text"] is None
+            opens_chat = not has_siblings or first["is_first"]
             said = map(itemgetter("role", "text"), chain([] if has_siblings else [first], section))
             parts = chain(cut_into_parts(said, max_turns, max_chars), [None])
             for number, (part, following) in enumerate(pairwise(parts)):
                 text, spans = render_faithfully(part)
+                if number or not opens_chat:
+                    text = text.removeprefix(BEGIN)
+                    spans = [{edge: at - len(BEGIN) for edge, at in span.items()} for span in spans]
                 whole = not has_siblings and number == 0 and following is None
                 done.append(dict(zip(FORMATTED.names, [*key, number, text, spans, whole])))
                 chars += len(text)
@@ -168,12 +173,17 @@ def format_chats(turns: DataFrame, max_turns: int = 512, max_chars: int = 1 << 2
         F.coalesce("text", F.lit("")).alias("text"),
     )
 
-    # Where a conversation has several sections, each opens with a row without text that says so.
+    # Where a conversation has several sections, each opens with a row without text that says so,
+    # and whether it is the first of them.
     sections = placed.select("conv_id", "section").distinct()
-    divided = sections.groupBy(F.col("conv_id").alias("id")).count().where(F.col("count") > 1)
-    openers = sections.join(
-        divided.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi"
+    divided = (
+        sections.groupBy(F.col("conv_id").alias("id"))
+        .agg(F.count("*").alias("n_sections"), F.min("section").alias("first_section"))
+        .where(F.col("n_sections") > 1)
     )
+    openers = sections.join(
+        divided.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("id"))
+    ).select("conv_id", "section", (F.col("section") == F.col("first_section")).alias("is_first"))
     return (
         placed.unionByName(openers, allowMissingColumns=True)
         .repartition("conv_id", "section")
@@ -186,9 +196,10 @@ def digest_parts(conv_id: int | None, parts: Iterable[dict]) -> dict:
     """Parse one conversation's formatted rows, in their order, into a row of ``DIGESTS``."""
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = chars = 0
-    for part in parts:
+    for number, part in enumerate(parts):
         chars += len(part["text"])
-        for turn in parse(part["text"]):
+        # Later rows continue the chat that the first one began.
+        for turn in parse(BEGIN + part["text"] if number else part["text"]):
             if turn is None:
                 raise ValueError(f"Conversation {conv_id} does not follow the template.")
             turns.update("{}\n{}\n".format(*turn).encode())
