@@ -118,7 +118,7 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
         {"job_date": F.col("job_date").cast("string"), "site": F.lower("address")}
     )
     crews = executants.withColumnsRenamed({"job": "job_id", "worker": "worker_id"})
-    schemas.NATURAL_KEYS = [
+    unique_keys = [
         ("jobs", jobs, ["job_date", "site", "type_id"]),
         ("workers", workers, ["phone"]),
         ("expendables", expendables, ["job_id"]),
@@ -126,7 +126,7 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
 
     clashes = []
-    for table, stored, key in schemas.NATURAL_KEYS:
+    for table, stored, key in unique_keys:
         sent = inserts.where(F.col("edited_table") == table).select("seq", *key).dropna()
         # Narrowing the large table to the keys sent lets a small batch be broadcast to it.
         taken = stored.groupBy(*key).agg(F.min("id").alias("stored_id"))
