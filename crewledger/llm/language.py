@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from crewledger.llm.batches import runs
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
-# Texts are parsed in windows of this many bytes, all at once. A window opens a new phrase.
-WINDOW = 512
-PADDING = b"\0"
+# Texts are parsed side by side, a byte of each at a time, while at least this many are unfinished.
+# With fewer, a plain loop is faster. Results do not depend on it.
+SIDE_BY_SIDE = 24
 
 # Maps every ASCII byte but the lower-case letters to a space.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).islower() else 32 for byte in range(256))
@@ -68,64 +67,76 @@ def suffix_automaton(sample: bytes) -> np.ndarray:
     return np.array(edges, np.int32).reshape(-1, 3)
 
 
-def count_phrases(windows: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Count the longest-match phrases in each column of a matrix of bytes."""
+def count_phrases(data: np.ndarray, lengths: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Count the longest-match phrases of texts that lie end to end in ``data``, longest first."""
     state, byte, target = edges.T
-    # Symbol 0 is padding, and symbol 1 any byte that the sample lacks.
+    # Symbol 0 is any byte that the sample lacks.
     alphabet = np.flatnonzero(np.bincount(byte))
-    width = 2 + len(alphabet)
-    symbol_of = np.ones(256, np.int32)
-    symbol_of[ord(PADDING)] = 0
-    symbol_of[alphabet] = np.arange(2, width)
+    width = 1 + len(alphabet)
+    symbol_of = np.zeros(256, np.uint8)
+    symbol_of[alphabet] = np.arange(1, width)
 
     # An entry is twice the offset of the next state's row, plus 1 if the byte opens a phrase. Where
     # a state has no edge, the byte starts afresh from state 0. The extra last state has no edges.
     stuck = target.max() + 1
     afresh = np.full(width, stuck, np.int32)
     afresh[symbol_of[byte[state == 0]]] = target[state == 0]
-    afresh = 2 * width * afresh + (np.arange(width) > 0)
-    table = np.tile(afresh, stuck + 1)
+    table = np.tile(2 * width * afresh + 1, stuck + 1)
     table[width * state + symbol_of[byte]] = 2 * width * target
 
-    entries = np.full(windows.shape[1], 2 * width * stuck, np.int32)
-    phrases = np.zeros_like(entries)
-    for next_bytes in windows:
-        entries = table.take((entries >> 1) + symbol_of.take(next_bytes))
-        phrases += entries & 1
+    symbols, starts = symbol_of[data], np.cumsum(lengths) - lengths
+    entries = np.full(len(lengths), 2 * width * stuck, np.int32)
+    phrases = np.zeros(len(lengths), np.int64)
+    together = lengths[SIDE_BY_SIDE - 1] if len(lengths) >= SIDE_BY_SIDE else 0
+    for offset, n in enumerate(np.searchsorted(-lengths, -np.arange(together)).tolist()):
+        entries = table.take((entries[:n] >> 1) + symbols[offset:].take(starts[:n]))
+        phrases[:n] += entries & 1
+
+    moves = memoryview(table)
+    for text in np.flatnonzero(lengths > together):
+        entry, opened = int(entries[text]), 0
+        for symbol in symbols[starts[text] + together : starts[text] + lengths[text]].tobytes():
+            entry = moves[(entry >> 1) + symbol]
+            opened += entry & 1
+        phrases[text] += opened
     return phrases
 
 
 def cross_entropies(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     """Estimate the bits per byte of each normalised text (rows) in each language (columns)."""
     lengths = np.array([len(text) for text in texts])
-    padded = b"".join(text + PADDING * (-len(text) % WINDOW) for text in texts)
-    windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW).T.copy()
-    owners = np.repeat(np.arange(len(texts)), -(-lengths // WINDOW))
+    order = np.argsort(-lengths)
+    data = np.frombuffer(b"".join(texts[row] for row in order), np.uint8)
 
     bits = np.zeros((len(texts), len(automata)))
     for column, (_, sample_bytes, edges) in enumerate(automata):
-        phrases = np.bincount(owners, count_phrases(windows, edges), len(texts))
+        phrases = count_phrases(data, lengths[order], edges)
         # A phrase is a place in the sample or a literal byte. This evens out samples' sizes.
-        bits[:, column] = phrases * math.log2(sample_bytes + 256)
+        bits[order, column] = phrases * math.log2(sample_bytes + 256)
     return bits / np.maximum(lengths, 1)[:, None]
 
 
 def fit_languages(
-    labelled: DataFrame, sample_texts: int = 500, sample_chars: int = 120_000
+    labelled: DataFrame,
+    sample_texts: int = 500,
+    sample_chars: int = 120_000,
+    max_languages: int = 256,
 ) -> list[Automaton]:
     """Build an automaton for each value of ``lang`` from a bounded sample of its ``text``.
 
     The sample is drawn by hash from up to ``sample_texts`` different texts per language. They share
     ``sample_chars`` characters equally, each giving a passage from a random place. That bounds the
-    model, which is broadcast, to about 3 MB for each of at most ``MAX_LANGUAGES`` languages. Rows
-    without a label or a letter are ignored, and copies of a text count once.
+    model, which is broadcast, to about 3 MB a language. More than ``max_languages`` labels are an
+    error, since none may be left out; to learn more, raise it and lower ``sample_chars``. Rows
+    without a label or a letter are ignored, and copies of a text count once. An empty table gives
+    no automata.
     """
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
     )
-    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages.")
     if not sizes:
         return []
     # A table made from Python rows would leave a second pool of Python workers on the executors.
@@ -162,8 +173,9 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
     The score, from 0 to 1, is the share of bits saved against the runner-up or against spelling the
     bytes out, whichever is cheaper. It is near 0 for a text in none of the languages. A tie goes to
     the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if there are no automata. Every row gives one row, with no shuffle. Other
-    columns pass through; those named like the two results are replaced.
+    so is every text if there are no automata. Every row gives one row, with no shuffle, and an
+    empty table an empty one. Other columns pass through; those named like the two results are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(automata)
     names = pa.array([*(lang for lang, _, _ in automata), UNDETERMINED])

@@ -20,26 +20,50 @@ LABELLED = [
 
 def phrases_by_search(text, sample):
     phrases = 0
-    for start in range(0, len(text), language.WINDOW):
-        window = text[start : start + language.WINDOW]
-        while window:
-            length = 1
-            while length < len(window) and window[: length + 1] in sample:
-                length += 1
-            window, phrases = window[length:], phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, phrases = text[length:], phrases + 1
     return phrases
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text("abé ", min_size=1, max_size=80), st.text("abcé ", min_size=1), st.integers(1, 200))
-def test_the_automaton_finds_the_longest_matches(sample, text, repeats):
-    sample, text = sample.encode(), text.encode() * repeats
+@given(st.text("abé ", min_size=1, max_size=80), st.text("abcé ", max_size=30), st.integers(1, 60))
+def test_the_automaton_finds_the_longest_matches(sample, text, n_texts):
+    # The long sample makes some matches run over thousands of bytes.
+    sample = sample.encode() * 20
+    texts = [text.encode() * (n * 7 % 13) + sample * (n % 3) for n in range(n_texts)]
     automaton = ("xx", len(sample), language.suffix_automaton(sample))
 
-    [[bits]] = language.cross_entropies([text], [automaton])
+    bits = language.cross_entropies(texts, [automaton])[:, 0]
 
-    phrases = bits * len(text) / math.log2(len(sample) + 256)
-    assert phrases == pytest.approx(phrases_by_search(text, sample))
+    phrases = [one * len(text) / math.log2(len(sample) + 256) for one, text in zip(bits, texts)]
+    assert phrases == pytest.approx([phrases_by_search(text, sample) for text in texts])
+
+
+def test_predictions_against_a_plain_search(spark):
+    samples = {lang: language.normalise(text) + b"\n" for _, text, lang in LABELLED[:3]}
+    words = " ".join(text for _, text, _ in LABELLED[:3]).split()
+    texts = [" ".join(words[start :: 1 + start % 5]) for start in range(len(words))]
+    automata = language.fit_languages(spark.createDataFrame(LABELLED, SCHEMA))
+
+    rows = language.identify_languages(spark.createDataFrame(texts, "string").toDF("text"), automata)
+
+    def cost(text, lang):
+        phrases = phrases_by_search(language.normalise(text), samples[lang])
+        return phrases * math.log2(len(samples[lang]) + 256), lang
+
+    expected = [min(cost(text, lang) for lang in samples)[1] for text in texts]
+    assert [row.lang_pred for row in rows.collect()] == expected
+
+
+def test_the_number_of_languages_is_a_parameter(spark):
+    labelled = spark.createDataFrame(LABELLED, SCHEMA)
+
+    assert len(language.fit_languages(labelled, max_languages=3)) == 3
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        language.fit_languages(labelled, max_languages=2)
 
 
 def test_held_out_accuracy(spark, data_dir):
