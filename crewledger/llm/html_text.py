@@ -42,11 +42,15 @@ IMPLIED_ENDS = {
     "tr": (["tr"], ["table"]),
 }
 
-# Words by which a class, id or ARIA role gives away what is not the article.
-DISCUSSION_WORDS = set("comment commentlist comments discussion disqus replies reply".split())
-FURNITURE_WORDS = DISCUSSION_WORDS | set(
+# ARIA roles that stand for the elements of ``FURNITURE``.
+FURNITURE_ROLES = set("alert banner complementary contentinfo dialog navigation search".split())
+
+# Words by which a class or id makes a box suspect. An article may use them too, as in
+# "related-work", so they only raise the density that the box needs.
+COMMENT_WORDS = set("comment commentlist comments disqus replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead "
+    "consent cookie cookies copyright dialog discussion footer gdpr header masthead "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
@@ -72,6 +76,7 @@ class Node:
     article: "Node | None" = None
     in_link: bool = False
     opens_with_link: bool = False
+    suspect: bool = False
     dropped: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -122,13 +127,14 @@ class PageTree(HTMLParser):
         node = self.add(tag, dropped=tag in UNSEEN)
         if attributes:
             given = {name: value or "" for name, value in attributes}
-            labels = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
+            labels = " ".join(given.get(name, "") for name in ("class", "id")).split()
             for label in labels:
                 words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+|\d+", label)]
                 if MODIFIERS.isdisjoint(words[:1]):
                     node.words = node.words.union(words)
             unshown = re.search(r"display:\s*none|visibility:\s*hidden", given.get("style", ""))
             node.dropped |= "hidden" in given or bool(unshown)
+            node.dropped |= given.get("role") in FURNITURE_ROLES
             node.in_link |= tag == "a" and "href" in given
         if tag not in VOID:
             self.depths[tag].append(len(self.stack))
@@ -170,22 +176,27 @@ def count_subtrees(nodes: list[Node]) -> None:
             node.opens_with_link = node.link_chars == node.chars
 
 
-def is_furniture(node: Node, body: Node) -> bool:
-    """Tell whether the markup itself says that an element is not part of the article."""
-    signs = (node.words & FURNITURE_WORDS) | ({node.tag} & FURNITURE)
-    if not signs or node.tag in HEADINGS:
+def is_furniture(node: Node) -> bool:
+    """Tell whether an element's own tag says that it is not part of the article."""
+    if node.tag not in FURNITURE:
         return False
     parent = node.parent
     is_labelled = ARTICLE_WORDS & (node.words | parent.words)
     in_article = parent.article or parent.tag == "main" or is_labelled
-    if signs == {"header"} and in_article and node.landmarks:
+    if node.tag == "header" and in_article and node.landmarks:
         # Of an article's own header, the headline stays.
         for child in node.children:
             child.dropped |= not child.landmarks
         return False
-    # A form, or an element with a class such as "sidebar-layout", may wrap the article itself.
-    may_wrap = node.tag not in FURNITURE - {"form"} and signs.isdisjoint(DISCUSSION_WORDS)
-    return not (may_wrap and node.landmarks and 4 * node.chars > body.chars)
+    # A form may wrap the whole page.
+    return not (node.tag == "form" and node.landmarks)
+
+
+def is_suspect(node: Node) -> bool:
+    """Tell whether a box is named like furniture, and holds no headline or article either."""
+    is_box = node.tag in CONTAINERS or node.tag in ("figure", "ol", "p", "ul")
+    is_marked = node.words & (COMMENT_WORDS if node.landmarks else FURNITURE_WORDS)
+    return is_box and bool(is_marked)
 
 
 def is_link_box(node: Node) -> bool:
@@ -194,15 +205,33 @@ def is_link_box(node: Node) -> bool:
     return is_box and node.link_chars > 0.75 * node.chars and not node.landmarks
 
 
-def is_running_text(node: Node) -> bool:
-    """Tell whether an element, under any mere wrappers, is prose or directly holds some."""
+def unwrapped(node: Node) -> list[Node]:
+    """List an element's parts under any mere wrappers; a single block of prose stays whole."""
     parts = [node]
     while len(parts) == 1 and parts[0].tag not in PROSE:
         parts = [child for child in parts[0].children if child.chars and not child.dropped]
+    return parts
+
+
+def is_running_text(node: Node) -> bool:
+    """Tell whether an element is prose or directly holds some."""
+    parts = unwrapped(node)
     has_paragraphs = any(part.tag in ("p", "section") for part in parts)
     return len(parts) == 1 or (has_paragraphs and not node.opens_with_link)
 
 
+def is_dense_prose(node: Node, top: Node) -> bool:
+    """Tell whether a suspect box reads like a part of the article, whatever it is called.
+
+    It does if it is a titled section of paragraphs, or if its paragraphs outweigh the article's
+    average element.
+    """
+    parts = unwrapped(node)
+    if node.words & COMMENT_WORDS or not parts or not is_running_text(node):
+        return False
+    return parts[0].tag in HEADINGS or sum(part.density for part in parts) >= top.density
+
+
 def thread_entries(node: Node) -> list[Node]:
     """List the comments or teasers that an element consists of, if it is such a thread.
 
@@ -228,8 +257,13 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
-    """Choose the subtrees that make up the article, and the threads to leave out of them."""
+    """Choose the subtrees that make up the article, and the boxes to leave out of them."""
+    doubted = set()
+    for node in nodes:
+        if node.suspect or node.parent in doubted:
+            doubted.add(node)
     headings = [node for node in nodes if node.tag in ("h1", "h2") and node.density]
+    headings.sort(key=lambda node: node in doubted)
     headlines = {node for node in headings if node.tag == "h1"} or set(headings[:1])
     titled = set()
     for parent in {node.parent for node in headlines}:
@@ -244,7 +278,8 @@ def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
     def weight(node: Node) -> float:
         # An article element or a headline outweighs a somewhat longer thread of comments.
         bonus = 4 if node in titled or (node.article and node not in threads) else 1
-        return node.density_sum * bonus if node.tag in CONTAINERS else 0
+        doubt = 4 if node in doubted else 1
+        return node.density_sum * bonus / doubt if node.tag in CONTAINERS else 0
 
     top = max(nodes, key=weight)
     path = [top]
@@ -268,26 +303,33 @@ def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
             if is_text and node.parent in holders and node not in on_path:
                 selected.add(node)
 
+    def block_tags(node: Node) -> set[str]:
+        return {part.tag for part in nodes[node.start + 1 : node.end] if part.tag in BLOCKS}
+
+    own_blocks = (block_tags(top) | PROSE) - HEADINGS
     for step in path[:-1]:
         is_part = step.tag == "article" or (step is top and (step.words or step.tag == "section"))
         # On a page that is nearly all article the threshold is the article's own average, which
         # would cut neighbouring text for no more than its shorter paragraphs.
-        is_near = step.parent.article or (step.chars == top.chars and not top.article)
-        for branch in step.parent.children:
-            if branch is step or branch.dropped or not branch.chars:
-                continue
+        is_near = step.chars == top.chars and not top.article
+        branches = [node for node in step.parent.children if node.chars and not node.dropped]
+        for previous, branch in pairwise([step, *branches]):
             alike = (branch.tag, branch.words) == (step.tag, step.words)
-            if (alike and is_part) or (is_near and is_running_text(branch)):
+            if branch is step or (branch.suspect and not (alike or step.parent.article)):
+                continue
+            if (alike and is_part) or (step.parent.article and is_running_text(branch)):
                 selected.add(branch)
-            elif branch.density >= threshold:
-                is_lead = headline and headline.start < branch.start < top.start
-                # A notice is bare text that is shorter than one average element of the article.
-                is_notice = branch.chars < top.chars / max(top.tags, 1) and not any(
-                    node.tag in PROSE and not node.dropped
-                    for node in nodes[branch.start : branch.end]
+            elif branch.density >= threshold or (is_near and is_running_text(branch)):
+                # Beyond its lead, a text goes on in paragraphs or blocks like its own: under a
+                # heading, or for more than one average element. Notices and footers don't.
+                is_introduced = previous.tag in HEADINGS
+                goes_on = own_blocks & ({branch.tag} & PROSE | block_tags(branch)) and (
+                    is_introduced or branch.chars >= top.chars / max(top.tags, 1)
                 )
-                if is_lead or not is_notice:
-                    selected.add(branch)
+                if headline and branch.start < top.start:
+                    goes_on = branch.end > headline.start
+                if goes_on or branch.tag == "article":
+                    selected.update([branch, previous] if is_introduced else [branch])
 
     # Entries that outgrow the article's own blocks are its sections, under linked titles.
     blocks = [node.chars for node in top.children if node.density and node not in threads]
@@ -297,7 +339,8 @@ def select_content(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
         for thread, entries in threads.items()
         if thread not in on_path and thread.chars / len(entries) < longest
     }
-    return selected, left_out
+    suspects = (node for node in nodes if node.suspect and node not in on_path)
+    return selected, left_out | {node for node in suspects if not is_dense_prose(node, top)}
 
 
 def main_text(html: str | None) -> str:
@@ -306,7 +349,8 @@ def main_text(html: str | None) -> str:
     body = nodes[0]
     count_subtrees(nodes)
     for node in nodes[1:]:
-        node.dropped = node.dropped or node.parent.dropped or is_furniture(node, body)
+        node.dropped = node.dropped or node.parent.dropped or is_furniture(node)
+        node.suspect = is_suspect(node)
     count_subtrees(nodes)
     for node in nodes:
         if node.chars and not node.dropped:
@@ -314,14 +358,14 @@ def main_text(html: str | None) -> str:
             if node.parent:
                 node.parent.density_sum += node.density
 
-    kept, threads = select_content(nodes)
+    kept, left_out = select_content(nodes)
     blocks, block_ends = [[]], set()
     for node in nodes:
         if node.tag in BLOCKS or node.start in block_ends:
             blocks.append([])
         if node.tag in BLOCKS:
             block_ends.add(node.end)
-        if node.dropped or node in threads or is_link_box(node):
+        if node.dropped or node in left_out or is_link_box(node):
             kept.discard(node)
         elif node in kept or node.parent in kept:
             kept.add(node)
@@ -332,14 +376,16 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by ``text``, the page's article without markup.
 
-    Scripts, hidden elements and whatever the markup names as a menu, header, footer, sidebar,
-    notice, advert, form or comment go first; density decides among the rest. Character references
-    are decoded, white space within a block becomes one space, and blocks, which ``<br>`` also ends,
-    are joined by line breaks in page order.
+    Scripts, hidden elements and whatever a tag or role declares a menu, header, footer, sidebar or
+    form go first; density decides among the rest. A class or id that suggests furniture counts
+    against a box, but doesn't remove dense prose from the article unless it names reader comments.
+    Character references are decoded, white space within a block becomes one space, and blocks,
+    which ``<br>`` also ends, are joined by line breaks in page order.
 
     A null page, or one without an article, gives an empty text. Broken markup is repaired, and a
     page of any length or depth is read whole. Of two equally dense containers the first leads.
-    Every row gives one row. Other columns pass through; one named ``text`` is replaced.
+    Every row gives one row, and an empty table an empty one. Other columns pass through; one named
+    ``text`` is replaced.
     """
 
     @F.arrow_udf("string")

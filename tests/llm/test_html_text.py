@@ -47,6 +47,14 @@ LAYOUTS = {
         <div>{f"<div><b>reader</b><p>{REMARK}</p></div>" * 4}</div></article>""",
     "long nested thread": f"""<ul>{LINKS}</ul><article><h1>Flood</h1><div>{BODY}</div>
         <section><h2>Your say</h2>{COMMENTS * 9}</section></article>""",
+    "sharing enabled": f"""<ul>{LINKS}</ul><article><h1>Flood</h1>
+        <div class="entry-content share-enabled">{BODY}</div></article>""",
+    "sidebar on the right": f"""<ul>{LINKS}</ul><div class="content sidebar-right"><h2>Flood</h2>
+        {BODY}</div><div class="sidebar"><h2>More</h2><p>{REMARK}</p></div>""",
+    "notices in paragraphs": f"""<div><p>{NOTICE}</p></div><ul>{LINKS}</ul><div><h1>Flood</h1>{BODY}
+        </div><div><h3>About us</h3><p>{REMARK}</p></div><div><p>© The Gazette</p></div>""",
+    "named advert": f"""<div role="navigation">{REMARK}</div><article><h1>Flood</h1>{BODY}
+        <div class="ad"><p>{NOTICE}</p></div><p class="share">Pass it on</p></article>""",
     "bare": f"<h1>Flood</h1>{BODY}<p hidden>{NOTICE}</p><p style='display: none'>{NOTICE}",
 }
 
@@ -58,6 +66,30 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("name", ["discussion", "related-work", "side-effects"])
+def test_a_section_stays_whatever_it_is_called(name):
+    section = f'<section id="{name}"><h2>Later</h2><p>{REMARK}</p></section>'
+
+    text = main_text(f"<ul>{LINKS}</ul><article><h1>Flood</h1>{BODY}{section}</article>")
+
+    assert text == f"{ARTICLE}\nLater\n{REMARK}"
+
+
+def test_classes_take_nothing_out_of_tables_and_code():
+    table = '<table><tr class="header"><th>Depth</th></tr><tr><td>2 m</td></tr></table>'
+    code = '<pre>pump() <span class="comment"># all night</span></pre>'
+
+    text = main_text(f"<article><h1>Flood</h1>{BODY}{table}{code}</article>")
+
+    assert text == f"{ARTICLE}\nDepth\n2 m\npump() # all night"
+
+
+def test_of_two_equally_dense_containers_the_first_leads():
+    first, second = (f'<div class="{name}">{name} text</div>' for name in ("east", "west"))
+
+    assert main_text(f"<ul>{LINKS}</ul><ul><li>{first}<li>{second}</ul>") == "east text"
+
+
 def test_a_short_lead_before_the_article_element_stays():
     page = f"<div><h1>Flood</h1><p>A wet night.</p><article>{BODY}</article></div>"
 
@@ -131,3 +163,14 @@ def test_the_sample_pages_give_their_articles(spark, data_dir):
         expected.append((page.page_id, page.url, text, len(text)))
 
     assert sorted(page_texts(spark, folder).collect()) == sorted(expected)
+
+
+def test_the_sample_pages_need_no_telling_tags_or_classes(spark, data_dir):
+    pages = [page.html for page in spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet").collect()]
+    neutral = [re.sub(r"(</?)(article|footer|nav)>", r"\1div>", page) for page in pages]
+    neutral = [re.sub(' class="[^"]*"', "", page) for page in neutral]
+
+    lost = [text for text, page in zip(map(main_text, pages), neutral) if main_text(page) != text]
+
+    # Density cannot find an article that is no longer than the notices around it.
+    assert len(lost) < 0.005 * len(pages) and all(len(text) < 200 for text in lost)
