@@ -14,7 +14,7 @@ tokenizer from seeing the string. A look-alike that has backslashes there alread
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise, zip_longest
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -103,16 +103,19 @@ def parse(chat: str) -> list[Turn | None]:
 
 
 def render_faithfully(turns: list[Turn]) -> tuple[str, list[dict]]:
-    """Render, parse and escape the first turn that comes back changed, until none does."""
-    written = list(turns)
-    for _ in range(len(turns) + 1):
-        chat, spans = render(written)
-        recovered = parse(chat)
-        if recovered == turns:
-            return chat, spans
-        at = next(at for at, (a, b) in enumerate(zip_longest(turns, recovered)) if a != b)
-        written[at] = tuple(map(escape, turns[at]))
-    raise ValueError("Escaping did not make the conversation survive its template.")
+    """Render and parse back. If anything changed, escape the turns to blame and check again.
+
+    A broken turn garbles those after it, so each is blamed by a round trip of its own.
+    """
+    chat, spans = render(turns)
+    if parse(chat) != turns:
+        survives = [parse(render([turn])[0]) == [turn] for turn in turns]
+        chat, spans = render(
+            [turn if ok else tuple(map(escape, turn)) for turn, ok in zip(turns, survives)]
+        )
+        if parse(chat) != turns:
+            raise ValueError("Escaping did not make the conversation survive its template.")
+    return chat, spans
 
 
 def cut_into_parts(turns: Iterable[Turn], max_turns: int, max_chars: int) -> Iterator[list[Turn]]:
