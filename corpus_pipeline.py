@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py <input_dir> <output_dir>
 
 Every stage is written as Parquet and read again by the next, so a lost executor costs no more than
-part of one stage. All stages but the last return the columns of the documents.
+part of one stage. All stages but the last return the columns of the documents. Each reads texts of
+any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -23,6 +24,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A text must cost this much less in its language than in any other. Unknown languages don't.
 MIN_LANGUAGE_SCORE = 0.02
 
+NEAR_DUPLICATE_JACCARD = 0.8
+
 # A batch on its way to Python is held several times outside the JVM's heap. The stages that send
 # texts there keep it small, because the other stages let the heap grow to its limit.
 SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
@@ -47,10 +50,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but the first text that has them, and recount ``n_chars``.
 
-    The first text keeps them so that a much-copied article survives once. Documents that are null
-    or blank afterwards go. Repeated rows are cleaned alike. Extra columns are dropped.
+    The first text keeps them so that a much-copied article survives once. So does a near copy of
+    it, which the next stage removes whole. Documents that are null or blank afterwards go. Repeated
+    rows are cleaned alike. Extra columns are dropped.
     """
-    cleaned = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), keep_first=True)
+    docs = docs.select(DOCUMENT_COLUMNS)
+    cleaned = drop_recurring_lines(docs, keep_first=True, spare_copies_from=NEAR_DUPLICATE_JACCARD)
     return (
         cleaned.where(F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
@@ -65,7 +70,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     was compared stays, and rows without an id go. Extra columns are dropped.
     """
     spark.conf.set(*SMALL_ARROW_BATCHES)
-    kept = jaccard_join(docs).where(F.col("kept")).select("doc_id")
+    kept = jaccard_join(docs, NEAR_DUPLICATE_JACCARD).where(F.col("kept")).select("doc_id")
     by_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text").desc(), "source", "lang")
     return (
         docs.select(DOCUMENT_COLUMNS)
@@ -116,12 +121,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents in ``sf_dir``, and return the last one's table.
 
     Each stage's table is written under ``output_dir``, by default a new folder on shared storage.
+    The session's settings are the same afterwards.
     """
     output_dir = output_dir or scratch_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
-        docs = spark.read.parquet(f"{output_dir}/{name}.parquet")
+    setting, _ = SMALL_ARROW_BATCHES
+    usual_size = spark.conf.get(setting)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
+            docs = spark.read.parquet(f"{output_dir}/{name}.parquet")
+    finally:
+        spark.conf.set(setting, usual_size)
     return docs
 
 

@@ -31,6 +31,12 @@ OTHER_SPACES = r"\t\x0B\f\r\x85\xA0"
 # A leaf with more lines than this is spread over several tasks. Results do not depend on it.
 CROWDED_LEAF = 4096
 
+# A text is compared with an earlier one only if that has this share of its bytes first.
+COPY_OVERLAP = 0.1
+
+# The words in a shingle, by which near copies are told.
+SHINGLE_WORDS = 5
+
 
 def with_shape(lines: DataFrame) -> DataFrame:
     """Add ``shape``: the tokens of ``line`` between single spaces, variable ones as wildcards.
@@ -53,10 +59,10 @@ def with_shape(lines: DataFrame) -> DataFrame:
 def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: int) -> DataFrame:
     """Map ``shape_key`` to ``template`` for shapes that have enough in common with their leaf.
 
-    ``shapes`` has one row per shape, with its ``leaf``, its number of ``uses`` and that of its
-    leaf, ``leaf_uses``. A shape must keep the share ``similarity`` of its tokens, and more than the
-    ``depth`` that chose its leaf. It keeps every token with as much support as the weakest of
-    those.
+    ``shapes`` has one row per shape, with the number of different ``texts`` that hold it, its
+    ``leaf`` and the lines in that, ``leaf_uses``. A shape must keep the share ``similarity`` of its
+    tokens, and more than the ``depth`` that chose its leaf. It keeps every token with as much
+    support as the weakest of those.
     """
     n_tokens = F.size("tokens")
     needed = F.least(n_tokens, F.greatest(F.ceil(n_tokens * similarity), F.lit(depth + 1)))
@@ -69,7 +75,7 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
             .select(
                 "shape_key",
                 "leaf",
-                "uses",
+                "texts",
                 "needed",
                 F.posexplode("tokens").alias("position", "token"),
             )
@@ -85,7 +91,7 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
     # An ordinary leaf goes to one task whole, so that its many tokens are never shuffled.
     ordinary = (
         split_into_fields(shapes.where(~is_crowded).repartition("leaf"))
-        .withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "field")))
+        .withColumn("support", F.sum("texts").over(Window.partitionBy("leaf", "field")))
         .where(F.col("support") >= min_support)
         .groupBy("leaf", "shape_key", "needed")
         .agg(ranked)
@@ -94,7 +100,7 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
     fields = split_into_fields(shapes.where(is_crowded)).withColumn("salt", salt_of("shape_key"))
     supported = (
         fields.groupBy("field")
-        .agg(F.sum("uses").alias("support"), salts_used("salt").alias("salts"))
+        .agg(F.sum("texts").alias("support"), salts_used("salt").alias("salts"))
         .where(F.col("support") >= min_support)
         .select("field", "support", each_salt("salts").alias("salt"))
     )
@@ -109,12 +115,56 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
     )
 
 
+def shingles(text: Column) -> Column:
+    """The hashes of a text's different runs of lower-cased words; a short text is one run."""
+    words = F.array(F.array_remove(F.split(F.lower(text), r"(?U)\s+"), ""))
+
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
+
+    # Passing the words as an argument splits the text once instead of once per shingle.
+    return F.array_distinct(F.transform(words, of_words)[0])
+
+
+def with_originals(unwanted: DataFrame, docs: DataFrame, row_hash: Column) -> DataFrame:
+    """Gather each row's ``unwanted`` lines, with the text that it may be a near copy of.
+
+    ``line_nos`` lists all the lines. For a suspect, ``copied`` lists those that its likeliest
+    original has first, and ``original`` holds the shingles of that text.
+    """
+    likeliest = F.max(F.struct("share", "first", "line_nos")).alias("likeliest")
+    drops = (
+        unwanted.groupBy("row_key", F.col("first.row_key").alias("first"))
+        .agg(F.collect_set("line_no").alias("line_nos"), F.sum("share").alias("share"))
+        .groupBy("row_key")
+        .agg(F.flatten(F.collect_list("line_nos")).alias("line_nos"), likeliest)
+        .checkpoint()
+    )
+    suspects = drops.where(F.col("likeliest.share") >= COPY_OVERLAP).select(
+        "row_key", F.col("likeliest.first").alias("first"), salt_of("row_key").alias("salt")
+    )
+    wanted = suspects.groupBy("first").agg(salts_used("salt").alias("salts"))
+    originals = (
+        docs.join(wanted, row_hash == wanted["first"])
+        .select(wanted["first"], wanted["salts"], docs["text"])
+        .dropDuplicates(["first"])
+        .select("first", "salts", shingles(F.col("text")).alias("original"))
+        .select("first", "original", each_salt("salts").alias("salt"))
+    )
+    compared = suspects.join(originals, ["first", "salt"]).select("row_key", "original")
+    return drops.join(compared, "row_key", "left").select(
+        "row_key", "line_nos", F.col("likeliest.line_nos").alias("copied"), "original"
+    )
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 2,
     depth: int = 2,
     similarity: float = 0.65,
     keep_first: bool = False,
+    spare_copies_from: float | None = None,
 ) -> DataFrame:
     """Drop from ``text`` the lines whose template occurs in ``min_documents`` different texts.
 
@@ -123,10 +173,15 @@ def drop_recurring_lines(
     with the lowest ``doc_id`` (nulls first, ties by hash), so that nothing leaves the corpus
     altogether.
 
+    ``spare_copies_from`` is for a corpus whose near duplicates are removed next, which could not
+    recognise what would be left of them. If a text's shingles have that Jaccard similarity with
+    those of the text that it shares most with, it also keeps the lines which that one has first.
+
     Every row gives one row, with ``n_lines`` and ``n_dropped`` added. The remaining lines keep
     their order and spelling, and blank lines always stay. A null text stays null, and a text that
-    loses all its lines becomes empty. Texts and lines of any length are compared whole. Other
-    columns pass through; those named like the two counts are replaced.
+    loses all its lines becomes empty. Texts and lines of any length are compared whole. An empty
+    table gives an empty one. Other columns pass through; those named like the two counts are
+    replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_lines", "n_dropped")
@@ -139,19 +194,22 @@ def drop_recurring_lines(
 
     shape = F.col("shape")
     n_spaces = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" ")))
+    share = F.try_divide(F.octet_length("line"), "size").cast("float").alias("share")
+    of_text = ["doc_id", "row_key", "text_key"]
     lines = (
         docs.select(
             "doc_id",
             row_hash.alias("row_key"),
             F.xxhash64("text").alias("text_key"),
+            F.octet_length("text").alias("size"),
             text_lines.alias("lines"),
         )
-        .select("doc_id", "row_key", "text_key", F.posexplode("lines").alias("line_no", "line"))
+        .select(*of_text, "size", F.posexplode("lines").alias("line_no", "line"))
+        .withColumn("share", share)
         .transform(with_shape)
         .select(
-            "doc_id",
-            "row_key",
-            "text_key",
+            *of_text,
+            *(["share"] if spare_copies_from else []),
             "line_no",
             F.xxhash64(n_spaces, F.substring_index(shape, " ", depth)).alias("leaf"),
             F.when(shape != "", F.xxhash64(shape)).alias("shape_key"),
@@ -173,6 +231,7 @@ def drop_recurring_lines(
     place = F.xxhash64("row_key", "line_no")
     shapes = lines.groupBy("leaf", "leaf_uses", "shape_key").agg(
         F.count("*").alias("uses"),
+        F.count_distinct("text_key").alias("texts"),
         salts_used("salt").alias("salts"),
         F.min_by("row_key", place).alias("row_key"),
         F.min_by("line_no", place).alias("line_no"),
@@ -180,7 +239,7 @@ def drop_recurring_lines(
 
     # A shape that has its leaf to itself is its own template. The others are read again, each from
     # one of the documents that hold it.
-    sought = F.struct("line_no", "leaf", "leaf_uses", "shape_key", "uses")
+    sought = F.struct("line_no", "leaf", "leaf_uses", "shape_key", "texts")
     wanted = (
         shapes.where(F.col("uses") < F.col("leaf_uses"))
         .groupBy("row_key")
@@ -207,24 +266,40 @@ def drop_recurring_lines(
 
     recurring = (
         uses.groupBy("template", "text_key")
-        .agg(F.min("doc_id").alias("doc_id"), salts_used("salt").alias("salts"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("row_key").alias("row_key"),
+            salts_used("salt").alias("salts"),
+        )
         .groupBy("template")
         .agg(
             F.count("*").alias("texts"),
-            F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"),
+            F.min(F.struct("doc_id", "text_key", "row_key")).alias("first"),
             F.bit_or("salts").alias("salts"),
         )
         .where(F.col("texts") >= min_documents)
-        .select("template", "first_text", each_salt("salts").alias("salt"))
+        .select("template", "first", each_salt("salts").alias("salt"))
     )
     unwanted = uses.join(recurring, ["template", "salt"])
     if keep_first:
-        unwanted = unwanted.where(F.col("text_key") != F.col("first_text"))
-    drops = unwanted.groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))
+        unwanted = unwanted.where(F.col("text_key") != F.col("first.text_key"))
+    if spare_copies_from:
+        drops = with_originals(unwanted, docs, row_hash)
+    else:
+        drops = unwanted.groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))
 
     marked = docs.join(drops, row_hash == drops["row_key"], "left").select(
-        F.struct(*columns.values()).alias("doc"), text_lines.alias("lines"), drops["line_nos"]
+        F.struct(*columns.values()).alias("doc"),
+        text_lines.alias("lines"),
+        *[drops[name] for name in drops.columns[1:]],
     )
+    if spare_copies_from:
+        own, original = F.col("own"), F.col("original")
+        jaccard = F.size(F.array_intersect(own, original)) / F.size(F.array_union(own, original))
+        others = F.when(jaccard >= spare_copies_from, F.array_except("line_nos", "copied"))
+        marked = marked.withColumn(
+            "own", F.when(original.isNotNull(), shingles(F.col("doc.text")))
+        ).withColumn("line_nos", F.coalesce(others, "line_nos"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
     rebuilt = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
     text = F.when(F.col("line_nos").isNull(), F.col("doc.text")).otherwise(rebuilt)

@@ -28,7 +28,8 @@ def cleaned_by_brute_force(texts):
         return tuple(field for field in own if support[field] >= weakest)
 
     lines = [(text, line) for text in texts for line in text.split("\n") if line.split()]
-    support = Counter(field for _, line in lines for field in fields(line))
+    held = {(text, tuple(fields(line))) for text, line in lines}
+    support = Counter(field for _, own in held for field in own)
     first_holder = {}
     for text, line in lines:
         first_holder.setdefault(template(line), text)
@@ -94,6 +95,36 @@ def test_a_line_shared_by_two_texts_stays_only_in_the_first(spark, tmp_path):
     assert [(row.text, row.n_dropped) for row in rows] == [(original, 0), ("beta", 1), ("beta", 1)]
 
 
+def test_exact_copies_change_no_result(spark):
+    rows = [(n, f"{name} writes\nPosted in the {name} forum today") for n, name in enumerate(NAMES)]
+    rows += [(9, "Posted in the Ann club today"), (10, "Posted in the Bob club today")]
+    copies = [(100 + n, rows[-1][1]) for n in range(50)]
+
+    alone, with_copies = (
+        set(drop_recurring_lines(spark.createDataFrame(docs, SCHEMA), keep_first=True).collect())
+        for docs in (rows, rows + copies)
+    )
+
+    assert alone < with_copies and any(row.n_dropped for row in alone)
+
+
+def test_only_true_near_copies_are_left_whole(spark):
+    story = [" ".join(f"{name}{letter}" for letter in "abcdefghijklmnopqrst") for name in NAMES]
+    texts = [
+        "Another story\nAll rights reserved",
+        "\n".join([*story, "All rights reserved"]),
+        "\n".join([*story, "A new last line", "All rights reserved"]),
+        "\n".join([*story[:4], " ".join(story[4].split()[::-1])]),
+        None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, SCHEMA).withColumn("own", F.lit(0))
+
+    cleaned = drop_recurring_lines(docs, keep_first=True, spare_copies_from=0.8)
+
+    assert [row.n_dropped for row in sorted(cleaned.distinct().collect())] == [0, 1, 1, 4, 0]
+    assert cleaned.count() == 10
+
+
 def test_odd_rows(spark):
     long_line = " ".join(["word"] * 50_000)
     cases = [

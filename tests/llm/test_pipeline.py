@@ -5,27 +5,19 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crewledger.llm.bpe import decode_tokens
+from crewledger.llm.near_duplicates import jaccard_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-COPY_ID = 10**9
 
 
 def test_every_stage_takes_effect(spark, data_dir, tmp_path):
-    sample = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    # A copy with other line breaks shares no line with its original, so only shingles reveal it.
-    rewrapped = (
-        sample.where((F.col("n_chars") > 5000) & F.col("text").contains("\n"))
-        .orderBy("doc_id")
-        .limit(1)
-        .withColumn("doc_id", F.lit(COPY_ID).cast("long"))
-        .withColumn("text", F.translate("text", "\n", " "))
-    )
-    folder = str(tmp_path / "input")
-    sample.unionByName(rewrapped).write.parquet(f"{folder}/documents.parquet")
+    folder = str(data_dir / "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    batch_size = spark.conf.get(corpus_pipeline.SMALL_ARROW_BATCHES[0])
 
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
 
+    assert spark.conf.get(corpus_pipeline.SMALL_ARROW_BATCHES[0]) == batch_size
     names = [name for name, _ in corpus_pipeline.STAGES]
     tables = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
@@ -33,10 +25,14 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
 
     assert len(identified) >= 0.98 * docs.count()
     texts = {row.text for row in cleaned}
-    assert max(Counter(line for text in texts for line in set(text.split("\n"))).values()) == 1
+    assert sum(map(len, texts)) < sum(map(len, {row.text for row in identified}))
     assert all(row.n_chars == len(row.text) for row in cleaned)
     assert 0.8 * len(cleaned) < len({row.text for row in distinct}) == len(distinct) < len(texts)
-    assert COPY_ID in {row.doc_id for row in cleaned} - {row.doc_id for row in distinct}
+    # No copy, exact or near, slips through as what line dedup has left of it.
+    copies = {row.doc_id for row in jaccard_join(tables[0]).where(~F.col("kept")).collect()}
+    assert copies and copies.isdisjoint(row.doc_id for row in distinct)
+    holders = Counter(line for row in distinct for line in set(row.text.split("\n")))
+    assert max(holders.values()) == 1
     assert set(mixed) < set(distinct) and len(set(mixed)) < len(mixed)
     decoded = [(row.doc_id, row.decoded.decode()) for row in decode_tokens(result).collect()]
     assert Counter(decoded) == Counter((row.doc_id, row.text) for row in mixed)
