@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import text_slices
-from crewledger.llm.toxic_grammar import INSULT, OTHER, PAUSE, STOP, VIOLENCE, WORDS, compile_grammar
+from crewledger.llm.toxic_grammar import (
+    INSULT,
+    OTHER,
+    PAUSE,
+    STOP,
+    VIOLENCE,
+    WORDS,
+    compile_grammar,
+)
 from crewledger.sources.versions import ensure_checkpoint_dir
 
 TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?\n,;:"“”„«»]""")
@@ -257,7 +265,8 @@ def predict_toxicity(spark: SparkSession, input_dir: str, held_out_fold: int = 2
     """Learn from the labels of three folds of the documents, and score all four."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     labels = spark.read.parquet(f"{input_dir}/labels.parquet")
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(held_out_fold)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    held_out = fold.eqNullSafe(held_out_fold)
 
     model = fit_toxicity(docs, labels.where(~held_out))
 

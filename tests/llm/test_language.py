@@ -48,7 +48,8 @@ def test_predictions_against_a_plain_search(spark):
     texts = [" ".join(words[start :: 1 + start % 5]) for start in range(len(words))]
     automata = language.fit_languages(spark.createDataFrame(LABELLED, SCHEMA))
 
-    rows = language.identify_languages(spark.createDataFrame(texts, "string").toDF("text"), automata)
+    docs = spark.createDataFrame(texts, "string").toDF("text")
+    rows = language.identify_languages(docs, automata)
 
     def cost(text, lang):
         phrases = phrases_by_search(language.normalise(text), samples[lang])

@@ -54,7 +54,7 @@ def test_odd_rows_against_the_whole_tree(spark, set_conf, tmp_path, arity, strid
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     sizes = {None: 4, "": 1, "Z": 2, "a": 9, "b": 10, "é": 82, "￿": 3, "😀": 244}
     sizes |= {f"small {n}": 1 for n in range(3)}
-    rows = [(7 * n - 20, source, "en", n, f"é{n}") for source in sizes for n in range(sizes[source])]
+    rows = [(7 * n - 20, name, "en", n, f"é{n}") for name in sizes for n in range(sizes[name])]
     rows += [(None, "a", None, None, None), (None, "a", "-", 0, ""), (1, "b", "en", 1, "x" * 10**6)]
     rows += [(1, "Z", "en", 5, "twice")] * 2
     clashing = dict.fromkeys(["node", "tree", "position", "salt", "key", "leaf"], F.lit("x"))

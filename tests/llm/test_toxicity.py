@@ -98,7 +98,8 @@ def test_held_out_accuracy(spark, data_dir):
 def test_odd_rows(spark):
     # The verdict on a long text is not that on its beginning.
     long_text = "The river rose all night. " * 100_000 + "I will kill you, you idiot. " * 20
-    cases = [(None, None, 0), (1, "", 0), (2, "?!", 0), (3, long_text, 1), *[(4, "you scum", 1)] * 2]
+    cases = [(None, None, 0), (1, "", 0), (2, "?!", 0), (3, long_text, 1)]
+    cases += [(4, "you scum", 1)] * 2
     clashing = dict.fromkeys(["score", "predicted", "n_clauses", "is_toxic"], F.lit("x"))
     docs = spark.createDataFrame(cases, f"{SCHEMA}, expected int").withColumns(clashing).coalesce(2)
     no_labels = spark.createDataFrame([], LABELS)
