@@ -1,38 +1,14 @@
 """Ids, row numbers and running totals, computed without gathering a table or a key in one task."""
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.sources.schemas import FOREIGN_KEYS
 from crewledger.sources.versions import ensure_checkpoint_dir
 
 
-def highest_ids(tables: dict[str, DataFrame], *owners: str) -> dict[str, int]:
-    """Find the highest id in use for the ``owners``, by default all the tables, in one pass.
-
-    An id also counts as used if only a reference to it is left, because a new row that took it
-    would inherit somebody else's crew or wages.
-    """
-    owners = owners or tuple(tables)
-    id_cells = [(name, "id", name) for name in tables] + FOREIGN_KEYS
-    ids = []
-    for name, rows in tables.items():
-        columns = [
-            F.col(column).alias(owner)
-            for table, column, owner in id_cells
-            if table == name and owner in owners
-        ]
-        if columns:
-            ids.append(rows.select(columns))
-    ids = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ids)
-    highest = [F.greatest(F.max(owner), F.lit(0)).alias(owner) for owner in owners]
-    return ids.agg(*highest).first().asDict()
-
-
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Add the column ``name``, counting up from ``after + 1`` in the order that the rows are in.
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import rules
-from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price, total_length
+from crewledger.functions.journal import forget_outdated, journal_lines
+from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price
 from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import CAMERA_RANGE, OUT_OF_RANGE
 from crewledger.sources import schemas
+from crewledger.sources.layout import located, merge_rows
 from crewledger.sources.schemas import MONEY, MONEY_TOTAL
 from crewledger.sources.versions import new_version, scratch_folder, table_paths
 
@@ -43,8 +45,8 @@ def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
     """Give every crew member of the jobs in ``costs`` an equal share of the ``job_cost``.
 
     Each share is rounded to cents on its own, halves away from zero, and no remainder is passed on.
-    Returns the columns of ``costs`` with ``worker_id``, ``crew_size`` and ``wage``; ``id`` is that
-    of the crew row.
+    A worker who is listed twice gets one share. Returns the columns of ``costs`` with
+    ``worker_id``, ``crew_size`` and ``wage``; ``id`` is that of the first crew row.
     """
     spark = costs.sparkSession
     scratch = scratch_folder(spark)
@@ -55,7 +57,12 @@ def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
     costs.write.parquet(scratch)
     costs = spark.read.schema(costs.schema).parquet(scratch)
     crews = executants.select("id", "job", "worker").toDF("id", "job_id", "worker_id")
-    members = crews.join(costs, "job_id", "left_semi").checkpoint()
+    members = (
+        crews.join(costs, "job_id", "left_semi")
+        .groupBy("job_id", "worker_id")
+        .agg(F.min("id").alias("id"))
+        .checkpoint()
+    )
 
     shares = (
         members.groupBy("job_id")
@@ -86,7 +93,7 @@ def price_jobs(
 
     unpriced = expendables.select("job_id", "camera").join(costs, "job_id", "left_anti")
     priced = price_materials(unpriced, jobs, job_types, included_cameras, extra_camera_price)
-    last_cost_id = costs.agg(F.max("id")).first()[0] or 0
+    last_cost_id = paths.last_id("costs")
     new_costs = number_rows(priced.select("job_id", "job_cost"), "id", after=last_cost_id)
 
     with new_version(spark, output_dir, paths) as version:
@@ -117,9 +124,8 @@ def split_wages(
         .groupBy("job_id")
         .agg(F.min_by("job_cost", "id").alias("job_cost"))
     )
-    crews = executants.groupBy("job", "worker").agg(F.min("id").alias("id"))
-    shares = split_costs(unsplit, crews).select("job_id", "worker_id", "crew_size", "wage")
-    last_wage_id = wages.agg(F.max("id")).first()[0] or 0
+    shares = split_costs(unsplit, executants).select("job_id", "worker_id", "crew_size", "wage")
+    last_wage_id = paths.last_id("wages")
     shares = number_rows(shares, "id", after=last_wage_id)
     new_wages = shares.drop("crew_size").withColumns({"created_at": now, "updated_at": now})
 
@@ -136,8 +142,9 @@ def derive_on_insert(
 ) -> DataFrame:
     """Book the cost and then the wages of every job that has materials but neither of the two.
 
-    Publishes ``costs`` and ``wages`` together, so no cost is ever seen without its wages. Returns
-    one row per new wage; a job without crew has one row with a null ``worker_id``.
+    Of a job's several materials rows the first counts. Publishes ``costs`` and ``wages`` together,
+    so no cost is ever seen without its wages. Returns one row per new wage; a job without crew has
+    one row with a null ``worker_id``.
     """
     paths = table_paths(spark, input_dir)
     expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
@@ -149,14 +156,17 @@ def derive_on_insert(
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
     booked_jobs = costs.select("job_id").union(wages.select("job_id")).distinct()
-    new_materials = expendables.select("job_id", "camera").join(booked_jobs, "job_id", "left_anti")
+    new_materials = (
+        expendables.join(booked_jobs, "job_id", "left_anti")
+        .groupBy("job_id")
+        .agg(F.min_by("camera", "id").alias("camera"))
+    )
     priced = price_materials(new_materials, jobs, job_types).select("job_id", "job_cost")
-    last_cost_id = costs.agg(F.max("id")).first()[0] or 0
-    new_costs = number_rows(priced, "id", after=last_cost_id)
+    last_ids = paths.last_ids("costs", "wages")
+    new_costs = number_rows(priced, "id", after=last_ids["costs"])
 
     shares = split_costs(new_costs, executants).select("job_id", "worker_id", "job_cost", "wage")
-    last_wage_id = wages.agg(F.max("id")).first()[0] or 0
-    shares = number_rows(shares, "id", after=last_wage_id)
+    shares = number_rows(shares, "id", after=last_ids["wages"])
     new_wages = shares.drop("job_cost").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir, paths) as version:
@@ -205,19 +215,19 @@ def reprice_on_materials_update(
 ) -> DataFrame:
     """Apply corrected camera counts and carry them into costs and wages.
 
-    Per job the last count that fits wins. If it differs from the stored one and the job is priced
-    by its cameras, the booked cost is replaced at today's tariff and split anew. Writes
-    ``expendables``, ``costs``, ``wages``, ``refused_edits`` and the returned ``repriced_jobs``.
+    Per job the last count that fits wins, also over those of later runs. If it differs from the
+    stored one and the job is priced by its cameras, the booked cost is replaced at today's tariff
+    and split anew. Writes the changed parts of ``expendables``, ``costs`` and ``wages``, and
+    ``refused_edits`` and the returned ``repriced_jobs``.
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
-    expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
     jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
     costs = spark.read.schema(schemas.COSTS).parquet(*paths["costs"])
-    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    scratch = scratch_folder(spark)
 
     recounts = row_edits.where(
         (F.col("edited_table") == "expendables")
@@ -232,18 +242,19 @@ def reprice_on_materials_update(
         .agg(F.max("seq").alias("seq"), F.max_by("camera", "seq").cast("byte").alias("new_camera"))
     )
 
-    count_changed = F.col("seq").isNotNull() & ~F.col("new_camera").eqNullSafe(F.col("camera"))
-    recounted = expendables.join(winners, "job_id", "left")
-    new_expendables = recounted.withColumn(
-        "camera", F.when(count_changed, F.col("new_camera")).otherwise(F.col("camera"))
-    ).select(*expendables.columns, total_length().cast("int").alias("total_length"))
-
-    new_counts = recounted.where(count_changed).select(
-        "job_id", F.col("new_camera").cast("int").alias("camera")
+    recounted = (
+        located(paths, "expendables")
+        .join(winners, "job_id")
+        .transform(forget_outdated, paths.read("set_values"), "expendables", {"camera": "seq"})
+        .where(F.col("seq").isNotNull())
+        .checkpoint()
     )
+    changed = recounted.where(~F.col("new_camera").eqNullSafe(F.col("camera")))
+    changed = changed.select("id", "stored_in", "job_id", F.col("new_camera").alias("camera"))
+
+    new_counts = changed.select("job_id", F.col("camera").cast("int"))
     priced_by_camera = jobs.where(F.col("type_id").isin(rules.MOUNT, rules.CAMERA_WORK))
     prices = price_materials(new_counts, priced_by_camera, job_types)
-    scratch = scratch_folder(spark)
     prices.write.parquet(scratch)
     prices = spark.read.schema(prices.schema).parquet(scratch)
 
@@ -258,25 +269,23 @@ def reprice_on_materials_update(
 
     with new_version(spark, output_dir, paths) as version:
         refused.write.parquet(f"{version}/refused_edits.parquet")
-        new_expendables.write.parquet(f"{version}/expendables.parquet")
+        merge_rows(version, "expendables", changed)
+        lines = journal_lines(recounted, "expendables", {"camera": "seq"})
+        lines.write.parquet(f"{version}/added_set_values.parquet")
         repriced.write.parquet(f"{version}/repriced_jobs.parquet")
         repriced = spark.read.schema(repriced.schema).parquet(f"{version}/repriced_jobs.parquet")
 
-        amounts = repriced.select("job_id", "new_cost", "new_wage", F.lit(True).alias("repriced"))
         # One row per job, with a shuffle of its own so that a huge crew can be split.
-        amounts = amounts.distinct().hint("rebalance")
-        job_cost = F.when(F.col("repriced"), F.col("new_cost")).otherwise(F.col("job_cost"))
-        new_costs = costs.join(amounts, "job_id", "left").withColumn("job_cost", job_cost)
-        new_costs.select(*costs.columns).write.parquet(f"{version}/costs.parquet")
-
-        wage_changed = F.col("repriced") & ~F.col("new_wage").eqNullSafe(F.col("wage"))
-        new_wages = wages.join(amounts, "job_id", "left").withColumns(
-            {
-                "wage": F.when(wage_changed, F.col("new_wage")).otherwise(F.col("wage")),
-                "updated_at": F.when(wage_changed, now).otherwise(F.col("updated_at")),
-            }
-        )
-        new_wages.select(*wages.columns).write.parquet(f"{version}/wages.parquet")
+        amounts = repriced.select("job_id", "new_cost", "new_wage").distinct().hint("rebalance")
+        for table, new_amount in [("costs", "new_cost"), ("wages", "new_wage")]:
+            column = schemas.AMOUNT_COLUMNS[table]
+            updated = (
+                located(paths, table)
+                .join(amounts, "job_id")
+                .where(~F.col(new_amount).eqNullSafe(F.col(column)))
+                .select("id", "stored_in", F.col(new_amount).alias(column), now.alias("updated_at"))
+            )
+            merge_rows(version, table, updated.checkpoint())
     return repriced
 
 
@@ -340,23 +349,22 @@ def sync_wages_with_crews(
         changes.write.parquet(f"{version}/wage_changes.parquet")
         changes = spark.read.schema(changes.schema).parquet(f"{version}/wage_changes.parquet")
 
-        updated = F.col("change_kind") == "update"
-        by_row = changes.select(F.col("wage_id").alias("id"), "change_kind", "new_wage")
-        remaining = (
-            wages.join(by_row, "id", "left")
-            .where(~F.col("change_kind").eqNullSafe("delete"))
-            .withColumn("wage", F.when(updated, F.col("new_wage")).otherwise(F.col("wage")))
-            .withColumn("updated_at", F.when(updated, now).otherwise(F.col("updated_at")))
-            .select(*wages.columns)
+        by_row = changes.where(F.col("change_kind").isin("update", "delete")).select(
+            F.col("wage_id").alias("id"), "change_kind", F.col("new_wage").alias("wage")
         )
+        by_row = located(paths, "wages").select("id", "stored_in").join(by_row, "id").checkpoint()
+        leaves = F.col("change_kind") == "delete"
+        updated = by_row.where(~leaves).withColumn("updated_at", now)
+        merge_rows(version, "wages", updated, deleted=by_row.where(leaves))
+
         joiners = changes.where(F.col("change_kind") == "insert").select(
             "job_id", "worker_id", F.col("new_wage").alias("wage")
         )
-        last_wage_id = wages.agg(F.max("id")).first()[0] or 0
+        last_wage_id = paths.last_id("wages")
         inserted = number_rows(joiners, "id", after=last_wage_id).withColumns(
             {"created_at": now, "updated_at": now}
         )
-        remaining.unionByName(inserted).write.parquet(f"{version}/wages.parquet")
+        inserted.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
     return changes.drop("wage_id")
 
 
@@ -369,8 +377,9 @@ def tariff_change_impact(
 ) -> DataFrame:
     """Apply tariff updates, and show per kind of work what they would mean for the booked jobs.
 
-    Writes ``job_types``. Booked costs stay as they are; the result compares their total with the
-    same jobs priced at the current and at the new tariff.
+    The highest ``seq`` wins, also over those of later runs. Writes ``job_types``. Booked costs stay
+    as they are; the result compares their total with the same jobs priced at the current and at the
+    new tariff.
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
@@ -388,6 +397,7 @@ def tariff_change_impact(
         )
         .groupBy(F.col("type_id").alias("id"))
         .agg(F.max("seq").alias("seq"), F.max_by("tariff", "seq").alias("sent_tariff"))
+        .transform(forget_outdated, paths.read("set_values"), "job_types", {"tariff": "seq"})
     )
     changed = F.col("seq").isNotNull() & ~F.col("sent_tariff").eqNullSafe(F.col("tariff"))
     new_types = job_types.join(updates, "id", "left").withColumns(
@@ -399,6 +409,8 @@ def tariff_change_impact(
     )
     with new_version(spark, output_dir, paths) as version:
         new_types.select(*job_types.columns).write.parquet(f"{version}/job_types.parquet")
+        lines = journal_lines(new_types, "job_types", {"tariff": "seq"})
+        lines.write.parquet(f"{version}/added_set_values.parquet")
 
     # Jobs of one type with the same camera count have the same price, so each such group is priced
     # once.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import validation
 from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price, total_length
-from crewledger.functions.sequences import highest_ids, number_rows
+from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, CONSTRAINT_VIOLATED, NO_ERROR
 from crewledger.sources import schemas
+from crewledger.sources.layout import jobs_at
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY
 from crewledger.sources.versions import ensure_checkpoint_dir, new_version, table_paths
 
@@ -186,7 +187,7 @@ def job_request_status(
     requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
     job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
-    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    jobs = jobs_at(paths, requests)
 
     verdicts = judge_job_requests(requests, job_types, workers, jobs).checkpoint()
     is_accepted = F.col("error_code") == NO_ERROR
@@ -223,16 +224,12 @@ def ingest_jobs(
     requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
     job_types = spark.read.schema(schemas.JOB_TYPES).parquet(*paths["job_types"])
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
-    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
-    stored = {
-        name: spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(*paths[name])
-        for name in JOB_TABLES
-    }
 
-    handled = logs.where(F.col("table_name") == JOB_LOG_LABEL)
+    handled = paths.read("logs").where(F.col("table_name") == JOB_LOG_LABEL)
     pending = requests.join(handled, "request_id", "left_anti")
-    last_ids = highest_ids(stored)
-    verdicts = judge_job_requests(pending, job_types, workers, stored["jobs"], last_ids["jobs"])
+    last_ids = paths.last_ids(*JOB_TABLES)
+    jobs = jobs_at(paths, pending)
+    verdicts = judge_job_requests(pending, job_types, workers, jobs, last_ids["jobs"])
     verdicts = verdicts.checkpoint()
     is_accepted = F.col("error_code") == NO_ERROR
 

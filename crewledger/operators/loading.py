@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import DEFAULT_RUN_TIME, total_length
-from crewledger.functions.sequences import highest_ids, number_rows
+from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import (
     BAD_DATE,
     BAD_LABEL,
@@ -31,6 +31,7 @@ from crewledger.functions.validation import (
 from crewledger.operators.costing import price_materials, split_costs
 from crewledger.operators.edits import judge_type_deletes
 from crewledger.sources import schemas
+from crewledger.sources.layout import jobs_at, located, merge_rows
 from crewledger.sources.schemas import LENGTH_COLUMNS
 from crewledger.sources.versions import ensure_checkpoint_dir, new_version, table_paths
 
@@ -48,11 +49,7 @@ def bulk_append_jobs(
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
-    books = {
-        name: spark.read.schema(schema).parquet(*paths[name])
-        for name, schema in schemas.LEDGER_TABLES.items()
-    }
-    jobs, job_types = books["jobs"], books["job_types"]
+    jobs, job_types = paths.read("jobs"), paths.read("job_types")
     loaded = spark.read.schema(schemas.LOADED_EDITS).parquet(*paths["loaded_edits"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
@@ -83,14 +80,14 @@ def bulk_append_jobs(
     )
     verdicts = refuse_duplicates(
         checked,
-        stored=jobs.withColumn("site", F.lower("address")),
+        stored=jobs_at(paths, inserts).withColumn("site", F.lower("address")),
         key=["job_date", "site", "type_id"],
         order=["seq"],
         cause="a job with this date, address and kind of work exists already",
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_job_id = highest_ids(books, "jobs")["jobs"]
+    last_job_id = paths.last_id("jobs")
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_job_id)
     new_jobs = verdicts.where(accepted).withColumns({"created_at": now, "updated_at": now})
     refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
@@ -121,11 +118,7 @@ def bulk_append_workers(
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
-    books = {
-        name: spark.read.schema(schema).parquet(*paths[name])
-        for name, schema in schemas.LEDGER_TABLES.items()
-    }
-    workers = books["workers"]
+    workers = paths.read("workers")
     loaded = spark.read.schema(schemas.LOADED_EDITS).parquet(*paths["loaded_edits"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
 
@@ -149,7 +142,7 @@ def bulk_append_workers(
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_worker_id = highest_ids(books, "workers")["workers"]
+    last_worker_id = paths.last_id("workers")
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_worker_id)
     hired = verdicts.where(accepted).withColumns({"created_at": now, "updated_at": now})
     all_workers = workers.unionByName(hired.select(*workers.columns))
@@ -230,7 +223,7 @@ def bulk_append_materials(
         .checkpoint()
     )
 
-    last_materials_id = expendables.agg(F.max("id")).first()[0] or 0
+    last_materials_id = paths.last_id("expendables")
     new_materials = priced.select(
         (F.col("row_no") + last_materials_id).alias("id"),
         "job_id",
@@ -238,21 +231,21 @@ def bulk_append_materials(
         F.col("camera").cast("byte"),
         "total_length",
     )
-    last_cost_id = costs.agg(F.max("id")).first()[0] or 0
+    last_cost_id = paths.last_id("costs")
     new_costs = priced.select((F.col("row_no") + last_cost_id).alias("id"), "job_id", "job_cost")
     shares = split_costs(new_costs, executants).select(
         "job_id", "worker_id", "wage", now.alias("created_at"), now.alias("updated_at")
     )
-    last_wage_id = wages.agg(F.max("id")).first()[0] or 0
+    last_wage_id = paths.last_id("wages")
     new_wages = number_rows(shares, "id", after=last_wage_id)
 
     share_per_job = new_wages.groupBy("job_id").agg(F.min("wage").alias("share"))
     leavers = (
-        wages.join(inserts, "job_id", "left_semi")
+        located(paths, "wages")
+        .join(inserts, "job_id", "left_semi")
         .join(new_costs.select("job_id").join(share_per_job, "job_id", "left"), "job_id")
         .where(~F.col("wage").eqNullSafe(F.col("share")))
-        .withColumns({"wage": F.col("share"), "updated_at": now})
-        .select(*wages.columns)
+        .select("id", "stored_in", F.col("share").alias("wage"), now.alias("updated_at"))
         .checkpoint()
     )
 
@@ -260,9 +253,7 @@ def bulk_append_materials(
         new_materials.write.parquet(f"{version}/added_expendables.parquet")
         new_costs.write.parquet(f"{version}/added_costs.parquet")
         new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
-        if not leavers.isEmpty():
-            overwritten = wages.join(leavers, "id", "left_anti").unionByName(leavers)
-            overwritten.write.parquet(f"{version}/wages.parquet")
+        merge_rows(version, "wages", leavers)
         refused.write.parquet(f"{version}/refused_edits.parquet")
 
     return priced.select("seq", "error_code", "job_id", "total_length", "job_cost").unionByName(
@@ -309,7 +300,7 @@ def bulk_append_crews(
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_assignment_id = executants.agg(F.max("id")).first()[0] or 0
+    last_assignment_id = paths.last_id("executants")
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_assignment_id)
     joiners = verdicts.where(accepted).select(*executants.columns)
     refused = verdicts.where(~accepted).select(*inserts.columns, "error_code", "error_text")
@@ -371,7 +362,7 @@ def bulk_append_types(
     )
 
     accepted = F.col("error_code") == NO_ERROR
-    last_type_id = highest_ids({"job_types": job_types, "jobs": jobs}, "job_types")["job_types"]
+    last_type_id = paths.last_id("job_types")
     verdicts = number_rows(verdicts.orderBy(~accepted, "seq"), "id", after=last_type_id)
     new_types = verdicts.where(accepted).withColumns(
         {"type_name": F.col("label"), "created_at": now, "updated_at": now}

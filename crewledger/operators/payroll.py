@@ -18,6 +18,8 @@ from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, NO_ERROR, OUT_OF_RANGE, YEAR_RANGE
 from crewledger.operators.intake import resolve_names
 from crewledger.sources import schemas
+from crewledger.sources.catalog import served_tables
+from crewledger.sources.layout import as_stored
 from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import (
     ensure_checkpoint_dir,
@@ -106,8 +108,8 @@ def assign_payroll_ids(entries: DataFrame, last_payroll_id: int) -> DataFrame:
     return numbered.withColumn("id", F.when(F.col("is_stored"), F.col("id")))
 
 
-def dated_in(months: list[int], max_ranges: int = 16) -> Column:
-    """A filter on ``job_date`` that Parquet can apply, covering months counted from the year 0.
+def dated_in(months: list[int], column: str = "job_date", max_ranges: int = 16) -> Column:
+    """A filter on a date that Parquet can apply, covering months counted from the year 0.
 
     The months are split into ranges at their widest gaps, so a mistyped year widens nothing.
     """
@@ -118,7 +120,7 @@ def dated_in(months: list[int], max_ranges: int = 16) -> Column:
     def first_day(month: int) -> Column:
         return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1))
 
-    day = F.col("job_date")
+    day = F.col(column)
     ranges = [
         (day >= first_day(months[start])) & (day < first_day(months[stop - 1] + 1))
         for start, stop in pairwise(sorted({0, *widest, len(months)}))
@@ -140,6 +142,9 @@ def close_months(
     month = (12 * F.col("pay_year") + month_number("pay_month") - 1).alias("month")
     wanted = dict(entries.select("worker_id", month).dropna().groupBy("month").count().collect())
     jobs = jobs.where(dated_in(list(wanted)))
+    if "month_start" in wages.columns:
+        in_wanted_folder = dated_in(list(wanted), "month_start")
+        jobs, wages = jobs.where(in_wanted_folder), wages.where(in_wanted_folder)
     if sum(wanted.values()) <= BROADCAST_ENTRIES:
         payees = entries.select("worker_id", month).dropna().select("worker_id")
         wages = wages.join(F.broadcast(payees), "worker_id", "left_semi")
@@ -183,31 +188,29 @@ def monthly_payroll(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     feeds_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Close the requested months, storing each named worker's net pay and the amount to bill.
 
     Requests that the books have logged already are skipped, and no closed month is overwritten.
-    Publishes ``monthly_wage``, ``logs`` and ``refused_payroll_entries`` together, and returns the
-    stored entries.
+    Appends to ``monthly_wage`` and ``logs``, writes ``refused_payroll_entries``, and returns the
+    stored entries. If a ``database`` serves these books, jobs and wages are read from there, and
+    no file of another month is opened.
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(*paths["payroll_requests"])
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
-    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
-    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    wages, jobs = served_tables(paths, database, "wages", "jobs")
     closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(*paths["monthly_wage"])
-    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
 
-    handled = logs.where(F.col("table_name") == PAYROLL_LOG_LABEL)
+    handled = paths.read("logs").where(F.col("table_name") == PAYROLL_LOG_LABEL)
     pending = requests.join(handled, "request_id", "left_anti")
-    last_payroll_id = closed.agg(F.max("id")).first()[0] or 0
+    last_payroll_id = paths.last_id("monthly_wage")
     entries = assign_payroll_ids(judge_payroll_requests(pending, workers, closed), last_payroll_id)
     new_months = close_months(entries.where(F.col("is_stored")), wages, jobs, run_time).checkpoint()
 
     with new_version(spark, output_dir, paths) as version:
-        closed = closed.withColumn("wage_for_bill", gross_pay("wage_month"))
-        monthly_wage = closed.unionByName(new_months.select(*closed.columns))
-        monthly_wage.write.parquet(f"{version}/monthly_wage.parquet")
+        as_stored(new_months, "monthly_wage").write.parquet(f"{version}/added_monthly_wage.parquet")
         payroll_log_lines(entries, run_time).write.parquet(f"{version}/added_logs.parquet")
         refused = entries.where(F.col("error_code") != NO_ERROR).drop("id", "is_stored")
         refused.write.parquet(f"{version}/refused_payroll_entries.parquet")
@@ -264,7 +267,7 @@ def refresh_closed_months(
     """
     paths = table_paths(spark, input_dir)
     # Read as stored, so that the old amount is reported with the precision it has in the books.
-    closed = spark.read.parquet(*paths["monthly_wage"])
+    closed = paths.closed_months()
     wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")

@@ -26,6 +26,7 @@ from crewledger.functions.validation import (
     strict_date,
 )
 from crewledger.sources import schemas
+from crewledger.sources.layout import jobs_at
 from crewledger.sources.schemas import LENGTH_COLUMNS, MONEY_TOTAL
 from crewledger.sources.versions import scratch_folder, table_paths
 
@@ -101,7 +102,6 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     paths = table_paths(spark, input_dir)
     row_edits = spark.read.schema(schemas.ROW_EDITS).parquet(*paths["row_edits"])
-    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
     expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
@@ -114,7 +114,7 @@ def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
         }
     )
     # Dates are compared as typed, so two inserts with the same impossible date clash as well.
-    jobs = jobs.withColumns(
+    jobs = jobs_at(paths, inserts.where(F.col("edited_table") == "jobs")).withColumns(
         {"job_date": F.col("job_date").cast("string"), "site": F.lower("address")}
     )
     crews = executants.withColumnsRenamed({"job": "job_id", "worker": "worker_id"})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.rules import MONTH_NAMES, gross_pay, month_number, total_length
 from crewledger.functions.sequences import number_rows
 from crewledger.sources import schemas
+from crewledger.sources.catalog import served_tables
 from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import new_version, table_paths
 
@@ -122,7 +123,7 @@ def monthly_wage_statement(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     paths = table_paths(spark, input_dir)
     # Read as stored, so that net pay is shown with the precision it has in the books.
-    monthly_wage = spark.read.parquet(*paths["monthly_wage"])
+    monthly_wage = paths.closed_months()
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
     jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
@@ -136,7 +137,7 @@ def monthly_statement_by_worker(spark: SparkSession, input_dir: str) -> DataFram
     """Show net and gross pay per closed month and worker, with that person's own job count."""
     paths = table_paths(spark, input_dir)
     # Read as stored, so that net pay is shown with the precision it has in the books.
-    monthly_wage = spark.read.parquet(*paths["monthly_wage"])
+    monthly_wage = paths.closed_months()
     workers = spark.read.schema(schemas.WORKERS).parquet(*paths["workers"])
     jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     executants = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
@@ -263,12 +264,17 @@ def worker_period_wage(
     worker_id: int = 1,
     first_day: date = date(2021, 1, 1),
     last_day: date = date(2021, 1, 31),
+    database: str | None = None,
 ) -> DataFrame:
-    """Total one worker's wages over a range of job dates. There is a row even if there are none."""
-    paths = table_paths(spark, input_dir)
-    wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
-    jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
+    """Total one worker's wages over a range of job dates. There is a row even if there are none.
+
+    If a ``database`` serves these books, only the months of the range are read, from there.
+    """
+    wages, jobs = served_tables(table_paths(spark, input_dir), database, "wages", "jobs")
 
+    if database:
+        in_months = F.col("month_start").between(first_day.replace(day=1), last_day)
+        wages, jobs = wages.where(in_months), jobs.where(in_months)
     in_period = jobs.where(F.col("job_date").between(first_day, last_day))
     return (
         wages.where(F.col("worker_id") == worker_id)

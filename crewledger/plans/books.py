@@ -15,7 +15,7 @@ from crewledger.functions.rules import (
     total_length,
 )
 from crewledger.functions.salting import each_salt, salt_of, salts_used
-from crewledger.functions.sequences import highest_ids, number_rows
+from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import (
     CONSTRAINT_VIOLATED,
     LENGTH_RANGE,
@@ -28,8 +28,11 @@ from crewledger.functions.validation import (
 )
 from crewledger.operators import corrections, costing, intake, payroll, reports
 from crewledger.sources import schemas
+from crewledger.sources.layout import as_stored
 from crewledger.sources.schemas import AMOUNT_COLUMNS, LEDGER_TABLES, MONEY_TOTAL
 from crewledger.sources.versions import (
+    ensure_checkpoint_dir,
+    highest_ids,
     latest_version,
     new_version,
     rows_so_far,
@@ -255,12 +258,12 @@ def month_end_close(
 
     unpriced = expendables.select("job_id", "camera").join(costs, "job_id", "left_anti")
     prices = costing.price_materials(unpriced, jobs, job_types).select("job_id", "job_cost")
-    last_cost_id = costs.agg(F.max("id")).first()[0] or 0
+    last_cost_id = paths.last_id("costs")
     new_costs = number_rows(prices, "id", after=last_cost_id).select(*costs.columns)
 
     unsplit = costs.union(new_costs).join(wages.select("job_id").distinct(), "job_id", "left_anti")
     shares = costing.split_costs(unsplit, executants).select("job_id", "worker_id", "wage")
-    last_wage_id = wages.agg(F.max("id")).first()[0] or 0
+    last_wage_id = paths.last_id("wages")
     new_wages = number_rows(shares, "id", after=last_wage_id).withColumns(audit_times)
     all_wages = wages.unionByName(new_wages)
 
@@ -278,16 +281,14 @@ def month_end_close(
             "unset_wages",
         )
     )
-    last_payroll_id = closed.agg(F.max("id")).first()[0] or 0
+    last_payroll_id = paths.last_id("monthly_wage")
     new_months = number_rows(open_months, "id", after=last_payroll_id)
-    all_months = closed.withColumn("wage_for_bill", gross_pay("wage_month")).unionByName(
-        new_months.drop("unset_wages").withColumns(audit_times)
-    )
 
     with new_version(spark, output_dir, paths) as version:
         new_costs.write.parquet(f"{version}/added_costs.parquet")
         new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
-        all_months.write.parquet(f"{version}/monthly_wage.parquet")
+        added_months = as_stored(new_months.withColumns(audit_times), "monthly_wage")
+        added_months.write.parquet(f"{version}/added_monthly_wage.parquet")
     return new_months.drop("id")
 
 
@@ -320,17 +321,17 @@ def requests_to_wage_statement(
         for name, schema in LEDGER_TABLES.items()
     }
     logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
-    applied = spark.read.schema(schemas.APPLIED_CORRECTIONS).parquet(*paths["applied_corrections"])
     output_dir = output_dir or scratch_folder(spark)
+    ensure_checkpoint_dir(spark)
 
     # Decisions are filed under a fingerprint of the input files, so that a later run over other
     # data never takes them for its own.
-    unused = {"row_edits", "type_inserts"}
+    unused = {"row_edits", "request_followups", "type_inserts"}
     tables = [path for name, parts in paths.items() if name not in unused for path in parts]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
-    last_ids = highest_ids(books)
+    last_ids = paths.last_ids(*LEDGER_TABLES)
 
     if latest_version(spark, f"{stages}/intake") is None:
         handled = logs.where(F.col("table_name") == intake.JOB_LOG_LABEL)
@@ -349,13 +350,15 @@ def requests_to_wage_statement(
         books[name] = books[name].unionByName(new_rows[name])
 
     if latest_version(spark, f"{stages}/corrections") is None:
-        pending = corrections.skip_outdated(pay_corrections, applied)
-        matched = corrections.match_corrections(pending, books["jobs"], books["workers"])
+        matched = corrections.match_corrections(pay_corrections, books["jobs"], books["workers"])
         with new_version(spark, f"{stages}/corrections") as stage:
             matched.write.parquet(stage)
     matched = spark.read.parquet(latest_version(spark, f"{stages}/corrections"))
-    books["costs"] = corrections.apply_cost_corrections(books["costs"], matched).drop("corrected")
-    books["wages"] = corrections.apply_wage_corrections(books["wages"], matched, run_time)
+    corrected, journal = {}, paths.read("set_values")
+    for name in ("costs", "wages"):
+        rows = corrections.corrected_rows(books[name], name, matched, journal)
+        corrected[name] = rows.select("id", "seq", "amount").checkpoint()
+        books[name] = corrections.with_amounts(books[name], name, corrected[name], run_time)
 
     closed = books.pop("monthly_wage").withColumn("wage_for_bill", gross_pay("wage_month"))
     if latest_version(spark, f"{stages}/payroll") is None:
@@ -379,9 +382,7 @@ def requests_to_wage_statement(
         logs = logs.unionByName(intake.job_log_lines(verdicts, run_time))
         logs = logs.unionByName(payroll.payroll_log_lines(entries, run_time))
         logs.write.parquet(f"{version}/logs.parquet")
-        applied = applied.union(corrections.usable_corrections(matched, "cost", books["costs"]))
-        applied = applied.union(corrections.usable_corrections(matched, "wage", books["wages"]))
-        applied.write.parquet(f"{version}/applied_corrections.parquet")
+        corrections.correction_lines(corrected).write.parquet(f"{version}/added_set_values.parquet")
 
         is_refused = F.col("error_code") != NO_ERROR
         refused = verdicts.where(is_refused).drop("type_id", "tariff", "worker_ids", "job_id")
@@ -435,6 +436,7 @@ def audit_log(
         granted = granted.join(logged, "request_id", "left_semi").drop("request_id")
         books[name] = books[name].unionByName(granted)
     last_ids = highest_ids(books, "jobs", "monthly_wage")
+    last_ids = {name: max(last, paths.marks.get(name, 0)) for name, last in last_ids.items()}
 
     pending = job_requests.join(logged_jobs, "request_id", "left_anti")
     verdicts = intake.judge_job_requests(

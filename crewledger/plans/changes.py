@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.rules import DEFAULT_RUN_TIME
 from crewledger.operators import corrections, costing, edits, loading, payroll, reports
+from crewledger.sources.layout import as_stored
 from crewledger.sources.schemas import (
     AMOUNT_COLUMNS,
     FOREIGN_KEYS,
@@ -23,6 +24,7 @@ from crewledger.sources.schemas import (
     MONEY_TOTAL,
 )
 from crewledger.sources.versions import (
+    TablePaths,
     latest_version,
     new_version,
     published_versions,
@@ -35,11 +37,11 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 
 
 def run_chain(
-    spark: SparkSession, steps: list[Callable], input_dir: str, output_dir: str
+    spark: SparkSession, steps: list[Callable], opening: TablePaths, output_dir: str
 ) -> list[str]:
     """Run the steps that have no version yet. Return the opening version and that of each step."""
     if latest_version(spark, output_dir) is None:
-        with new_version(spark, output_dir, table_paths(spark, input_dir)):
+        with new_version(spark, output_dir, opening):
             pass
     steps_done = len(published_versions(spark, output_dir)) - 1
     for step in steps[steps_done:]:
@@ -69,7 +71,8 @@ def books_after_each_change(
         edits.cascade_delete_jobs,
         edits.cascade_delete_workers,
     ]
-    versions = run_chain(spark, steps, input_dir, output_dir or scratch_folder(spark))
+    opening = table_paths(spark, input_dir)
+    versions = run_chain(spark, steps, opening, output_dir or scratch_folder(spark))
 
     views = {
         "job_overview": reports.job_overview,
@@ -182,13 +185,14 @@ def log_and_restore_changes(
         partial(edits.update_jobs, run_time=run_time),
         edits.cascade_delete_jobs,
     ]
-    versions = run_chain(spark, steps, input_dir, output_dir)
+    versions = run_chain(spark, steps, table_paths(spark, input_dir), output_dir)
     states = [table_paths(spark, version) for version in versions]
 
     log_dir = f"{output_dir}/change_log"
     steps_logged = len(published_versions(spark, log_dir))
     for step, (before, after) in list(enumerate(pairwise(states), 1))[steps_logged:]:
-        changed = [name for name in LEDGER_TABLES if before[name] != after[name]]
+        # A step that has changed nothing is logged too, with no lines.
+        changed = [name for name in LEDGER_TABLES if before[name] != after[name]] or ["jobs"]
         lines = [changed_rows(spark, name, before[name], after[name]) for name in changed]
         lines = reduce(DataFrame.union, lines).select(F.lit(step).alias("step"), "*")
         with new_version(spark, log_dir) as part:
@@ -196,13 +200,17 @@ def log_and_restore_changes(
     log = spark.read.parquet(*published_versions(spark, log_dir))
 
     opening, wanted = states[0], states[restore_step]
-    with new_version(spark, f"{output_dir}/restored", opening) as version:
+    # Going back in time is the purpose here, so the restored books follow no earlier version. Ids
+    # that later steps used stay used.
+    start = TablePaths(spark, opening)
+    start.marks = states[-1].marks
+    with new_version(spark, f"{output_dir}/restored", start) as version:
         for name, schema in LEDGER_TABLES.items():
             if opening[name] == wanted[name]:
                 continue
             stored = spark.read.schema(schema).parquet(*opening[name])
             restored = restore_table(stored, name, log.where(F.col("step") <= restore_step))
-            restored.write.parquet(f"{version}/{name}.parquet")
+            as_stored(restored, name).write.parquet(f"{version}/{name}.parquet")
 
             # Ids are unique, so a row that both tables have comes exactly twice.
             both = spark.read.schema(schema).parquet(f"{version}/{name}.parquet", *wanted[name])

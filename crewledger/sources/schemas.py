@@ -3,6 +3,7 @@
 A set of books is a published version, or a folder with one Parquet file or directory per table,
 ``<table>.parquet``. Two columns are computed and therefore never read: jobs that write rows of
 ``expendables`` add ``total_length``, and jobs that write ``monthly_wage`` add ``wage_for_bill``.
+Files of ``jobs`` may also hold a ``site_hash``; see ``layout``.
 """
 
 from pyspark.sql.types import (
@@ -136,16 +137,29 @@ LOADED_EDITS = StructType(
     ]
 )
 
-# The corrections that found their amount, by what they named, in lower case.
-APPLIED_CORRECTIONS = StructType(
+# The ``seq`` of each edit or correction that set a value, which no lower one may overwrite.
+SET_VALUES = StructType(
     [
+        StructField("ledger_table", StringType(), nullable=False),
+        StructField("row_id", LongType(), nullable=False),
+        StructField("column_name", StringType(), nullable=False),
         StructField("seq", LongType(), nullable=False),
-        StructField("kind", StringType(), nullable=False),
-        StructField("site", StringType(), nullable=False),
-        StructField("person", StringType(), nullable=False),
     ]
 )
 
+# Feed rows that have had their one chance, whether or not they changed anything.
+HANDLED_ROWS = StructType(
+    [
+        StructField("feed", StringType(), nullable=False),
+        StructField("seq", LongType(), nullable=False),
+    ]
+)
+
+# Jobs to be deleted, by their id or by their request, even if they have yet to arrive.
+CANCELLATIONS = StructType(
+    [StructField("job_id", LongType()), StructField("request_id", LongType())]
+)
+
 # Feeds are delivered at least once and unchecked, so their numbers are wider than the tables'.
 JOB_REQUESTS = StructType(
     [
@@ -218,10 +232,46 @@ TYPE_INSERTS = StructType(
     ]
 )
 
-FEEDS = ["job_requests", "payroll_requests", "pay_corrections", "row_edits", "type_inserts"]
+# Like an edit, but it names its job by the request that registered it.
+REQUEST_FOLLOWUPS = StructType(
+    [
+        *[ROW_EDITS[name] for name in ("seq", "received_at", "edited_table", "verb")],
+        StructField("request_id", LongType()),
+        *[ROW_EDITS[name] for name in ("worker_id", "given", "is_paid", "job_comment")],
+        *[ROW_EDITS[name] for name in (*LENGTH_COLUMNS, "camera")],
+    ]
+)
+
+FEEDS = {
+    "job_requests": JOB_REQUESTS,
+    "payroll_requests": PAYROLL_REQUESTS,
+    "pay_corrections": PAY_CORRECTIONS,
+    "row_edits": ROW_EDITS,
+    "request_followups": REQUEST_FOLLOWUPS,
+    "type_inserts": TYPE_INSERTS,
+}
+
+# The verdict on each event that a replay of the feeds has handled.
+HISTORY = StructType(
+    [
+        StructField("tick", LongType()),
+        StructField("feed", StringType()),
+        StructField("event_id", LongType()),
+        StructField("received_at", TimestampNTZType()),
+        *[StructField(name, StringType()) for name in ("verb", "edited_table")],
+        *[LOGS[name] for name in ("error_code", "error_text", "table_id")],
+    ]
+)
 
 # What the books remember of the feeds, so that nothing is applied twice. Any of them may be absent.
-JOURNALS = ["logs", "loaded_edits", "applied_corrections", "history"]
+JOURNALS = {
+    "logs": LOGS,
+    "loaded_edits": LOADED_EDITS,
+    "set_values": SET_VALUES,
+    "handled_rows": HANDLED_ROWS,
+    "cancellations": CANCELLATIONS,
+    "history": HISTORY,
+}
 
 # Streaming jobs partition the tables that they append to by micro-batch.
 BATCH_ID = StructField("batch_id", LongType())
@@ -270,6 +320,11 @@ FOREIGN_KEYS = [
     ("monthly_wage", "worker_id", "workers"),
 ]
 
+# The tables whose rows belong to a job, and the column that says to which.
+JOB_COLUMNS = {"jobs": "id"} | {
+    child: column for child, column, parent in FOREIGN_KEYS if parent == "jobs"
+}
+
 # The column of ``row_edits`` that names a row of each parent table.
 ID_COLUMNS = {"jobs": "job_id", "workers": "worker_id", "job_types": "type_id"}
 

@@ -10,6 +10,9 @@ into a new version folder under its output folder and adds a marker file last::
 The marker lists the paths that make up every table, changed or not, so each version is a complete
 set of books and an append costs only its new rows. Readers take the newest version with a marker
 and see all of a run or none of it. A run that stops is simply started again from its input.
+
+The marker also carries on what the rows alone cannot tell: the books that the run started from, the
+highest id that each table has ever held, and where rows were first inserted.
 """
 
 import json
@@ -19,16 +22,82 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.sources.schemas import BATCH_ID, FEEDS, JOURNALS, LEDGER_TABLES
+from crewledger.sources.schemas import BATCH_ID, FEEDS, FOREIGN_KEYS, JOURNALS, LEDGER_TABLES
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
-TablePaths = dict[str, list[str]]
+SCHEMAS = LEDGER_TABLES | JOURNALS | FEEDS
+
+# The tables whose inserts set something off, and which streams can therefore follow.
+FOLLOWED_TABLES = ["expendables", "costs", "wages"]
+
+# The columns that hold ids, as (table, column, the table whose ids they are).
+ID_CELLS = [(name, "id", name) for name in LEDGER_TABLES] + FOREIGN_KEYS
+
+
+class StaleBooksError(RuntimeError):
+    """A run wanted to publish over books that are newer than those it started from."""
+
+
+class TablePaths(dict[str, list[str]]):
+    """The paths of each table and feed, with what the books remember of their past.
+
+    ``source`` is the folder that they were read from; new books have none. ``marks`` holds the
+    high-water marks known so far, and ``inserts`` every path that rows were ever inserted by, even
+    if the table no longer lists it.
+    """
+
+    def __init__(self, spark: SparkSession, paths: dict[str, list[str]], source: str | None = None):
+        super().__init__(paths)
+        self.spark = spark
+        self.source = source
+        self.is_version = False
+        self.marks: dict[str, int] = {}
+        self.inserts: dict[str, list[str]] = {}
+
+    def read(self, table: str) -> DataFrame:
+        """Read a table, journal or feed with its declared schema."""
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(*self[table])
+        # The limit tells the optimizer that there are no rows, so joins against them cost nothing.
+        return rows if self[table] else rows.limit(0)
+
+    def closed_months(self) -> DataFrame:
+        """Read ``monthly_wage`` with the precision it is stored in, or widened if that may vary."""
+        widened = self.read("monthly_wage")
+        if len(self["monthly_wage"]) != 1:
+            return widened
+        return self.spark.read.parquet(*self["monthly_wage"]).select(widened.columns)
+
+    def last_ids(self, *tables: str) -> dict[str, int]:
+        """The highest id that each table has ever held; new rows must take higher ones.
+
+        A table is scanned only if the books have no mark for it yet.
+        """
+        unknown = [table for table in tables if table not in self.marks]
+        if unknown:
+            holders = {table for table, _, owner in ID_CELLS if owner in unknown}
+            self.marks |= highest_ids({table: self.read(table) for table in holders}, *unknown)
+        return {table: self.marks[table] for table in tables}
+
+    def last_id(self, table: str) -> int:
+        return self.last_ids(table)[table]
+
+
+class Version(str):
+    """The folder of a version that is being written on top of ``books``.
+
+    A table that is written replaces all of the stored one, unless ``kept`` lists paths that stay
+    beside it. Such a partial rewrite may change and remove rows, but brings no new ids.
+    """
+
+    books: TablePaths
+    kept: dict[str, list[str]]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -51,63 +120,157 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/crewledger-{uuid.uuid4().hex}"
 
 
+def highest_ids(tables: dict[str, DataFrame], *owners: str) -> dict[str, int]:
+    """Find the highest id in use for the ``owners``, by default all the tables, in one pass.
+
+    An id also counts as used if only a reference to it is left, because a new row that took it
+    would inherit somebody else's crew or wages.
+    """
+    owners = owners or tuple(tables)
+    ids = []
+    for name, rows in tables.items():
+        columns = [
+            F.col(column).alias(owner)
+            for table, column, owner in ID_CELLS
+            if table == name and owner in owners
+        ]
+        if columns:
+            ids.append(rows.select(columns))
+    ids = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ids)
+    highest = [F.greatest(F.max(owner), F.lit(0)).alias(owner) for owner in owners]
+    return ids.agg(*highest).first().asDict()
+
+
 def table_paths(spark: SparkSession, books_dir: str, feeds_dir: str | None = None) -> TablePaths:
     """List the paths of each table and feed, in a published version or in a plain folder.
 
     A version remembers where its feeds came from; ``feeds_dir`` names another place. A journal that
     nothing has been written to yet has no path, which Spark reads as an empty table.
     """
-    file_system, folder = _hadoop_path(spark, books_dir)
-    marker = folder.suffix(f"/{PUBLISHED_MARKER}")
-    if file_system.exists(marker):
-        stream = file_system.open(marker)
-        paths = json.loads(stream.readAllBytes())
-        stream.close()
+    folder = qualified(spark, books_dir)
+    books = TablePaths(spark, {name: [] for name in SCHEMAS}, source=folder)
+    marker = read_json(spark, f"{folder}/{PUBLISHED_MARKER}")
+    if marker is None:
+        begun = _tables_in(spark, folder) & JOURNALS.keys()
+        books |= {name: [f"{folder}/{name}.parquet"] for name in [*LEDGER_TABLES, *FEEDS, *begun]}
     else:
-        begun = [name for name in JOURNALS if file_system.exists(folder.suffix(f"/{name}.parquet"))]
-        folder = folder.toString()
-        paths = {name: [] for name in JOURNALS}
-        paths |= {name: [f"{folder}/{name}.parquet"] for name in [*LEDGER_TABLES, *FEEDS, *begun]}
+        books |= {name: paths for name, paths in marker.items() if name in SCHEMAS}
+        books.is_version = True
+        books.marks, books.inserts = marker.get("_marks", {}), marker.get("_inserts", {})
     if feeds_dir:
-        folder = _hadoop_path(spark, feeds_dir)[1].toString()
-        paths |= {name: [f"{folder}/{name}.parquet"] for name in FEEDS}
-    return paths
+        folder = qualified(spark, feeds_dir)
+        books |= {name: [f"{folder}/{name}.parquet"] for name in FEEDS}
+    return books
+
 
+def arrivals(books: TablePaths, table: str, stream_dir: str) -> str:
+    """The pattern of files by which the stream in ``stream_dir`` follows a table or feed.
 
-def as_pattern(parts: list[str]) -> str:
-    """Join a table's paths into one pattern, by which a stream takes files as well as folders."""
+    Updates, deletes and compaction write stored rows into new files, which a stream would take for
+    new rows. It is therefore given the table as it stood at its first start, which is noted beside
+    its checkpoint, and the paths by which rows have been inserted since.
+    """
+    parts, inserts = books[table], books.inserts.get(table, [])
+    if table in FOLLOWED_TABLES:
+        note = f"{stream_dir}/first_start/{table}.json"
+        start = read_json(books.spark, note)
+        if start is None:
+            write_json(books.spark, note, {"paths": parts, "inserts": inserts})
+        elif books.is_version:
+            included = set(start["inserts"])
+            parts = [*start["paths"], *(part for part in inserts if part not in included)]
+
+    # A pattern lets a stream take files as well as folders, and may match nothing.
+    parts = parts or [f"{stream_dir}/no_{table}"]
     common = os.path.commonprefix(parts).rpartition("/")[0]
     return common + "/{" + ",".join(part[len(common) + 1 :] for part in parts) + "}"
 
 
 @contextmanager
 def new_version(
-    spark: SparkSession, output_dir: str | None, based_on: TablePaths | None = None
-) -> Iterator[str]:
+    spark: SparkSession, output_dir: str | None, based_on: dict[str, list[str]] | None = None
+) -> Iterator[Version]:
     """Yield a new version folder, and publish it if the block ends without an error.
 
     The version holds the tables that it is ``based_on``, replaced or extended by what the block has
     written. Without ``output_dir`` it goes to a scratch folder, which suits trial runs.
+
+    Books that ``table_paths`` has read can only follow the newest version in ``output_dir``.
+    Anything else would undo another run's work, and raises ``StaleBooksError``.
     """
+    books = based_on if isinstance(based_on, TablePaths) else TablePaths(spark, based_on or {})
+    output_dir = qualified(spark, output_dir or scratch_folder(spark))
     started = datetime.now(timezone.utc)
-    name = f"v{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    file_system, folder = _hadoop_path(spark, f"{output_dir or scratch_folder(spark)}/{name}")
-    version = folder.toString()
+    version = Version(f"{output_dir}/v{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    version.books, version.kept = books, {}
+
+    earlier = published_versions(spark, output_dir) if books.source else []
+    if earlier and earlier[-1] != books.source:
+        raise StaleBooksError(f"{earlier[-1]} is newer than {books.source}; start from it.")
+
+    def is_overtaken() -> bool:
+        return bool(books.source and {*published_versions(spark, output_dir)} - {*earlier, version})
+
     yield version
 
-    paths, written = dict(based_on or {}), _tables_in(spark, version)
-    for table in paths:
-        if table in written:
-            paths[table] = [f"{version}/{table}.parquet"]
-        if f"added_{table}" in written:
-            paths[table] = [*paths[table], f"{version}/added_{table}.parquet"]
-    # The marker gets its name only when it is complete.
-    draft = folder.suffix(f"/{PUBLISHED_MARKER}.draft")
-    stream = file_system.create(draft, False)
-    stream.write(json.dumps(paths, indent=1).encode())
-    stream.close()
-    if not file_system.rename(draft, folder.suffix(f"/{PUBLISHED_MARKER}")):
-        raise OSError(f"Could not publish {version}.")
+    marker = f"{version}/{PUBLISHED_MARKER}"
+    contents = _contents(version)
+    if not is_overtaken():
+        write_json(spark, marker, contents)
+        # Of two runs that pass the first test together, at least one sees the other here.
+        if not is_overtaken():
+            return
+        file_system, path = _hadoop_path(spark, marker)
+        file_system.rename(path, path.suffix(".withdrawn"))
+    raise StaleBooksError(f"Another run has published in {output_dir}; start from its books.")
+
+
+def _contents(version: Version) -> dict:
+    """Work out the marker of a version from the tables that were written into its folder."""
+    books, spark = version.books, version.books.spark
+    written = _tables_in(spark, version)
+    paths, inserts, with_new_ids = dict(books), dict(books.inserts), {}
+    for table in books:
+        rewritten, added = (
+            [f"{version}/{name}.parquet"] if name in written else []
+            for name in (table, f"added_{table}")
+        )
+        stays = version.kept.get(table, [] if rewritten else books[table])
+        paths[table] = [*stays, *rewritten, *added]
+        if table in FOLLOWED_TABLES:
+            inserts[table] = [*inserts.get(table, []), *added]
+        unseen = added if table in version.kept else [*rewritten, *added]
+        if table in LEDGER_TABLES and unseen and books.source:
+            with_new_ids[table] = spark.read.schema(SCHEMAS[table]).parquet(*unseen)
+
+    # The marks are taken before replaced rows are lost from sight, and raised by the new ones.
+    before = books.last_ids(*with_new_ids)
+    owners = {owner for table, _, owner in ID_CELLS if table in with_new_ids} & books.marks.keys()
+    highest = highest_ids(with_new_ids, *owners) if owners else {}
+    marks = {table: max(mark, highest.get(table, mark)) for table, mark in books.marks.items()}
+
+    # Ids only rise, so in a table that was replaced whole, the rows above the mark are the inserts.
+    for table in FOLLOWED_TABLES:
+        is_replaced = table in written and table in before and table not in version.kept
+        if is_replaced and marks[table] > before[table]:
+            rows = spark.read.schema(SCHEMAS[table]).parquet(f"{version}/{table}.parquet")
+            path = f"{version}/inserted_{table}.parquet"
+            rows.where(F.col("id") > before[table]).write.parquet(path)
+            inserts[table].append(path)
+    return paths | {"_parent": books.source, "_marks": marks, "_inserts": inserts}
+
+
+def staging_folder(output_dir: str) -> str:
+    """Name a folder under ``output_dir`` for the steps of a run that publishes only their sum."""
+    return f"{output_dir}/steps/{uuid.uuid4().hex}"
+
+
+def staged_books(books: TablePaths, staging_dir: str) -> TablePaths:
+    """The books as the steps in ``staging_dir`` left them, to be published after ``books``."""
+    staged = table_paths(books.spark, latest_version(books.spark, staging_dir))
+    staged |= {name: books[name] for name in FEEDS}
+    staged.source = books.source
+    return staged
 
 
 def published_versions(spark: SparkSession, output_dir: str) -> list[str]:
@@ -140,10 +303,45 @@ def rows_so_far(
     return batches.where(F.col("batch_id") < before_batch).drop("batch_id")
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """Read a small JSON file from any storage, or return None if it isn't there."""
+    file_system, file = _hadoop_path(spark, path)
+    if not file_system.exists(file):
+        return None
+    stream = file_system.open(file)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Write a new small JSON file, which gets its name only when it is complete."""
+    file_system, file = _hadoop_path(spark, path)
+    draft = file.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    stream.write(json.dumps(value, indent=1).encode())
+    stream.close()
+    if not file_system.rename(draft, file):
+        raise OSError(f"Could not write {path}.")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, so that two names of one place compare equal."""
+    return _hadoop_path(spark, path)[1].toString()
+
+
+def sizes_matching(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Map the files and folders that match a pattern to their sizes in bytes."""
+    file_system, pattern = _hadoop_path(spark, pattern)
+    found = file_system.globStatus(pattern) or []
+    return {entry.getPath().toString(): entry.getLen() for entry in found}
+
+
 def _tables_in(spark: SparkSession, folder: str) -> set[str]:
     file_system, pattern = _hadoop_path(spark, f"{folder}/*.parquet")
-    found = file_system.globStatus(pattern) or []
-    return {entry.getPath().getName().removesuffix(".parquet") for entry in found}
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    return {path.getName().removesuffix(".parquet") for path in found or []}
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -1,7 +1,8 @@
 """Book rows as they arrive: costs, wages, new jobs, closed months and corrections.
 
 Each job reads one table of ``input_dir`` as a stream of files, works off what has arrived, and
-stops. Started again with the same ``output_dir``, it goes on from its checkpoint there.
+stops. Started again with the same ``output_dir``, it goes on from its checkpoint there. That may be
+on a newer version of the books: only rows inserted since then arrive, never updated ones.
 
 A micro-batch applies the rules of the batch jobs to the other tables as they are at that moment.
 It writes to a ``batch_id=<n>`` folder of each output table and looks only at earlier folders, so
@@ -22,25 +23,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from crewledger.functions.rules import gross_pay
-from crewledger.functions.sequences import highest_ids, number_rows
+from crewledger.functions.sequences import number_rows
 from crewledger.functions.validation import CONSTRAINT_VIOLATED, NO_ERROR, NO_SUCH_ROW, first_fault
 from crewledger.operators import corrections, costing, intake, payroll
 from crewledger.sources import schemas
+from crewledger.sources.layout import jobs_at
 from crewledger.sources.schemas import LEDGER_TABLES, MONEY
-from crewledger.sources.versions import as_pattern, rows_so_far, scratch_folder, table_paths
+from crewledger.sources.versions import (
+    TablePaths,
+    arrivals,
+    highest_ids,
+    rows_so_far,
+    scratch_folder,
+    table_paths,
+)
 
 # What ``stream_corrections`` stores with each corrected row.
 CORRECTED_BY = StructType([StructField("seq", LongType()), StructField("old_amount", MONEY)])
 
 
-def ids_before(batch_id: int, output_dir: str, stored: dict[str, DataFrame]) -> dict[str, int]:
-    """The last id of each table: as the batch before left it in ``last_ids``, or else as stored."""
+def ids_before(batch_id: int, output_dir: str, books: TablePaths, *tables: str) -> dict[str, int]:
+    """The last id of each table: as the batch before left it in ``last_ids``, or else as stored.
+
+    Newer books may have raised a table's mark beyond that.
+    """
     if batch_id == 0:
-        return highest_ids(stored)
-    spark = next(iter(stored.values())).sparkSession
+        return books.last_ids(*tables)
     path = f"{output_dir}/last_ids.parquet/batch_id={batch_id - 1}"
-    schema = StructType([StructField(name, LongType()) for name in stored])
-    return spark.read.schema(schema).parquet(path).first().asDict()
+    schema = StructType([StructField(name, LongType()) for name in tables])
+    left = books.spark.read.schema(schema).parquet(path).first()
+    return {name: max(left[name], books.marks.get(name, 0)) for name in tables}
 
 
 def stream_costs(
@@ -73,7 +85,7 @@ def stream_costs(
     (
         spark.readStream.schema(schemas.EXPENDABLES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["expendables"]))
+        .parquet(arrivals(paths, "expendables", output_dir))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -98,7 +110,7 @@ def stream_wages(
     def book(costs: DataFrame, batch_id: int) -> None:
         crews = spark.read.schema(schemas.EXECUTANTS).parquet(*paths["executants"])
         stored = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
-        last_wage_id = ids_before(batch_id, output_dir, {"wages": stored})["wages"]
+        last_wage_id = ids_before(batch_id, output_dir, paths, "wages")["wages"]
 
         # Narrowing the large table to the batch first lets a small batch be broadcast to it.
         split_already = stored.join(costs, "job_id", "left_semi").select("job_id").distinct()
@@ -118,7 +130,7 @@ def stream_wages(
     (
         spark.readStream.schema(schemas.COSTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["costs"]))
+        .parquet(arrivals(paths, "costs", output_dir))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -156,13 +168,9 @@ def stream_job_intake(
             .where(F.col("table_name") == intake.JOB_LOG_LABEL)
             .union(rows_so_far(spark, f"{output_dir}/logs.parquet", schemas.LOGS, batch_id))
         )
-        stored = {
-            name: spark.read.schema(LEDGER_TABLES[name]).parquet(*paths[name])
-            for name in intake.JOB_TABLES
-        }
         booked_jobs = rows_so_far(spark, f"{output_dir}/jobs.parquet", schemas.JOBS, batch_id)
-        jobs = stored["jobs"].unionByName(booked_jobs)
-        last_ids = ids_before(batch_id, output_dir, stored)
+        jobs = jobs_at(paths, deliveries).unionByName(booked_jobs)
+        last_ids = ids_before(batch_id, output_dir, paths, *intake.JOB_TABLES)
 
         # Narrowing the long log to the batch first lets a small batch be broadcast to it.
         handled = logs.join(deliveries.select("request_id").distinct(), "request_id", "left_semi")
@@ -189,7 +197,7 @@ def stream_job_intake(
     (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["job_requests"]))
+        .parquet(arrivals(paths, "job_requests", output_dir))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -245,7 +253,8 @@ def stream_payroll(
             .withColumns(first_fault(gaps, judged=True))
             .withColumn("is_stored", passed)
         )
-        entries = payroll.assign_payroll_ids(entries, closed.agg(F.max("id")).first()[0] or 0)
+        last_id = max(closed.agg(F.max("id")).first()[0] or 0, paths.marks.get("monthly_wage", 0))
+        entries = payroll.assign_payroll_ids(entries, last_id)
 
         accepted = entries.where(passed).withColumn("pay_month", F.lower("pay_month"))
         months = payroll.close_months(accepted, wages, jobs, datetime.now()).select(*stored.columns)
@@ -257,7 +266,7 @@ def stream_payroll(
     (
         spark.readStream.schema(schemas.PAYROLL_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["payroll_requests"]))
+        .parquet(arrivals(paths, "payroll_requests", output_dir))
         .writeStream.foreachBatch(book)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -319,7 +328,7 @@ def stream_corrections(
     (
         spark.readStream.schema(schemas.PAY_CORRECTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["pay_corrections"]))
+        .parquet(arrivals(paths, "pay_corrections", output_dir))
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)

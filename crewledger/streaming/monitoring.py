@@ -1,7 +1,8 @@
 """Watch wages and job requests as they arrive, and keep tables of totals and alerts up to date.
 
 Each job reads one table of ``input_dir`` as a stream of files, works off what has arrived, and
-stops. Started again with the same ``output_dir``, it goes on from its checkpoint there.
+stops. Started again with the same ``output_dir``, it goes on from its checkpoint there. That may be
+on a newer version of the books: a wage counts once, as it was inserted, whatever happens to it.
 
 Rows count however late they come. No watermark could ever clear a state store, so what has been
 seen is kept in tables with one folder per micro-batch. A batch works out only the figures that it
@@ -19,7 +20,7 @@ from crewledger.functions.rules import gross_pay, month_number
 from crewledger.sources import schemas
 from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import (
-    as_pattern,
+    arrivals,
     ensure_checkpoint_dir,
     latest_version,
     new_version,
@@ -90,7 +91,7 @@ def stream_open_month_pay(
     stream = (
         spark.readStream.schema(schemas.WAGES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["wages"]))
+        .parquet(arrivals(paths, "wages", output_dir))
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -120,7 +121,7 @@ def stream_late_wages(
     wages = (
         spark.readStream.schema(schemas.WAGES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["wages"]))
+        .parquet(arrivals(paths, "wages", output_dir))
     )
 
     job_months = jobs.select(
@@ -175,7 +176,7 @@ def stream_request_volume(
     deliveries = (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["job_requests"]))
+        .parquet(arrivals(paths, "job_requests", output_dir))
         .select(
             "request_id",
             "job_date",
@@ -255,7 +256,7 @@ def stream_resubmissions(
     submissions = (
         spark.readStream.schema(schemas.JOB_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(as_pattern(paths["job_requests"]))
+        .parquet(arrivals(paths, "job_requests", output_dir))
         .dropna(subset=["job_date", "address", "type_name"])
         .select(
             "request_id",

@@ -2,6 +2,7 @@
 
 import json
 import random
+import tempfile
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -13,17 +14,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import crewledger
+from crewledger.cli import JOBS
 from crewledger.sources import schemas
 from crewledger.sources.schemas import LENGTH_COLUMNS
-from crewledger.sources.versions import PUBLISHED_MARKER
+from crewledger.sources.versions import PUBLISHED_MARKER, latest_version
 
 SCHEMAS = {
     **schemas.LEDGER_TABLES,
-    "job_requests": schemas.JOB_REQUESTS,
-    "payroll_requests": schemas.PAYROLL_REQUESTS,
-    "pay_corrections": schemas.PAY_CORRECTIONS,
-    "row_edits": schemas.ROW_EDITS,
-    "type_inserts": schemas.TYPE_INSERTS,
+    **schemas.FEEDS,
     "raw_books": schemas.RAW_BOOKS,
 }
 SQL_FILES = {
@@ -44,6 +42,12 @@ JOB_TYPES = [
 ]
 
 
+def edit(seq, table, verb, **values):
+    """A row of ``row_edits`` or ``request_followups`` that gives all the values it is passed."""
+    given = [name for name in values if not name.endswith("_id") and name != "received_at"]
+    return {"seq": seq, "edited_table": table, "verb": verb, "given": given, **values}
+
+
 def write_rows(path, table, rows):
     """Write dicts as one Parquet file with the table's schema. Columns left out are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -69,9 +73,50 @@ def read_rows(folder, table):
     listed = json.loads(marker.read_text()) if marker.exists() else {}
     parts = listed.get(table, [f"{folder}/{table}.parquet"])
     rows = [row for part in parts for row in pq.read_table(part.removeprefix("file:")).to_pylist()]
+    # Only some files of the jobs have this aid to look-ups.
+    rows = [{name: row[name] for name in row if name != "site_hash"} for row in rows]
     return sorted(rows, key=lambda row: row.get("id") or 0)
 
 
+class Ledger:
+    """Books that go from job to job through one output folder."""
+
+    def __init__(self, spark, folder, **tables):
+        self.spark, self.folder, self.output_dir = spark, Path(folder), f"{folder}/ledger"
+        self.opening = write_books(self.folder / "opening", **tables)
+
+    @property
+    def latest(self):
+        return latest_version(self.spark, self.output_dir) or self.opening
+
+    def run(self, name, feeds=None, **options):
+        """Run a job on the newest books, with a new delivery of ``feeds`` if there is one."""
+        if feeds is not None:
+            options["feeds_dir"] = write_books(tempfile.mkdtemp(dir=self.folder), **feeds)
+        return JOBS[name](self.spark, self.latest, self.output_dir, **options)
+
+    def rows(self, table):
+        return read_rows(self.latest, table)
+
+
+def scanned(result, metric):
+    """Run a query, and list one metric of each of its scans of files."""
+    result.collect()
+    values, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            values.append(node.metrics().apply(metric).value())
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return values
+
+
 def bag(rows, *columns):
     """Count rows, or some of their columns, so that they compare in any order."""
     picked = ([row.get(name) for name in columns] if columns else row for row in rows)
@@ -182,7 +227,7 @@ def messy_books(seed):
             "amount": amount(),
         }
 
-    def edit():
+    def random_edit():
         table, verb = rng.choice(
             [(name, "insert") for name in ("jobs", "workers", "expendables", "executants")] * 4
             + [("jobs", "update"), ("expendables", "update")] * 3
@@ -281,7 +326,7 @@ def messy_books(seed):
             [{**period(), "worker_names": name_list()} for _ in range(120)], "request_id"
         ),
         "pay_corrections": deliver([correction() for _ in range(400)] + on_new_jobs, "seq"),
-        "row_edits": deliver([edit() for _ in range(450)], "seq") + first_materials,
+        "row_edits": deliver([random_edit() for _ in range(450)], "seq") + first_materials,
         "type_inserts": deliver(
             [
                 {

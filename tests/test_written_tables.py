@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from crewledger import cli
 from crewledger.cli import JOBS
 from crewledger.functions.rules import DEFAULT_RUN_TIME
-from crewledger.operators import intake
+from crewledger.operators import intake, payroll
 from crewledger.sources.schemas import LEDGER_TABLES
 from crewledger.sources.versions import latest_version
 from tests.sample_books import SCHEMAS, bag, read_rows, write_books
@@ -19,12 +19,12 @@ from tests.sample_books import SCHEMAS, bag, read_rows, write_books
 class Run:
     """One run of a job: its result, and the tables before and after, keyed by id."""
 
-    def __init__(self, spark, name, input_dir, folder):
+    def __init__(self, spark, name, input_dir, folder, also=()):
         self.spark, self.name, self.input_dir, self.folder = spark, name, input_dir, folder
         self.result = [row.asDict() for row in JOBS[name](spark, input_dir, str(folder)).collect()]
         self.version = Path(latest_version(spark, str(folder)))
         written = {path.stem.removeprefix("added_") for path in self.version.glob("*.parquet")}
-        self.tables = [table for table in LEDGER_TABLES if table in written]
+        self.tables = [table for table in LEDGER_TABLES if table in written or table in also]
         self.before = {table: self.by_id(input_dir, table) for table in self.tables}
         self.after = {table: self.by_id(self.version, table) for table in self.tables}
 
@@ -38,7 +38,7 @@ class Run:
         return [row for i, row in self.after[table].items() if i not in self.before[table]]
 
     def again_on_its_output(self):
-        return Run(self.spark, self.name, str(self.version), self.folder / "again")
+        return Run(self.spark, self.name, str(self.version), self.folder / "again", self.tables)
 
 
 @pytest.fixture
@@ -145,7 +145,10 @@ def test_merging_changes_only_the_reported_amounts(run, name, table, column, sho
 
     assert merge.after != merge.before
     assert merge.after == {table: with_amounts(merge.before[table], column, amounts)}
-    assert merge.again_on_its_output().after == merge.after
+    again = merge.again_on_its_output()
+    assert again.after == merge.after
+    if table in ("costs", "wages"):
+        assert not (again.version / f"{table}.parquet").exists()
     if name.startswith("correct"):
         refused = read_rows(merge.version, "refused_corrections")
         assert {row["error_code"] for row in refused} == {"21000"}
@@ -309,14 +312,19 @@ def test_a_stopped_run_publishes_nothing_and_the_next_completes_it(
     assert Run(spark, name, messy_dir, tmp_path / "out").after == undisturbed.after
 
 
-def test_stages_are_not_picked_up_once_the_input_has_changed(spark, messy, tmp_path):
-    added = []
-    for count in (1, 2):
+def test_stages_are_not_picked_up_once_the_input_has_changed(spark, messy, tmp_path, monkeypatch):
+    def books_with_requests(count):
         requests = [{"request_id": i, "type_name": "mount"} for i in range(count)]
-        folder = write_books(tmp_path / "in", job_types=messy["job_types"], job_requests=requests)
-        added.append(Run(spark, "requests_to_wage_statement", folder, tmp_path).added("jobs"))
+        return write_books(tmp_path / "in", job_types=messy["job_types"], job_requests=requests)
 
-    assert [len(jobs) for jobs in added] == [1, 2]
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(payroll, "judge_payroll_requests")
+        JOBS["requests_to_wage_statement"](spark, books_with_requests(1), str(tmp_path))
+    assert list(tmp_path.glob("stages/*/intake/v*/_PUBLISHED"))
+
+    second = Run(spark, "requests_to_wage_statement", books_with_requests(2), tmp_path)
+
+    assert len(second.added("jobs")) == 2
 
 
 def test_the_command_line_passes_options_to_the_job(spark, messy_dir, set_conf, tmp_path):
