@@ -11,19 +11,19 @@ carried into the rows at the very end. Where verdicts depend on each other, they
 out under that guess and guessed again. An event depends only on earlier ones, so each pass puts at
 least the earliest mistake right, and a guess that confirms itself is the true history.
 
-Each event follows the rules of its batch job, except that wages booked before a job's materials
-stay as they are. The ``rebalance`` hints give an aggregated table a shuffle of its own, which lets
-adaptive execution split a hot key in its join.
+Each event follows the rules of its batch job and shares that job's journals, so neither repeats or
+undoes what the other has done. The ``rebalance`` hints give an aggregated table a shuffle of its
+own, which lets adaptive execution split a hot key in its join.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import gross_pay, job_price, month_number, total_length
-from crewledger.functions.sequences import highest_ids, number_rows, running_totals
+from crewledger.functions.sequences import number_rows, running_totals
 from crewledger.functions.validation import (
     AMBIGUOUS,
     BAD_DATE,
@@ -53,15 +53,25 @@ NEVER = 2**63 - 1
 QUANTITIES = [*LENGTH_COLUMNS, "camera"]
 VERDICT = ["tick", "error_code", "error_text"]
 
+# The values for which the batch jobs keep the journal ``set_values``, by table.
+JOURNALED = {
+    "job_types": ["tariff"],
+    "jobs": ["is_paid", "job_comment"],
+    "expendables": ["camera"],
+    "costs": ["job_cost"],
+    "wages": ["wage"],
+}
+
 
 def replay_all_feeds(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feeds_dir: str | None = None
 ) -> DataFrame:
     """Apply job requests, edits, corrections and payroll requests in order of arrival.
 
-    Events that the books have logged or replayed before are skipped. Publishes the tables as the
-    others leave them, and appends to ``logs`` and ``history``. Returns the new part of the latter:
-    each event once, with its position, its verdict and the ``table_id`` of a job or worker it adds.
+    Events that the books have handled before are skipped, and no value that an earlier run has set
+    is overwritten by a lower ``seq``. Publishes the tables as the others leave them, and appends to
+    ``logs`` and ``history``. Returns the new part of the latter: each event once, with its
+    position, its verdict and the ``table_id`` of a job or worker it adds.
     """
     paths = table_paths(spark, input_dir, feeds_dir)
     job_requests = spark.read.schema(schemas.JOB_REQUESTS).parquet(*paths["job_requests"])
@@ -75,13 +85,17 @@ def replay_all_feeds(
         for name, schema in LEDGER_TABLES.items()
     }
     logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
-    replayed = spark.read.schema("feed string, event_id long").parquet(*paths["history"])
+    replayed, journal = paths.read("history").select("feed", "event_id"), paths.read("set_values")
     scratch = scratch_folder(spark)
-    last_ids = highest_ids(stored)
+    last_ids = paths.last_ids(*LEDGER_TABLES)
 
     is_job_call = F.col("table_name") == intake.JOB_LOG_LABEL
     feed = F.when(is_job_call, "job_requests").otherwise("payroll_requests")
-    handled = replayed.union(logs.select(feed, "request_id"))
+    handled = (
+        replayed.union(logs.select(feed, "request_id"))
+        .union(paths.read("loaded_edits").select(F.lit("row_edits"), "seq"))
+        .union(paths.read("handled_rows"))
+    )
 
     # Every step reads a few columns of a few kinds of event, which Parquet serves cheaply.
     history = merge_feeds(job_requests, row_edits, pay_corrections, payroll_requests, handled)
@@ -123,10 +137,15 @@ def replay_all_feeds(
     joiners, books["executants"] = replay_crews(edits, requests, books, last_ids)
     supplies, books["expendables"] = replay_materials(edits, requests, books, last_ids)
     updates = judge_updates(history, edits, type_changes, books)
-    books["costs"], books["wages"] = book_amounts(type_changes, updates, books, last_ids)
+    new_values = still_current(updates, journal)
+    books["costs"], books["wages"], reshared = book_amounts(
+        type_changes, new_values, books, last_ids
+    )
     corrections = judge_corrections(history, books)
-    closings, books["monthly_wage"] = replay_payroll(payees, corrections, books, last_ids)
-    books = apply_id_changes(apply_updates(books, updates, corrections), id_changes)
+    by_hand = still_current(corrections, journal)
+    amounts = by_hand.select(*reshared.columns).union(reshared)
+    closings, books["monthly_wage"] = replay_payroll(payees, amounts, books, last_ids)
+    books = apply_id_changes(apply_updates(books, new_values, amounts), id_changes)
 
     verdicts = new_jobs.select(*VERDICT, F.col("job_id").alias("table_id")).unionByName(closings)
     verdicts = verdicts.union(hires.select(*VERDICT, "id"))
@@ -148,9 +167,57 @@ def replay_all_feeds(
             {"edited_table": "table_name", "event_id": "request_id", "received_at": "date_and_time"}
         )
         calls.select(*logs.columns).write.parquet(f"{version}/added_logs.parquet")
+
+        loaded = outcomes.where((F.col("verb") == "insert") & F.col("table_id").isNotNull())
+        loaded = loaded.select("event_id", "edited_table", "table_id")
+        loaded.toDF(*schemas.LOADED_EDITS.names).write.parquet(
+            f"{version}/added_loaded_edits.parquet"
+        )
+        journal = extend_journal(journal, [new_values, by_hand], id_changes)
+        journal.write.parquet(f"{version}/set_values.parquet")
     return outcomes
 
 
+def still_current(changes: DataFrame, journal: DataFrame) -> DataFrame:
+    """The accepted updates or corrections, without the values that an earlier run has overtaken."""
+    last = (
+        journal.groupBy("ledger_table", "row_id", "column_name")
+        .agg(F.max("seq").alias("seq"))
+        .groupBy(F.col("ledger_table").alias("edited_table"), F.col("row_id").alias("id"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "seq"))).alias("set_by"))
+    )
+
+    def is_current(name: Column) -> Column:
+        return F.coalesce(F.try_element_at("set_by", name) < F.col("event_id"), F.lit(True))
+
+    return (
+        changes.where(F.col("error_code") == NO_ERROR)
+        .join(last.hint("rebalance"), ["edited_table", "id"], "left")
+        .withColumn("given", F.filter("given", is_current))
+        .where(F.size("given") > 0)
+        .drop("set_by")
+    )
+
+
+def extend_journal(
+    journal: DataFrame, changes: list[DataFrame], id_changes: DataFrame
+) -> DataFrame:
+    """Add the values that ``changes`` set to the journal, and move its lines to the final ids."""
+    names = F.create_map(*[F.lit(part) for entry in JOURNALED.items() for part in entry])
+    journaled = F.array_intersect("given", F.try_element_at(names, F.col("edited_table")))
+    for rows in changes:
+        journal = journal.union(rows.select("edited_table", "id", F.explode(journaled), "event_id"))
+    for table in ("job_types", "jobs"):
+        is_its_row = (F.col("ledger_table") == table) & (F.col("row_id") == F.col("id"))
+        journal = (
+            journal.join(fates(id_changes, table), is_its_row, "left")
+            .where(F.col("until").isNull())
+            .withColumn("row_id", F.coalesce("final_id", "row_id"))
+            .select(*schemas.SET_VALUES.names)
+        )
+    return journal
+
+
 def merge_feeds(
     job_requests: DataFrame,
     row_edits: DataFrame,
@@ -611,16 +678,34 @@ def replay_materials(
     edits: DataFrame, requests: DataFrame, books: dict[str, DataFrame], last_ids: dict[str, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Return the judged materials inserts and all materials, those of requests included."""
+    columns = ["tick", "received_at", "job_id", *QUANTITIES]
+    inserts = (
+        edits.where((F.col("edited_table") == "expendables") & (F.col("verb") == "insert"))
+        .withColumns({name: given_value(name, default=0) for name in QUANTITIES})
+        .select(*columns)
+    )
+
+    # A job has a paid crew member from the tick at which one joins until that worker is deleted.
+    paid_spells = (
+        books["wages"]
+        .join(inserts.select("job_id").distinct(), "job_id", "left_semi")
+        .select(F.col("job_id").alias("job"), F.col("worker_id").alias("worker"))
+        .join(books["executants"], ["job", "worker"])
+        .join(books["workers"].select(F.col("id").alias("worker"), "until"), "worker", "left")
+        .groupBy("job", F.coalesce("until", F.lit(NEVER)).alias("paid_until"))
+        .agg(F.min("since").alias("paid_from"))
+    )
+    in_spell = F.col("tick").between(F.col("paid_from"), F.col("paid_until"))
+    too_late = inserts.join(paid_spells, (F.col("job_id") == F.col("job")) & in_spell, "left_semi")
     faults = [
         *material_faults(),
         (F.col("job_id").isNull(), CONSTRAINT_VIOLATED, "the job is unknown"),
+        (F.col("is_paid_for"), CONSTRAINT_VIOLATED, "the job has wages for its crew already"),
     ]
-    columns = ["tick", "received_at", "job_id", *QUANTITIES]
     checked = (
-        edits.where((F.col("edited_table") == "expendables") & (F.col("verb") == "insert"))
-        .withColumns({name: given_value(name, default=0) for name in QUANTITIES})
-        .select(*columns)
+        inserts.join(too_late.select("tick", F.lit(True).alias("is_paid_for")), "tick", "left")
         .withColumns(first_fault(faults))
+        .drop("is_paid_for")
     )
     supplied = books["expendables"].select("job_id").union(books["costs"].select("job_id"))
     cause = "the job has materials or a cost already"
@@ -718,7 +803,8 @@ def judge_updates(
         .transform(refuse_overflows, books["expendables"])
     )
     updates = on_jobs.unionByName(on_materials).unionByName(on_types, allowMissingColumns=True)
-    return updates.checkpoint()
+    seqs = history.where(is_update).select("tick", "event_id")
+    return updates.drop("event_id").join(seqs, "tick").checkpoint()
 
 
 def book_amounts(
@@ -726,11 +812,12 @@ def book_amounts(
     updates: DataFrame,
     books: dict[str, DataFrame],
     last_ids: dict[str, int],
-) -> tuple[DataFrame, DataFrame]:
-    """Return all costs and all wages as first booked.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return all costs and all wages as first booked, and the new amounts of earlier wages.
 
     New materials are priced by the id and the tariff that their job's type has at that tick, and
-    the price is split among those who are in the crew then.
+    the price is split among those who are in the crew then. People who were paid for the job but
+    have left its crew get the same share.
     """
     done = (F.col("edited_table") == "job_types") & (F.col("error_code") == NO_ERROR)
     start, tick = F.lit(0).cast("long").alias("tick"), F.col("tick")
@@ -770,15 +857,24 @@ def book_amounts(
         .join(books["workers"].select(F.col("id").alias("worker"), "until"), "worker", "left")
         .where(tick.between(F.col("since"), F.coalesce("until", F.lit(NEVER))))
     )
-    shares = (
-        costing.split_costs(new_costs, crews_then)
-        .join(books["wages"], ["job_id", "worker_id"], "left_anti")
-        .withColumn("updated_at", F.col("created_at"))
-    )
+    shares = costing.split_costs(new_costs, crews_then)
+    shares = shares.withColumn("updated_at", F.col("created_at"))
     new_wages = number_rows(shares.orderBy("since", "worker_id"), "id", after=last_ids["wages"])
+    share_per_job = (
+        new_costs.select("job_id", F.col("since").alias("tick"), "created_at")
+        .join(new_wages.groupBy("job_id").agg(F.min("wage").alias("amount")), "job_id", "left")
+        .withColumnRenamed("created_at", "received_at")
+    )
+    reshared = (
+        books["wages"]
+        .join(share_per_job.hint("rebalance"), "job_id")
+        .withColumns({"edited_table": F.lit("wages"), "error_code": F.lit(NO_ERROR)})
+        .select("tick", "received_at", "edited_table", "error_code", "id", "amount")
+    )
     return (
         books["costs"].unionByName(new_costs.drop("created_at")),
         books["wages"].unionByName(new_wages.select(*books["wages"].columns)),
+        reshared.checkpoint(),
     )
 
 
@@ -786,6 +882,7 @@ def judge_corrections(history: DataFrame, books: dict[str, DataFrame]) -> DataFr
     """Judge corrections by the jobs and workers of their time, and find the ``id`` they change."""
     corrections = history.where(F.col("feed") == "pay_corrections").select(
         "tick",
+        "event_id",
         "received_at",
         "edited_table",
         "amount",
@@ -813,11 +910,13 @@ def judge_corrections(history: DataFrame, books: dict[str, DataFrame]) -> DataFr
         (F.col("worker_matches") > 1, AMBIGUOUS, "the name matches several workers"),
         (F.col("id").isNull(), NO_SUCH_ROW, "there is no such amount"),
     ]
+    amount = F.when(F.col("edited_table") == "costs", "job_cost").otherwise("wage")
+    given = F.array(amount).alias("given")
     return (
         on_wages.unionByName(on_costs, allowMissingColumns=True)
         .withColumn("id", F.when(F.col("since") < F.col("tick"), F.col("id")))
         .withColumns(first_fault(faults))
-        .select(*VERDICT, "received_at", "edited_table", "id", "amount")
+        .select(*VERDICT, "event_id", "received_at", "edited_table", "id", "amount", given)
         .checkpoint()
     )
 

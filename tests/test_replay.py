@@ -13,11 +13,13 @@ from crewledger.operators.intake import ingest_jobs
 from crewledger.plans.replay import replay_all_feeds
 from crewledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS
 from crewledger.sources.versions import latest_version
+from tests import sample_books
 from tests.sample_books import (
     JOB_TYPES,
     QUANTITIES,
     RECEIVED,
     SCHEMAS,
+    Ledger,
     bag,
     messy_books,
     read_rows,
@@ -127,10 +129,13 @@ class SerialBooks:
         self.add("costs", job_id=job["id"], job_cost=cost)
 
         crew = self.find("executants", job=job["id"])
+        share = None
+        if crew and cost is not None:
+            share = (cost / len(crew)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for wage in self.find("wages", job_id=job["id"]):
+            wage.update(wage=share, corrected_at=self.now)
         for member in crew:
-            share = cost and (cost / len(crew)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            if not self.find("wages", job_id=job["id"], worker_id=member["worker"]):
-                self.add("wages", job_id=job["id"], worker_id=member["worker"], wage=share)
+            self.add("wages", job_id=job["id"], worker_id=member["worker"], wage=share)
 
     def workers_called(self, name):
         return [worker["id"] for worker in self.tables["workers"] if full_name(worker) == name]
@@ -191,6 +196,9 @@ class SerialBooks:
             jobs = self.find("jobs", id=edit["job_id"])
             refuse_if(not jobs or self.find("expendables", job_id=edit["job_id"]), "23000")
             refuse_if(self.find("costs", job_id=edit["job_id"]), "23000")
+            for member in self.find("executants", job=edit["job_id"]):
+                paid = self.find("wages", job_id=member["job"], worker_id=member["worker"])
+                refuse_if(paid, "23000")
             self.add_materials(jobs[0], quantities)
         else:
             job, worker = edit["job_id"], edit["worker_id"]
@@ -393,3 +401,36 @@ def test_logged_requests_and_replayed_edits_are_skipped(spark, tmp_path):
     assert events == [("job_requests", 2), ("row_edits", 1)]
     assert bag(read_rows(version, "logs"), "request_id", "table_id") == bag([(1, 1), (2, 2)])
     assert len(read_rows(version, "jobs")) == 3
+
+
+def test_the_replay_and_the_batch_jobs_share_their_rules_and_journals(spark, tmp_path):
+    # Worker 1 is paid for both jobs, is in the crew of job 1, and has left job 2 to worker 2.
+    ledger = Ledger(
+        spark,
+        tmp_path,
+        job_types=JOB_TYPES,
+        jobs=[{"id": job, "type_id": 2, "address": f"Site {job}"} for job in (1, 2, 3)],
+        executants=[{"id": job, "job": job, "worker": job} for job in (1, 2)],
+        costs=[{"id": 1, "job_id": 3}],
+        wages=[{"id": job, "job_id": job, "worker_id": 1, "wage": 7} for job in (1, 2)],
+    )
+    costs = [dict(seq=seq, kind="cost", address="Site 3", amount=100 * seq) for seq in (1, 2)]
+    edits = [
+        *(sample_books.edit(job, "expendables", "insert", job_id=job) for job in (1, 2)),
+        sample_books.edit(3, "jobs", "insert", type_id=1),
+        sample_books.edit(5, "jobs", "update", job_id=1, is_paid=True),
+        sample_books.edit(6, "jobs", "rekey", job_id=1, new_job_id=9),
+    ]
+    late = sample_books.edit(4, "jobs", "update", job_id=9, is_paid=False)
+
+    ledger.run("correct_costs", {"pay_corrections": costs[1:]})
+    history = ledger.run("replay_all_feeds", {"pay_corrections": costs[:1], "row_edits": edits})
+    ledger.run("update_jobs", {"row_edits": [late]})
+
+    refused = history.where(history.error_code != "NO ERROR")
+    assert refused[["feed", "event_id", "error_code"]].collect() == [("row_edits", 1, "23000")]
+    assert bag(ledger.rows("costs"), "job_id", "job_cost") == bag([(3, 200), (2, 2000)])
+    wages = bag(ledger.rows("wages"), "job_id", "worker_id", "wage")
+    assert wages == bag([(9, 1, 7), (2, 1, 2000), (2, 2, 2000)])
+    assert ledger.rows("jobs")[-1]["is_paid"]
+    assert ledger.run("bulk_append_jobs", {"row_edits": edits}).collect() == []
