@@ -20,12 +20,14 @@ from crewledger.operators import (
     quality,
     reports,
 )
-from crewledger.plans import books, changes, replay
-from crewledger.streaming import booking, monitoring
+from crewledger.plans import books, changes, deliveries, followups, replay, serving, upkeep
+from crewledger.streaming import booking, following, monitoring
 
 MODULES = [
-    books, changes, replay, costing, intake, payroll, corrections, loading, edits,
-    quality, reports, analytics, network, models, booking, monitoring,
+    books, changes, deliveries, followups, replay, serving, upkeep,
+    costing, intake, payroll, corrections, loading, edits,
+    quality, reports, analytics, network, models,
+    booking, following, monitoring,
 ]
 
 # A job is a function that takes a session and an input folder.
@@ -53,7 +55,10 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             default = datetime.now() if parameter.name == "run_time" else parameter.default
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, type=readers.get(kind, kind), default=default)
+            if kind is bool:
+                command.add_argument(option, action="store_true")
+            else:
+                command.add_argument(option, type=readers.get(kind, kind), default=default)
     return parser.parse_args(arguments)
 
 
