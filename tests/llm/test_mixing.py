@@ -27,6 +27,40 @@ def test_the_exponent_meets_the_entropy_or_stops_at_the_repetition_limit():
     assert mixing.choose_exponent(sizes, 10_000, 9.0, 100) == pytest.approx(0, abs=1e-9)
 
 
+def test_the_mix_equals_taking_one_document_after_the_other(spark):
+    rng = random.Random(2)
+    sources = ["hot"] * 400 + ["warm"] * 90 + [None] * 25
+    rows = [(n, "word " * rng.randint(1, 30), source) for n, source in enumerate(sources)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+
+    mixed = mixing.mix_sources(docs, budget=6000, target_entropy=1.4).collect()
+
+    def entropy(exponent):
+        return -sum(weight * math.log2(weight) for weight in weights_at(exponent, sizes.values()))
+
+    exponent = max(step / 10**5 for step in range(10**5) if entropy(step / 10**5) >= 1.4)
+    # Only the hashes that shuffle blocks and documents are taken from Spark.
+    draw = F.xxhash64(F.lit(0), "doc_id", "text")
+    expected = []
+    for source, weight in zip(sizes, weights_at(exponent, sizes.values())):
+        block = F.pmod(draw, F.lit(math.ceil(math.sqrt(sources.count(source)))))
+        queue = (
+            docs.where(F.col("source").eqNullSafe(source))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(4))))
+            .orderBy("epoch", F.xxhash64(F.lit(0), F.xxhash64("source"), "epoch", block), draw)
+        )
+        room = round(6000 * weight)
+        for doc in queue.collect():
+            room -= len(doc.text.split())
+            if room < 0:
+                break
+            expected.append((doc.doc_id, doc.epoch))
+    assert Counter((row.doc_id, row.epoch) for row in mixed) == Counter(expected)
+
+
 def test_sources_get_their_quotas_in_whole_blocks(spark, monkeypatch):
     rng = random.Random(1)
     sources = ["hot"] * 2000 + ["warm"] * 400 + [None] * 100
