@@ -6,31 +6,63 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.sources.versions import ensure_checkpoint_dir
+from crewledger.sources.versions import TablePaths, ensure_checkpoint_dir
 
 
-def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, after: int = 0, parts: str | None = None) -> DataFrame:
     """Add the column ``name``, counting up from ``after + 1`` in the order that the rows are in.
 
     Each partition numbers its own rows and is shifted by the sizes of the partitions before it;
     only those sizes reach the driver. The rows are checkpointed with their positions, so a retried
     task cannot renumber them and the result can be used many times. Sort first if the numbers must
     follow a key or be the same in every run.
+
+    ``parts`` names a column with each row's number of parts, such as the members of a crew. They
+    are counted in the same pass, from 1, and ``first_part`` is the number of a row's first.
     """
+    return _number(rows, name, after, parts)[0]
+
+
+def with_new_ids(rows: DataFrame, books: TablePaths, table: str) -> DataFrame:
+    """Number all the rows that a run adds to a table from its mark on, and raise the mark."""
+    numbered, last_id = _number(rows, "id", books.last_id(table))
+    books.hand_out(table, last_id)
+    return numbered
+
+
+def _number(
+    rows: DataFrame, name: str, after: int, parts: str | None = None
+) -> tuple[DataFrame, int]:
     ensure_checkpoint_dir(rows.sparkSession)
     placed = rows.withColumns(
-        {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    ).checkpoint()
-    sizes = placed.groupBy("_partition").agg(F.count("*"), F.min("_position")).collect()
-
-    shifts = np.zeros(1 + max((row["_partition"] for row in sizes), default=0), dtype=np.int64)
-    next_number = after + 1
-    for partition, size, first_position in sorted(sizes):
-        shifts[partition] = next_number - first_position
-        next_number += size
-
-    number = F.col("_position") + F.lit(shifts)[F.col("_partition")]
-    return placed.withColumn(name, number).drop("_partition", "_position")
+        {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    )
+    # What each column counts for a row, and the number that it starts after.
+    counters = {name: (F.lit(1), after)}
+    if parts:
+        n_parts = F.greatest(parts, F.lit(1))
+        counters["first_part"] = (n_parts, 0)
+        placed = (
+            placed.withColumn("_part", F.explode(F.sequence(F.lit(1), n_parts)))
+            .withColumn("first_part", F.monotonically_increasing_id())
+            .where(F.col("_part") == 1)
+            .drop("_part")
+        )
+    placed = placed.checkpoint()
+    spans = [
+        F.struct(F.min(column), F.sum(size)).alias(column) for column, (size, _) in counters.items()
+    ]
+    partitions = sorted(placed.groupBy("_partition").agg(*spans).collect())
+
+    last = {column: start for column, (_, start) in counters.items()}
+    for column in counters:
+        shifts = np.zeros(1 + max((row["_partition"] for row in partitions), default=0), np.int64)
+        for row in partitions:
+            first_position, size = row[column]
+            shifts[row["_partition"]] = last[column] + 1 - first_position
+            last[column] += size
+        placed = placed.withColumn(column, F.col(column) + F.lit(shifts)[F.col("_partition")])
+    return placed.drop("_partition"), last[name]
 
 
 def running_totals(

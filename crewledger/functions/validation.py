@@ -142,7 +142,12 @@ def first_fault(faults: list[Fault], judged: bool = False) -> dict[str, Column]:
 
 
 def refuse_duplicates(
-    rows: DataFrame, stored: DataFrame | None, key: list[str], order: list[str], cause: str
+    rows: DataFrame,
+    stored: DataFrame | None,
+    key: list[str],
+    order: list[str],
+    cause: str,
+    is_checkpointed: bool = False,
 ) -> DataFrame:
     """Enforce a unique key on judged rows, as if they were inserted one by one in ``order``.
 
@@ -151,11 +156,11 @@ def refuse_duplicates(
 
     Both sides are reduced to one row per key before they are shuffled, and the verdict returns to
     the rows through ``order``, which is unique. However often a key is sent, no task gets all of
-    its rows.
+    its rows. The rows are read twice, and so are checkpointed unless they come from a checkpoint.
     """
     spark = rows.sparkSession
     scratch = scratch_folder(spark)
-    rows = rows.checkpoint()
+    rows = rows if is_checkpointed else rows.checkpoint()
     competes = F.col("error_code") == NO_ERROR
     for name in key:
         competes &= F.col(name).isNotNull()

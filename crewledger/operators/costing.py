@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from crewledger.functions import rules
 from crewledger.functions.journal import forget_outdated, journal_lines
 from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price
-from crewledger.functions.sequences import number_rows
+from crewledger.functions.sequences import with_new_ids
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import CAMERA_RANGE, OUT_OF_RANGE
 from crewledger.sources import schemas
 from crewledger.sources.layout import located, merge_rows
@@ -93,8 +94,7 @@ def price_jobs(
 
     unpriced = expendables.select("job_id", "camera").join(costs, "job_id", "left_anti")
     priced = price_materials(unpriced, jobs, job_types, included_cameras, extra_camera_price)
-    last_cost_id = paths.last_id("costs")
-    new_costs = number_rows(priced.select("job_id", "job_cost"), "id", after=last_cost_id)
+    new_costs = with_new_ids(priced.select("job_id", "job_cost"), paths, "costs")
 
     with new_version(spark, output_dir, paths) as version:
         new_costs.select(*costs.columns).write.parquet(f"{version}/added_costs.parquet")
@@ -125,8 +125,7 @@ def split_wages(
         .agg(F.min_by("job_cost", "id").alias("job_cost"))
     )
     shares = split_costs(unsplit, executants).select("job_id", "worker_id", "crew_size", "wage")
-    last_wage_id = paths.last_id("wages")
-    shares = number_rows(shares, "id", after=last_wage_id)
+    shares = with_new_ids(shares, paths, "wages")
     new_wages = shares.drop("crew_size").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir, paths) as version:
@@ -162,16 +161,15 @@ def derive_on_insert(
         .agg(F.min_by("camera", "id").alias("camera"))
     )
     priced = price_materials(new_materials, jobs, job_types).select("job_id", "job_cost")
-    last_ids = paths.last_ids("costs", "wages")
-    new_costs = number_rows(priced, "id", after=last_ids["costs"])
+    new_costs = with_new_ids(priced, paths, "costs")
 
     shares = split_costs(new_costs, executants).select("job_id", "worker_id", "job_cost", "wage")
-    shares = number_rows(shares, "id", after=last_ids["wages"])
+    shares = with_new_ids(shares, paths, "wages")
     new_wages = shares.drop("job_cost").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir, paths) as version:
-        new_costs.select(*costs.columns).write.parquet(f"{version}/added_costs.parquet")
-        new_wages.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")
+        new_costs, new_wages = new_costs.select(*costs.columns), new_wages.select(*wages.columns)
+        write_tables(version, {"added_costs": new_costs, "added_wages": new_wages})
 
     without_crew = new_costs.join(shares.select("job_id").distinct(), "job_id", "left_anti")
     return shares.unionByName(without_crew, allowMissingColumns=True).drop("id")
@@ -360,8 +358,7 @@ def sync_wages_with_crews(
         joiners = changes.where(F.col("change_kind") == "insert").select(
             "job_id", "worker_id", F.col("new_wage").alias("wage")
         )
-        last_wage_id = paths.last_id("wages")
-        inserted = number_rows(joiners, "id", after=last_wage_id).withColumns(
+        inserted = with_new_ids(joiners, paths, "wages").withColumns(
             {"created_at": now, "updated_at": now}
         )
         inserted.select(*wages.columns).write.parquet(f"{version}/added_wages.parquet")

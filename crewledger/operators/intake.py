@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import validation
 from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price, total_length
 from crewledger.functions.sequences import number_rows
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, CONSTRAINT_VIOLATED, NO_ERROR
 from crewledger.sources import schemas
 from crewledger.sources.layout import jobs_at
@@ -72,7 +73,8 @@ def judge_job_requests(
 
     A job is identified by date, address and kind of work. That is checked last, so a refused
     request doesn't stand in the way of the mended one that follows it. Given ``last_job_id``,
-    accepted requests also get the next ids as ``job_id``, rising with ``request_id``.
+    accepted requests also get the next ids as ``job_id``, rising with ``request_id``, and the
+    members of all their crews are numbered on from each request's ``first_member``.
     """
     ensure_checkpoint_dir(deliveries.sparkSession)
     types_by_name = job_types.groupBy(F.col("type_name").alias("known_name")).agg(
@@ -100,18 +102,23 @@ def judge_job_requests(
 
     # Only the keys compete and are sorted; the wide rows get their verdicts at the end.
     verdict, site = ["request_id", "error_code", "error_text"], F.lower("address").alias("site")
+    crew_size = F.size("worker_ids").alias("crew_size")
     verdicts = validation.refuse_duplicates(
-        requests.select(*verdict, "job_date", site, "type_id"),
+        requests.select(*verdict, "job_date", site, "type_id", crew_size),
         stored=jobs.select("job_date", site, "type_id"),
         key=["job_date", "site", "type_id"],
         order=["request_id"],
         cause="a job with this date, address and kind of work exists already",
-    ).select(*verdict)
+        is_checkpointed=True,
+    ).select(*verdict, "crew_size")
     if last_job_id is not None:
         refused = F.col("error_code") != NO_ERROR
-        verdicts = number_rows(verdicts.orderBy(refused, "request_id"), "job_id", after=last_job_id)
-        verdicts = verdicts.withColumn("job_id", F.when(~refused, F.col("job_id")))
-    return requests.drop("error_code", "error_text").join(verdicts, "request_id")
+        verdicts = (
+            number_rows(verdicts.orderBy(refused, "request_id"), "job_id", last_job_id, "crew_size")
+            .withColumn("job_id", F.when(~refused, F.col("job_id")))
+            .withColumnRenamed("first_part", "first_member")
+        )
+    return requests.drop("error_code", "error_text").join(verdicts.drop("crew_size"), "request_id")
 
 
 def new_job_rows(
@@ -122,15 +129,15 @@ def new_job_rows(
     audit_times = [now.alias("created_at"), now.alias("updated_at")]
     accepted = verdicts.where(F.col("error_code") == NO_ERROR).withColumn("job_cost", job_price())
 
-    # Materials and costs have one row per job, and crews and wages one per member, so two
-    # numberings give the ids of all five tables.
+    # Materials and costs have one row per job, and crews and wages one per member, so the two
+    # numbers of a verdict give the ids of all five tables.
     job_no = F.col("job_id") - last_ids["jobs"]
     members = accepted.select(
         "job_id",
-        F.explode("worker_ids").alias("worker_id"),
+        "first_member",
+        F.posexplode("worker_ids").alias("pos", "worker_id"),
         (F.col("job_cost") / F.size("worker_ids")).cast(MONEY).alias("wage"),
-    )
-    members = number_rows(members.orderBy("job_id", "worker_id"), "member_no")
+    ).withColumn("member_no", F.col("first_member") + F.col("pos"))
     return {
         "jobs": accepted.select(
             F.col("job_id").alias("id"),
@@ -233,12 +240,12 @@ def ingest_jobs(
     verdicts = verdicts.checkpoint()
     is_accepted = F.col("error_code") == NO_ERROR
 
+    new_rows = new_job_rows(verdicts, last_ids, run_time)
+    new_rows["logs"] = job_log_lines(verdicts, run_time)
+    refused = verdicts.where(~is_accepted).select(*requests.columns, "error_code", "error_text")
     with new_version(spark, output_dir, paths) as version:
-        for name, new_rows in new_job_rows(verdicts, last_ids, run_time).items():
-            new_rows.write.parquet(f"{version}/added_{name}.parquet")
-        job_log_lines(verdicts, run_time).write.parquet(f"{version}/added_logs.parquet")
-        refused = verdicts.where(~is_accepted).select(*requests.columns, "error_code", "error_text")
-        refused.write.parquet(f"{version}/refused_job_requests.parquet")
+        added = {f"added_{name}": rows for name, rows in new_rows.items()}
+        write_tables(version, added | {"refused_job_requests": refused})
 
     return (
         verdicts.where(is_accepted)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import validation
 from crewledger.functions.rules import DEFAULT_RUN_TIME, gross_pay, month_number
 from crewledger.functions.sequences import number_rows
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, NO_ERROR, OUT_OF_RANGE, YEAR_RANGE
 from crewledger.operators.intake import resolve_names
 from crewledger.sources import schemas
@@ -209,11 +210,14 @@ def monthly_payroll(
     entries = assign_payroll_ids(judge_payroll_requests(pending, workers, closed), last_payroll_id)
     new_months = close_months(entries.where(F.col("is_stored")), wages, jobs, run_time).checkpoint()
 
+    refused = entries.where(F.col("error_code") != NO_ERROR).drop("id", "is_stored")
+    new_rows = {
+        "added_monthly_wage": as_stored(new_months, "monthly_wage"),
+        "added_logs": payroll_log_lines(entries, run_time),
+        "refused_payroll_entries": refused,
+    }
     with new_version(spark, output_dir, paths) as version:
-        as_stored(new_months, "monthly_wage").write.parquet(f"{version}/added_monthly_wage.parquet")
-        payroll_log_lines(entries, run_time).write.parquet(f"{version}/added_logs.parquet")
-        refused = entries.where(F.col("error_code") != NO_ERROR).drop("id", "is_stored")
-        refused.write.parquet(f"{version}/refused_payroll_entries.parquet")
+        write_tables(version, new_rows)
     return new_months.select(
         "request_id", "pos", "pay_year", "pay_month", "worker_id", "wage_month", "wage_for_bill"
     )

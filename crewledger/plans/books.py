@@ -385,7 +385,8 @@ def requests_to_wage_statement(
         corrections.correction_lines(corrected).write.parquet(f"{version}/added_set_values.parquet")
 
         is_refused = F.col("error_code") != NO_ERROR
-        refused = verdicts.where(is_refused).drop("type_id", "tariff", "worker_ids", "job_id")
+        causes = ["error_code", "error_text"]
+        refused = verdicts.where(is_refused).select(*job_requests.columns, *causes)
         refused.write.parquet(f"{version}/refused_job_requests.parquet")
         matched.where(is_refused).write.parquet(f"{version}/refused_corrections.parquet")
         refused = entries.where(is_refused).drop("id", "is_stored")

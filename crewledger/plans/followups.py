@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.journal import forget_outdated, journal_lines, not_yet_handled
 from crewledger.functions.rules import DEFAULT_RUN_TIME, total_length
 from crewledger.functions.sequences import number_rows, running_totals
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import (
     CAMERA_RANGE,
     CONSTRAINT_VIOLATED,
@@ -229,8 +230,7 @@ def apply_request_followups(
             "added_set_values": journal_lines(applied, JOURNAL_TABLE, SEQS),
             "refused_followups": refused,
         }
-        for name, rows in new_rows.items():
-            rows.write.parquet(f"{version}/{name}.parquet")
+        write_tables(version, new_rows)
 
     shown = ["is_paid", "job_comment", total_length().cast("int").alias("total_length"), "camera"]
     states = states.select(F.col("tick").alias("after"), *shown, "crew_size")

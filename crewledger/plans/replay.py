@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.rules import gross_pay, job_price, month_number, total_length
 from crewledger.functions.sequences import number_rows, running_totals
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import (
     AMBIGUOUS,
     BAD_DATE,
@@ -158,9 +159,8 @@ def replay_all_feeds(
     )
 
     with new_version(spark, output_dir, paths) as version:
-        for name, rows in books.items():
-            rows.write.parquet(f"{version}/{name}.parquet")
-        outcomes.write.parquet(f"{version}/added_history.parquet")
+        journal = extend_journal(journal, [new_values, by_hand], id_changes)
+        write_tables(version, books | {"added_history": outcomes, "set_values": journal})
         outcomes = spark.read.schema(outcomes.schema).parquet(f"{version}/added_history.parquet")
 
         calls = outcomes.where(F.col("feed").endswith("_requests")).withColumnsRenamed(
@@ -173,8 +173,6 @@ def replay_all_feeds(
         loaded.toDF(*schemas.LOADED_EDITS.names).write.parquet(
             f"{version}/added_loaded_edits.parquet"
         )
-        journal = extend_journal(journal, [new_values, by_hand], id_changes)
-        journal.write.parquet(f"{version}/set_values.parquet")
     return outcomes
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.rules import MONTH_NAMES
+from crewledger.functions.threads import side_by_side
 from crewledger.sources.layout import (
     BLOOM_OPTIONS,
     FILE_BYTES,
@@ -38,8 +39,8 @@ from crewledger.sources.versions import (
     TablePaths,
     latest_version,
     new_version,
+    paths_matching,
     read_json,
-    sizes_matching,
     write_json,
 )
 
@@ -182,6 +183,36 @@ def fill_table(
     placed.drop("bucket").write.insertInto(name)
 
 
+def release_table(
+    name: str, table: str, books: TablePaths, folder: str, buckets: int, last: dict | None
+) -> tuple[dict[str, str], dict[str, str]]:
+    """Make one table of a release. Return the folders, by month, that it wrote and that it kept.
+
+    ``last`` describes the release to build on; without one, every month is written.
+    """
+    spark, rows = books.spark, with_month(books, table)
+    stale, kept = None, {}
+    if last:
+        stale = changed_months(TablePaths(spark, last["books"]), books, table)
+        kept = {month: path for month, path in last["folders"][table].items() if month not in stale}
+
+    create_table(name, table, rows, folder, buckets)
+    if stale != set():
+        fill_table(name, table, rows, buckets, stale)
+    if kept:
+        partitions = [
+            f"PARTITION (month_start = {'null' if month == NO_MONTH else quoted(month)}) "
+            f"LOCATION {quoted(path)}"
+            for month, path in kept.items()
+        ]
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+    # Without a size, Spark would never broadcast the table, nor prune months by joining it.
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+
+    written = paths_matching(spark, f"{folder}/month_start=*")
+    return {path.rpartition("=")[2]: path for path in written}, kept
+
+
 def switch_names(
     spark: SparkSession, database: str, tables: dict[str, str], books: TablePaths
 ) -> None:
@@ -235,34 +266,16 @@ def release_books(
     # Dropping a database removes its folder, so that must not be the one with the releases.
     home = quoted(f"{output_dir}/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-    tables, folders, counts = {}, {}, []
     with new_version(spark, output_dir) as release:
         suffix = re.sub(r"\W", "_", release.rpartition("/")[2]).lower()
-        for table in SERVED_TABLES:
-            name, folder = f"{database}.{table}_{suffix}", f"{release}/{table}"
-            rows, stale, kept = with_month(books, table), None, {}
-            if builds_on_last:
-                stale = changed_months(TablePaths(spark, last["books"]), books, table)
-                kept = {m: path for m, path in last["folders"][table].items() if m not in stale}
-
-            create_table(name, table, rows, folder, buckets)
-            if stale != set():
-                fill_table(name, table, rows, buckets, stale)
-            if kept:
-                partitions = [
-                    f"PARTITION (month_start = {'null' if month == NO_MONTH else quoted(month)}) "
-                    f"LOCATION {quoted(path)}"
-                    for month, path in kept.items()
-                ]
-                spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
-            # Without a size, Spark would never broadcast the table, nor prune months by joining it.
-            spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-
-            written = sizes_matching(spark, f"{folder}/month_start=*")
-            tables[table] = name
-            folders[table] = kept | {path.rpartition("=")[2]: path for path in written}
-            counts.append((table, len(written), len(kept)))
+        tables = {table: f"{database}.{table}_{suffix}" for table in SERVED_TABLES}
+
+        def make(table: str) -> tuple[dict[str, str], dict[str, str]]:
+            base = last if builds_on_last else None
+            return release_table(tables[table], table, books, f"{release}/{table}", buckets, base)
 
+        months = dict(zip(tables, side_by_side(spark, make, tables)))
+        folders = {table: written | kept for table, (written, kept) in months.items()}
         notes = {"books": books, "is_version": books.is_version, "buckets": buckets}
         notes |= {"tables": tables, "folders": folders, "replaces": last.get("tables", {})}
         write_json(spark, f"{release}/release.json", notes)
@@ -271,7 +284,7 @@ def release_books(
     # Queries may still be running on the last release. The tables are external, so files stay.
     for name in last.get("replaces", {}).values():
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return counts
+    return [(table, len(written), len(kept)) for table, (written, kept) in months.items()]
 
 
 def served_tables(books: TablePaths, database: str | None, *tables: str) -> list[DataFrame]:

@@ -60,6 +60,7 @@ class TablePaths(dict[str, list[str]]):
         self.is_version = False
         self.marks: dict[str, int] = {}
         self.inserts: dict[str, list[str]] = {}
+        self.handed_out: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         """Read a table, journal or feed with its declared schema."""
@@ -88,6 +89,11 @@ class TablePaths(dict[str, list[str]]):
     def last_id(self, table: str) -> int:
         return self.last_ids(table)[table]
 
+    def hand_out(self, table: str, last_id: int) -> None:
+        """Note the last id that this run adds, so that publishing need not look for it."""
+        self.marks[table] = last_id
+        self.handed_out.add(table)
+
 
 class Version(str):
     """The folder of a version that is being written on top of ``books``.
@@ -151,7 +157,7 @@ def table_paths(spark: SparkSession, books_dir: str, feeds_dir: str | None = Non
     books = TablePaths(spark, {name: [] for name in SCHEMAS}, source=folder)
     marker = read_json(spark, f"{folder}/{PUBLISHED_MARKER}")
     if marker is None:
-        begun = _tables_in(spark, folder) & JOURNALS.keys()
+        begun = _tables_in(spark, folder, "{" + ",".join(JOURNALS) + "}")
         books |= {name: [f"{folder}/{name}.parquet"] for name in [*LEDGER_TABLES, *FEEDS, *begun]}
     else:
         books |= {name: paths for name, paths in marker.items() if name in SCHEMAS}
@@ -240,7 +246,7 @@ def _contents(version: Version) -> dict:
         if table in FOLLOWED_TABLES:
             inserts[table] = [*inserts.get(table, []), *added]
         unseen = added if table in version.kept else [*rewritten, *added]
-        if table in LEDGER_TABLES and unseen and books.source:
+        if table in LEDGER_TABLES.keys() - books.handed_out and unseen and books.source:
             with_new_ids[table] = spark.read.schema(SCHEMAS[table]).parquet(*unseen)
 
     # The marks are taken before replaced rows are lost from sight, and raised by the new ones.
@@ -331,17 +337,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _hadoop_path(spark, path)[1].toString()
 
 
-def sizes_matching(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """Map the files and folders that match a pattern to their sizes in bytes."""
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """List the files and folders that match a pattern."""
     file_system, pattern = _hadoop_path(spark, pattern)
-    found = file_system.globStatus(pattern) or []
-    return {entry.getPath().toString(): entry.getLen() for entry in found}
+    return [entry.getPath().toString() for entry in file_system.globStatus(pattern) or []]
 
 
-def _tables_in(spark: SparkSession, folder: str) -> set[str]:
-    file_system, pattern = _hadoop_path(spark, f"{folder}/*.parquet")
-    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
-    return {path.getName().removesuffix(".parquet") for path in found or []}
+def _tables_in(spark: SparkSession, folder: str, names: str = "*") -> set[str]:
+    found = paths_matching(spark, f"{folder}/{names}.parquet")
+    return {path.rpartition("/")[2].removesuffix(".parquet") for path in found}
 
 
 def _hadoop_path(spark: SparkSession, path: str):

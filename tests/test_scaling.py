@@ -33,6 +33,16 @@ def test_numbers_run_on_across_partitions_also_past_empty_ones(spark):
     assert sorted(numbered) == [(i, 2**40 + i - 250) for i in range(251, 1000)]
 
 
+def test_the_parts_of_rows_are_numbered_in_the_same_pass(spark):
+    rows = spark.range(0, 100, numPartitions=7).withColumn("size", F.col("id") % 4)
+
+    numbered = number_rows(rows, "row_no", parts="size").collect()
+
+    # A row without parts still takes up one number.
+    firsts = accumulate((max(i % 4, 1) for i in range(99)), initial=1)
+    assert sorted(numbered) == [(i, i % 4, i + 1, first) for i, first in enumerate(firsts)]
+
+
 def test_running_totals_carry_over_between_slices(spark, set_conf):
     set_conf(AS_IF_LARGE)
     rng = random.Random(0)

@@ -232,6 +232,8 @@ def test_repeated_natural_keys_are_reported_and_multiply_no_rows(spark, messy, t
     doubled = {t: messy[t] + [{**row, "id": -row["id"]} for row in messy[t]] for t in keyed}
     folder = write_books(tmp_path / "in", **{**messy, **doubled})
 
+    # One check must leave the table of keys as the next one expects it.
+    JOBS["check_unique"](spark, folder)
     breaches = JOBS["check_stored_keys"](spark, folder).collect()
     surplus = {row.ledger_table: row.surplus_rows for row in breaches if row.unique_key != "id"}
     assert all(surplus[table] == len(messy[table]) for table in keyed)
