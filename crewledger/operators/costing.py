@@ -42,12 +42,12 @@ def price_materials(
     )
 
 
-def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
+def split_costs(costs: DataFrame, executants: DataFrame, once_each: bool = False) -> DataFrame:
     """Give every crew member of the jobs in ``costs`` an equal share of the ``job_cost``.
 
     Each share is rounded to cents on its own, halves away from zero, and no remainder is passed on.
-    A worker who is listed twice gets one share. Returns the columns of ``costs`` with
-    ``worker_id``, ``crew_size`` and ``wage``; ``id`` is that of the first crew row.
+    Every crew row gets one, or with ``once_each`` only a worker's first. Returns the columns of
+    ``costs`` with ``worker_id``, ``crew_size`` and ``wage``; ``id`` is that of the crew row.
     """
     spark = costs.sparkSession
     scratch = scratch_folder(spark)
@@ -58,12 +58,10 @@ def split_costs(costs: DataFrame, executants: DataFrame) -> DataFrame:
     costs.write.parquet(scratch)
     costs = spark.read.schema(costs.schema).parquet(scratch)
     crews = executants.select("id", "job", "worker").toDF("id", "job_id", "worker_id")
-    members = (
-        crews.join(costs, "job_id", "left_semi")
-        .groupBy("job_id", "worker_id")
-        .agg(F.min("id").alias("id"))
-        .checkpoint()
-    )
+    members = crews.join(costs, "job_id", "left_semi")
+    if once_each:
+        members = members.groupBy("job_id", "worker_id").agg(F.min("id").alias("id"))
+    members = members.checkpoint()
 
     shares = (
         members.groupBy("job_id")
@@ -124,8 +122,8 @@ def split_wages(
         .groupBy("job_id")
         .agg(F.min_by("job_cost", "id").alias("job_cost"))
     )
-    shares = split_costs(unsplit, executants).select("job_id", "worker_id", "crew_size", "wage")
-    shares = with_new_ids(shares, paths, "wages")
+    shares = split_costs(unsplit, executants, once_each=True)
+    shares = with_new_ids(shares.select("job_id", "worker_id", "crew_size", "wage"), paths, "wages")
     new_wages = shares.drop("crew_size").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir, paths) as version:
@@ -141,9 +139,9 @@ def derive_on_insert(
 ) -> DataFrame:
     """Book the cost and then the wages of every job that has materials but neither of the two.
 
-    Of a job's several materials rows the first counts. Publishes ``costs`` and ``wages`` together,
-    so no cost is ever seen without its wages. Returns one row per new wage; a job without crew has
-    one row with a null ``worker_id``.
+    Of a job's several materials rows the first counts, and a worker who is listed twice gets one
+    share. Publishes ``costs`` and ``wages`` together, so no cost is ever seen without its wages.
+    Returns one row per new wage; a job without crew has one row with a null ``worker_id``.
     """
     paths = table_paths(spark, input_dir)
     expendables = spark.read.schema(schemas.EXPENDABLES).parquet(*paths["expendables"])
@@ -163,8 +161,8 @@ def derive_on_insert(
     priced = price_materials(new_materials, jobs, job_types).select("job_id", "job_cost")
     new_costs = with_new_ids(priced, paths, "costs")
 
-    shares = split_costs(new_costs, executants).select("job_id", "worker_id", "job_cost", "wage")
-    shares = with_new_ids(shares, paths, "wages")
+    shares = split_costs(new_costs, executants, once_each=True)
+    shares = with_new_ids(shares.select("job_id", "worker_id", "job_cost", "wage"), paths, "wages")
     new_wages = shares.drop("job_cost").withColumns({"created_at": now, "updated_at": now})
 
     with new_version(spark, output_dir, paths) as version:

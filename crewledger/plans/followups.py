@@ -118,8 +118,7 @@ def judge_followups(found: DataFrame, books: TablePaths) -> DataFrame:
     workers = books.read("workers").select(F.col("id").alias("worker"))
     is_named = joins_crew & (F.col("worker_id") == F.col("worker"))
     checked = (
-        edits_of_values.hint("rebalance")
-        .join(workers, is_named, "left")
+        edits_of_values.join(workers, is_named, "left")
         .withColumn("job", F.col("job_id"))
         .withColumns(first_fault(faults))
     )

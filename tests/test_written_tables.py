@@ -13,7 +13,7 @@ from crewledger.functions.rules import DEFAULT_RUN_TIME
 from crewledger.operators import intake, payroll
 from crewledger.sources.schemas import LEDGER_TABLES
 from crewledger.sources.versions import latest_version
-from tests.sample_books import SCHEMAS, bag, read_rows, write_books
+from tests.sample_books import SCHEMAS, SQL_FILES, bag, read_rows, run_sql, write_books
 
 
 class Run:
@@ -241,6 +241,9 @@ def test_repeated_natural_keys_are_reported_and_multiply_no_rows(spark, messy, t
     first_costs = write_books(tmp_path / "single", **messy)
     shares = [bag(JOBS["split_wages"](spark, books).collect()) for books in (folder, first_costs)]
     assert shares[0] == shares[1]
+    for name in ("derive_on_insert", "stream_wages"):
+        _, expected = run_sql(folder, SQL_FILES[name].read_text(encoding="utf-8"))
+        assert bag(JOBS[name](spark, folder).collect()) == bag(expected)
     for name in ("reprice_on_materials_update", "sync_wages_with_crews", "fill_missing_wages"):
         version = Run(spark, name, folder, tmp_path / name).version
         assert max(bag(read_rows(version, "wages"), "id").values()) == 1
