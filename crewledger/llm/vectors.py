@@ -24,6 +24,9 @@ from crewledger.sources.versions import ensure_checkpoint_dir
 # Inside a task, vectors meet in square tiles of this many, which fit the processor's cache.
 TILE = 512
 
+# A slab of ``cosine_duplicates`` has this many components. A task holds two in about 250 MB.
+SLAB_COMPONENTS = 1 << 22
+
 # Bounds are widened by this share of the norms' product, so that rounding never rules a pair out.
 SLACK = 1e-9
 
@@ -174,7 +177,8 @@ def top_inner_products(
     A query is not its own candidate, and gets fewer rows if there are fewer candidates. Ties go to
     the smaller ``vec_id``. Rows with a null id, vector or component take no part, and rows that
     repeat an id count once, with their greatest vector. Short vectors are filled up with zeros. A
-    score beyond 64 bits is clamped. Other columns are ignored.
+    score beyond 64 bits is clamped. If either table is empty, so is the result. Other columns are
+    ignored. Memory grows with the square of the longest vector.
     """
     spark = candidates.sparkSession
     ensure_checkpoint_dir(spark)
@@ -260,7 +264,7 @@ def link_slabs(rows: pa.Table, axes: np.ndarray, threshold: float, radius: float
 
 
 def cosine_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, slab_rows: int = 16_384
+    embeddings: DataFrame, threshold: float = 0.95, slab_rows: int | None = None
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
 
@@ -268,12 +272,13 @@ def cosine_duplicates(
     ``component_id``, the lowest id that links lead to, and ``kept``, true for that vector. No link
     is missed. Exact copies are compared once. The rest are sorted along the first principal axis,
     and slabs or tiles that lie too far apart on it never meet. Grouping and sorting move only ids
-    and hashes; the vectors join them at the end, in the precision they are stored in.
+    and hashes; the vectors join them at the end, in the precision they are stored in. Each is sent
+    once per slab that it meets, so by default slabs are as large as a task can hold.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Short vectors are filled up with zeros. Rows that repeat an id count once, with their
     usable vector of highest hash, and rows without an id are left out. An empty table gives an
-    empty one. Other columns are ignored.
+    empty one. Other columns are ignored. Memory grows with the square of the longest vector.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -287,6 +292,7 @@ def cosine_duplicates(
     )
     usable = given.where(is_usable).withColumn("content", content)
     width = usable.agg(F.max(F.array_size("vector"))).first()[0] or 1
+    slab_rows = slab_rows or max(SLAB_COMPONENTS // width, TILE)
     axes = spark.sparkContext.broadcast(principal_axes(usable, width, as_scaled_matrix))
 
     @F.arrow_udf("double")
