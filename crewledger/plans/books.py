@@ -16,6 +16,7 @@ from crewledger.functions.rules import (
 )
 from crewledger.functions.salting import each_salt, salt_of, salts_used
 from crewledger.functions.sequences import number_rows
+from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import (
     CONSTRAINT_VIOLATED,
     LENGTH_RANGE,
@@ -28,7 +29,7 @@ from crewledger.functions.validation import (
 )
 from crewledger.operators import corrections, costing, intake, payroll, reports
 from crewledger.sources import schemas
-from crewledger.sources.layout import as_stored
+from crewledger.sources.layout import as_stored, jobs_at, located
 from crewledger.sources.schemas import AMOUNT_COLUMNS, LEDGER_TABLES, MONEY_TOTAL
 from crewledger.sources.versions import (
     ensure_checkpoint_dir,
@@ -303,9 +304,10 @@ def requests_to_wage_statement(
 
     Each stage sees what the one before did: a new job can be corrected, can make an address
     ambiguous and counts towards pay. The stages only record their decisions, under ``stages``, and
-    a run that stopped picks up those it finished. The large tables are then written once, and all
-    nine are published together, with the views ``job_overview`` and ``monthly_wage_statement`` over
-    them. Returns the statement, in which ``is_new`` marks the months that this run closed.
+    a run that stopped picks up those it finished. New rows are then appended and corrected files
+    written again, and all nine tables are published together, with the views ``job_overview`` and
+    ``monthly_wage_statement`` over them. Returns the statement, in which ``is_new`` marks the
+    months that this run closed.
 
     With the feeds in a ``feeds_dir`` of their own, each run can start from the last one's output.
     Requests that the books have logged are skipped, and so are outdated or repeated corrections.
@@ -316,11 +318,8 @@ def requests_to_wage_statement(
     payroll_requests = spark.read.schema(schemas.PAYROLL_REQUESTS).parquet(
         *paths["payroll_requests"]
     )
-    books = {
-        name: spark.read.schema(schema).parquet(*paths[name])
-        for name, schema in LEDGER_TABLES.items()
-    }
-    logs = spark.read.schema(schemas.LOGS).parquet(*paths["logs"])
+    job_types, workers, closed = map(paths.read, ["job_types", "workers", "monthly_wage"])
+    logs, journal = paths.read("logs"), paths.read("set_values")
     output_dir = output_dir or scratch_folder(spark)
     ensure_checkpoint_dir(spark)
 
@@ -331,73 +330,67 @@ def requests_to_wage_statement(
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     stages = f"{output_dir}/stages/{fingerprint.first()[0]}"
-    last_ids = paths.last_ids(*LEDGER_TABLES)
+    last_ids = paths.last_ids(*intake.JOB_TABLES, "monthly_wage")
 
     if latest_version(spark, f"{stages}/intake") is None:
         handled = logs.where(F.col("table_name") == intake.JOB_LOG_LABEL)
         pending = job_requests.join(handled, "request_id", "left_anti")
-        verdicts = intake.judge_job_requests(
-            pending, books["job_types"], books["workers"], books["jobs"], last_ids["jobs"]
-        )
+        jobs = jobs_at(paths, pending)
+        verdicts = intake.judge_job_requests(pending, job_types, workers, jobs, last_ids["jobs"])
         with new_version(spark, f"{stages}/intake") as stage:
             verdicts.write.parquet(stage)
     verdicts = spark.read.parquet(latest_version(spark, f"{stages}/intake"))
-    books["expendables"] = books["expendables"].withColumn(
-        "total_length", total_length().cast("int")
-    )
     new_rows = intake.new_job_rows(verdicts, last_ids, run_time)
-    for name in intake.JOB_TABLES:
-        books[name] = books[name].unionByName(new_rows[name])
 
     if latest_version(spark, f"{stages}/corrections") is None:
-        matched = corrections.match_corrections(pay_corrections, books["jobs"], books["workers"])
+        jobs = jobs_at(paths, pay_corrections).unionByName(new_rows["jobs"])
+        matched = corrections.match_corrections(pay_corrections, jobs, workers)
         with new_version(spark, f"{stages}/corrections") as stage:
             matched.write.parquet(stage)
     matched = spark.read.parquet(latest_version(spark, f"{stages}/corrections"))
-    corrected, journal = {}, paths.read("set_values")
+
+    # New rows are corrected before they are written, and lie in no file yet.
+    corrected = {}
     for name in ("costs", "wages"):
-        rows = corrections.corrected_rows(books[name], name, matched, journal)
-        corrected[name] = rows.select("id", "seq", "amount").checkpoint()
-        books[name] = corrections.with_amounts(books[name], name, corrected[name], run_time)
+        rows = located(paths, name).unionByName(new_rows[name], allowMissingColumns=True)
+        corrected[name] = corrections.corrected_rows(rows, name, matched, journal).checkpoint()
+        new_rows[name] = corrections.with_amounts(new_rows[name], name, corrected[name], run_time)
 
-    closed = books.pop("monthly_wage").withColumn("wage_for_bill", gross_pay("wage_month"))
     if latest_version(spark, f"{stages}/payroll") is None:
         handled = logs.where(F.col("table_name") == payroll.PAYROLL_LOG_LABEL)
         pending = payroll_requests.join(handled, "request_id", "left_anti")
-        entries = payroll.judge_payroll_requests(pending, books["workers"], closed)
+        entries = payroll.judge_payroll_requests(pending, workers, closed)
         with new_version(spark, f"{stages}/payroll") as stage:
             payroll.assign_payroll_ids(entries, last_ids["monthly_wage"]).write.parquet(stage)
     entries = spark.read.parquet(latest_version(spark, f"{stages}/payroll"))
 
-    with new_version(spark, output_dir, paths) as version:
-        for name, rows in books.items():
-            rows.write.parquet(f"{version}/{name}.parquet")
-            books[name] = spark.read.schema(rows.schema).parquet(f"{version}/{name}.parquet")
-
-        stored_entries = entries.where(F.col("is_stored"))
-        new_months = payroll.close_months(stored_entries, books["wages"], books["jobs"], run_time)
-        closed = closed.unionByName(new_months.select(*closed.columns))
-        closed.write.parquet(f"{version}/monthly_wage.parquet")
-
-        logs = logs.unionByName(intake.job_log_lines(verdicts, run_time))
-        logs = logs.unionByName(payroll.payroll_log_lines(entries, run_time))
-        logs.write.parquet(f"{version}/logs.parquet")
-        corrections.correction_lines(corrected).write.parquet(f"{version}/added_set_values.parquet")
+    wages = corrections.with_amounts(paths.read("wages"), "wages", corrected["wages"], run_time)
+    wages, jobs = wages.unionByName(new_rows["wages"]), paths.read("jobs").union(new_rows["jobs"])
+    new_months = payroll.close_months(entries.where(F.col("is_stored")), wages, jobs, run_time)
+    new_rows["monthly_wage"] = as_stored(new_months, "monthly_wage")
+    new_rows["set_values"] = corrections.correction_lines(corrected)
+    new_rows["logs"] = intake.job_log_lines(verdicts, run_time).unionByName(
+        payroll.payroll_log_lines(entries, run_time)
+    )
+    is_refused = F.col("error_code") != NO_ERROR
+    refused = {
+        "refused_job_requests": verdicts.select(*job_requests.columns, "error_code", "error_text"),
+        "refused_corrections": matched,
+        "refused_payroll_entries": entries.drop("id", "is_stored"),
+    }
 
-        is_refused = F.col("error_code") != NO_ERROR
-        causes = ["error_code", "error_text"]
-        refused = verdicts.where(is_refused).select(*job_requests.columns, *causes)
-        refused.write.parquet(f"{version}/refused_job_requests.parquet")
-        matched.where(is_refused).write.parquet(f"{version}/refused_corrections.parquet")
-        refused = entries.where(is_refused).drop("id", "is_stored")
-        refused.write.parquet(f"{version}/refused_payroll_entries.parquet")
+    with new_version(spark, output_dir, paths) as version:
+        write_tables(version, {f"added_{name}": rows for name, rows in new_rows.items()})
+        write_tables(version, {name: rows.where(is_refused) for name, rows in refused.items()})
+        for name, rows in corrected.items():
+            stored = rows.where(F.col("stored_in").isNotNull())
+            corrections.set_amounts(version, name, stored, run_time)
 
     reports.job_overview(spark, version)
     reports.monthly_wage_statement(spark, version)
-    closed = spark.read.schema(schemas.MONTHLY_WAGE).parquet(f"{version}/monthly_wage.parquet")
-    statement = reports.wage_statement(
-        closed, books["workers"], books["jobs"], books["executants"], merge_namesakes=True
-    )
+    published = table_paths(spark, version)
+    tables = map(published.read, ["monthly_wage", "workers", "jobs", "executants"])
+    statement = reports.wage_statement(*tables, merge_namesakes=True)
     is_new = F.col("payroll_id") > last_ids["monthly_wage"]
     return statement.withColumn("is_new", is_new).drop("payroll_id")
 

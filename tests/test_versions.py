@@ -155,14 +155,19 @@ def test_a_new_stream_starts_from_the_rows_of_its_version(spark, tmp_path):
     ledger.run("cascade_delete_jobs", {"row_edits": [edit(1, "jobs", "delete", job_id=3)]})
 
     first = JOBS["follow_bookings"](spark, ledger.latest, f"{tmp_path}/stream").collect()
-    # This job writes its tables whole, so its new rows are told by their ids.
-    ledger.run("requests_to_wage_statement", {"job_requests": [REQUEST]})
+    ledger.run("ingest_jobs", {"job_requests": [REQUEST]})
+    # In a table that is written whole, the new rows are told by their ids.
+    books = table_paths(spark, ledger.latest)
+    with new_version(spark, ledger.output_dir, books) as version:
+        added = spark.createDataFrame([(9, 1, None)], books.read("costs").schema)
+        books.read("costs").union(added).write.parquet(f"{version}/costs.parquet")
     second = JOBS["follow_bookings"](spark, ledger.latest, f"{tmp_path}/stream").collect()
 
     assert sorted(line.job_id for line in first) == [1, 1, 2, 2]
     new_lines = {line[1:] for line in bag(second) - bag(first)}
-    assert new_lines == {("costs", 4, 4, None, 2000), ("wages", 3, 4, 1, 2000)}
-    assert len(second) == 6
+    ingested = {("costs", 4, 4, None, 2000), ("wages", 3, 4, 1, 2000)}
+    assert new_lines == ingested | {("costs", 9, 1, None, None)}
+    assert len(second) == 7
 
 
 def test_a_stream_on_a_feed_that_the_books_lack_starts_empty(spark, tmp_path):

@@ -309,7 +309,7 @@ def test_a_stopped_run_publishes_nothing_and_the_next_completes_it(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DataFrameWriter, "parquet", fail_on_wages)
         JOBS[name](spark, messy_dir, str(tmp_path / "out"))
-    assert list(tmp_path.glob("out/v*/jobs.parquet"))
+    assert list(tmp_path.glob("out/v*/*jobs.parquet"))
     assert latest_version(spark, str(tmp_path / "out")) is None
 
     # Finished stages must be picked up, not judged again.
