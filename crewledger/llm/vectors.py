@@ -4,6 +4,10 @@ Rotating vectors onto their principal axes changes no inner product, but moves m
 leading dimensions. What the remaining dimensions can add is at most the product of their norms
 (Cauchy-Schwarz), so most pairs are ruled out early. Spark cuts the sorted vectors into slabs of a
 fixed size and gives each task two of them; nothing but the axes is broadcast.
+
+Matrices are as wide as the usual vector. What a longer one has beyond that, its *tail*, is folded
+into one more dimension that holds its norm. That can only raise an inner product, so bounds stay
+valid, and the tails themselves are multiplied only for pairs that the bounds leave.
 """
 
 import math
@@ -27,6 +31,9 @@ TILE = 512
 # A slab of ``cosine_duplicates`` has this many components. A task holds two in about 250 MB.
 SLAB_COMPONENTS = 1 << 22
 
+# The axes, which reach the driver, span at most this many dimensions. Results do not depend on it.
+MAX_WIDTH = 4096
+
 # Bounds are widened by this share of the norms' product, so that rounding never rules a pair out.
 SLACK = 1e-9
 
@@ -37,35 +44,70 @@ def is_finite(vector: Column) -> Column:
     return finite.eqNullSafe(True)
 
 
+def usual_width() -> Column:
+    """Aggregate the column ``vector`` into a width that a few over-long ones cannot stretch."""
+    size = F.array_size("vector")
+    width = F.least(F.max(size), 2 * F.percentile_approx(size, 0.5), F.lit(MAX_WIDTH))
+    return F.when(F.max(size) > 0, F.greatest(width, F.lit(1))).otherwise(1)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Stack vectors as rows, filling up short ones with zeros."""
-    values = np.asarray(pc.list_flatten(vectors))
+    """Stack vectors as rows, filling up short ones with zeros and leaving out tails."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    heads = pc.list_slice(vectors, 0, width) if lengths.max(initial=0) > width else vectors
+    values = np.asarray(pc.list_flatten(heads))
     matrix = np.zeros((len(vectors), width), values.dtype)
-    matrix[np.arange(width) < np.asarray(pc.list_value_length(vectors))[:, None]] = values
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
+
+
+def tails_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> dict[int, np.ndarray]:
+    """Map the row of each vector that has more than zeros beyond ``width`` to that tail."""
+    long_rows = np.flatnonzero(np.asarray(pc.list_value_length(vectors)) > width).tolist()
+    tails = {row: vectors[row].values.to_numpy()[width:] for row in long_rows}
+    return {row: tail for row, tail in tails.items() if tail.any()}
+
+
+def tail_pairs(rows: np.ndarray, columns: np.ndarray, left: dict, right: dict) -> Iterator[tuple]:
+    """Yield the cells of a tile where two tails meet, each with the parts that overlap."""
+    if left and right:
+        across = [(j, right[column]) for j, column in enumerate(columns) if column in right]
+        for i, row in enumerate(rows):
+            for j, other in across if row in left else []:
+                yield (i, j), left[row][: len(other)], other[: len(left[row])]
+
+
+def as_folded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Stack vectors in double precision, with the norm of each one's tail as a last column."""
+    matrix = np.zeros((len(vectors), width + 1))
+    matrix[:, :width] = as_matrix(vectors, width)
+    for row, tail in tails_of(vectors, width).items():
+        matrix[row, width] = math.hypot(*tail)
     return matrix
 
 
 def as_scaled_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Stack vectors in double precision, each with its largest component brought just below 1.
+    """Stack folded vectors, each with its largest component brought just below 1.
 
     Dividing by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
     """
-    matrix = as_matrix(vectors, width).astype(float)
+    matrix = as_folded_matrix(vectors, width)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1))
     return np.ldexp(matrix, -exponents[:, None])
 
 
-def principal_axes(vectors: DataFrame, width: int, stack: Callable = as_matrix) -> np.ndarray:
+def principal_axes(vectors: DataFrame, width: int, stack: Callable) -> np.ndarray:
     """Find the right singular vectors of the column ``vector``, as columns, the strongest first.
 
     Each task makes a matrix of its rows with ``stack`` and sums their outer products. Only the
     total reaches the driver.
     """
+    n_axes = width + 1
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+        total = np.zeros((n_axes, n_axes))
         for batch in batches:
-            matrix = stack(batch["vector"], width).astype(float)
+            matrix = stack(batch["vector"], width)
             total += matrix.T @ matrix
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
@@ -77,9 +119,9 @@ def principal_axes(vectors: DataFrame, width: int, stack: Callable = as_matrix)
         .agg(F.sum("moment").alias("moment"))
         .toArrow()
     )
-    moments = np.zeros(width * width)
+    moments = np.zeros(n_axes * n_axes)
     moments[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
-    return np.linalg.svd(moments.reshape(width, width))[0]
+    return np.linalg.svd(moments.reshape(n_axes, n_axes))[0]
 
 
 def within_reach(
@@ -118,8 +160,10 @@ def search_slab(queries: pa.Table, slab: pa.Table, axes: np.ndarray, k: int) ->
     slab = slab.sort_by([("norm", "descending"), ("id", "ascending")])
     query_ids, ids = queries["id"].to_numpy(), slab["id"].to_numpy()
     query_norms, norms = queries["norm"].to_numpy(), slab["norm"].to_numpy()
-    left, right = as_matrix(queries["vector"], len(axes)), as_matrix(slab["vector"], len(axes))
-    rotated_left, rotated_right = left @ axes, right @ axes
+    width, sides = len(axes) - 1, (queries["vector"], slab["vector"])
+    left, right = (as_matrix(side, width) for side in sides)
+    rotated_left, rotated_right = (as_folded_matrix(side, width) @ axes for side in sides)
+    tails = [tails_of(side, width) for side in sides]
     limits = np.iinfo(np.int64)
 
     floor = queries["floor"].fill_null(limits.min).to_numpy().copy()
@@ -139,7 +183,11 @@ def search_slab(queries: pa.Table, slab: pa.Table, axes: np.ndarray, k: int) ->
 
             # Integer sums wrap around, which leaves them exact wherever the result fits.
             scores = left[rows] @ right[columns].T
-            wrapped = rotated_left[rows] @ rotated_right[columns].T - scores
+            rough = left[rows].astype(float) @ right[columns].T.astype(float)
+            for cell, one, other in tail_pairs(rows, columns, *tails):
+                np.add.at(scores, cell, one @ other)
+                rough[cell] += one.astype(float) @ other.astype(float)
+            wrapped = rough - scores
             scores[wrapped > 2.0**63], scores[wrapped < -(2.0**63)] = limits.max, limits.min
 
             scores = np.hstack([best_scores[rows], scores])
@@ -177,8 +225,8 @@ def top_inner_products(
     A query is not its own candidate, and gets fewer rows if there are fewer candidates. Ties go to
     the smaller ``vec_id``. Rows with a null id, vector or component take no part, and rows that
     repeat an id count once, with their greatest vector. Short vectors are filled up with zeros. A
-    score beyond 64 bits is clamped. If either table is empty, so is the result. Other columns are
-    ignored. Memory grows with the square of the longest vector.
+    score beyond 64 bits is clamped. A vector may have any length. If either table is empty, so is
+    the result. Other columns are ignored.
     """
     spark = candidates.sparkSession
     ensure_checkpoint_dir(spark)
@@ -191,10 +239,9 @@ def top_inner_products(
         .checkpoint()
         for side in (queries, candidates)
     )
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = max(query_width or 1, width or 1)
-    axes = spark.sparkContext.broadcast(principal_axes(candidates, width))
+    n_queries = queries.count()
+    n_candidates, width = candidates.agg(F.count("*"), usual_width()).first()
+    axes = spark.sparkContext.broadcast(principal_axes(candidates, width, as_folded_matrix))
 
     n_blocks = max(1, math.ceil(n_queries / block_queries))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
@@ -242,7 +289,12 @@ def top_inner_products(
 def link_slabs(rows: pa.Table, axes: np.ndarray, threshold: float, radius: float) -> pa.Table:
     """Tally the links within one slab, or between two, whose rows have a ``lead`` coordinate."""
     rows = rows.sort_by("place")
-    vectors, lead = as_scaled_matrix(rows["vector"], len(axes)), rows["lead"].to_numpy()
+    width = len(axes) - 1
+    vectors, lead = as_scaled_matrix(rows["vector"], width), rows["lead"].to_numpy()
+    tails = {
+        row: tail.astype(float) / math.hypot(*tail) * vectors[row, width]
+        for row, tail in tails_of(rows["vector"], width).items()
+    }
     norms = np.linalg.norm(vectors, axis=1)
     rotated = (vectors / norms[:, None]) @ axes
     n_left = pc.sum(pc.equal(rows["slab"], rows["low"])).as_py()
@@ -257,7 +309,10 @@ def link_slabs(rows: pa.Table, axes: np.ndarray, threshold: float, radius: float
             left, right = within_reach(rotated[top:bottom], rotated[first : first + TILE], floor)
             if len(left):
                 left, right = top + left, first + right
-                cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+                products = vectors[left, :width] @ vectors[right, :width].T
+                for cell, one, other in tail_pairs(left, right, tails, tails):
+                    products[cell] += one @ other
+                cosines = products / np.outer(norms[left], norms[right])
                 i, j = np.nonzero((cosines >= threshold) & (left[:, None] < right))
                 tally.add(left[i], right[j])
     return tally.table()
@@ -278,7 +333,7 @@ def cosine_duplicates(
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Short vectors are filled up with zeros. Rows that repeat an id count once, with their
     usable vector of highest hash, and rows without an id are left out. An empty table gives an
-    empty one. Other columns are ignored. Memory grows with the square of the longest vector.
+    empty one. A vector may have any length. Other columns are ignored.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -291,7 +346,7 @@ def cosine_duplicates(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
     )
     usable = given.where(is_usable).withColumn("content", content)
-    width = usable.agg(F.max(F.array_size("vector"))).first()[0] or 1
+    width = usable.agg(usual_width()).first()[0]
     slab_rows = slab_rows or max(SLAB_COMPONENTS // width, TILE)
     axes = spark.sparkContext.broadcast(principal_axes(usable, width, as_scaled_matrix))
 

@@ -140,3 +140,31 @@ def test_empty_table(spark, tmp_path):
 
     assert vectors.nearest_embeddings(spark, str(tmp_path)).collect() == []
     assert vectors.near_duplicate_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_a_few_very_long_vectors_are_compared_whole(spark):
+    rng = np.random.default_rng(5)
+    tail, other_tail = rng.integers(-9, 10, (2, 50_000)).tolist()
+    head = [1, 2, 3, 4]
+    # Folded, the first three long ones look alike, but only two of them are.
+    listed = [head + tail, head + tail[:-100], head + other_tail, head + [0] * 9000, head]
+    listed += rng.integers(-9, 10, (40, 4)).tolist()
+    table = spark.createDataFrame(enumerate(listed), "vec_id long, embedding array<long>")
+    padded = np.array([vector + [0] * (50_004 - len(vector)) for vector in listed])
+    products = padded @ padded.T
+
+    best = vectors.top_inner_products(table, table, k=2, slab_rows=20).collect()
+    classes = vectors.cosine_duplicates(table, slab_rows=20).collect()
+
+    ids = range(len(listed))
+    assert sorted(best) == [
+        (query, rank, other, products[query, other])
+        for query in ids
+        for rank, other in enumerate(
+            sorted(set(ids) - {query}, key=lambda other: (-products[query, other], other))[:2], 1
+        )
+    ]
+    norms = np.sqrt(products.diagonal())
+    links = np.argwhere(np.triu(products / np.outer(norms, norms), 1) >= 0.95).tolist()
+    assert [0, 1] in links and [0, 2] not in links and [3, 4] in links
+    assert {row.vec_id: row[1:3] for row in classes} == classes_of(ids, links)
