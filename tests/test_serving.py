@@ -57,7 +57,11 @@ def test_the_overview_joins_on_the_job_without_a_shuffle(spark, served):
 
 
 def test_a_join_on_the_month_prunes_the_wages_as_it_runs(spark, served):
-    paid = spark.newSession().sql(
+    reader = spark.newSession()
+    # Otherwise Spark plans the bucketed jobs in two ways, and cannot prune by their broadcast.
+    reader.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+    paid = reader.sql(
         """SELECT /*+ BROADCAST(jobs) */ sum(wage) FROM firm.wages
         JOIN firm.jobs ON job_id = jobs.id AND wages.month_start = jobs.month_start
         WHERE job_date = DATE '2021-01-31'"""

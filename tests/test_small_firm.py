@@ -6,13 +6,12 @@ The names, phone numbers and addresses are made up for the test.
 import json
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from crewledger.operators import corrections, reports
 from crewledger.plans import books
-from crewledger.sources.schemas import LEDGER_TABLES, LENGTH_COLUMNS
+from crewledger.sources.schemas import LENGTH_COLUMNS
 from crewledger.sources.versions import latest_version
 from tests.sample_books import JOB_TYPES, bag, read_rows, write_books
 
@@ -133,12 +132,11 @@ def test_a_new_job_and_a_closed_month(spark, january_closed):
 
 def test_setting_a_cost_leaves_its_wages_unset(spark, january_closed, tmp_path):
     price = {"seq": 1, "kind": "cost", "address": "site 15", "amount": Decimal(53500)}
-    tables = {name: Path(january_closed) / f"{name}.parquet" for name in LEDGER_TABLES}
-    folder = write_books(tmp_path, **tables, pay_corrections=[price])
+    feeds_dir = write_books(tmp_path, pay_corrections=[price])
 
-    assert corrections.correct_and_recheck(spark, folder).collect() == [
-        (15, date(2021, 9, 20), "Site 15", True, False, 2, 2)
-    ]
+    report = corrections.correct_and_recheck(spark, january_closed, feeds_dir=feeds_dir)
+
+    assert report.collect() == [(15, date(2021, 9, 20), "Site 15", True, False, 2, 2)]
 
 
 def test_correcting_and_closing_the_rest_of_the_year(spark, january_closed, tmp_path):
