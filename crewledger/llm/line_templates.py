@@ -121,7 +121,7 @@ def shingles(text: Column) -> Column:
 
     def of_words(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
+        return F.transform(starts, lambda at: F.hash(F.slice(words, at, SHINGLE_WORDS)))
 
     # Passing the words as an argument splits the text once instead of once per shingle.
     return F.array_distinct(F.transform(words, of_words)[0])
@@ -131,30 +131,31 @@ def with_originals(unwanted: DataFrame, docs: DataFrame, row_hash: Column) -> Da
     """Gather each row's ``unwanted`` lines, with the text that it may be a near copy of.
 
     ``line_nos`` lists all the lines. For a suspect, ``copied`` lists those that its likeliest
-    original has first, and ``original`` holds the shingles of that text.
+    original has first, and ``original`` holds the shingles of that text. The originals come from
+    the texts' one shuffle, in a join where adaptive execution can split a much-copied one.
     """
-    likeliest = F.max(F.struct("share", "first", "line_nos")).alias("likeliest")
     drops = (
         unwanted.groupBy("row_key", F.col("first.row_key").alias("first"))
         .agg(F.collect_set("line_no").alias("line_nos"), F.sum("share").alias("share"))
         .groupBy("row_key")
-        .agg(F.flatten(F.collect_list("line_nos")).alias("line_nos"), likeliest)
-        .checkpoint()
-    )
-    suspects = drops.where(F.col("likeliest.share") >= COPY_OVERLAP).select(
-        "row_key", F.col("likeliest.first").alias("first"), salt_of("row_key").alias("salt")
-    )
-    wanted = suspects.groupBy("first").agg(salts_used("salt").alias("salts"))
-    originals = (
-        docs.join(wanted, row_hash == wanted["first"])
-        .select(wanted["first"], wanted["salts"], docs["text"])
-        .dropDuplicates(["first"])
-        .select("first", "salts", shingles(F.col("text")).alias("original"))
-        .select("first", "original", each_salt("salts").alias("salt"))
+        .agg(
+            F.flatten(F.collect_list("line_nos")).alias("line_nos"),
+            F.max(F.struct("share", "first", "line_nos")).alias("likeliest"),
+        )
     )
-    compared = suspects.join(originals, ["first", "salt"]).select("row_key", "original")
-    return drops.join(compared, "row_key", "left").select(
-        "row_key", "line_nos", F.col("likeliest.line_nos").alias("copied"), "original"
+    # The other rows meet themselves, which spreads them evenly.
+    row_key, likeliest = F.col("drops.row_key"), F.col("drops.likeliest")
+    is_suspect = likeliest["share"] >= COPY_OVERLAP
+    partner = F.when(is_suspect, likeliest["first"]).otherwise(row_key)
+    return (
+        docs.join(drops.alias("drops"), row_hash == partner)
+        .select(
+            row_key.alias("row_key"),
+            "drops.line_nos",
+            likeliest["line_nos"].alias("copied"),
+            F.when(is_suspect, shingles(F.col("text"))).alias("original"),
+        )
+        .dropDuplicates(["row_key"])
     )
 
 

@@ -108,7 +108,8 @@ def test_exact_copies_change_no_result(spark):
     assert alone < with_copies and any(row.n_dropped for row in alone)
 
 
-def test_only_true_near_copies_are_left_whole(spark):
+def test_only_true_near_copies_are_left_whole(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     story = [" ".join(f"{name}{letter}" for letter in "abcdefghijklmnopqrst") for name in NAMES]
     texts = [
         "Another story\nAll rights reserved",
@@ -118,11 +119,15 @@ def test_only_true_near_copies_are_left_whole(spark):
         None,
     ]
     docs = spark.createDataFrame(list(enumerate(texts)) * 2, SCHEMA).withColumn("own", F.lit(0))
+    docs.write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
 
     cleaned = drop_recurring_lines(docs, keep_first=True, spare_copies_from=0.8)
 
-    assert [row.n_dropped for row in sorted(cleaned.distinct().collect())] == [0, 1, 1, 4, 0]
-    assert cleaned.count() == 10
+    rows = sorted(cleaned.collect())
+    assert [row.n_dropped for row in rows[::2]] == [0, 1, 1, 4, 0] and rows[::2] == rows[1::2]
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
 def test_odd_rows(spark):
