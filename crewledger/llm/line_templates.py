@@ -28,8 +28,9 @@ VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 # What separates tokens besides the plain space.
 OTHER_SPACES = r"\t\x0B\f\r\x85\xA0"
 
-# A leaf with more lines than this is spread over several tasks. Results do not depend on it.
+# A leaf with more lines or tokens than this is spread over several tasks. Results are the same.
 CROWDED_LEAF = 4096
+CROWDED_TOKENS = 1 << 18
 
 # A text is compared with an earlier one only if that has this share of its bytes first.
 COPY_OVERLAP = 0.1
@@ -60,13 +61,13 @@ def generalise(shapes: DataFrame, depth: int, similarity: float, min_support: in
     """Map ``shape_key`` to ``template`` for shapes that have enough in common with their leaf.
 
     ``shapes`` has one row per shape, with the number of different ``texts`` that hold it, its
-    ``leaf`` and the lines in that, ``leaf_uses``. A shape must keep the share ``similarity`` of its
+    ``leaf`` and whether that ``is_crowded``. A shape must keep the share ``similarity`` of its
     tokens, and more than the ``depth`` that chose its leaf. It keeps every token with as much
     support as the weakest of those.
     """
     n_tokens = F.size("tokens")
     needed = F.least(n_tokens, F.greatest(F.ceil(n_tokens * similarity), F.lit(depth + 1)))
-    is_crowded = F.col("leaf_uses") > CROWDED_LEAF
+    is_crowded = F.col("is_crowded")
 
     def split_into_fields(some_shapes: DataFrame) -> DataFrame:
         return (
@@ -212,6 +213,7 @@ def drop_recurring_lines(
             *of_text,
             *(["share"] if spare_copies_from else []),
             "line_no",
+            (n_spaces + 1).alias("n_tokens"),
             F.xxhash64(n_spaces, F.substring_index(shape, " ", depth)).alias("leaf"),
             F.when(shape != "", F.xxhash64(shape)).alias("shape_key"),
         )
@@ -221,16 +223,21 @@ def drop_recurring_lines(
     )
 
     # Most leaves are too small for any template in them to recur.
+    is_crowded = (F.count("*") > CROWDED_LEAF) | (F.sum("n_tokens") > CROWDED_TOKENS)
     busy_leaves = (
         lines.groupBy("leaf")
-        .agg(F.count("*").alias("leaf_uses"), salts_used("salt").alias("salts"))
+        .agg(
+            F.count("*").alias("leaf_uses"),
+            is_crowded.alias("is_crowded"),
+            salts_used("salt").alias("salts"),
+        )
         .where(F.col("leaf_uses") >= min_documents)
-        .select("leaf", "leaf_uses", each_salt("salts").alias("salt"))
+        .select("leaf", "leaf_uses", "is_crowded", each_salt("salts").alias("salt"))
     )
-    lines = lines.join(busy_leaves, ["leaf", "salt"]).checkpoint()
+    lines = lines.drop("n_tokens").join(busy_leaves, ["leaf", "salt"]).checkpoint()
 
     place = F.xxhash64("row_key", "line_no")
-    shapes = lines.groupBy("leaf", "leaf_uses", "shape_key").agg(
+    shapes = lines.groupBy("leaf", "leaf_uses", "is_crowded", "shape_key").agg(
         F.count("*").alias("uses"),
         F.count_distinct("text_key").alias("texts"),
         salts_used("salt").alias("salts"),
@@ -240,7 +247,7 @@ def drop_recurring_lines(
 
     # A shape that has its leaf to itself is its own template. The others are read again, each from
     # one of the documents that hold it.
-    sought = F.struct("line_no", "leaf", "leaf_uses", "shape_key", "texts")
+    sought = F.struct("line_no", "leaf", "is_crowded", "shape_key", "texts")
     wanted = (
         shapes.where(F.col("uses") < F.col("leaf_uses"))
         .groupBy("row_key")

@@ -40,9 +40,10 @@ def cleaned_by_brute_force(texts):
     ]
 
 
-@pytest.mark.parametrize("crowded", [line_templates.CROWDED_LEAF, 3])
-def test_the_sample_corpus_against_brute_force(spark, set_conf, data_dir, monkeypatch, crowded):
-    monkeypatch.setattr(line_templates, "CROWDED_LEAF", crowded)
+@pytest.mark.parametrize("limits", [{}, {"CROWDED_LEAF": 3}, {"CROWDED_TOKENS": 100}])
+def test_the_sample_corpus_against_brute_force(spark, set_conf, data_dir, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(line_templates, name, limit)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = str(data_dir / "sf0.01")
     docs = sorted(spark.read.parquet(f"{folder}/documents.parquet").collect())
