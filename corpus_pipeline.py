@@ -84,10 +84,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones, keeping the corpus's number of words.
 
-    A document that is used in several epochs comes once for each. Null is a source like any other,
-    and texts without words cost nothing. Extra columns are dropped.
+    A document that is used in several epochs comes once for each. Rows are in training order, in
+    which the permuted blocks of all sources alternate. Null is a source like any other, and texts
+    without words cost nothing. Extra columns are dropped.
     """
-    return mix_sources(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
+    mixed = mix_sources(docs.select(DOCUMENT_COLUMNS))
+    return mixed.orderBy("position", "doc_id").select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

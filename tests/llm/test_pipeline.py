@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crewledger.llm.bpe import decode_tokens
+from crewledger.llm.mixing import mix_sources
 from crewledger.llm.near_duplicates import jaccard_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +40,15 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     assert result.where(~F.col("round_trips")).isEmpty()
 
 
+def test_the_mix_comes_in_training_order(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    places = sorted(mix_sources(docs).select("position", "doc_id").collect())
+
+    mixed = corpus_pipeline.balance_sources(spark, docs, "").collect()
+
+    assert [row.doc_id for row in mixed] == [place.doc_id for place in places]
+
+
 @pytest.mark.parametrize(
     ("name", "survivors"),
     [
