@@ -20,7 +20,7 @@ from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, NO_ERROR, OUT_O
 from crewledger.operators.intake import resolve_names
 from crewledger.sources import schemas
 from crewledger.sources.catalog import served_tables
-from crewledger.sources.layout import as_stored
+from crewledger.sources.layout import as_stored, located, merge_rows
 from crewledger.sources.schemas import MONEY_TOTAL
 from crewledger.sources.versions import (
     ensure_checkpoint_dir,
@@ -267,11 +267,10 @@ def refresh_closed_months(
 ) -> DataFrame:
     """Update the closed months that late jobs or edited wages have made stale.
 
-    Writes ``monthly_wage``, and returns the stale months with the back pay that each is owed.
+    Writes only the files of ``monthly_wage`` that hold a stale month, and returns those months with
+    the back pay that each is owed.
     """
     paths = table_paths(spark, input_dir)
-    # Read as stored, so that the old amount is reported with the precision it has in the books.
-    closed = paths.closed_months()
     wages = spark.read.schema(schemas.WAGES).parquet(*paths["wages"])
     jobs = spark.read.schema(schemas.JOBS).parquet(*paths["jobs"])
     now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
@@ -279,27 +278,26 @@ def refresh_closed_months(
 
     # Months without a worker share their join key; the hint lets adaptive execution split them.
     earnings = monthly_earnings(wages, jobs).drop("unset_wages").hint("rebalance")
-    compared = (
-        closed.withColumn("month_no", month_number("pay_month"))
+    stale = (
+        located(paths, "monthly_wage")
+        .withColumn("month_no", month_number("pay_month"))
         .join(earnings, ["worker_id", "pay_year", "month_no"], "left")
+        .where(~F.col("earned").eqNullSafe(F.col("wage_month")))
         .checkpoint()
     )
-    is_stale = ~F.col("earned").eqNullSafe(F.col("wage_month"))
 
-    refreshed = (
-        compared.withColumn("updated_at", F.when(is_stale, now).otherwise(F.col("updated_at")))
-        .withColumn("wage_month", F.col("earned"))
-        .select(*schemas.MONTHLY_WAGE.names, gross_pay("wage_month").alias("wage_for_bill"))
+    refreshed = stale.select(
+        "id", "stored_in", F.col("earned").alias("wage_month"), now.alias("updated_at")
     )
     with new_version(spark, output_dir, paths) as version:
-        refreshed.write.parquet(f"{version}/monthly_wage.parquet")
+        merge_rows(version, "monthly_wage", refreshed)
 
-    return compared.where(is_stale).select(
+    return stale.select(
         "id",
         "worker_id",
         "pay_year",
         "pay_month",
-        F.col("wage_month").alias("old_net"),
+        F.col("wage_month").cast(paths.closed_months_type()).alias("old_net"),
         F.col("earned").alias("new_net"),
         gross_pay("earned").alias("new_gross"),
         (F.zeroifnull("earned") - F.zeroifnull("wage_month")).cast(MONEY_TOTAL).alias("back_pay"),

@@ -222,7 +222,7 @@ def apply_request_followups(
     applied = judged.where(accepted).withColumn("id", F.col("request_id"))
 
     with new_version(spark, output_dir, books) as version:
-        edits.delete_jobs(version, cancelled, updated)
+        edits.cascade_delete(version, "jobs", cancelled, updated)
         new_rows = {
             "added_executants": joiners.select(*schemas.EXECUTANTS.names),
             "added_handled_rows": judged.select(F.lit(FEED).alias("feed"), "seq"),

@@ -11,6 +11,8 @@ pushes its hashes down to the scan, which skips the row groups that have none of
 """
 
 import math
+from collections.abc import Callable
+from functools import reduce
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
@@ -114,6 +116,21 @@ def located(books: TablePaths, table: str) -> DataFrame:
     return rows.withColumn("stored_in", F.struct("_metadata.file_path", "_metadata.file_size"))
 
 
+def rewrite_files(
+    version: Version, table: str, places: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Pass the rows of the files that ``places`` names as ``stored_in`` through ``change``.
+
+    The table's other files stay as they are, and without any place nothing is written.
+    """
+    files = places.select("stored_in.*").distinct().collect()
+    sizes = {plain_path(uri): size for uri, size in files}
+    if sizes:
+        rows = version.books.spark.read.schema(SCHEMAS[table]).parquet(*sizes)
+        n_files = max(len(sizes), math.ceil(sum(sizes.values()) / FILE_BYTES))
+        replace_files(version, table, list(sizes), change(rows), n_files)
+
+
 def merge_rows(
     version: Version, table: str, updated: DataFrame | None = None, deleted: DataFrame | None = None
 ) -> None:
@@ -122,24 +139,20 @@ def merge_rows(
     Both arguments have one row per ``id`` with its ``stored_in``; ``updated`` also has the new
     values of some columns. They are read twice, so they should come from files or a checkpoint.
     """
-    books, spark = version.books, version.books.spark
-    places = [rows.select("stored_in.*") for rows in (updated, deleted) if rows is not None]
-    places = places[0] if len(places) == 1 else places[0].union(places[1])
-    sizes = {plain_path(uri): size for uri, size in places.distinct().collect()}
-    if not sizes:
-        return
-
-    rows = spark.read.schema(SCHEMAS[table]).parquet(*sizes)
-    if deleted is not None:
-        # The highest id may be among them, so its mark is taken while it can be seen.
-        books.last_id(table)
-        rows = rows.join(deleted, "id", "left_anti")
-    if updated is not None:
-        columns = [name for name in updated.columns if name in rows.columns and name != "id"]
-        rows = rows.join(updated.select("id", F.struct(*columns).alias("new")), "id", "left")
-        rows = rows.withColumns({name: F.nvl2("new", f"new.{name}", name) for name in columns})
-    n_files = max(len(sizes), math.ceil(sum(sizes.values()) / FILE_BYTES))
-    replace_files(version, table, list(sizes), rows, n_files)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        if deleted is not None:
+            # The highest id may be among them, so its mark is taken while it can be seen.
+            version.books.last_id(table)
+            rows = rows.join(deleted, "id", "left_anti")
+        if updated is not None:
+            columns = [name for name in updated.columns if name in rows.columns and name != "id"]
+            rows = rows.join(updated.select("id", F.struct(*columns).alias("new")), "id", "left")
+            rows = rows.withColumns({name: F.nvl2("new", f"new.{name}", name) for name in columns})
+        return rows
+
+    places = [rows.select("stored_in") for rows in (updated, deleted) if rows is not None]
+    rewrite_files(version, table, reduce(DataFrame.union, places), merge)
 
 
 def at_sites(jobs: DataFrame, named: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from crewledger.sources.schemas import BATCH_ID, FEEDS, FOREIGN_KEYS, JOURNALS, LEDGER_TABLES
 
@@ -75,6 +75,10 @@ class TablePaths(dict[str, list[str]]):
             return widened
         return self.spark.read.parquet(*self["monthly_wage"]).select(widened.columns)
 
+    def closed_months_type(self) -> DataType:
+        """The type in which ``closed_months`` gives the amounts."""
+        return self.closed_months().schema["wage_month"].dataType
+
     def last_ids(self, *tables: str) -> dict[str, int]:
         """The highest id that each table has ever held; new rows must take higher ones.
 
@@ -99,7 +103,8 @@ class Version(str):
     """The folder of a version that is being written on top of ``books``.
 
     A table that is written replaces all of the stored one, unless ``kept`` lists paths that stay
-    beside it. Such a partial rewrite may change and remove rows, but brings no new ids.
+    beside it. Such a partial rewrite may change and remove rows; one that brings new ids
+    must note the highest with ``hand_out``.
     """
 
     books: TablePaths

@@ -81,19 +81,19 @@ def test_three_runs_with_a_stop_equal_plain_books(spark, messy, tmp_path, monkey
     row_edits = [{"received_at": times[0], **row} for row in messy["row_edits"]]
     tables = messy | {"request_followups": cancellations, "row_edits": row_edits}
     folder, output_dir = write_books(tmp_path / "in", **tables), str(tmp_path / "out")
-    delete_jobs = edits.delete_jobs
+    cascade_delete = edits.cascade_delete
 
-    def stop_in_the_second_run(version, named):
+    def stop_in_the_second_run(version, parent, named):
         if len(published_versions(spark, output_dir)) == 2:
             raise OSError("stopped on purpose")
-        return delete_jobs(version, named)
+        return cascade_delete(version, parent, named)
 
     def keep_books():
         span = {"first_from": FIRST_FROM, "first_before": FIRST_BEFORE}
         return JOBS["keep_books_across_runs"](spark, folder, output_dir, **span).collect()
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(edits, "delete_jobs", stop_in_the_second_run)
+        patch.setattr(edits, "cascade_delete", stop_in_the_second_run)
         keep_books()
     lines = keep_books()
 

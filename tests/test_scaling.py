@@ -100,16 +100,17 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, set_conf,
 
 
 @pytest.mark.parametrize(
-    "name, table",
+    "name, stored_worker, table, n_rows",
     [
-        ("create_and_load_ledger", "refused_executants"),
-        ("cascade_delete_workers", "wages"),
-        ("cascade_key_update", "wages"),
-        ("stream_late_wages", "late_wage_alerts"),
+        ("create_and_load_ledger", -1, "refused_executants", 90_000),
+        # The busy worker has 30,060 crew rows, as many wages, a closed month and their own row.
+        ("cascade_delete_workers", 0, "removed_rows", 60_122),
+        ("cascade_key_update", 0, "changed_cells", 60_122),
+        ("stream_late_wages", -1, "late_wage_alerts", 90_000),
     ],
 )
 def test_a_worker_with_a_third_of_the_rows_is_split_between_tasks(
-    spark, set_conf, tmp_path, name, table
+    spark, set_conf, tmp_path, name, stored_worker, table, n_rows
 ):
     set_conf(
         {
@@ -128,13 +129,13 @@ def test_a_worker_with_a_third_of_the_rows_is_split_between_tasks(
     folder = write_books(
         tmp_path / "in",
         job_types=JOB_TYPES,
-        workers=[{"id": -1, "first_name": "Ann", "surname": "One"}],
+        workers=[{"id": stored_worker, "first_name": "Ann", "surname": "One"}],
         jobs=[{"id": i, "type_id": 1, "job_date": date(2021, 1, 5)} for i in range(997)],
         executants=tmp_path / "rows",
         wages=tmp_path / "rows",
         monthly_wage=[{"id": i, "worker_id": i, **january} for i in range(1000)],
         row_edits=[
-            dict(seq=seq, edited_table="workers", verb=verb, worker_id=-1, new_worker_id=-2)
+            dict(seq=seq, edited_table="workers", verb=verb, worker_id=0, new_worker_id=-2)
             for seq, verb in enumerate(["delete", "rekey"])
         ],
     )
@@ -144,7 +145,7 @@ def test_a_worker_with_a_third_of_the_rows_is_split_between_tasks(
     # Each task of the join on the worker writes one file.
     files = tmp_path.glob(f"out/**/{table}.parquet/*.parquet")
     rows_per_task = [pq.read_metadata(file).num_rows for file in files]
-    assert sum(rows_per_task) == 90_000
+    assert sum(rows_per_task) == n_rows
     assert max(rows_per_task) < 10_000
 
 
