@@ -2,11 +2,14 @@
 
 MinHash bands (Broder, 1997) propose candidates, and their full n-gram sets decide. Exact copies
 are collapsed first, and candidates are compared in tiles of bounded size, so neither a large group
-of copies nor a crowded bucket is gathered in one task or expanded into pairs.
+of copies nor a crowded bucket is gathered in one task or expanded into pairs. A text travels to a
+second tile only if its size and signature leave it a possible partner there, so boilerplate that
+fills a bucket with unrelated documents costs signatures, not texts.
 """
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ RARE = 8
 # Splitting texts into n-grams takes over ten times their size, so it sees this many bytes at once.
 SLICE_BYTES = 1 << 20
 
+SKETCH = (
+    "id long, text_key long, content binary, n_ngrams long, buckets array<long>, signature binary"
+)
+
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """Choose bands and rows so that a pair at ``threshold`` shares a band with odds ``recall``.
@@ -42,6 +49,21 @@ def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int,
     raise ValueError(f"{max_hashes} hashes cannot reach recall {recall} at similarity {threshold}.")
 
 
+def least_agreement(threshold: float, recall: float, bands: int, rows: int) -> int:
+    """The number of equal minima that can be asked of a candidate without falling below ``recall``.
+
+    For a pair at ``threshold`` that number is binomial. Its lower tail may take up what the bands
+    leave of the allowed misses.
+    """
+    n_hashes = bands * rows
+    missed = (1 - threshold**rows) ** bands
+    for equal in range(n_hashes):
+        missed += comb(n_hashes, equal) * threshold**equal * (1 - threshold) ** (n_hashes - equal)
+        if missed > 1 - recall:
+            return equal
+    return n_hashes
+
+
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """Hash each text's different n-grams of lower-cased words to 64 bits, in sorted order."""
     words = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
@@ -67,20 +89,50 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return [np.append(grams[:1], grams[1:][grams[1:] != grams[:-1]]) for grams in ordered]
 
 
-def band_hashes(ngrams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Take a set's minimum under each multiplier (bands by rows), and hash each band's minima."""
+def min_hashes(ngrams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """Take a set's minimum under each multiplier, bands by rows."""
     # Multiplying by an odd number permutes the 32-bit integers.
     values = ngrams.astype(np.uint32)
     minima = [
         np.multiply.outer(multipliers, values[start : start + 2048]).min(axis=2)
         for start in range(0, len(values), 2048)
     ]
-    hashes = np.arange(len(multipliers), dtype=np.uint64) * MIXER
-    for row in np.minimum.reduce(minima).T:
+    return np.minimum.reduce(minima)
+
+
+def band_hashes(minima: np.ndarray) -> np.ndarray:
+    """Hash each band's minima to one bucket."""
+    hashes = np.arange(len(minima), dtype=np.uint64) * MIXER
+    for row in minima.T:
         hashes = (hashes + row) * MIXER
     return hashes.view(np.int64)
 
 
+def screen_tile(tile: pa.Table, threshold: float, agreement: int) -> pa.Table:
+    """Keep the rows of two blocks that may be linked to a row of the other, judged without texts.
+
+    Linked sets differ in size by the factor ``threshold`` at most. A signature holds the last byte
+    of every minimum (Li and König, 2010), so equal minima always count towards ``agreement``.
+    """
+    sizes = tile["n_ngrams"].to_numpy()
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+    signatures = signatures.reshape(len(tile), -1)
+    visits_high = tile["partner"].to_numpy() == tile["high"].to_numpy()
+    lows, highs = np.flatnonzero(visits_high), np.flatnonzero(~visits_high)
+
+    is_possible = np.zeros(len(tile), bool)
+    for top in range(0, len(lows), 64):
+        rows = lows[top : top + 64]
+        ratios = np.minimum.outer(sizes[rows], sizes[highs]) / np.maximum.outer(
+            sizes[rows], sizes[highs]
+        )
+        equal = (signatures[rows, None] == signatures[highs]).sum(axis=2, dtype=np.int32)
+        alike = (ratios >= threshold) & (equal >= agreement)
+        is_possible[rows] = alike.any(axis=1)
+        is_possible[highs] |= alike.any(axis=0)
+    return tile.select(["id", "partner"]).filter(is_possible)
+
+
 def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     """Count, at ``[i, j]`` for every ``i < j``, the n-grams that two sets have in common."""
     ngrams = np.concatenate(sets)
@@ -131,12 +183,22 @@ def link_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     return tally.table()
 
 
-def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> DataFrame:
+def with_tile(visits: DataFrame) -> DataFrame:
+    """Name the tile where a ``block`` meets its ``partner``, the same from either side."""
+    return visits.withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    )
+
+
+def plan_tiles(
+    originals: DataFrame, threshold: float, agreement: int, block_docs: int, block_ngrams: int
+) -> DataFrame:
     """Put each document that shares a bucket into a ``block``, and list the blocks it must meet.
 
     A document is at home with the lowest id that it shares a bucket with, which keeps a group of
     near copies together; a large home is split into several blocks. Two documents with a bucket in
-    common are in one block, or each has the other's among its ``partners``.
+    common that pass :func:`screen_tile` are in one block, or each has the other's among its
+    ``partners``. Its own block is always among them.
     """
     entries = originals.select(
         "id", salt_of("id").alias("salt"), F.explode("buckets").alias("bucket")
@@ -152,7 +214,7 @@ def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> Data
     housed = (
         entries.groupBy("id")
         .agg(F.min("first").alias("home"), F.min("salt").alias("salt"))
-        .join(originals.select("id", "text_key", "n_ngrams", "copies"), "id")
+        .join(originals.select("id", "text_key", "n_ngrams", "signature", "copies"), "id")
     )
     n_blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_ngrams") / block_ngrams))
     homes = (
@@ -163,7 +225,7 @@ def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> Data
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks"))
     placed = (
         housed.join(homes, ["home", "salt"])
-        .select("id", "text_key", "copies", block.alias("block"))
+        .select("id", "text_key", "n_ngrams", "signature", "copies", block.alias("block"))
         .checkpoint()
     )
 
@@ -174,13 +236,24 @@ def plan_tiles(originals: DataFrame, block_docs: int, block_ngrams: int) -> Data
         .where(F.size("blocks") > 1)
         .select("bucket", "blocks", each_salt("salts").alias("salt"))
     )
-    partners = (
+    visits = (
         entries.join(straddling, ["bucket", "salt"])
+        .select("id", F.explode("blocks").alias("partner"))
+        .distinct()
+        .join(placed, "id")
+        .where(F.col("partner") != F.col("block"))
+        .transform(with_tile)
+        .select("id", "n_ngrams", "signature", "partner", "low", "high")
+    )
+    others = (
+        visits.groupBy("low", "high")
+        .applyInArrow(lambda tile: screen_tile(tile, threshold, agreement), "id long, partner long")
         .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        .agg(F.collect_list("partner").alias("others"))
     )
-    return placed.join(partners, "id", "left").withColumn(
-        "partners", F.coalesce("partners", F.array("block"))
+    partners = F.array_append(F.coalesce("others", F.array()), F.col("block"))
+    return placed.join(others, "id", "left").select(
+        "id", "text_key", "copies", "block", partners.alias("partners")
     )
 
 
@@ -208,17 +281,21 @@ def jaccard_join(
     ensure_checkpoint_dir(docs.sparkSession)
     bands_by_rows = choose_bands(threshold, recall, max_hashes)
     multipliers = np.random.default_rng(0).integers(0, 1 << 32, bands_by_rows, np.uint32) | 1
+    agreement = least_agreement(threshold, recall, *bands_by_rows)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             sets = ngram_sets(batch["text"], n)
             content = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
-            buckets = [band_hashes(one, multipliers) if len(one) else None for one in sets]
+            minima = [min_hashes(one, multipliers) if len(one) else None for one in sets]
+            buckets = [None if one is None else band_hashes(one) for one in minima]
+            signatures = [None if one is None else one.astype(np.uint8).tobytes() for one in minima]
             yield (
                 batch.drop_columns("text")
                 .append_column("content", pa.array(content, pa.binary()))
                 .append_column("n_ngrams", pa.array(map(len, sets), pa.int64()))
                 .append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
+                .append_column("signature", pa.array(signatures, pa.binary()))
             )
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(
@@ -227,19 +304,18 @@ def jaccard_join(
     by_id = Window.partitionBy("id").orderBy(F.desc("text_key"))
     sketches = (
         texts.withColumn("text_key", F.xxhash64("text"))
-        .mapInArrow(
-            sketch, "id long, text_key long, content binary, n_ngrams long, buckets array<long>"
-        )
+        .mapInArrow(sketch, SKETCH)
         .withColumn("repeat", F.row_number().over(by_id))
         .where(F.col("repeat") == 1)
         .withColumn("salt", salt_of("id"))
         .checkpoint()
     )
+    sketched = F.struct("id", "text_key", "n_ngrams", "buckets", "signature")
     originals = (
         sketches.where(F.col("content").isNotNull())
         .groupBy("content")
         .agg(
-            F.min_by(F.struct("id", "text_key", "n_ngrams", "buckets"), "id").alias("first"),
+            F.min_by(sketched, "id").alias("first"),
             F.count("*").alias("copies"),
             salts_used("salt").alias("salts"),
         )
@@ -248,12 +324,12 @@ def jaccard_join(
     )
 
     tallies = (
-        plan_tiles(originals, block_docs, block_ngrams)
+        plan_tiles(originals, threshold, agreement, block_docs, block_ngrams)
         .join(texts, "id")
         .where(F.xxhash64("text") == F.col("text_key"))
         .dropDuplicates(["id"])
         .select("id", "copies", "text", "block", F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .transform(with_tile)
         .groupBy("low", "high")
         .applyInArrow(lambda tile: link_tile(tile, n, threshold), TALLY)
     )

@@ -43,12 +43,48 @@ def test_bands_collide_as_often_as_theory_says():
     multipliers = rng.integers(1 << 32, size=(24, 5), dtype=np.uint32) | 1
     collisions = []
     for ngrams in rng.integers(1 << 63, size=(1000, 100), dtype=np.uint64):
-        a, b = (near_duplicates.band_hashes(x, multipliers) for x in (ngrams[:90], ngrams[10:]))
-        collisions.append(a == b)
+        a, b = (near_duplicates.min_hashes(x, multipliers) for x in (ngrams[:90], ngrams[10:]))
+        collisions.append(near_duplicates.band_hashes(a) == near_duplicates.band_hashes(b))
 
     assert np.mean(collisions) == pytest.approx(0.8**5, abs=0.015)
 
 
+def test_bands_and_signatures_together_reach_the_recall():
+    rng = np.random.default_rng(1)
+    multipliers = rng.integers(1 << 32, size=(24, 5), dtype=np.uint32) | 1
+    agreement = near_duplicates.least_agreement(0.8, 0.9999, 24, 5)
+    equal = []
+    for ngrams in rng.integers(1 << 63, size=(50_000, 100), dtype=np.uint64):
+        a, b = (near_duplicates.min_hashes(x, multipliers) for x in (ngrams[:90], ngrams[10:]))
+        equal.append((a.astype(np.uint8) == b.astype(np.uint8)).sum())
+
+    # The bound on the misses holds as long as the minima agree independently of each other.
+    assert np.mean(equal) == pytest.approx(120 * 0.8, abs=0.2)
+    assert np.var(equal) == pytest.approx(120 * 0.8 * 0.2, rel=0.03)
+    assert agreement == 77 and np.mean(np.array(equal) < agreement) <= 1 - 0.9999
+    assert near_duplicates.least_agreement(1.0, 0.9999, 1, 128) == 128
+
+
+@pytest.mark.parametrize("n_docs", [2000, 8000])
+def test_texts_that_only_share_boilerplate_travel_once(spark, monkeypatch, n_docs):
+    plan_tiles, plans = near_duplicates.plan_tiles, []
+
+    def keep_the_plan(*arguments):
+        plans.append(plan_tiles(*arguments).checkpoint())
+        return plans[0]
+
+    monkeypatch.setattr(near_duplicates, "plan_tiles", keep_the_plan)
+    boilerplate = " ".join(f"notice{n}" for n in range(50))
+    own = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda n: F.concat_ws("-", "id", n))
+    text = F.concat_ws(" ", F.lit(boilerplate), own)
+    docs = spark.range(n_docs).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    assert near_duplicates.jaccard_join(docs).where(F.col("n_links") > 0).isEmpty()
+    placed = plans[0].collect()
+    assert len({row.block for row in placed}) > 1
+    assert all(row.partners == [row.block] for row in placed)
+
+
 @pytest.mark.parametrize("block_docs", [1024, 16])
 def test_groups_chains_and_shared_passages_against_brute_force(spark, block_docs):
     rng = random.Random(1)
