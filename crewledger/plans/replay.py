@@ -16,7 +16,9 @@ undoes what the other has done. The ``rebalance`` hints give an aggregated table
 own, which lets adaptive execution split a hot key in its join.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,31 +106,19 @@ def replay_all_feeds(
     history = spark.read.schema(history.schema).parquet(f"{scratch}/history")
 
     # Until the end, the books hold every row that ever existed, under the id it started with.
-    opening = {name: rows.withColumn("since", F.lit(0)) for name, rows in stored.items()}
+    books = {name: rows.withColumn("since", F.lit(0)) for name, rows in stored.items()}
     requested = requested_id_changes(history, stored)
-    on_types = F.col("edited_table") == "job_types"
     offered = offer_ids(history, requested, last_ids)
+    guesses = first_guesses(requested, offered, books)
 
-    # A delete can hit a new row only if that was accepted, and may in turn free a key for a later
-    # one. So the guess is which of the new rows that deletes and id changes name were accepted.
-    named_ids = requested.select("edited_table", F.col("old_id").alias("id"))
-    named = born = offered.join(named_ids, ["edited_table", "id"], "left_semi").checkpoint()
-    while True:
-        books = dict(opening)
-        id_changes = trace_ids(requested.where(~on_types), first_ids(books).unionByName(born))
-        for name in ("jobs", "workers"):
-            books[name] = with_until(books[name], id_changes, name)
-        hires, books["workers"] = replay_workers(history, books, offered, id_changes)
-        requests, payees = resolve_lists(history, books)
-        type_changes, new_jobs, books["jobs"] = replay_jobs(
-            history, requests, books, offered, id_changes, requested.where(on_types)
-        )
-        accepted = hires.select(*VERDICT).union(new_jobs.select(*VERDICT))
-        accepted = accepted.where(F.col("error_code") == NO_ERROR)
-        guessed, born = born, named.join(accepted, F.col("since") == F.col("tick"), "left_semi")
-        if is_confirmed(guessed.select("since"), born.select("since")):
-            break
-        born = born.checkpoint()
+    # Nothing that happens to a job bears on a worker, so the name lists are resolved only once.
+    hires, books["workers"] = replay_workers(history, books, offered, guesses["workers"])
+    requests, payees = resolve_lists(history, books)
+    new_jobs, books["jobs"] = replay_jobs(
+        history, requests, books, offered, guesses["jobs"], guesses["job_types"]
+    )
+    id_changes = guesses["workers"].changes.unionByName(guesses["jobs"].changes)
+    type_changes = guesses["job_types"].changes
 
     edits = translate_edits(history, books, id_changes)
     id_changes = id_changes.unionByName(type_changes)
@@ -334,6 +324,7 @@ def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
 
     A change is blocked if its new id is occupied, which depends on which earlier changes were
     blocked. So the guess is the blocked changes, and under it the holder of every id is worked out.
+    Most changes share no id with another. They see the stored rows and stay out of the passes.
     """
     scratch = scratch_folder(changes.sparkSession)
     arrives, tick = F.col("arrives"), F.col("tick")
@@ -345,6 +336,13 @@ def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
         .withColumn("stored_row", F.when(F.col("since") < tick, F.col("id")))
         .checkpoint()
     )
+    spans = ends.groupBy("edited_table", "id").agg((F.min(tick) < F.max(tick)).alias("is_shared"))
+    entangled = ends.join(spans.where("is_shared"), ["edited_table", "id"], "left_semi")
+    entangled = entangled.select("tick").distinct().withColumn("is_entangled", F.lit(True))
+    ends = ends.join(entangled, "tick", "left").checkpoint()
+    settled = ends.where(F.col("is_entangled").isNull())
+    settled = settled.select("tick", "arrives", F.col("stored_row").alias("row"))
+    ends = ends.where("is_entangled")
 
     blocked = ends.where(arrives & F.col("stored_row").isNotNull()).select("tick")
     for pass_no in count():
@@ -384,9 +382,10 @@ def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
             holders = holders.where(F.col("brought_by").isNull()).unionByName(followed)
 
         guessed, blocked = blocked, holders.where(arrives & F.col("row").isNotNull()).select("tick")
-        if guessed.union(blocked).groupBy("tick").count().where(F.col("count") == 1).isEmpty():
+        if is_confirmed(guessed, blocked):
             break
 
+    holders = holders.drop("brought_by").unionByName(settled)
     hits = holders.groupBy("tick").agg(
         F.max(F.when(~arrives, F.col("row"))).alias("row"),
         F.max(F.when(arrives, F.col("row"))).alias("occupant"),
@@ -401,6 +400,66 @@ def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
     return changes.join(hits, "tick", "left").withColumns(first_fault(faults)).checkpoint()
 
 
+@dataclass
+class Guess:
+    """What is assumed about one table, and its deletes and id ``changes`` as judged under that.
+
+    ``ticks`` are the events assumed to succeed, and ``retrace`` judges the changes under others.
+    """
+
+    ticks: DataFrame
+    changes: DataFrame
+    retrace: Callable[[DataFrame], DataFrame]
+
+    def holds(self, succeeded: DataFrame) -> bool:
+        """Tell whether just the assumed events have succeeded. If not, assume those that have."""
+        succeeded = succeeded.select("tick").checkpoint()
+        if is_confirmed(self.ticks, succeeded):
+            return True
+        self.ticks, self.changes = succeeded, self.retrace(succeeded)
+        return False
+
+
+def first_guesses(
+    requested: DataFrame, offered: DataFrame, books: dict[str, DataFrame]
+) -> dict[str, Guess]:
+    """Judge all three tables' changes at once, as if no type went and no new row were refused.
+
+    A delete can hit a new job or worker only if that was accepted, and may in turn free a key for a
+    later one. So their guess is which of the new rows that a change names were accepted. That of
+    the types is which deletes are let go. A guess that fails has only its own table judged again.
+    """
+    named_ids = requested.select("edited_table", F.col("old_id").alias("id"))
+    named = offered.join(named_ids, ["edited_table", "id"], "left_semi").checkpoint()
+    stored_ids = first_ids(books, *ID_COLUMNS)
+    deletes_type = (F.col("edited_table") == "job_types") & (F.col("verb") == "delete")
+
+    def trace(tables: list[str], ticks: DataFrame) -> DataFrame:
+        born = named.join(ticks, F.col("since") == F.col("tick"), "left_semi")
+        changes = (
+            requested.join(ticks.withColumn("let_go", F.lit(True)), "tick", "left")
+            .withColumn("allowed", F.col("allowed") & (~deletes_type | F.col("let_go").isNotNull()))
+            .drop("let_go")
+        )
+        own = F.col("edited_table").isin(tables)
+        return trace_ids(changes.where(own), stored_ids.unionByName(born).where(own))
+
+    births = named.select("edited_table", F.col("since").alias("tick"))
+    changes = trace(list(ID_COLUMNS), births.select("tick"))
+    guesses = {}
+    for table in ID_COLUMNS:
+        own = F.col("edited_table") == table
+        ticks = births.where(own).select("tick")
+        guesses[table] = Guess(ticks, changes.where(own), partial(trace, [table]))
+    return guesses
+
+
+def named_and_accepted(attempts: DataFrame, id_changes: DataFrame) -> DataFrame:
+    """The accepted attempts to add a row whose id one of the table's deletes or changes names."""
+    accepted = attempts.where(F.col("error_code") == NO_ERROR)
+    return accepted.join(id_changes.select(F.col("old_id").alias("id")), "id", "left_semi")
+
+
 def requested_id_changes(history: DataFrame, books: dict[str, DataFrame]) -> DataFrame:
     """The deletes and id changes of jobs, workers and types. A delete is a change to no id at all.
 
@@ -514,10 +573,9 @@ def admit(candidates: DataFrame, offered: DataFrame, key: list[str], cause: str)
 
 
 def replay_workers(
-    history: DataFrame, books: dict[str, DataFrame], offered: DataFrame, id_changes: DataFrame
+    history: DataFrame, books: dict[str, DataFrame], offered: DataFrame, guess: Guess
 ) -> tuple[DataFrame, DataFrame]:
     """Return the judged hires and all workers. A deleted worker's phone number is free again."""
-    phones = books["workers"].groupBy("phone").agg(F.max("until").alias("taken_until"))
     nameless = F.col("first_name").isNull() | F.col("surname").isNull()
     phone_taken = "the phone number belongs to another worker"
     faults = [
@@ -525,16 +583,20 @@ def replay_workers(
         (nameless, CONSTRAINT_VIOLATED, "first_name and surname are required"),
         (F.col("tick") < F.col("taken_until"), CONSTRAINT_VIOLATED, phone_taken),
     ]
-    checked = (
-        history.where((F.col("edited_table") == "workers") & (F.col("verb") == "insert"))
-        .select("tick", "received_at", *map(given_value, ["first_name", "surname", "phone"]))
-        .join(phones.hint("rebalance"), "phone", "left")
-        .withColumns(first_fault(faults))
+    on_workers = F.col("edited_table") == "workers"
+    inserts = history.where(on_workers & (F.col("verb") == "insert")).select(
+        "tick", "received_at", *map(given_value, ["first_name", "surname", "phone"])
     )
-    offered = with_until(offered.where(F.col("edited_table") == "workers"), id_changes, "workers")
-    hires = admit(checked, offered, ["phone"], phone_taken)
-    hired = hires.where(F.col("error_code") == NO_ERROR)
-    return hires, books["workers"].unionByName(hired.select(*books["workers"].columns))
+
+    while True:
+        workers = with_until(books["workers"], guess.changes, "workers")
+        phones = workers.groupBy("phone").agg(F.max("until").alias("taken_until"))
+        checked = inserts.join(phones.hint("rebalance"), "phone", "left")
+        offers = with_until(offered.where(on_workers), guess.changes, "workers")
+        hires = admit(checked.withColumns(first_fault(faults)), offers, ["phone"], phone_taken)
+        if guess.holds(named_and_accepted(hires, guess.changes)):
+            hired = hires.where(F.col("error_code") == NO_ERROR)
+            return hires, workers.unionByName(hired.select(*workers.columns))
 
 
 def resolve_lists(history: DataFrame, books: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -568,19 +630,17 @@ def replay_jobs(
     requests: DataFrame,
     books: dict[str, DataFrame],
     offered: DataFrame,
-    id_changes: DataFrame,
-    requested: DataFrame,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the ``requested`` changes of types as judged, the judged new jobs, and all jobs.
+    job_guess: Guess,
+    type_guess: Guess,
+) -> tuple[DataFrame, DataFrame]:
+    """Return the judged new jobs, and all jobs.
 
-    A job needs its type, and a type can go only while no job uses it. So the guess is the deletes
-    that are let go, at first none.
+    A job needs its type, and a type can go only while no job uses it. So the guesses about both
+    are revised in the same passes.
     """
     type_ids = first_ids(books, "job_types")
-    offered = with_until(offered.where(F.col("edited_table") == "jobs"), id_changes, "jobs")
-    stored_jobs = books["jobs"].withColumn("site", F.lower("address"))
+    offered = offered.where(F.col("edited_table") == "jobs")
     job_key = ["job_date", "site", "type_id"]
-    stored_keys = stored_jobs.groupBy(*job_key).agg(F.max("until").alias("taken_until"))
 
     typed_date = F.when(F.array_contains("given", "job_date"), F.col("typed_date"))
     bad_date = F.col("typed_date").isNotNull() & F.col("job_date").isNull()
@@ -608,14 +668,14 @@ def replay_jobs(
     tick, is_delete = F.col("tick"), F.col("verb") == "delete"
     accepted = F.col("error_code") == NO_ERROR
 
-    let_go = requested.select("tick").limit(0)
     while True:
-        changes = (
-            requested.join(let_go.withColumn("let_go", F.lit(True)), "tick", "left")
-            .withColumn("allowed", F.col("allowed") & (~is_delete | F.col("let_go").isNotNull()))
-            .drop("let_go")
+        job_changes, type_changes = job_guess.changes, type_guess.changes
+        stored_jobs = with_until(books["jobs"], job_changes, "jobs")
+        stored_keys = (
+            stored_jobs.withColumn("site", F.lower("address"))
+            .groupBy(*job_key)
+            .agg(F.max("until").alias("taken_until"))
         )
-        type_changes = trace_ids(changes, type_ids)
 
         by_id = look_up(inserts, id_register(type_ids, type_changes), ["edited_table", "id"])
         by_name = (
@@ -630,8 +690,8 @@ def replay_jobs(
             .join(stored_keys.hint("rebalance"), job_key, "left")
             .withColumns(first_fault(later_faults, judged=True))
         )
-        new_jobs = admit(candidates, offered, job_key, job_exists)
-        jobs = books["jobs"].unionByName(new_jobs.where(accepted).select(*books["jobs"].columns))
+        new_jobs = admit(candidates, with_until(offered, job_changes, "jobs"), job_key, job_exists)
+        jobs = stored_jobs.unionByName(new_jobs.where(accepted).select(*stored_jobs.columns))
 
         # The lifetimes of stored jobs all overlap, and so do those of jobs that stay to the end.
         is_new = F.col("since") > 0
@@ -641,9 +701,9 @@ def replay_jobs(
         is_used = tick.between(F.col("used_from"), F.col("used_to"))
         deletes = type_changes.where(is_delete & F.col("row").isNotNull())
         unused = deletes.join(in_use, (F.col("row") == F.col("type_id")) & is_used, "left_anti")
-        guessed, let_go = let_go, unused.select("tick").checkpoint()
-        if is_confirmed(guessed, let_go):
-            return type_changes, new_jobs.withColumnRenamed("id", "job_id"), jobs
+        born = named_and_accepted(new_jobs, job_changes)
+        if all([job_guess.holds(born), type_guess.holds(unused)]):
+            return new_jobs.withColumnRenamed("id", "job_id"), jobs
 
 
 def replay_crews(

@@ -6,11 +6,12 @@ import re
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import count, filterfalse
+from unittest.mock import patch
 
 import pytest
 
 from crewledger.operators.intake import ingest_jobs
-from crewledger.plans.replay import replay_all_feeds
+from crewledger.plans.replay import replay_all_feeds, resolve_lists
 from crewledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS
 from crewledger.sources.versions import latest_version
 from tests import sample_books
@@ -366,6 +367,10 @@ def test_new_rows_are_edited_by_id_and_totals_stay_in_range(spark, tmp_path):
         ("jobs", "insert", site, "NO ERROR"),
         ("workers", "delete", {"worker_id": 1}, "NO ERROR"),
         ("workers", "insert", hire, "NO ERROR"),
+        # Worker 3 is refused, so deleting that id frees no phone number.
+        ("workers", "insert", hire, "23000"),
+        ("workers", "delete", {"worker_id": 3}, "02000"),
+        ("workers", "insert", hire, "23000"),
     ]
     request = {"request_id": 1, "type_name": "mount", **dict.fromkeys(QUANTITIES, 0), "utp": 30000}
     tables = {
@@ -375,9 +380,11 @@ def test_new_rows_are_edited_by_id_and_totals_stay_in_range(spark, tmp_path):
         "row_edits": edits_in_order(steps, first_day=1),
     }
 
-    serial = assert_replay_is_serial(spark, tmp_path, tables)
+    with patch("crewledger.plans.replay.resolve_lists", wraps=resolve_lists) as resolving:
+        serial = assert_replay_is_serial(spark, tmp_path, tables)
 
     version = latest_version(spark, str(tmp_path / "out"))
+    assert resolving.call_count == 1, "further passes must not resolve the name lists again"
     assert list(serial.codes.values())[1:] == [code for *_, code in steps]
     jobs = [(row["id"], row["is_paid"]) for row in read_rows(version, "jobs")]
     assert jobs == [(10, False), (11, True), (16, False)]
