@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewledger.cli import JOBS
@@ -85,3 +86,17 @@ def test_books_that_the_log_restores_wrongly_are_not_published(spark, books, tmp
         JOBS["log_and_restore_changes"](spark, books, f"{tmp_path}/out")
 
     assert latest_version(spark, f"{tmp_path}/out/restored") is None
+
+
+def codecs(files):
+    groups = [pq.read_metadata(file.removeprefix("file:")).row_group(0) for file in files]
+    return {group.column(0).compression for group in groups}
+
+
+def test_a_delivery_packs_the_files_that_it_rewrites(spark, books, tmp_path):
+    JOBS["apply_delivery"](spark, books, f"{tmp_path}/out")
+
+    version = latest_version(spark, f"{tmp_path}/out")
+    for table in ("jobs", "costs", "wages"):
+        assert codecs(layout.files_of(spark, table, [f"{version}/{table}.parquet"])) == {"ZSTD"}
+        assert len(read_rows(version, table)) == N_JOBS - 1
