@@ -27,11 +27,12 @@ from crewledger.functions.rules import MONTH_NAMES
 from crewledger.functions.threads import side_by_side
 from crewledger.sources.layout import (
     BLOOM_OPTIONS,
+    COMPRESSION,
     FILE_BYTES,
     as_stored,
     at_sites,
     file_sizes,
-    files_of,
+    rows_that_may_differ,
 )
 from crewledger.sources.schemas import JOB_COLUMNS, LEDGER_TABLES, LENGTH_COLUMNS
 from crewledger.sources.versions import (
@@ -121,14 +122,11 @@ def with_month(books: TablePaths, table: str) -> DataFrame:
 def differing_rows(before: TablePaths, after: TablePaths, table: str, *columns: str) -> DataFrame:
     """The values of ``columns`` that only one of two states of a table has.
 
-    Files that both list are not read, and rows that have merely moved to another file cancel out.
+    Rows that are known to be the same are left out first, and others that have merely moved to
+    another file cancel out.
     """
-    spark = after.spark
-    old, new = (set(files_of(spark, table, books[table])) for books in (before, after))
-    old, new = (
-        spark.read.schema(SCHEMAS[table]).parquet(*files).withColumn("sign", F.lit(sign))
-        for files, sign in [(old - new, -1), (new - old, 1)]
-    )
+    states = rows_that_may_differ(after.spark, table, before[table], after[table])
+    old, new = (rows.withColumn("sign", F.lit(sign)) for rows, sign in zip(states, [-1, 1]))
     balance = old.union(new).groupBy(*columns).agg(F.sum("sign").alias("sign"))
     return balance.where(F.col("sign") != 0)
 
@@ -163,9 +161,9 @@ def create_table(name: str, table: str, rows: DataFrame, folder: str, buckets: i
     if table in BUCKETED_TABLES:
         job = JOB_COLUMNS[table]
         clauses.append(f"CLUSTERED BY ({job}) SORTED BY ({job}) INTO {buckets} BUCKETS")
-    if table == "jobs":
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in BLOOM_OPTIONS.items())
-        clauses.append(f"OPTIONS ({options})")
+    settings = {"compression": COMPRESSION} | (BLOOM_OPTIONS if table == "jobs" else {})
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in settings.items())
+    clauses.append(f"OPTIONS ({options})")
     rows.sparkSession.sql(f"CREATE TABLE {name} ({columns}) USING parquet {' '.join(clauses)}")
 
 

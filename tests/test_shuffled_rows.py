@@ -7,7 +7,7 @@ import pytest
 
 from crewledger.cli import JOBS
 from crewledger.plans import changes
-from crewledger.sources import layout
+from crewledger.sources import catalog, layout
 from crewledger.sources.versions import latest_version, new_version, table_paths
 from tests.sample_books import JOB_TYPES, edit, read_rows, write_books
 
@@ -100,3 +100,15 @@ def test_a_delivery_packs_the_files_that_it_rewrites(spark, books, tmp_path):
     for table in ("jobs", "costs", "wages"):
         assert codecs(layout.files_of(spark, table, [f"{version}/{table}.parquet"])) == {"ZSTD"}
         assert len(read_rows(version, table)) == N_JOBS - 1
+
+
+def test_a_release_finds_changed_rows_without_shuffling_the_others(spark, books, tmp_path):
+    version = delete_wages(spark, books, tmp_path / "out", "job_id = 5")
+    before, after = (table_paths(spark, state) for state in (books, version))
+    start = bytes_shuffled(spark)
+
+    rows = catalog.differing_rows(before, after, "wages", "id", "job_id", "wage").collect()
+
+    assert bytes_shuffled(spark) - start < N_JOBS
+    assert [(row.job_id, row.sign) for row in rows] == [(5, -1)]
+    assert catalog.changed_months(before, after, "wages") == {"2021-06-01"}
