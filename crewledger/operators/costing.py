@@ -14,6 +14,7 @@ from crewledger.functions import rules
 from crewledger.functions.journal import forget_outdated, journal_lines
 from crewledger.functions.rules import DEFAULT_RUN_TIME, job_price
 from crewledger.functions.sequences import with_new_ids
+from crewledger.functions.sieves import may_match
 from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import CAMERA_RANGE, OUT_OF_RANGE
 from crewledger.sources import schemas
@@ -53,12 +54,12 @@ def split_costs(costs: DataFrame, executants: DataFrame, once_each: bool = False
     scratch = scratch_folder(spark)
 
     # Read back from files, the costs have a known size. If they are few, Spark filters the crews
-    # with them as it reads, and only the members that are left are ever shuffled.
+    # with them as it reads. If not, the sieve keeps most other crews from the shuffle.
     costs = costs.drop("id")
     costs.write.parquet(scratch)
     costs = spark.read.schema(costs.schema).parquet(scratch)
     crews = executants.select("id", "job", "worker").toDF("id", "job_id", "worker_id")
-    members = crews.join(costs, "job_id", "left_semi")
+    members = may_match(crews, costs.select("job_id")).join(costs, "job_id", "left_semi")
     if once_each:
         members = members.groupBy("job_id", "worker_id").agg(F.min("id").alias("id"))
     members = members.checkpoint()

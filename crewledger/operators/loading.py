@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.rules import DEFAULT_RUN_TIME, total_length
 from crewledger.functions.sequences import number_rows
+from crewledger.functions.sieves import may_match
 from crewledger.functions.validation import (
     BAD_DATE,
     BAD_LABEL,
@@ -198,14 +199,18 @@ def bulk_append_materials(
         .select("seq", "job_id", *quantities)
         .distinct()
     )
+    named = inserts.select("job_id")
+    jobs = may_match(jobs, named.toDF("id"))
     known_jobs = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("job_found"))
     faults = [
         *material_faults(),
         (F.col("job_found").isNull(), CONSTRAINT_VIOLATED, "the job is unknown"),
     ]
     crews = executants.select(F.col("job").alias("job_id"), F.col("worker").alias("worker_id"))
-    crews = crews.join(inserts, "job_id", "left_semi")
-    paid_crews = wages.join(inserts, "job_id", "left_semi").join(crews, ["job_id", "worker_id"])
+    crews, paid = (
+        may_match(rows, named).join(inserts, "job_id", "left_semi") for rows in (crews, wages)
+    )
+    paid_crews = paid.join(crews, ["job_id", "worker_id"])
     verdicts = refuse_duplicates(
         inserts.join(known_jobs, "job_id", "left").withColumns(first_fault(faults)),
         stored=expendables[["job_id"]].union(costs[["job_id"]]).union(paid_crews[["job_id"]]),
@@ -241,7 +246,7 @@ def bulk_append_materials(
 
     share_per_job = new_wages.groupBy("job_id").agg(F.min("wage").alias("share"))
     leavers = (
-        located(paths, "wages")
+        may_match(located(paths, "wages"), named)
         .join(inserts, "job_id", "left_semi")
         .join(new_costs.select("job_id").join(share_per_job, "job_id", "left"), "job_id")
         .where(~F.col("wage").eqNullSafe(F.col("share")))
@@ -281,6 +286,7 @@ def bulk_append_crews(
         .distinct()
     )
     known_jobs = jobs.select(F.col("id").alias("job"), F.lit(True).alias("job_found"))
+    known_jobs = may_match(known_jobs, inserts.select("job"))
     known_workers = workers.select(F.col("id").alias("worker"), F.lit(True).alias("worker_found"))
     faults = [
         (F.col("job_found").isNull(), CONSTRAINT_VIOLATED, "the job is unknown"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import validation
 from crewledger.functions.rules import DEFAULT_RUN_TIME, gross_pay, month_number
 from crewledger.functions.sequences import number_rows
+from crewledger.functions.sieves import may_match
 from crewledger.functions.threads import write_tables
 from crewledger.functions.validation import AMBIGUOUS, BAD_JSON, NO_ERROR, OUT_OF_RANGE, YEAR_RANGE
 from crewledger.operators.intake import resolve_names
@@ -36,20 +37,23 @@ PAYROLL_LOG_LABEL = "monthly_wage"
 BROADCAST_ENTRIES = 1_000_000
 
 
-def monthly_earnings(wages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Sum wages into ``earned`` and count ``unset_wages`` per worker, year and ``month_no``."""
+def monthly_earnings(
+    wages: DataFrame, jobs: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Sum wages into ``earned`` and count ``unset_wages`` per worker, year and ``month_no``.
+
+    If ``wanted`` lists such keys, most others are left out before they are summed.
+    """
     job_months = jobs.where(F.col("job_date").isNotNull()).select(
         F.col("id").alias("job_id"),
         F.year("job_date").alias("pay_year"),
         F.month("job_date").alias("month_no"),
     )
-    return (
-        wages.join(job_months, "job_id")
-        .groupBy("worker_id", "pay_year", "month_no")
-        .agg(
-            F.sum("wage").cast(MONEY_TOTAL).alias("earned"),
-            F.count_if(F.col("wage").isNull()).alias("unset_wages"),
-        )
+    dated = wages.join(job_months, "job_id")
+    dated = dated if wanted is None else may_match(dated, wanted)
+    return dated.groupBy("worker_id", "pay_year", "month_no").agg(
+        F.sum("wage").cast(MONEY_TOTAL).alias("earned"),
+        F.count_if(F.col("wage").isNull()).alias("unset_wages"),
     )
 
 
@@ -152,17 +156,15 @@ def close_months(
 
     # Entries without a worker share their join key. The hint gives the join a shuffle of its own,
     # so adaptive execution can split them.
-    earnings = monthly_earnings(wages, jobs).hint("rebalance")
-    return (
-        entries.withColumn("month_no", month_number("pay_month"))
-        .join(earnings, ["worker_id", "pay_year", "month_no"], "left")
-        .select(
-            *entries.columns,
-            F.col("earned").alias("wage_month"),
-            gross_pay("earned").alias("wage_for_bill"),
-            now.alias("created_at"),
-            now.alias("updated_at"),
-        )
+    key = ["worker_id", "pay_year", "month_no"]
+    numbered = entries.withColumn("month_no", month_number("pay_month"))
+    earnings = monthly_earnings(wages, jobs, numbered.select(*key)).hint("rebalance")
+    return numbered.join(earnings, key, "left").select(
+        *entries.columns,
+        F.col("earned").alias("wage_month"),
+        gross_pay("earned").alias("wage_for_bill"),
+        now.alias("created_at"),
+        now.alias("updated_at"),
     )
 
 

@@ -138,3 +138,13 @@ def test_a_replay_shuffles_no_rows_that_its_events_leave_alone(spark, books, tmp
     for table, column in [("jobs", "id"), ("costs", "job_id"), ("wages", "job_id")]:
         left = sorted(row[column] for row in read_rows(version, table))
         assert left == [i for i in range(N_JOBS) if i != 5]
+
+
+def test_a_cascade_finds_its_rows_without_shuffling_the_others(spark, books, tmp_path):
+    start = bytes_shuffled(spark)
+
+    JOBS["cascade_delete_jobs"](spark, books, f"{tmp_path}/out")
+
+    assert bytes_shuffled(spark) - start < N_JOBS
+    version = latest_version(spark, f"{tmp_path}/out")
+    assert {row["job_id"] for row in read_rows(version, "wages")} == {*range(N_JOBS)} - {5}
