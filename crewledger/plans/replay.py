@@ -325,8 +325,10 @@ def fates(id_changes: DataFrame, table: str) -> DataFrame:
 
 def with_until(rows: DataFrame, id_changes: DataFrame, table: str) -> DataFrame:
     """Add the tick ``until`` which each row exists."""
-    rows = rows.join(fates(id_changes, table), "id", "left")
-    return rows.drop("final_id").fillna({"until": NEVER})
+    changed = fates(id_changes, table)
+    named, others = sift(rows, changed.select("id"))
+    named = named.join(changed, "id", "left").drop("final_id")
+    return named.unionByName(others, allowMissingColumns=True).fillna({"until": NEVER})
 
 
 def trace_ids(changes: DataFrame, ids: DataFrame) -> DataFrame:
