@@ -199,18 +199,23 @@ def bulk_append_materials(
         .select("seq", "job_id", *quantities)
         .distinct()
     )
+
+    # Judging the inserts and booking them need the same rows, so each table is searched once.
+    ensure_checkpoint_dir(spark)
+    inserts = inserts.checkpoint()
     named = inserts.select("job_id")
-    jobs = may_match(jobs, named.toDF("id"))
+    jobs = may_match(jobs.select("id", "type_id"), named.toDF("id")).checkpoint()
+    crews = may_match(executants, named.toDF("job")).checkpoint()
+    paid = located(paths, "wages").select("id", "job_id", "worker_id", "wage", "stored_in")
+    paid = may_match(paid, named).join(named, "job_id", "left_semi").checkpoint()
+
     known_jobs = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("job_found"))
     faults = [
         *material_faults(),
         (F.col("job_found").isNull(), CONSTRAINT_VIOLATED, "the job is unknown"),
     ]
-    crews = executants.select(F.col("job").alias("job_id"), F.col("worker").alias("worker_id"))
-    crews, paid = (
-        may_match(rows, named).join(inserts, "job_id", "left_semi") for rows in (crews, wages)
-    )
-    paid_crews = paid.join(crews, ["job_id", "worker_id"])
+    members = crews.select(F.col("job").alias("job_id"), F.col("worker").alias("worker_id"))
+    paid_crews = paid.join(members, ["job_id", "worker_id"])
     verdicts = refuse_duplicates(
         inserts.join(known_jobs, "job_id", "left").withColumns(first_fault(faults)),
         stored=expendables[["job_id"]].union(costs[["job_id"]]).union(paid_crews[["job_id"]]),
@@ -238,7 +243,7 @@ def bulk_append_materials(
     )
     last_cost_id = paths.last_id("costs")
     new_costs = priced.select((F.col("row_no") + last_cost_id).alias("id"), "job_id", "job_cost")
-    shares = split_costs(new_costs, executants).select(
+    shares = split_costs(new_costs, crews).select(
         "job_id", "worker_id", "wage", now.alias("created_at"), now.alias("updated_at")
     )
     last_wage_id = paths.last_id("wages")
@@ -246,9 +251,7 @@ def bulk_append_materials(
 
     share_per_job = new_wages.groupBy("job_id").agg(F.min("wage").alias("share"))
     leavers = (
-        may_match(located(paths, "wages"), named)
-        .join(inserts, "job_id", "left_semi")
-        .join(new_costs.select("job_id").join(share_per_job, "job_id", "left"), "job_id")
+        paid.join(new_costs.select("job_id").join(share_per_job, "job_id", "left"), "job_id")
         .where(~F.col("wage").eqNullSafe(F.col("share")))
         .select("id", "stored_in", F.col("share").alias("wage"), now.alias("updated_at"))
         .checkpoint()

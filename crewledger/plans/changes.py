@@ -19,12 +19,14 @@ from crewledger.sources.layout import as_stored, rows_that_may_differ
 from crewledger.sources.schemas import (
     AMOUNT_COLUMNS,
     FOREIGN_KEYS,
+    JOB_COLUMNS,
     LEDGER_TABLES,
     MONEY,
     MONEY_TOTAL,
 )
 from crewledger.sources.versions import (
     TablePaths,
+    ensure_checkpoint_dir,
     latest_version,
     new_version,
     published_versions,
@@ -36,6 +38,15 @@ from crewledger.sources.versions import (
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def take_marks(opening: TablePaths, output_dir: str, *tables: str) -> None:
+    """Find the highest ids of the tables that a new chain adds to or deletes from, in one pass.
+
+    Its opening version hands them on, so no step has to scan the books for those that it needs.
+    """
+    if latest_version(opening.spark, output_dir) is None:
+        opening.last_ids(*tables)
+
+
 def run_chain(
     spark: SparkSession, steps: list[Callable], opening: TablePaths, output_dir: str
 ) -> list[str]:
@@ -72,7 +83,9 @@ def books_after_each_change(
         edits.cascade_delete_workers,
     ]
     opening = table_paths(spark, input_dir)
-    versions = run_chain(spark, steps, opening, output_dir or scratch_folder(spark))
+    output_dir = output_dir or scratch_folder(spark)
+    take_marks(opening, output_dir, *JOB_COLUMNS, "workers", "monthly_wage")
+    versions = run_chain(spark, steps, opening, output_dir)
 
     views = {
         "job_overview": reports.job_overview,
@@ -84,16 +97,22 @@ def books_after_each_change(
     }
     amounts = AMOUNT_COLUMNS | {"job_overview": "job_cost", "monthly_wage_statement": "net_wage"}
 
-    # Steps whose versions list the same files for a relation share one pass over it.
-    same_files = defaultdict(list)
+    # Steps whose versions list the same files for a view share one pass over it. The figures of a
+    # table add up over its paths, so each of those is read once, whatever is appended later.
+    listed_by = defaultdict(list)
     for step, version in enumerate(versions):
         paths = table_paths(spark, version)
         for relation, tables in sources.items():
             files = tuple(path for name in tables for path in paths[name])
-            same_files[relation, files].append(step)
+            is_whole = relation in views or not files
+            for part in [files] if is_whole else [(path,) for path in files]:
+                listed_by[relation, part].append(step)
+    same_steps = defaultdict(list)
+    for (relation, part), shared_by in listed_by.items():
+        same_steps[relation, tuple(shared_by)] += part
 
-    figures = []
-    for (relation, files), shared_by in same_files.items():
+    figures = defaultdict(list)
+    for (relation, shared_by), files in same_steps.items():
         if relation in views:
             rows = views[relation](spark, versions[shared_by[-1]])
         else:
@@ -101,16 +120,30 @@ def books_after_each_change(
         total, unset = F.lit(None), F.lit(None)
         if relation in amounts:
             total, unset = F.sum(amounts[relation]), F.count_if(F.col(amounts[relation]).isNull())
-        figures.append(
+        figures[relation if relation in views else "tables"].append(
             rows.agg(
-                F.lit(shared_by).alias("step"),
+                F.lit(list(shared_by)).alias("step"),
                 F.lit(relation).alias("relation"),
                 F.count("*").alias("row_count"),
-                total.cast(MONEY_TOTAL).alias("money_total"),
-                unset.cast("long").alias("unset_amounts"),
+                total.alias("money_total"),
+                unset.alias("unset_amounts"),
             )
         )
-    return reduce(DataFrame.union, figures).withColumn("step", F.explode("step"))
+
+    # The states of a view share shuffles, so they are one query. In one plan with all the others,
+    # each of their many stages would make the driver plan the whole again.
+    ensure_checkpoint_dir(spark)
+    figures = [reduce(DataFrame.union, parts).checkpoint() for parts in figures.values()]
+    return (
+        reduce(DataFrame.union, figures)
+        .withColumn("step", F.explode("step"))
+        .groupBy("step", "relation")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("money_total").cast(MONEY_TOTAL).alias("money_total"),
+            F.sum("unset_amounts").alias("unset_amounts"),
+        )
+    )
 
 
 def changed_rows(spark: SparkSession, table: str, before: list[str], after: list[str]) -> DataFrame:
