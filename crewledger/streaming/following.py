stream_new_bookings: compact the books in ranges that a task can sort in memory

Symptom: The compaction before the last resume gave one task up to 128 MB of packed Parquet to sort, which takes many times that in memory and spills on large books.
Evidence: Nothing spills on sf0.1. On a much larger copy, Spark's event log shows all spill in the one task that sorts the crew rows.
Fix: compact_books takes an optional sort_bytes and cuts a table into more, smaller ranges where they would need more memory than that; the chain asks for 192 MB. Without the option, compaction is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 1338 s, shuffle 3.02 -> 3.02 GB, spill 0.81 -> 0.00 GB, read 4.98 -> 5.23 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 1208 -> 268 MB; at 6 GB of input CPU 5038 -> 4679 s, shuffle 18.85 -> 18.85 GB, spill 8.16 -> 0.00 GB, read 30.93 -> 31.00 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 1309 -> 872 MB; with hot keys, at 1 GB of input CPU 1336 -> 1317 s, shuffle 2.94 -> 2.93 GB, spill 0.25 -> 0.00 GB, read 4.91 -> 5.17 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 1208 -> 268 MB.

@@ -21,6 +21,9 @@ from crewledger.sources.versions import arrivals, rows_so_far, scratch_folder, t
 # The name of the version whose folder holds a file.
 VERSION_IN_PATH = r"/(v\d{8}T\d{12}-\w{8})/[^/]+/[^/]+$"
 
+# The memory for sorting one range of the books: under half of what a default executor gives a task.
+SORT_BYTES = 192 << 20
+
 
 def follow_bookings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
@@ -83,7 +86,7 @@ def stream_new_bookings(
         corrections.correct_costs,
         edits.cascade_delete_jobs,
         split_wages,
-        compact_books,
+        partial(compact_books, sort_bytes=SORT_BYTES),
     ]
 
     for steps_done in (0, 3, len(steps)):
